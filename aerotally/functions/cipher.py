@@ -40,5 +40,6 @@ class Cipher:
         return F.try_aes_decrypt(ciphertext, self._holder.scalar()).cast("string")
 
     def decrypt_or_fail(self, ciphertext: Column) -> Column:
-        """The text; a wrong key or damaged ciphertext fails the job."""
-        return F.aes_decrypt(ciphertext, self._holder.scalar()).cast("string")
+        """The text, or null for null; a wrong key or damaged ciphertext fails the job."""
+        refusal = F.raise_error("a stored value does not decrypt under the key given")
+        return F.when(ciphertext.isNotNull(), F.coalesce(self.decrypt(ciphertext), refusal))

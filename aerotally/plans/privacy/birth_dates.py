@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.cipher import Cipher
 from aerotally.functions.temporal import completed_years, month_start
-from aerotally.operators.encryption import birth_date, bring_under_key, cipher_for, rotate_key
+from aerotally.operators.encryption import (
+    birth_date,
+    bring_under_key,
+    cipher_for,
+    is_encrypted,
+    rotate_key,
+)
 from aerotally.operators.loading import copy_missing_tables
 from aerotally.operators.sales import on_flights, sales_by
 from aerotally.sources.opening import Source, open_dataset, open_store
@@ -39,11 +45,12 @@ def decrypt_birth_dates(
 ) -> DataFrame:
     """Each passenger's birth date, recovered from the encrypted ticket table.
 
-    ``wrong_key_dob`` is the same attempt under another key. That it is null throughout is the
-    evidence that the table is useless without the right one.
+    A wrong key or a damaged value gives null. ``wrong_key_dob`` is the same attempt under another
+    key; that it is null throughout shows that the table is useless without the right one.
     """
     store, cipher = open_store(spark, store_root), cipher_for(spark, key, store_root)
-    _ensure_encrypted(store, source, cipher)
+    if not is_encrypted(store):
+        _ensure_encrypted(store, source, cipher)
     return store.table("tickets").select(
         "ticket_number",
         "f_name",
@@ -68,7 +75,7 @@ def rotate_birth_date_key(
     """
     store = open_store(spark, store_root)
     old, new = cipher_for(spark, key, store_root), cipher_for(spark, new_key, store_root)
-    if not store.has("tickets"):
+    if not is_encrypted(store):
         _ensure_encrypted(store, source, old)
     with store.change() as draft:
         rotate_key(draft, old, new)

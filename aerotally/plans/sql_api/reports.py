@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerotally.functions.temporal import SNAPSHOT_TIME, START_OF_RECORDS, Moment, moment_sql
+from aerotally.functions.temporal import SNAPSHOT_TIME, START_OF_RECORDS, Moment, moment
+from aerotally.operators.combine import events
 from aerotally.plans.sql_api.register import (
     register_scalar_functions,
     register_table_functions,
@@ -23,6 +25,13 @@ STANDARD_WINDOWS = {
     "reversed": ("2024-03-01", "2024-02-01"),
 }
 
+_CALLS_PER_WINDOW = """
+SELECT plane, window_name,
+       km_flown(plane, opens, closes) AS km_flown,
+       repair_costs(plane, opens, closes) AS repair_costs
+FROM {calls}
+"""
+
 _CALLS_PER_KEY = """
 SELECT 'customer_reservations' AS routine, customer_id AS argument, result.*
 FROM {customers}, LATERAL (
@@ -77,23 +86,15 @@ def sql_scalar_functions(
     data = open_dataset(spark, source)
     register_scalar_functions(spark, data, now=now)
 
-    def bound(value: Moment | None) -> str:
-        return "CAST(NULL AS TIMESTAMP_NTZ)" if value is None else moment_sql(value)
+    def bound(value: Moment | None) -> Column:
+        return F.lit(None).cast("timestamp_ntz") if value is None else moment(value)
 
-    asked = ", ".join(
-        f"struct(? AS window_name, {bound(start)} AS opens, {bound(end)} AS closes)"
-        for start, end in windows.values()
-    )
-    return spark.sql(
-        f"""
-        SELECT plane, window_name,
-               km_flown(plane, opens, closes) AS km_flown,
-               repair_costs(plane, opens, closes) AS repair_costs
-        FROM (SELECT registration_number AS plane, inline(array({asked})) FROM {{planes}})
-        """,
-        args=list(windows),
-        planes=data.keys("planes"),
+    per_window = (
+        {"window_name": F.lit(name), "opens": bound(start), "closes": bound(end)}
+        for name, (start, end) in windows.items()
     )
+    calls = data.keys("planes").toDF("plane").select("plane", events(*per_window))
+    return spark.sql(_CALLS_PER_WINDOW, calls=calls)
 
 
 def sql_table_functions(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.functions.temporal import Moment, minute_number, moment
@@ -49,9 +49,8 @@ class TimeLayout:
 class BucketLayout:
     """Rows hashed into buckets by a ``column`` and sorted by it.
 
-    A lookup of one value reads one bucket, and joins or totals by the column need no shuffle.
-    Spark takes bucketing from its catalog only, so the folder is entered there as an external
-    table, under a name of its own, whenever it is used.
+    ``lookup`` reads one bucket, and joins or totals by the column on ``table`` need no shuffle.
+    A copy that was since rewritten, as by encryption, is read as a plain table.
     """
 
     name: str
@@ -67,17 +66,33 @@ class BucketLayout:
             bucketed.saveAsTable(self._catalog_name(folder))
 
         # Ranges, unlike one task per bucket, let several tasks write a crowded bucket in order.
-        bucket = F.pmod(F.hash(self.column), F.lit(buckets))
-        draft.replace(self.name, rows.repartitionByRange(bucket, self.column, self.key), save)
-        draft.set_note(self._catalog_name(draft.folders(self.name)[0]), buckets)
+        order = [_bucket(F.col(self.column), buckets), self.column, self.key]
+        draft.replace(self.name, rows.repartitionByRange(*order), save)
+        draft.set_note(self.name, {"folder": draft.folders(self.name)[0], "buckets": buckets})
+
+    def read(self, tables: Snapshot) -> DataFrame:
+        """All rows, each with the ``bucket`` that its file belongs to."""
+        bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.c\d+", 1).try_cast("int")
+        return tables.scan(self.name).withColumn("bucket", bucket)
+
+    def lookup(self, tables: Snapshot, value: object) -> DataFrame:
+        """The rows with one value of the column, from the files of its bucket alone."""
+        spark, schema = tables.spark, tables.schema(self.name)
+        wanted = F.lit(value).cast(schema[self.column].dataType)
+        reader = spark.read.schema(schema)
+        if buckets := self._buckets(tables):
+            # Spark ignores the buckets in a query without a join or total, so pick the files here.
+            (bucket,) = spark.range(1).select(_bucket(wanted, buckets)).head()
+            reader = reader.option("pathGlobFilter", f"*_{bucket:05d}.c*")
+        return reader.parquet(*tables.folders(self.name)).where(F.col(self.column) == wanted)
 
     def table(self, tables: Snapshot) -> DataFrame:
-        """All rows. A copy that was since rewritten, as by encryption, is read unbucketed."""
+        """All rows, as an external table: Spark knows of buckets only through its catalog."""
+        buckets = self._buckets(tables)
+        if not buckets:
+            return tables.scan(self.name)
         (folder,) = tables.folders(self.name)
         name = self._catalog_name(folder)
-        buckets = tables.note(name)
-        if buckets is None:
-            return tables.scan(self.name)
         tables.spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {name} ({tables.schema(self.name).toDDL()}) USING parquet
@@ -88,19 +103,19 @@ class BucketLayout:
         )
         return tables.spark.table(name)
 
-    def read(self, tables: Snapshot) -> DataFrame:
-        """All rows, each with the ``bucket`` that its file belongs to."""
-        bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.c\d+", 1).try_cast("int")
-        return tables.scan(self.name).withColumn("bucket", bucket)
-
-    def lookup(self, tables: Snapshot, value: object) -> DataFrame:
-        """The rows with one value of the column."""
-        return self.table(tables).where(F.col(self.column) == value)
+    def _buckets(self, tables: Snapshot) -> int | None:
+        written = tables.note(self.name)
+        return written["buckets"] if [written["folder"]] == tables.folders(self.name) else None
 
     def _catalog_name(self, folder: str) -> str:
         return f"{self.name}_{folder.rpartition('-')[2]}"
 
 
+def _bucket(value: Column, buckets: int) -> Column:
+    """The bucket in which Spark stores a value."""
+    return F.pmod(F.hash(value), F.lit(buckets))
+
+
 FLIGHTS_BY_ARRIVAL = TimeLayout("flights_by_arrival", "arrival_dt_tm", "flight_number")
 FLIGHTS_BY_DEPARTURE = TimeLayout("flights_by_departure", "departure_dt_tm", "flight_number")
 TICKETS_BY_FLIGHT = BucketLayout("tickets_by_flight", "flight", "ticket_number")

@@ -1 +1,5 @@
-"""Tests of the library."""
+"""Tests of the library. All people, addresses and keys in them are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.compare")

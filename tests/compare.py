@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from aerotally.statements import statement
+
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process connection with every table of an extract as a view."""
@@ -33,6 +35,13 @@ def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_as_stated(frame: DataFrame, job: str, folder: str | Path) -> int:
+    """Compare with the job's SQL over an extract, and return the number of rows."""
+    expected = duckdb_over(folder).sql(statement(job)).to_arrow_table()
+    assert_same_table(frame, expected)
+    return expected.num_rows
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, str(column.type)) for column in table.schema]
 
@@ -51,3 +60,9 @@ def _agree(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-8)
     return got == wanted
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run the query and give the physical plan that adaptive execution ended with."""
+    frame.toArrow()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
