@@ -1,8 +1,9 @@
 """Points and shortest distances on the WGS 84 ellipsoid.
 
-The series are T. Vincenty's (Survey Review 23(176), 1975). His iteration fails for nearly opposite
-points, so the starting azimuth is found by bisection instead: with the points arranged as in
-C. Karney (Journal of Geodesy 87, 2013), the longitude reached grows steadily with the azimuth.
+The series are T. Vincenty's (Survey Review 23(176), 1975). That paper's iteration fails for nearly
+opposite points, so the starting azimuth is searched for instead. With the points arranged as in
+C. Karney (Journal of Geodesy 87, 2013), the longitude reached grows steadily with the azimuth, and
+bisection finishes whatever Newton's method leaves unsettled.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ WGS84_SRID = 4326
 
 _POLAR_RADIUS_KM = EQUATORIAL_RADIUS_KM * (1 - FLATTENING)
 _SECOND_ECCENTRICITY_SQUARED = 1 / (1 - FLATTENING) ** 2 - 1
-_HALVINGS = 40
+_NEWTON_STEPS = 8
+_BISECTION_STEPS = 40
+_SETTLED_RADIANS = 1e-10
 
 
 def geo_point(lat: Column, lon: Column) -> Column:
@@ -33,31 +36,12 @@ def geo_point(lat: Column, lon: Column) -> Column:
 def geodesic_km(here: Column, there: Column) -> Column:
     """Kilometres between two points, good to a millimetre; null if either is null.
 
-    This costs a few thousand operations, so apply it to distinct pairs and join the result.
+    This costs hundreds of operations, so apply it to distinct pairs and join the result.
     """
-
-    def solve(ends: Column) -> Column:
-        def halve(azimuth: Column, step: Column) -> Column:
-            trial = azimuth + F.pow(0.5, step) * math.pi
-            falls_short = _bind(_arc(ends, trial), _longitude_covered) <= ends.gap
-            return F.when(falls_short, trial).otherwise(azimuth)
-
-        def measure(azimuth: Column) -> Column:
-            # What little longitude remains is flown along the parallel. On the equator, where
-            # the azimuth says nothing, this term is the whole distance.
-            return _bind(
-                _arc(ends, azimuth),
-                lambda arc: _length_km(arc)
-                + (ends.gap - _longitude_covered(arc)) * arc.heading * EQUATORIAL_RADIUS_KM,
-            )
-
-        steps = F.sequence(F.lit(1), F.lit(_HALVINGS))
-        return F.aggregate(steps, F.lit(0.0), halve, measure)
-
     turn = F.abs(here.lon - there.lon) % 360
     gap = F.least(turn, 360 - turn)
     same_place = (here.lat == there.lat) & ((gap == 0) | (F.abs(here.lat) == 90))
-    return F.when(same_place, 0.0).when(~same_place, _bind(_arrange(here, there, gap), solve))
+    return F.when(same_place, 0.0).when(~same_place, _bind(_arrange(here, there, gap), _solve))
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -65,37 +49,77 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _arrange(here: Column, there: Column, gap_degrees: Column) -> Column:
-    """Mirror the trip so that it starts south of the equator, at the end nearer a pole."""
-    start = F.greatest(F.abs(here.lat), F.abs(there.lat))
-    end = -F.signum(here.lat * there.lat) * F.least(F.abs(here.lat), F.abs(there.lat))
-    start, end = (F.atan(F.tan(F.radians(lat)) * (1 - FLATTENING)) for lat in (start, end))
-    return F.struct(
-        F.sin(start).alias("depth"),
-        F.cos(start).alias("radius"),
-        F.sin(end).alias("height"),
-        F.abs(F.sin(start + end) * F.sin(start - end)).alias("widening"),
-        F.radians(gap_degrees).alias("gap"),
+    """Mirror the trip so that it starts south of the equator, at the end nearer a pole.
+
+    ``south`` and ``north`` are the reduced latitudes of the start and the end in those directions.
+    """
+    south = F.greatest(F.abs(here.lat), F.abs(there.lat))
+    north = -F.signum(here.lat * there.lat) * F.least(F.abs(here.lat), F.abs(there.lat))
+    south, north = (F.atan(F.tan(F.radians(lat)) * (1 - FLATTENING)) for lat in (south, north))
+    return _record(south=south, north=north, gap=F.radians(gap_degrees))
+
+
+def _solve(ends: Column) -> Column:
+    """The length of the arc that covers exactly the longitude between the ends."""
+
+    def refine(search: Column, step: Column) -> Column:
+        def narrow(arc: Column) -> Column:
+            miss = ends.gap - _longitude_covered(arc)
+            return _bind(miss, lambda found: _next_search(search, found, arc.turn_rate, step))
+
+        return F.when(search.settled, search).otherwise(_bind(_arc(ends, search.azimuth), narrow))
+
+    def measure(arc: Column) -> Column:
+        # What longitude remains is flown along the parallel. That is next to nothing, except on
+        # the equator, where the azimuth does not determine the distance.
+        miss = ends.gap - _longitude_covered(arc)
+        return _length_km(arc) + miss * arc.heading * EQUATORIAL_RADIUS_KM
+
+    northward = F.cos(ends.south) * F.tan(ends.north) + F.sin(ends.south) * F.cos(ends.gap)
+    on_sphere = F.atan2(F.sin(ends.gap), northward)
+    start = _record(low=F.lit(0.0), high=F.pi(), azimuth=on_sphere, settled=F.lit(False))
+    steps = F.sequence(F.lit(1), F.lit(_NEWTON_STEPS + _BISECTION_STEPS))
+    return F.aggregate(steps, start, refine, lambda last: _bind(_arc(ends, last.azimuth), measure))
+
+
+def _next_search(search: Column, miss: Column, turn_rate: Column, step: Column) -> Column:
+    low = F.when(miss >= 0, search.azimuth).otherwise(search.low)
+    high = F.when(miss >= 0, search.high).otherwise(search.azimuth)
+    newton = search.azimuth + miss * turn_rate
+    settled = F.abs(miss) < _SETTLED_RADIANS
+    azimuth = (
+        F.when(settled, search.azimuth)
+        .when((step <= _NEWTON_STEPS) & newton.between(low, high), newton)
+        .otherwise((low + high) / 2)
     )
+    return _record(low=low, high=high, azimuth=azimuth, settled=settled)
 
 
 def _arc(ends: Column, azimuth: Column) -> Column:
     """On the auxiliary sphere, the arc that leaves at ``azimuth`` and stops at the end's latitude.
 
-    ``heading`` is the sine of the azimuth at which the arc's great circle crosses the equator.
+    ``heading`` is the sine of the azimuth at which its great circle crosses the equator, and
+    ``turn_rate`` is the change of ``azimuth`` per radian of longitude covered.
     """
-    heading = F.sin(azimuth) * ends.radius
-    climb_at_start = F.cos(azimuth) * ends.radius
-    climb_at_end = F.sqrt(climb_at_start * climb_at_start + ends.widening)
-    to_equator = F.atan2(ends.depth, climb_at_start)
-    from_equator = F.atan2(ends.height, climb_at_end)
-    sweep_to_equator = F.atan2(heading * ends.depth, climb_at_start)
-    sweep_from_equator = F.atan2(heading * ends.height, climb_at_end)
-    return F.struct(
-        heading.alias("heading"),
-        (from_equator + to_equator).alias("angle"),
-        F.cos(from_equator - to_equator).alias("middle"),
-        (sweep_from_equator + sweep_to_equator).alias("sweep"),
+    heading = F.sin(azimuth) * F.cos(ends.south)
+    climb_at_start = F.cos(azimuth) * F.cos(ends.south)
+    widening = F.abs(F.sin(ends.south + ends.north) * F.sin(ends.south - ends.north))
+    climb_at_end = F.sqrt(climb_at_start**2 + widening)
+    to_equator = F.atan2(F.sin(ends.south), climb_at_start)
+    from_equator = F.atan2(F.sin(ends.north), climb_at_end)
+    sweep_to_equator = F.atan2(heading * F.sin(ends.south), climb_at_start)
+    sweep_from_equator = F.atan2(heading * F.sin(ends.north), climb_at_end)
+    return _record(
+        heading=heading,
+        angle=from_equator + to_equator,
+        middle=F.cos(from_equator - to_equator),
+        sweep=sweep_from_equator + sweep_to_equator,
+        turn_rate=F.try_divide(climb_at_end, F.sin(from_equator + to_equator)),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aerotally.operators.combine import stack
-from aerotally.operators.skew import skewed_join
+from aerotally.operators.skew import broadcast_if_few, skewed_join
 from aerotally.sources.scratch import materialize
 
 _RANK_STEPS_PER_PASS = 8
@@ -75,7 +75,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     )
     # A link without a share from each node to itself keeps the node, and its last mass, in view.
     stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    links = materialize(stack([shares, stays]))
+    links = broadcast_if_few(*_materialize_counting(stack([shares, stays]), F.lit(True)))
 
     masses = nodes.select(F.col("node").alias("source"), F.lit(1 / (1 - damping)).alias("mass"))
     is_moving = F.abs(F.col("mass") - F.col("last_mass")) > tolerance / 3

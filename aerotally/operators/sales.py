@@ -43,12 +43,14 @@ def on_flights(rows: DataFrame, flights: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("flight", "flight_number").join(flights, "flight_number")
 
 
-def with_buyer(rows: DataFrame, reservations: DataFrame) -> DataFrame:
-    """Add the ``customer_id`` of each row's ``reservation``; rows without a known one drop out."""
-    buyers = reservations.select(
-        F.col("reservation_id").alias("reservation"), F.col("customer").alias("customer_id")
-    )
-    return rows.join(buyers, "reservation")
+def buyers(reservations: DataFrame) -> DataFrame:
+    """The ``customer_id`` of each ``reservation``."""
+    return reservations.select("reservation_id", "customer").toDF("reservation", "customer_id")
+
+
+def with_buyer(totals: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Add the ``customer_id`` to totals per ``reservation``; those of unknown ones drop out."""
+    return totals.join(buyers(reservations), "reservation")
 
 
 def customer_sales(tickets: DataFrame, reservations: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from aerotally.operators.fleet import by_plane
 from aerotally.operators.flights import with_km
-from aerotally.operators.sales import on_flights, with_buyer
-from aerotally.operators.skew import with_children
+from aerotally.operators.sales import buyers, on_flights
+from aerotally.operators.skew import skewed_join, with_children
 from aerotally.sources.dataset import Dataset
 from aerotally.sources.opening import Source, open_dataset
 
@@ -76,6 +76,7 @@ def _itineraries(data: Dataset, flights: DataFrame, customer: int | None = None)
         reservations = reservations.where(F.col("customer") == customer)
     # Copies go after the join, so that one customer's itinerary does not shuffle all tickets.
     tickets = data.scan("tickets").select(*_TICKET_COLUMNS, "flight", "reservation")
-    bought = data.without_copies("tickets", with_buyer(tickets, reservations))
+    bought = skewed_join(tickets, buyers(reservations), "reservation")
+    bought = data.without_copies("tickets", bought)
     served = flights.join(by_plane(data.table("planes")), "plane")
     return on_flights(bought, served).withColumnRenamed("reservation", "reservation_id")

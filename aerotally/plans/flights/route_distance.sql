@@ -1,4 +1,4 @@
--- Vincenty's fixed-point iteration on the longitude: a different method from the job's bisection.
+-- Vincenty's fixed-point iteration on the longitude: a different method from the job's search.
 WITH RECURSIVE ends AS (
     SELECT origin, destination, 1 / 298.257223563::DOUBLE AS f,
            atan((1 - f) * tan(radians(origin_lat))) AS u1,

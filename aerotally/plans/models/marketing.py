@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.money import money_sum
 from aerotally.functions.temporal import moment
+from aerotally.operators.combine import concurrently
 from aerotally.operators.flights import ROUTE
 from aerotally.operators.sales import on_flights, sales_by, with_buyer
 from aerotally.operators.skew import skewed_join
@@ -104,18 +105,15 @@ def _standardised(rows: DataFrame, values: list[Column]) -> list[Column]:
 def _centres(rows: DataFrame, axes: list[Column], count: int) -> list[list[float]]:
     """Up to ``count`` k-means centres: the best of a few starts."""
     cell = F.array(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in axes))
-    grid = (
-        rows.groupBy(cell.alias("cell"))
-        .agg(F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("weight"))
-        .orderBy("cell")
-        .select(array_to_vector(F.col("mean")).alias("features"), "weight")
-        .persist()
+    cells = rows.groupBy(cell.alias("cell")).agg(
+        F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("weight")
     )
-    try:
-        if grid.count() < 2 or count < 2:
-            return [[0.0] * len(axes)]
-        fits = [KMeans(k=count, weightCol="weight", maxIter=40, tol=0.01, seed=seed).fit(grid) for seed in range(_STARTS)]
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        return [centre.tolist() for centre in best.clusterCenters()]
-    finally:
-        grid.unpersist()
+    grid = materialize(cells.orderBy("cell")).withColumn("features", array_to_vector(F.col("mean")))
+    if min(grid.count(), count) < 2:
+        return [[0.0] * len(axes)]
+    k_means = KMeans(k=count, weightCol="weight", maxIter=50, tol=0.01)
+    fits = concurrently(
+        rows.sparkSession, lambda seed: k_means.fit(grid, {k_means.seed: seed}), range(_STARTS)
+    )
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]

@@ -108,7 +108,7 @@ def sql_table_functions(spark: SparkSession, source: Source) -> DataFrame:
         _CALLS_PER_KEY,
         customers=data.keys("customer_accounts"),
         flights=data.keys("flights"),
-        employees=data.keys("employees").distinct(),
+        employees=data.keys("employees"),
     )
 
 
