@@ -1,7 +1,8 @@
 """Spark jobs for an air carrier's flights, tickets, staff and repairs."""
 
+from aerotally.operators.encryption import decrypted
 from aerotally.sources.dataset import Dataset, Extract, Frames
 from aerotally.sources.opening import open_dataset
 from aerotally.sources.store import Store
 
-__all__ = ["Dataset", "Extract", "Frames", "Store", "open_dataset"]
+__all__ = ["Dataset", "Extract", "Frames", "Store", "decrypted", "open_dataset"]

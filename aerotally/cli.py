@@ -1,4 +1,4 @@
-"""The command line: any job by name, or a SQL query over the registered tables and views."""
+"""Run any job by name, or a SQL query over the registered tables and views."""
 
 from __future__ import annotations
 
@@ -10,11 +10,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerotally.functions.temporal import SNAPSHOT_TIME, Moment
 from aerotally.jobs import Job, all_jobs, summary
+from aerotally.operators.encryption import decrypted
 from aerotally.plans.sql_api.register import register_all
-from aerotally.functions.temporal import SNAPSHOT_TIME, Moment
 from aerotally.session import build_session
-from aerotally.sources.opening import Source
+from aerotally.sources.opening import Source, open_dataset
+from aerotally.sources.schema import LOAD_LINES, TYPED_INPUTS
+from aerotally.sources.store import Store
 
 # How an option is read, by the type of the job's parameter. Others cannot be set from here.
 _READERS = {
@@ -26,7 +29,9 @@ _READERS = {
 }
 
 
-def sql(spark: SparkSession, source: Source, *, query: str, now: Moment = SNAPSHOT_TIME) -> DataFrame:
+def sql(
+    spark: SparkSession, source: Source, *, query: str, now: Moment = SNAPSHOT_TIME
+) -> DataFrame:
     """Run a Spark SQL query over the carrier's tables, functions and views."""
     register_all(spark, source, now=now)
     return spark.sql(query)
@@ -40,10 +45,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for name, job in jobs.items():
         about = {"help": summary(job).replace("%", "%%"), "description": inspect.getdoc(job)}
         _add_options(commands.add_parser(name, **about), job)
-
     options = vars(parser.parse_args(arguments))
-    job, source, output = jobs[options.pop("job")], options.pop("source"), options.pop("output")
-    result = job(build_session(), source, **options)
+    name, path, source_key, output = map(options.pop, ("job", "source", "source_key", "output"))
+
+    spark = build_session()
+    source = decrypted(Store(spark, path), source_key) if source_key else open_dataset(spark, path)
+    source.verify([*TYPED_INPUTS, LOAD_LINES])
+    result = jobs[name](spark, source, **options)
     if output:
         result.write.parquet(output)
     else:
@@ -51,20 +59,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
-    command.add_argument("source", help="an extract folder or the root of a store")
-    command.add_argument("--output", help="a new Parquet folder for the result (default: a preview)")
+    add = command.add_argument
+    add("source", help="an extract folder or the root of a store")
+    add("--output", help="a new Parquet folder for the result (default: show a preview)")
+    add("--source-key-file", dest="source_key", type=_read_key, help="decrypts the source")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        flag = "--" + parameter.name.replace("_", "-")
+        flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
         kind = parameter.annotation.removesuffix(" | None")
-        required = parameter.default is inspect.Parameter.empty
+        required = default is inspect.Parameter.empty
         common = {"dest": parameter.name, "default": argparse.SUPPRESS, "required": required}
         if kind == "bytes":
-            # A key given as an argument would show in process lists and shell histories.
-            command.add_argument(f"{flag}-file", type=_read_key, help="holds 32 raw bytes", **common)
+            add(f"{flag}-file", type=_read_key, help="holds 32 raw bytes", **common)
         elif kind in _READERS:
-            usual = None if required or parameter.default is None else f"default: {parameter.default}"
-            command.add_argument(flag, type=_READERS[kind], help=usual, **common)
+            usual = None if required or default is None else f"default: {default}"
+            add(flag, type=_READERS[kind], help=usual, **common)
 
 
 def _read_key(path: str) -> bytes:
+    """Keys come from files, because an argument would show in process lists and shell histories."""
     return Path(path).read_bytes()

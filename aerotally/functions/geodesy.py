@@ -1,9 +1,10 @@
 """Points and shortest distances on the WGS 84 ellipsoid.
 
-The series are T. Vincenty's (Survey Review 23(176), 1975). That paper's iteration fails for nearly
-opposite points, so the starting azimuth is searched for instead. With the points arranged as in
-C. Karney (Journal of Geodesy 87, 2013), the longitude reached grows steadily with the azimuth, and
-bisection finishes whatever Newton's method leaves unsettled.
+The series are from T. Vincenty, "Direct and inverse solutions of geodesics on the ellipsoid"
+(1975). That paper's iteration fails for nearly opposite points, so the starting azimuth is searched
+for instead. With the points arranged as in C. Karney, "Algorithms for geodesics" (2013), the
+longitude reached grows steadily with the azimuth, and bisection finishes whatever Newton's method
+leaves unsettled.
 """
 
 from __future__ import annotations

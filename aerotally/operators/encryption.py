@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.cipher import Cipher
+from aerotally.sources.dataset import Dataset, Frames, Overlay
 from aerotally.sources.schema import TICKETS
 from aerotally.sources.store import Draft, Snapshot
 
@@ -75,6 +76,15 @@ def is_under_key(tables: Snapshot, cipher: Cipher | None) -> bool:
     return tables.note(_KEY_NOTE) == (cipher.fingerprint if cipher else None)
 
 
+def decrypted(tables: Snapshot, key: bytes) -> Dataset:
+    """An encrypted store as a source for the jobs that need ``birth_dt``, decrypted as read."""
+    cipher = Cipher(tables.spark, key)
+    if not is_under_key(tables, cipher):
+        raise WrongKey(f"{tables} is not encrypted under the key given")
+    tickets = tables.table(TICKETS.name).withColumn(PLAIN_DOB, birth_date(cipher))
+    return Overlay(Frames(tables.spark, {TICKETS.name: tickets.select(TICKETS.columns)}), tables)
+
+
 def record_key(draft: Draft, cipher: Cipher | None) -> None:
     """Note which key, if any, the store's birth dates are now under."""
     draft.set_note(_KEY_NOTE, cipher.fingerprint if cipher else None)

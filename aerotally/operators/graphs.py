@@ -70,9 +70,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     ``e`` leaves every mass within the share ``e`` of its limit.
     """
     totals = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    shares = skewed_join(edges, totals, "source").select(
-        "source", "target", "weight", (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    )
+    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    shares = skewed_join(edges, totals, "source").select("source", "target", "weight", share)
     # A link without a share from each node to itself keeps the node, and its last mass, in view.
     stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
     links = broadcast_if_few(*_materialize_counting(stack([shares, stays]), F.lit(True)))

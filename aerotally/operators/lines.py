@@ -113,7 +113,7 @@ def declared_texts(
 def declared_values(
     lines: DataFrame, fields: Sequence[tuple[Table, Field]], today: date = SNAPSHOT_DATE
 ) -> DataFrame:
-    """``declared_texts`` plus the converted ``value`` as plain text; null if it does not convert."""
+    """``declared_texts`` plus the converted ``value`` as plain text, null if there is none."""
     kinds = dict.fromkeys(field.kind for _, field in fields)
     value = F.coalesce(*map(_plain_value, kinds))
     # As an ordinary column, the conversion would be copied into every filter that reads it.

@@ -50,7 +50,7 @@ def skewed_join(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, other))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

@@ -25,7 +25,7 @@ CHECK = "check"
 DUPLICATE_KEY = "duplicate_key"
 NO_PARENT = "no_parent"
 
-_TABLE_KEY = ["key_table", "row_key"]
+_TABLE_KEY = ["row_key", "key_table"]
 
 
 def lacks_value() -> Column:
@@ -58,7 +58,7 @@ def surplus_values(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 
 def stored_keys(data: Dataset, tables: Sequence[Table]) -> DataFrame:
-    """``key_table`` and ``row_key`` of all stored rows."""
+    """``key_table`` and ``row_key`` of all stored rows; a key may come more than once."""
     return stack(
         data.keys(table.name).select(
             F.lit(table.name).alias("key_table"),

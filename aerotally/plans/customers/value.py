@@ -38,7 +38,8 @@ def account_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Tickets bought and money spent per account, without merging shared addresses."""
     data = open_dataset(spark, source)
     accounts = data.table("customer_accounts").join(_sales_by_customer(data), "customer_id", "left")
-    return regroup_sales(accounts, "customer_id").toDF("customer_id", "tickets_bought", "money_spent")
+    totals = regroup_sales(accounts, "customer_id")
+    return totals.toDF("customer_id", "tickets_bought", "money_spent")
 
 
 def customer_value_ranks(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,7 +72,8 @@ def customer_cohorts(
     Only completed flights count, in the month of their arrival.
     """
     data = open_dataset(spark, source)
-    flown = on_flights(_reserved_tickets(data, "price"), data.table("flights").where(is_completed(now)))
+    completed = data.table("flights").where(is_completed(now))
+    flown = on_flights(_reserved_tickets(data, "price"), completed)
     by_reservation = sales_by(flown, "reservation", month_start("arrival_dt_tm").alias("month"))
     by_customer = regroup_sales(
         with_buyer(by_reservation, data.table("reservations")), "customer_id", "month"
@@ -95,9 +97,10 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """
     data = open_dataset(spark, source)
     flights = data.table("flights").withColumn("month", month_start("departure_dt_tm"))
-    bookings = on_flights(_reserved_tickets(data), flights).groupBy("reservation", "origin", "month")
+    tickets = on_flights(_reserved_tickets(data), flights)
+    bookings = tickets.groupBy("reservation", "origin", "month").count()
     months = (
-        with_buyer(bookings.count(), data.table("reservations"))
+        with_buyer(bookings, data.table("reservations"))
         .groupBy("origin", "month")
         .agg(F.sum("count").alias("tickets"), distinct_sketch("customer_id").alias("customers"))
     )

@@ -5,7 +5,8 @@ WITH spans AS (
 moments AS (
     SELECT up AS moment FROM spans
     UNION
-    SELECT unnest(generate_series(date_trunc('day', up)::TIMESTAMP, down, INTERVAL 1 DAY)) FROM spans
+    SELECT unnest(generate_series(date_trunc('day', up)::TIMESTAMP, down, INTERVAL 1 DAY))
+    FROM spans
 )
 SELECT moment::DATE AS flight_date, count(*) AS peak_airborne, moment AS peak_at
 FROM moments JOIN spans ON up <= moment AND moment < down

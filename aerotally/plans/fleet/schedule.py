@@ -17,8 +17,8 @@ def plane_schedule_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     A flight holds its plane from departure until just before arrival, so flights that only touch
     do not conflict.
     """
-    pairs = overlapping_pairs(_airborne_spans(open_dataset(spark, source).table("flights")), "plane")
-    return pairs.select(
+    spans = _airborne_spans(open_dataset(spark, source).table("flights"))
+    return overlapping_pairs(spans, "plane").select(
         F.least("earlier.id", "later.id").alias("flight_a"),
         F.greatest("earlier.id", "later.id").alias("flight_b"),
         "plane",

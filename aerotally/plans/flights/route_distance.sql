@@ -18,7 +18,8 @@ steps(origin, destination, step, sweep, tilt, angle, middle) AS (
                atan2(sqrt(pow(cos(u2) * sin(sweep), 2)
                           + pow(cos(u1) * sin(u2) - sin(u1) * cos(u2) * cos(sweep), 2)),
                      sin(u1) * sin(u2) + cos(u1) * cos(u2) * cos(sweep)) AS arc,
-               CASE WHEN arc = 0 THEN 0 ELSE cos(u1) * cos(u2) * sin(sweep) / sin(arc) END AS heading,
+               CASE WHEN arc = 0 THEN 0
+                    ELSE cos(u1) * cos(u2) * sin(sweep) / sin(arc) END AS heading,
                1 - heading * heading AS lean,
                CASE WHEN lean = 0 THEN 0 ELSE cos(arc) - 2 * sin(u1) * sin(u2) / lean END AS mid,
                f / 16 * lean * (4 + f * (4 - 3 * lean)) AS c

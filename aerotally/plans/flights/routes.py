@@ -42,7 +42,8 @@ def route_positions(spark: SparkSession, source: Source) -> DataFrame:
         for end in ROUTE
         for axis in ("lat", "lon")
     ]
-    return route_endpoints(data.table("flights"), data.table("airports")).select(ROUTE + coordinates)
+    routes = route_endpoints(data.table("flights"), data.table("airports"))
+    return routes.select(*ROUTE, *coordinates)
 
 
 def airport_positions(spark: SparkSession, source: Source) -> DataFrame:

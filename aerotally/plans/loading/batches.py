@@ -44,7 +44,8 @@ def build_and_report(
     recreate_tables(store, data, cipher)
     load_batches(store, data.scan(LOAD_LINES), data, today=now.date(), cipher=cipher)
     register_all(spark, store, now=now)
-    return spark.sql("SELECT flight_number, route_length, tickets_sold, revenue FROM flight_revenue")
+    report = spark.table("flight_revenue")
+    return report.select("flight_number", "route_length", "tickets_sold", "revenue")
 
 
 def load_dataset(

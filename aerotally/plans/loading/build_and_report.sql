@@ -13,11 +13,13 @@ all_flights AS (
 ),
 all_tickets AS (
     FROM tickets UNION ALL BY NAME
-    SELECT new_id AS ticket_number, v['flight']::BIGINT AS flight, v['price']::DECIMAL(19, 4) AS price
+    SELECT new_id AS ticket_number, v['flight']::BIGINT AS flight,
+           v['price']::DECIMAL(19, 4) AS price
     FROM loaded WHERE target_table = 'tickets'
 )
 SELECT flight_number, route_length, tickets_sold, revenue
 FROM (
-    WITH airports AS (FROM all_airports), flights AS (FROM all_flights), tickets AS (FROM all_tickets)
+    WITH airports AS (FROM all_airports), flights AS (FROM all_flights),
+         tickets AS (FROM all_tickets)
     FROM {{flight_revenue}}
 )

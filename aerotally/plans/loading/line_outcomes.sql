@@ -1,7 +1,8 @@
 -- Every line is judged against the keys that the pass before accepted. References are at most
 -- four tables deep, so the fourth pass has settled every table.
 WITH RECURSIVE lines AS MATERIALIZED (
-    SELECT * REPLACE (is_faulty OR line_id IN (SELECT line_id FROM {{check_primary_key}}) AS is_faulty)
+    SELECT * REPLACE (is_faulty OR line_id IN (SELECT line_id FROM {{check_primary_key}})
+                      AS is_faulty)
     FROM {{converted_lines}} LEFT JOIN {{last_keys}} USING (target_table)
 ),
 needs AS MATERIALIZED (
@@ -25,15 +26,18 @@ passes(pass, line_id, is_invalid, accepted, new_id) AS (
         ),
         judged AS (
             SELECT pass, lines.*, is_faulty OR line_id IN (
-                       SELECT line_id FROM needs ANTI JOIN offered USING (parent_table, value)) AS bad
+                       SELECT line_id FROM needs ANTI JOIN offered USING (parent_table, value)
+                   ) AS bad
             FROM passes JOIN lines USING (line_id)
             WHERE pass < 4
         )
         SELECT pass + 1, line_id, bad, good,
                CASE WHEN good
-                    THEN last_key + row_number() OVER (PARTITION BY target_table, good ORDER BY line_id)
+                    THEN last_key + row_number()
+                        OVER (PARTITION BY target_table, good ORDER BY line_id)
                END
-        FROM (SELECT *, NOT bool_or(bad) OVER (PARTITION BY target_table, batch_id) AS good FROM judged)
+        FROM (SELECT *, NOT bool_or(bad) OVER (PARTITION BY target_table, batch_id) AS good
+              FROM judged)
     )
 )
 SELECT line_id, batch_id, target_table, v, is_invalid, accepted, new_id

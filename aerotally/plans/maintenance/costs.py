@@ -83,10 +83,11 @@ def service_request_costs(spark: SparkSession, source: Source) -> DataFrame:
         F.count_distinct("maintenance_worker").alias("worker_count"),
     )
     parts = spend_by_request(data.table("part_orders", "service_request", "total_price"))
+    days_to_resolve = F.datediff("resolution_dt", "creation_dt").alias("days_to_resolve")
     totals = ("order_count", "parts_cost", "task_count", "labour_minutes", "worker_count")
     return (
         data.table("service_requests")
-        .select(request, "plane", F.datediff("resolution_dt", "creation_dt").alias("days_to_resolve"))
+        .select(request, "plane", days_to_resolve)
         .join(parts.withColumnRenamed("spend", "parts_cost"), request, "left")
         .join(labour, request, "left")
         .withColumns(zero_filled(*totals))

@@ -1,4 +1,4 @@
-"""Which faults are, or were, unresolved."""
+"""Which faults are or were unresolved, and who worked on them."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, clamp_to_now, midnight, moment
 from aerotally.operators.combine import events, stack
 from aerotally.operators.fleet import open_requests_by_plane, unresolved
+from aerotally.operators.lines import submitted_rows
 from aerotally.operators.skew import skewed_join
 from aerotally.sources.opening import Source, open_dataset
+from aerotally.sources.schema import MAINTENANCE_TASKS
 
 
 def unresolved_requests(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,6 +86,24 @@ def service_backlog_daily(
     )
 
 
+def underqualified_work(spark: SparkSession, source: Source) -> DataFrame:
+    """The workers who reported tasks on a request above their own maintenance level."""
+    data = open_dataset(spark, source)
+    request, worker = "service_request_number", "employee_id"
+    tasks = submitted_rows(data, MAINTENANCE_TASKS, "service_request", "maintenance_worker")
+    needed = data.table("service_requests", request, "maintenance_level")
+    held = data.table("maintenance_workers", worker, "maintenance_level")
+    return (
+        tasks.toDF(request, worker)
+        .groupBy(request, worker)
+        .agg(F.count("*").alias("task_count"))
+        .join(needed.toDF(request, "required_level"), request)
+        .join(held.toDF(worker, "worker_level"), worker)
+        .where(F.col("worker_level") < F.col("required_level"))
+        .select(request, worker, "required_level", "worker_level", "task_count")
+    )
+
+
 def _open_on(plane_days: DataFrame, requests: DataFrame) -> DataFrame:
     """The figures of the open requests on each given ``plane`` and ``day`` that has any.
 
@@ -116,9 +136,9 @@ def _open_on(plane_days: DataFrame, requests: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     # Of the requests that close later, the oldest is open whenever any of them is.
-    figures = {"open": F.sum("change").over(later_days), "oldest": F.min("created").over(later_days)}
     return (
-        ledger.withColumns(figures)
+        ledger.withColumn("open", F.sum("change").over(later_days))
+        .withColumn("oldest", F.min("created").over(later_days))
         .where(F.col("asked") & (F.col("open") > 0))
         .groupBy("plane", "day")
         .agg(

@@ -5,12 +5,14 @@ WITH requests AS (
     WHERE creation_dt <= '2024-06-01'
 ),
 days AS (
-    SELECT unnest(generate_series(min(opens), DATE '2024-06-01', INTERVAL 1 DAY))::DATE AS backlog_date
+    SELECT unnest(generate_series(min(opens), DATE '2024-06-01', INTERVAL 1 DAY))::DATE
+               AS backlog_date
     FROM requests
 )
 SELECT backlog_date, priority,
        count(*) FILTER (opens = backlog_date) AS opened,
        count(*) FILTER (closes = backlog_date) AS closed,
-       count(*) FILTER (opens <= backlog_date AND (closes IS NULL OR closes > backlog_date)) AS backlog
+       count(*) FILTER (opens <= backlog_date AND (closes IS NULL OR closes > backlog_date))
+           AS backlog
 FROM days, requests
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH tasks AS (
-    SELECT v['maintenance_worker'] AS worker, v['service_request']::BIGINT AS service_request_number,
+    SELECT v['maintenance_worker'] AS worker,
+           v['service_request']::BIGINT AS service_request_number,
            v['tm_spent_in_minutes']::INTEGER AS spent
     FROM {{converted_lines}}
     WHERE target_table = 'maintenance_tasks' AND worker IS NOT NULL AND spent IS NOT NULL

@@ -29,16 +29,17 @@ def airport_demand_forecast(
 
     One airport's month is too noisy to carry a season of its own. So the forecast is the network's
     level for that time of year, times the airport's usual share of the network. Both are taken
-    from the two years before ``first_month``.
+    from the two years before ``first_month``. It aims at an airport's typical month, so the
+    forecasts add up to less than the network's expected total.
     """
     data = open_dataset(spark, source)
     start = F.lit(first_month.replace(day=1))
     airports = data.table("airports", "iata_code")
-    loads = on_flights(data.table("tickets", "flight").groupBy("flight").count(), data.table("flights"))
+    loads = data.table("tickets", "flight").groupBy("flight").count()
+    month = months_crossed(start, "departure_dt_tm").alias("month")
     demand = materialize(
-        loads.groupBy(
-            F.col("origin").alias("iata_code"), months_crossed(start, "departure_dt_tm").alias("month")
-        )
+        on_flights(loads, data.table("flights"))
+        .groupBy(F.col("origin").alias("iata_code"), month)
         .agg(F.sum("count").alias("tickets"))
         .join(airports, "iata_code")
     )

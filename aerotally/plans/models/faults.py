@@ -33,10 +33,9 @@ def request_priority_model(
     earlier requests.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0))
-    requests = open_dataset(spark, source).table("service_requests").withColumn("words", words)
-    requests = HashingTF(numFeatures=_WORD_SLOTS, inputCol="words", outputCol="features").transform(
-        requests
-    )
+    hashing = HashingTF(numFeatures=_WORD_SLOTS, inputCol="words", outputCol="features")
+    requests = open_dataset(spark, source).table("service_requests")
+    requests = hashing.transform(requests.withColumn("words", words))
     is_earlier = F.col("creation_dt") < cutoff
     earlier, later = requests.where(is_earlier), requests.where(~is_earlier)
 
@@ -46,7 +45,7 @@ def request_priority_model(
     choice = F.lit(0)
     if len(seen) > 1:
         examples = earlier.withColumn("label", F.array_position(priorities, F.col("priority")) - 1)
-        model = NaiveBayes(smoothing=_SMOOTHING, rawPredictionCol="", probabilityCol="").fit(examples)
+        model = NaiveBayes(smoothing=_SMOOTHING).fit(examples)
         later, choice = model.transform(later), F.col("prediction").cast("int")
     suggestion = F.get(priorities, choice).alias("predicted_priority")
     return later.select("service_request_number", "priority", suggestion)

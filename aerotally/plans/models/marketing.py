@@ -80,7 +80,8 @@ def destination_recommendations(
 
     visits = customers.select("home", F.explode("visited").alias("destination"))
     ranking = F.sort_array(F.collect_list(F.struct(-F.col("count"), "destination")))["destination"]
-    nearby = visits.groupBy("home", "destination").count().groupBy("home").agg(ranking.alias("nearby"))
+    visitors_by_home = visits.groupBy("home", "destination").count()
+    nearby = visitors_by_home.groupBy("home").agg(ranking.alias("nearby"))
     anywhere = visits.groupBy("destination").count().agg(ranking).scalar()
     # Only this many can be used up by earlier visits and the picks themselves.
     depth = F.size("visited") + picks
@@ -88,8 +89,8 @@ def destination_recommendations(
     return (
         skewed_join(customers, nearby, "home")
         .withColumn("chosen", F.slice(F.array_except(shortlist, "visited"), 1, picks))
-        .select("customer_id", F.posexplode("chosen"))
-        .select("customer_id", (F.col("pos") + 1).alias("pick_no"), F.col("col").alias("destination"))
+        .select("customer_id", F.posexplode("chosen").alias("pick_no", "destination"))
+        .withColumn("pick_no", F.col("pick_no") + 1)
     )
 
 

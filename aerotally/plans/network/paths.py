@@ -58,8 +58,8 @@ def earliest_arrivals(
     data = open_dataset(spark, source)
     flights = _network_flights(data).select(*ROUTE, "departure_dt_tm", "arrival_dt_tm")
     flights = flights.toDF(*ROUTE, "departs", "arrives")
-    usable = flights.where((F.col("departs") >= moment(now)) & (F.col("arrives") > F.col("departs")))
-    board = materialize(_departure_board(usable, now))
+    is_usable = (F.col("departs") >= moment(now)) & (F.col("arrives") > F.col("departs"))
+    board = materialize(_departure_board(flights.where(is_usable), now))
     onward = board.withColumnRenamed("origin", "via")
 
     def extend(trips: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ paths(origin, destination, shortest_km, fewest_legs) USING KEY (origin, destinat
     UNION ALL
     SELECT origin, destination, least(km, shortest_km), least(legs, fewest_legs)
     FROM (
-        SELECT p.origin, r.destination, min(p.shortest_km + r.km) AS km, min(p.fewest_legs) + 1 AS legs
+        SELECT p.origin, r.destination,
+               min(p.shortest_km + r.km) AS km, min(p.fewest_legs) + 1 AS legs
         FROM paths p JOIN routes r ON r.origin = p.destination AND r.destination <> p.origin
         GROUP BY ALL
     )

@@ -5,4 +5,5 @@ UNION ALL
 SELECT line_id, unnest(generate_series(width + 1, len(field_values)))::INTEGER,
        target_table, NULL, 'surplus'
 FROM load_lines
-JOIN (SELECT target_table, count(*) AS width FROM {{line_layouts}} GROUP BY ALL) USING (target_table)
+JOIN (SELECT target_table, count(*) AS width FROM {{line_layouts}} GROUP BY ALL)
+    USING (target_table)

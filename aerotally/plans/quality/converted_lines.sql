@@ -1,4 +1,4 @@
--- One row per line: its converted values by column, its own key, and whether it is faulty in itself.
+-- One row per line: its converted values, its own key, and whether it is faulty in itself.
 SELECT line_id, batch_id, target_table, map(list(column_name), list(value)) AS v,
        CASE WHEN target_table IN ('airports', 'planes', 'spares', 'maintenance_workers')
             THEN max(value) FILTER (value_no = 1)

@@ -39,7 +39,8 @@ converted AS (
     END AS value
     FROM readings
 )
-SELECT line_id, batch_id, target_table, value_no, column_name, kind, parent_table, omitted, text, value,
+SELECT line_id, batch_id, target_table, value_no, column_name, kind, parent_table,
+       omitted, text, value,
        text IS NULL AND NOT optional AS is_missing,
        CASE WHEN text IS NOT NULL AND value IS NULL THEN 'type'
             WHEN length(regexp_replace(value, '[\x{10000}-\x{10FFFF}]', '..', 'g')) > max_length

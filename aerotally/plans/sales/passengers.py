@@ -18,7 +18,8 @@ from aerotally.sources.opening import Source, open_dataset
 
 def flight_manifest(spark: SparkSession, source: Source, *, flight: int | None = None) -> DataFrame:
     """The passenger list of every flight, or of one ``flight``: a row per ticket."""
-    tickets = open_dataset(spark, source).table("tickets", "flight", "ticket_number", "f_name", "l_name")
+    data = open_dataset(spark, source)
+    tickets = data.table("tickets", "flight", "ticket_number", "f_name", "l_name")
     if flight is not None:
         tickets = tickets.where(F.col("flight") == flight)
     return tickets.withColumnRenamed("flight", "flight_number")
@@ -35,9 +36,8 @@ def overbooked_tickets(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("tickets_sold") > F.col("capacity"))
         .select(F.col("flight_number").alias("flight"), "capacity", "tickets_sold")
     )
-    queues = OrderedGroups.of(
-        skewed_join(tickets, oversold, "flight"), ["flight"], ["ticket_number"], data.scan("tickets")
-    )
+    at_risk = skewed_join(tickets, oversold, "flight")
+    queues = OrderedGroups.of(at_risk, ["flight"], ["ticket_number"], data.scan("tickets"))
     return (
         queues.running_sum(seat_no=F.lit(1))
         .rows()
@@ -47,6 +47,27 @@ def overbooked_tickets(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def duplicate_bookings(spark: SparkSession, source: Source) -> DataFrame:
+    """The tickets of passengers who already held ``first_ticket`` for the same flight.
+
+    These are separate sales, not redelivered rows, so each takes a seat and may be owed a refund.
+    """
+    data = open_dataset(spark, source)
+    tickets = identify_passengers(data.scan("tickets"))
+    seat = ["flight", *PASSENGER]
+    booked_twice = (
+        tickets.groupBy(*seat)
+        .agg(F.min("ticket_number").alias("first_ticket"), F.max("ticket_number").alias("last"))
+        .where(F.col("first_ticket") < F.col("last"))
+    )
+    extra = (
+        skewed_join(tickets, booked_twice, seat)
+        .where(F.col("ticket_number") > F.col("first_ticket"))
+        .select("ticket_number", F.col("flight").alias("flight_number"), "price", "first_ticket")
+    )
+    return data.without_copies("tickets", extra)
+
+
 def passenger_journeys(
     spark: SparkSession, source: Source, *, max_stopover: int = MINUTES_PER_DAY
 ) -> DataFrame:
@@ -69,10 +90,10 @@ def passenger_journeys(
     continues = (F.col("origin") == F.col("inbound.destination")) & (
         F.col("departure_dt_tm").between(landed, landed + minutes(max_stopover))
     )
-    outset = F.when(continues, None).otherwise(F.struct("ticket_number", "origin", "departure_dt_tm"))
+    outset = F.struct("ticket_number", "origin", "departure_dt_tm")
     legs = (
         travels.previous(inbound=F.struct("destination", "arrival_dt_tm"))
-        .last_known(outset=outset)
+        .last_known(outset=F.when(continues, None).otherwise(outset))
         .rows()
     )
     journeys = legs.groupBy(*PASSENGER, "outset").agg(

@@ -98,12 +98,13 @@ def approx_fare_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     data = open_dataset(spark, source)
     fares = on_flights(data.table("tickets", "flight", "price"), data.table("flights"))
     shares = [percent / 100 for percent in FARE_PERCENTS.values()]
+    sketch = F.percentile_approx(F.col("price").cast("double"), shares, _SKETCH_ACCURACY)
     routes = materialize(
         fares.groupBy(*ROUTE).agg(
             F.count("*").alias("tickets_sold"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
-            F.percentile_approx(F.col("price").cast("double"), shares, _SKETCH_ACCURACY).alias("at"),
+            sketch.alias("at"),
         )
     )
     is_wide = F.greatest(F.abs("min_price"), F.abs("max_price")) >= _TOO_WIDE_FOR_DOUBLE

@@ -25,7 +25,9 @@ from aerotally.sources.schema import TABLES
 VIEW_PREFIX = "carrier_"
 
 
-def register_all(spark: SparkSession, source: Source, *, now: Moment | None = SNAPSHOT_TIME) -> None:
+def register_all(
+    spark: SparkSession, source: Source, *, now: Moment | None = SNAPSHOT_TIME
+) -> None:
     """Register the tables, the scalar and table functions, and the views."""
     data = open_dataset(spark, source)
     register_tables(spark, data, now=now)

@@ -98,7 +98,7 @@ def sql_scalar_functions(
 
 
 def sql_table_functions(spark: SparkSession, source: Source) -> DataFrame:
-    """Register the table functions, and size up their results for every customer, flight and employee.
+    """Register the table functions, and call them for every customer, flight and employee.
 
     Each call gives its number of rows and its least and greatest ticket or flight number.
     """

@@ -46,8 +46,9 @@ def crew_job_at_departure(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("employee_id", F.col("changed_at").alias("at"))
         .agg(F.max(post).alias("post"))
     )
-    duties = _duties(data).select("employee_id", F.col("departure_dt_tm").alias("at"), "flight_number")
-    entries = data.keys("employees").union(data.scan("flight_crew").select("crew_id"))
+    departs = F.col("departure_dt_tm").alias("at")
+    duties = _duties(data).select("employee_id", departs, "flight_number")
+    entries = data.scan("employee_changes").select("employee_id").union(_assigned_employees(data))
     # A change has no flight number and nulls sort first, so it applies to a flight at its moment.
     timelines = OrderedGroups.of(
         stack([changes, duties]), ["employee_id"], ["at", "flight_number"], sized_like=entries
@@ -108,6 +109,46 @@ def pilot_license_gaps(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def flights_without_pilot(spark: SparkSession, source: Source) -> DataFrame:
+    """The flights to which no pilot is assigned, with the number of other crew they have."""
+    data = open_dataset(spark, source)
+    crews = (
+        data.table("flight_crew")
+        .groupBy(F.col("flight").alias("flight_number"))
+        .agg(F.count("*").alias("crew_count"), F.count_if("pilot").alias("pilots"))
+    )
+    return (
+        data.table("flights", "flight_number", "departure_dt_tm")
+        .join(crews, "flight_number", "left")
+        .withColumns(zero_filled("crew_count", "pilots"))
+        .where(F.col("pilots") == 0)
+        .drop("pilots")
+    )
+
+
+def crew_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
+    """The assignments that are still in the air when the crew member's next flight departs."""
+    data = open_dataset(spark, source)
+    departs, arrives = F.col("departure_dt_tm"), F.col("arrival_dt_tm")
+    duties = _duties(data).select("employee_id", "flight_number", departs, arrives)
+    rosters = OrderedGroups.of(
+        duties.where(departs < arrives),
+        ["employee_id"],
+        ["departure_dt_tm", "flight_number"],
+        sized_like=_assigned_employees(data),
+    )
+    return (
+        rosters.following(next_flight=F.col("flight_number"), next_departure=departs)
+        .rows()
+        .where(F.col("next_departure") < arrives)
+        .drop("departure_dt_tm")
+    )
+
+
+def _assigned_employees(data: Dataset) -> DataFrame:
+    return data.scan("flight_crew").select(F.col("crew_id").alias("employee_id"))
+
+
 def _duties(data: Dataset) -> DataFrame:
     """Each assignment to a known flight once, with all of the flight's columns."""
     crew = data.table("flight_crew").withColumnRenamed("crew_id", "employee_id")

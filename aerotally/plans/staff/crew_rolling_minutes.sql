@@ -6,5 +6,6 @@ WITH days AS (
 )
 SELECT d.*, sum(e.day_minutes)::BIGINT AS minutes_28_days
 FROM days d
-JOIN days e ON e.employee_id = d.employee_id AND e.duty_date BETWEEN d.duty_date - 27 AND d.duty_date
+JOIN days e
+  ON e.employee_id = d.employee_id AND e.duty_date BETWEEN d.duty_date - 27 AND d.duty_date
 GROUP BY ALL

@@ -51,7 +51,7 @@ def upsert_employees(
     """
     changes = open_dataset(spark, source).scan("employee_changes")
     store = open_store(spark, store_root)
-    first, last = (bound or 0 for bound in changes.agg(F.min("change_id"), F.max("change_id")).head())
+    first, last = changes.agg(F.min("change_id"), F.max("change_id")).fillna(0).head()
     width = (last - first) // deliveries + 1
     for start in range(first, last + 1, width):
         delivery = changes.where(F.col("change_id").between(start, min(start + width - 1, last)))

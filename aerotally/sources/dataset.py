@@ -95,10 +95,10 @@ class Dataset(ABC):
         return self.table(name, *self.scan(name).columns, *TYPED_INPUTS[name].computed, now=now)
 
     def keys(self, name: str) -> DataFrame:
-        """The table's primary keys, each once."""
+        """The table's primary keys. Those of a redelivered table may come more than once."""
         holder = self._holder(name)
         keys = self.scan(holder).select(*TYPED_INPUTS[name].key)
-        return self.without_copies(name, keys) if holder == name else keys.distinct()
+        return keys if holder == name else keys.distinct()
 
     def verify(self, names: Iterable[str]) -> None:
         """Raise ``SchemaMismatch`` if a named table lacks a column or holds it in another type."""

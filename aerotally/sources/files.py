@@ -35,6 +35,11 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.is_folder() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_child(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern."""
+        matches = self._fs.globStatus(self._path.suffix(f"/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

@@ -29,13 +29,14 @@ class TimeLayout:
         """Replace the copy. Without ``files``, Spark sizes the files by the data."""
         # With the key in the order, even a single crowded moment spreads over several files.
         order = [self.time, self.key]
-        ranged = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
-        ordered = ranged.sortWithinPartitions(*order)
+        ranges = [files, *order] if files else order
+        ordered = rows.repartitionByRange(*ranges).sortWithinPartitions(*order)
         draft.replace(self.name, ordered.withColumn(_MINUTE, minute_number(self.time)))
 
     def read(self, tables: Snapshot) -> DataFrame:
         """All rows, each with the ``stored_file`` that holds it."""
-        return tables.scan(self.name).withColumn("stored_file", F.col("_metadata.file_name")).drop(_MINUTE)
+        rows = tables.scan(self.name).withColumn("stored_file", F.col("_metadata.file_name"))
+        return rows.drop(_MINUTE)
 
     def between(self, tables: Snapshot, start: Moment, end: Moment) -> DataFrame:
         """The rows from ``start`` to ``end``, both included."""

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.sources.store import Draft, Snapshot, Store
+from aerotally.sources.store import Draft, Fold, Snapshot, Store
 
 
 @dataclass(frozen=True)
@@ -16,13 +16,12 @@ class MergedTable:
     """A stored table whose rows are ``fold`` of everything that was ever merged into it.
 
     A merge writes only the delivery's own keys, so it costs what the delivery costs rather than
-    what the table does. Reading folds the pieces, and every ``max_pieces`` merges they are
-    rewritten as one. ``fold`` must give the same result however its input is split and refolded.
+    what the table does. Reading folds the pieces. ``fold`` must give the same result however its
+    input is split and folded again.
     """
 
     name: str
-    fold: Callable[[DataFrame], DataFrame]
-    max_pieces: int = 32
+    fold: Fold
 
     @classmethod
     def of_totals(cls, name: str, keys: Sequence[str]) -> MergedTable:
@@ -41,22 +40,15 @@ class MergedTable:
             if not draft.has(self.name):
                 self.merge(draft, rows)
 
-    def merge(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        """Fold a delivery into the table, creating it if need be. Returns the piece written."""
-        piece = draft.append(self.name, self.fold(rows))
-        if len(draft.folders(self.name)) > self.max_pieces:
-            self.compact(draft)
-        return piece
-
-    def compact(self, draft: Draft) -> None:
-        """Rewrite the pieces as one folder with one row per key."""
-        if len(draft.folders(self.name)) > 1:
-            draft.replace(self.name, self.read(draft))
+    def merge(self, draft: Draft, rows: DataFrame) -> None:
+        """Fold a delivery into the table, creating it if need be."""
+        draft.append(self.name, rows, fold=self.fold)
 
     def compacted(self, store: Store) -> DataFrame:
         """Publish the table as one piece, which any Parquet reader can use, and return its rows."""
         with store.change() as draft:
-            self.compact(draft)
+            if len(draft.folders(self.name)) > 1:
+                draft.replace(self.name, self.read(draft))
         return self.read(store)
 
     def read(self, tables: Snapshot) -> DataFrame:

@@ -8,7 +8,7 @@ writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import Any
@@ -22,7 +22,9 @@ from aerotally.sources.schema import require_columns
 
 MANIFEST_FOLDER = "_manifests"
 TABLE_FOLDER = "tables"
+FOLDERS_PER_MERGE = 32
 
+Fold = Callable[[DataFrame], DataFrame]
 Saver = Callable[[DataFrame, str], None]
 
 
@@ -69,6 +71,9 @@ class Snapshot(Dataset):
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def verify(self, names: Iterable[str]) -> None:
+        """Nothing to do: the tables of a store were checked when they were written."""
+
     def _read(self, name: str) -> DataFrame:
         return self.appended(name, label="")
 
@@ -94,16 +99,27 @@ class Draft(Snapshot):
         folder = self._write(name, rows, "whole", save)
         self._manifest["tables"][name] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
 
-    def append(self, name: str, rows: DataFrame, label: str = "added") -> DataFrame:
-        """Add ``rows``, creating the table if need be, and return them as they were written.
+    def append(
+        self, name: str, rows: DataFrame, label: str = "added", fold: Fold = lambda rows: rows
+    ) -> DataFrame:
+        """Add ``fold(rows)``, creating the table if need be, and return what was written.
 
-        Columns beyond the table's own stay in the files, where ``appended`` can read them.
+        Columns beyond the table's own stay in the files, where ``appended`` can read them. Once a
+        label has many folders they are appended again as one, under a longer label. So a stream
+        leaves few folders, and no row is rewritten more than a few times.
         """
+        rows = fold(rows)
         entry = {"schema": rows.schema.jsonValue(), "folders": []}
         entry = self._manifest["tables"].setdefault(name, entry)
         require_columns(name, rows.schema, self.schema(name))
         entry["folders"].append(self._write(name, rows, label, _save_parquet))
-        return self.spark.read.schema(rows.schema).parquet(self.folders(name)[-1])
+
+        read = self.spark.read.schema(rows.schema).parquet
+        peers = self.folders(name, f"{label}-")
+        if len(peers) >= FOLDERS_PER_MERGE:
+            entry["folders"] = [f for f in entry["folders"] if not f.startswith(f"{label}-")]
+            self.append(name, read(*peers), f"{label}_merged", fold)
+        return read(peers[-1])
 
     def rewrite_columns(
         self, name: str, assign: Mapping[str, Column], drop: Sequence[str] = ()
@@ -138,12 +154,8 @@ class Store(Snapshot):
         super().__init__(spark, str(location), {"tables": {}, "notes": {}})
         self._manifests = location / MANIFEST_FOLDER
         self.version = 0
-        self._load(max(self.versions(), default=0))
-
-    def versions(self) -> list[int]:
-        """The numbers of all published versions."""
-        names = self._manifests.children()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        if latest := self._manifests.last_child("*.json"):
+            self._load(int(latest.removesuffix(".json")))
 
     def refresh(self) -> None:
         """Catch up with changes that were published since this store was opened."""

@@ -16,7 +16,7 @@ from aerotally.sources.dataset import Dataset, Overlay, empty_table
 from aerotally.sources.opening import Source, open_dataset, open_store
 from aerotally.sources.schema import LOAD_LINES, TICKETS
 from aerotally.sources.store import Draft, Store
-from aerotally.streaming.runtime import DEFAULT_BATCHES, publish_batches, table_stream
+from aerotally.streaming.runtime import DEFAULT_BATCHES, none_of, publish_batches, table_stream
 
 QUARANTINE = "quarantined_tickets"
 STORED = "stored"
@@ -39,7 +39,7 @@ def keep_taking_tickets(
         if not draft.has(TICKETS.name):
             draft.replace(TICKETS.name, encrypt_tickets(empty_table(spark, TICKETS.schema), cipher))
         if not draft.has(QUARANTINE):
-            nothing = empty_table(spark, lines.schema).withColumn("status", F.lit(STORED))
+            nothing = none_of(lines).withColumn("status", F.lit(STORED))
             draft.replace(QUARANTINE, seal_lines(nothing, cipher))
 
     def take_in(draft: Draft, batch: DataFrame) -> None:

@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerotally.functions.money import money_sum
 from aerotally.functions.temporal import month_start
 from aerotally.operators.combine import stack
+from aerotally.operators.fleet import spend_by_request
 from aerotally.operators.skew import narrow_to
-from aerotally.sources.dataset import empty_table
 from aerotally.sources.merged import MergedTable
 from aerotally.sources.opening import Source, open_dataset, open_store
 from aerotally.sources.store import Draft, Store
-from aerotally.streaming.runtime import DEFAULT_BATCHES, publish_batches, table_stream
+from aerotally.streaming.runtime import (
+    DEFAULT_BATCHES,
+    first_copies,
+    none_of,
+    publish_batches,
+    table_stream,
+)
 
-_PLANE_MONTH = ["plane", "resolution_month"]
-_AMOUNTS = ["order_count", "repair_costs"]
+_REQUEST = "service_request_number"
+_REQUEST_COLUMNS = (_REQUEST, "plane", "resolution_dt")
+_ORDER_COLUMNS = ("order_id", "service_request", "total_price")
 
-MONTHLY_REPAIRS = MergedTable.of_totals("monthly_repairs", _PLANE_MONTH)
-# What each request has contributed to the monthly totals so far.
-BOOKED_REPAIRS = MergedTable.of_totals("booked_repairs", ["request", *_PLANE_MONTH])
+MONTHLY_REPAIRS = MergedTable.of_totals("monthly_repairs", ["plane", "resolution_month"])
+WAITING_ORDERS = MergedTable.of_totals("waiting_orders", [_REQUEST])
+ARRIVED_REQUESTS = "arrived_requests"
 
 
 def keep_monthly_repairs(
@@ -29,32 +35,15 @@ def keep_monthly_repairs(
 ) -> StreamingQuery:
     """Keep ``monthly_repairs``: orders and their cost per plane and month of resolution.
 
-    A stream-stream join would hold every order in the state of its request. Here both streams are
-    summed by request instead, so orders wait for their request as a single row, however many
-    they are. Whenever a resolved request's sum changes, the difference is booked to its month.
+    A stream-stream join would keep every order for good, in the one task that has its request.
+    Here the orders of a request that has not come wait as a single row of ``waiting_orders``,
+    however many they are, and leave it when it does.
     """
-    ordered = orders.dropDuplicates(["order_id"]).select(
-        F.col("service_request").alias("request"), "total_price"
-    )
-    resolved = requests.where(F.col("resolution_dt").isNotNull()).select(
-        F.col("service_request_number").alias("request"),
-        "plane",
-        month_start("resolution_dt").alias("resolution_month"),
-    )
-    matched = (
-        stack([ordered, resolved])
-        .groupBy("request")
-        .agg(
-            *(F.max(column).alias(column) for column in _PLANE_MONTH),
-            F.count("total_price").alias("order_count"),
-            money_sum("total_price").alias("repair_costs"),
-        )
-        .where(F.col("plane").isNotNull() & (F.col("order_count") > 0))
-    )
-    nothing = empty_table(store.spark, matched.schema)
-    BOOKED_REPAIRS.start_with(store, nothing)
-    MONTHLY_REPAIRS.start_with(store, nothing.drop("request"))
-    return publish_batches(matched, store, MONTHLY_REPAIRS.name, _book, every)
+    arrivals = stack([first_copies(orders, *_ORDER_COLUMNS), requests.select(*_REQUEST_COLUMNS)])
+    with store.change() as draft:
+        if not draft.has(MONTHLY_REPAIRS.name):
+            _match(draft, none_of(arrivals))
+    return publish_batches(arrivals, store, MONTHLY_REPAIRS.name, _match, every)
 
 
 def stream_repair_costs(
@@ -70,18 +59,28 @@ def stream_repair_costs(
     nowhere.
     """
     data, store = open_dataset(spark, source), open_store(spark, store_root)
-    order_columns = ("order_id", "service_request", "total_price")
-    request_columns = ("service_request_number", "plane", "resolution_dt")
-    orders = table_stream(data, "part_orders", store, "order_feed", batches, order_columns)
-    requests = table_stream(data, "service_requests", store, "request_feed", batches, request_columns)
+    orders = table_stream(data, "part_orders", store, "order_feed", batches, _ORDER_COLUMNS)
+    requests = table_stream(
+        data, "service_requests", store, "request_feed", batches, _REQUEST_COLUMNS
+    )
     keep_monthly_repairs(orders, requests, store).awaitTermination()
     return MONTHLY_REPAIRS.compacted(store)
 
 
-def _book(draft: Draft, changed: DataFrame) -> None:
-    booked = narrow_to(draft.scan(BOOKED_REPAIRS.name), changed, ["request"], changed.count())
-    reversals = booked.join(changed, "request", "left_semi").withColumns(
-        {amount: -F.col(amount) for amount in _AMOUNTS}
+def _match(draft: Draft, batch: DataFrame) -> None:
+    """Book the new and the waiting orders whose request is now there, and hold the others."""
+    is_order = F.col("order_id").isNotNull()
+    draft.append(ARRIVED_REQUESTS, batch.where(~is_order).select(*_REQUEST_COLUMNS))
+    WAITING_ORDERS.merge(draft, spend_by_request(batch.where(is_order)))
+
+    pieces = draft.scan(WAITING_ORDERS.name)
+    requests = narrow_to(draft.scan(ARRIVED_REQUESTS), pieces, [_REQUEST], pieces.count())
+    booked = pieces.join(requests.dropna(subset="resolution_dt"), _REQUEST).select(
+        "plane",
+        month_start("resolution_dt").alias("resolution_month"),
+        "order_count",
+        F.col("spend").alias("repair_costs"),
     )
-    differences = BOOKED_REPAIRS.merge(draft, changed.unionByName(reversals))
-    MONTHLY_REPAIRS.merge(draft, differences.drop("request"))
+    MONTHLY_REPAIRS.merge(draft, booked)
+    unmatched = pieces.join(requests, _REQUEST, "left_anti")
+    draft.replace(WAITING_ORDERS.name, WAITING_ORDERS.fold(unmatched))

@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from aerotally.functions.cipher import Cipher
 from aerotally.operators.encryption import seal_lines, unseal_lines
-from aerotally.sources.dataset import Dataset, Extract
+from aerotally.sources.dataset import Dataset, Extract, empty_table
 from aerotally.sources.files import Location
 from aerotally.sources.store import Draft, Store
 
@@ -24,6 +25,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -54,6 +56,28 @@ def table_stream(
     return unseal_lines(stream, cipher) if cipher else stream
 
 
+def first_copies(stream: DataFrame, key: str, *others: str) -> DataFrame:
+    """One row per ``key``, with the ``others`` columns, in the micro-batch that first brings it.
+
+    The state store remembers every key for good, because a copy may come at any time. This is an
+    aggregation rather than ``dropDuplicates``, which would shuffle all copies of a row to one task
+    instead of merging them first. A key is new while all its copies carry the same batch's time.
+    """
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(key)
+        .agg(is_new.alias("is_new"), *(F.max(column).alias(column) for column in others))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def none_of(stream: DataFrame) -> DataFrame:
+    """A batch table with the stream's columns and no rows."""
+    return empty_table(stream.sparkSession, stream.schema)
+
+
 def publish_batches(
     stream: DataFrame,
     store: Store,

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerotally.operators.loading import copy_missing_tables
 from aerotally.operators.roster import CURRENT_EMPLOYEES, ROSTER, enrol, mark_added
-from aerotally.sources.dataset import Dataset, empty_table
+from aerotally.sources.dataset import Dataset
 from aerotally.sources.opening import Source, open_dataset, open_store
 from aerotally.sources.store import Store
-from aerotally.streaming.runtime import DEFAULT_BATCHES, publish_batches, table_stream
+from aerotally.streaming.runtime import DEFAULT_BATCHES, none_of, publish_batches, table_stream
 
 
 def keep_roster(
@@ -24,7 +24,7 @@ def keep_roster(
 
 def keep_employees(changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``current_employees`` at each employee's latest change, in whatever order they come."""
-    CURRENT_EMPLOYEES.start_with(store, empty_table(store.spark, changes.schema))
+    CURRENT_EMPLOYEES.start_with(store, none_of(changes))
     return publish_batches(changes, store, CURRENT_EMPLOYEES.name, CURRENT_EMPLOYEES.merge, every)
 
 

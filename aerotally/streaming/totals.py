@@ -1,14 +1,10 @@
-"""Running totals kept from streams of tickets, flights, orders and requests.
-
-A micro-batch writes only the amounts that it adds. Copies of a ticket or order are dropped by
-Spark's state store, which remembers each key for good because a copy may come at any time.
-"""
+"""Running totals kept from streams of tickets and flights. A batch writes only what it adds."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,16 +12,26 @@ from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, hour_start
 from aerotally.operators.combine import events
 from aerotally.operators.flights import is_completed
 from aerotally.operators.sales import address_sales, customer_sales, flight_sales, with_sales
-from aerotally.sources.dataset import Dataset, empty_table
+from aerotally.operators.skew import narrow_to
+from aerotally.sources.dataset import Dataset
 from aerotally.sources.merged import MergedTable
 from aerotally.sources.opening import Source, open_dataset, open_store
 from aerotally.sources.store import Draft, Store
-from aerotally.streaming.runtime import DEFAULT_BATCHES, publish_batches, table_stream
+from aerotally.streaming.runtime import (
+    DEFAULT_BATCHES,
+    first_copies,
+    none_of,
+    publish_batches,
+    table_stream,
+)
 
 FLIGHT_TOTALS = MergedTable.of_totals("flight_totals", ["flight_number"])
 ADDRESS_TOTALS = MergedTable.of_totals("address_totals", ["email"])
 AIRPORT_TRAFFIC = MergedTable.of_totals("airport_traffic", ["airport", "hour_start"])
 
+_FLIGHT_SALE = ("ticket_number", "flight", "price")
+_RESERVED_SALE = ("ticket_number", "reservation", "price")
+
 
 def keep_flight_totals(
     tickets: DataFrame,
@@ -36,12 +42,12 @@ def keep_flight_totals(
 ) -> StreamingQuery:
     """Keep ``flight_totals``: tickets and revenue of the flights of ``data`` completed by now."""
     completed = data.table("flights").where(is_completed(now)).select("flight_number")
-    FLIGHT_TOTALS.start_with(store, with_sales(completed, _none_of(tickets)))
+    FLIGHT_TOTALS.start_with(store, with_sales(completed, none_of(tickets)))
 
     def gains(fresh: DataFrame) -> DataFrame:
         return flight_sales(fresh).join(completed, "flight_number")
 
-    return _add_up(tickets.dropDuplicates(["ticket_number"]), gains, FLIGHT_TOTALS, store, every)
+    return _add_up(first_copies(tickets, *_FLIGHT_SALE), gains, FLIGHT_TOTALS, store, every)
 
 
 def keep_address_totals(
@@ -49,21 +55,23 @@ def keep_address_totals(
 ) -> StreamingQuery:
     """Keep ``address_totals``: tickets and spending of each customer address of ``data``."""
     accounts, reservations = data.table("customer_accounts"), data.table("reservations")
-    idle = address_sales(accounts, customer_sales(_none_of(tickets), reservations))
+    idle = address_sales(accounts, customer_sales(none_of(tickets), reservations))
     ADDRESS_TOTALS.start_with(store, idle)
 
     def gains(fresh: DataFrame) -> DataFrame:
-        return address_sales(accounts, customer_sales(fresh, reservations), "inner")
+        sales = customer_sales(fresh, reservations)
+        buying = narrow_to(accounts, sales, ["customer_id"], at_most=fresh.count())
+        return address_sales(buying, sales, "inner")
 
     reserved = tickets.where(F.col("reservation").isNotNull())
-    return _add_up(reserved.dropDuplicates(["ticket_number"]), gains, ADDRESS_TOTALS, store, every)
+    return _add_up(first_copies(reserved, *_RESERVED_SALE), gains, ADDRESS_TOTALS, store, every)
 
 
 def keep_airport_traffic(
     flights: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``airport_traffic``: departures and arrivals per airport and hour."""
-    AIRPORT_TRAFFIC.start_with(store, _movements(_none_of(flights)))
+    AIRPORT_TRAFFIC.start_with(store, _movements(none_of(flights)))
     return _add_up(flights, _movements, AIRPORT_TRAFFIC, store, every)
 
 
@@ -77,8 +85,7 @@ def stream_flight_revenue(
 ) -> DataFrame:
     """Keep tickets sold and revenue per completed flight as tickets stream in, and return them."""
     data, store = open_dataset(spark, source), open_store(spark, store_root)
-    columns = ("ticket_number", "flight", "price")
-    tickets = table_stream(data, "tickets", store, "flight_totals_feed", batches, columns)
+    tickets = table_stream(data, "tickets", store, "flight_totals_feed", batches, _FLIGHT_SALE)
     keep_flight_totals(tickets, data, store, now).awaitTermination()
     return FLIGHT_TOTALS.compacted(store)
 
@@ -92,8 +99,7 @@ def stream_customer_activity(
 ) -> DataFrame:
     """Keep tickets and spending per customer address as tickets stream in, and return them."""
     data, store = open_dataset(spark, source), open_store(spark, store_root)
-    columns = ("ticket_number", "reservation", "price")
-    tickets = table_stream(data, "tickets", store, "address_totals_feed", batches, columns)
+    tickets = table_stream(data, "tickets", store, "address_totals_feed", batches, _RESERVED_SALE)
     keep_address_totals(tickets, data, store).awaitTermination()
     return ADDRESS_TOTALS.compacted(store)
 
@@ -126,12 +132,8 @@ def _add_up(
     return publish_batches(stream, store, totals.name, apply, every)
 
 
-def _none_of(stream: DataFrame) -> DataFrame:
-    return empty_table(stream.sparkSession, stream.schema)
-
-
 def _movements(flights: DataFrame) -> DataFrame:
-    def movement(airport: str, time: str, departs: bool) -> dict:
+    def movement(airport: str, time: str, departs: bool) -> dict[str, Column]:
         return {
             "airport": F.col(airport),
             "hour_start": hour_start(time),

@@ -169,6 +169,7 @@ class _Maker(random.Random):
             "service_request_number": number,
             "plane": self.skewed(PLANES),
             "priority": self.choice([1, 2, 3, 9]),
+            "maintenance_level": 5 - number % 3,
             "description": self.choice(["", 'Latch "loose"\nagain', "DUCT  split"]),
             "creation_dt": self.choice(DAYS),
             "resolution_dt": self.choice([None, None, *DAYS]),

@@ -55,7 +55,8 @@ def test_fare_quantiles_are_real_fares_near_their_rank(spark, folder):
     query = f"""SELECT origin, destination, list(price ORDER BY price)
                 FROM {FLOWN} GROUP BY ALL ORDER BY ALL"""
     exact = duckdb_over(folder).sql(query).fetchall()
-    for got, (*route, fares) in zip(rows_of(approx_fare_quantiles(spark, folder)), exact, strict=True):
+    estimated = rows_of(approx_fare_quantiles(spark, folder))
+    for got, (*route, fares) in zip(estimated, exact, strict=True):
         assert got[:5] == (*route, len(fares), fares[0], fares[-1])
         slack = 0.005 * len(fares) + 1
         for share, fare in zip((0.5, 0.9, 0.99), got[5:], strict=True):

@@ -20,7 +20,7 @@ def evaluate(spark):
 
     def apply(function, arguments):
         tuples = [each if isinstance(each, tuple) else (each,) for each in arguments]
-        table = pa.table({f"c{i}": list(values) for i, values in enumerate(zip(*tuples, strict=True))})
+        table = pa.Table.from_pylist([{f"c{i}": v for i, v in enumerate(row)} for row in tuples])
         result = spark.createDataFrame(table).select(function(*map(F.col, table.column_names)))
         return dict(zip(arguments, result.toArrow().column(0).to_pylist(), strict=True))
 
@@ -152,8 +152,8 @@ def test_distance_is_symmetric_and_close_to_the_great_circle(spark):
         {name: (F.rand(seed) * 2 - 1) * span for seed, (name, span) in enumerate(ranges.items())}
     )
     lat1, lon1, lat2, lon2 = map(F.col, ranges)
-    a, b = F.radians(lat1), F.radians(lat2)
-    sphere = 6371 * F.acos(F.sin(a) * F.sin(b) + F.cos(a) * F.cos(b) * F.cos(F.radians(lon1 - lon2)))
+    a, b, gap = F.radians(lat1), F.radians(lat2), F.radians(lon1 - lon2)
+    sphere = 6371 * F.acos(F.sin(a) * F.sin(b) + F.cos(a) * F.cos(b) * F.cos(gap))
     there, back = distance(lat1, lon1, lat2, lon2), distance(lat2, lon2, lat1, lon1)
     for out, home, rough in points.select(there, back, sphere).collect():
         assert out == home == pytest.approx(rough, rel=0.006)

@@ -26,6 +26,12 @@ by_time = pytest.mark.parametrize(
 )
 
 
+def assert_files_sorted(frame, column):
+    for path in frame.inputFiles():
+        values = pq.read_table(path)[column].to_pylist()
+        assert values == sorted(values)
+
+
 def rows_scanned(frame):
     frame.collect()
     scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
@@ -41,17 +47,19 @@ def test_files_cover_separate_stretches_of_time(spark, awkward, store_root, job,
     assert all(a[1] <= b[0] for a, b in pairwise(sorted(span[1:] for span in spans)))
     stored = layout.read(Store(spark, store_root)).drop("stored_file")
     assert rows_of(stored) == rows_of(Extract(spark, awkward).table("flights"))
+    assert_files_sorted(stored, layout.time)
 
 
 @by_time
-def test_a_range_scan_includes_its_bounds_and_skips_other_files(spark, medium, store_root, job, layout):
+def test_a_range_scan_is_inclusive_and_skips_other_files(spark, medium, store_root, job, layout):
     job(spark, medium, store_root=store_root, files=20)
     flights = Extract(spark, medium).table("flights")
     times = [time for (time,) in rows_of(flights.select(layout.time))]
     start, end = times[1000], times[1100]
     found = layout.between(Store(spark, store_root), start, end)
     assert rows_scanned(found) < len(times) / 5
-    assert rows_of(found) == rows_of(flights.where(F.col(layout.time).between(moment(start), moment(end))))
+    in_range = F.col(layout.time).between(moment(start), moment(end))
+    assert rows_of(found) == rows_of(flights.where(in_range))
 
 
 def test_tickets_of_a_flight_share_one_sorted_bucket(spark, awkward, store_root):
@@ -65,9 +73,7 @@ def test_tickets_of_a_flight_share_one_sorted_bucket(spark, awkward, store_root)
 
     stored = TICKETS_BY_FLIGHT.table(Store(spark, store_root))
     assert rows_of(stored) == rows_of(Extract(spark, awkward).table("tickets"))
-    for path in stored.inputFiles():
-        flights = pq.read_table(path)["flight"].to_pylist()
-        assert flights == sorted(flights)
+    assert_files_sorted(stored, "flight")
 
 
 def test_a_new_catalog_still_reads_one_bucket_per_flight(spark, awkward, store_root):
@@ -77,5 +83,6 @@ def test_a_new_catalog_still_reads_one_bucket_per_flight(spark, awkward, store_r
     store = Store(spark, store_root)
     manifest = TICKETS_BY_FLIGHT.lookup(store, 1)
     assert len({path.rpartition("_")[2] for path in manifest.inputFiles()}) == 1
-    assert rows_of(manifest) == rows_of(Extract(spark, awkward).table("tickets").where("flight = 1"))
+    tickets = Extract(spark, awkward).table("tickets")
+    assert rows_of(manifest) == rows_of(tickets.where("flight = 1"))
     assert "Exchange" not in final_plan(TICKETS_BY_FLIGHT.table(store).groupBy("flight").count())

@@ -20,7 +20,8 @@ from tests.extracts import rows, write_extract
 
 TIMED_FLIGHTS = f"""
     (SELECT *, arrival_dt_tm < '2024-06-01 12:00' AS completed
-     FROM ({statement("measured_flights")}) JOIN ({statement("flight_duration")}) USING (flight_number)
+     FROM ({statement("measured_flights")})
+     JOIN ({statement("flight_duration")}) USING (flight_number)
      WHERE km IS NOT NULL)"""
 TICKETS = "(SELECT DISTINCT * FROM tickets)"
 
@@ -116,7 +117,8 @@ def test_segments(spark, extract, folder, ask):
     result = rows_of(customer_segments(spark, folder))
     assert [row[:4] for row in result] == ask(
         f"""SELECT customer, count(*), count(DISTINCT reservation), sum(price)
-            FROM {TICKETS} JOIN reservations ON reservation_id = reservation GROUP BY 1 ORDER BY 1"""
+            FROM {TICKETS} JOIN reservations ON reservation_id = reservation
+            GROUP BY 1 ORDER BY 1"""
     )
     points = np.log1p(np.array([row[1:4] for row in result], dtype=float).clip(min=0))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -134,7 +136,8 @@ def test_recommendations(spark, extract, folder, ask):
     for customer, destination, is_earlier in ask(
         """SELECT DISTINCT customer, destination, departure_dt_tm < '2024-01-01'
            FROM tickets, flights, reservations, airports
-           WHERE flight_number = flight AND reservation_id = reservation AND iata_code = destination"""
+           WHERE flight_number = flight AND reservation_id = reservation
+             AND iata_code = destination"""
     ):
         (earlier if is_earlier else later)[customer].add(destination)
     for customer, pick_no, destination in rows_of(destination_recommendations(spark, folder)):
@@ -179,7 +182,8 @@ def test_held_out_rows_do_not_affect_predictions(
     to_come.createOrReplaceTempView("flights_to_come")
     changed = data.scan(table).withColumn(column, F.expr(f"if({held_out}, {altered}, {column})"))
     other_future = Overlay(Frames(spark, {table: changed}), data)
-    assert_same_table(job(spark, other_future).drop(outcome), job(spark, data).drop(outcome).toArrow())
+    predictions = job(spark, data).drop(outcome).toArrow()
+    assert_same_table(job(spark, other_future).drop(outcome), predictions)
 
 
 def test_priority_ignores_case_and_spacing_and_survives_unseen_text(spark, tmp_path):
@@ -198,7 +202,7 @@ def test_priority_ignores_case_and_spacing_and_survives_unseen_text(spark, tmp_p
 
 @pytest.mark.parametrize("examples", [0, 1])
 def test_predictions_are_null_only_without_anything_to_learn_from(spark, tmp_path, examples):
-    times = [(2, "2024-07-01 08:00", "2024-07-01 10:00"), (1, "2024-05-01 08:00", "2024-05-01 09:00")]
+    times = [(2, "2024-07-01", "2024-07-01 02:00"), (1, "2024-05-01", "2024-05-01 01:00")]
     extract = write_extract(
         tmp_path,
         airports=rows("iata_code lon", ("AAA", 0), ("BBB", 1)),
@@ -209,6 +213,7 @@ def test_predictions_are_null_only_without_anything_to_learn_from(spark, tmp_pat
             *[(2, "2024-02-01", 1), (1, "2023-02-01", 2)][: 1 + examples],
         ),
     )
-    for job, learned in ((flight_duration_model, 60), (fare_model, 80), (request_priority_model, 2)):
+    lessons = {flight_duration_model: 60, fare_model: 80, request_priority_model: 2}
+    for job, learned in lessons.items():
         [(*_, predicted)] = rows_of(job(spark, extract))
         assert math.isclose(predicted, learned) if examples else predicted is None

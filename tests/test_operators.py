@@ -86,7 +86,7 @@ def test_a_join_to_totals_is_split_on_its_heavy_key(spark, configure):
         "shuffle.partitions": 32,
     }.items():
         configure(f"spark.sql.{name}", value)
-    rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(90_000).withColumn("key", F.col("id") % 2 * F.col("id"))
     totals = rows.groupBy("key").count()
     assert "skew=true" not in final_plan(rows.join(totals, "key"))
     assert "skew=true" in final_plan(skewed_join(rows, totals, "key"))
@@ -102,7 +102,7 @@ def test_narrowing_broadcasts_only_what_is_known_to_be_small(spark):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_numbering_is_dense_however_the_ids_are_spread(frame, partitions):
     chance = random.Random(partitions)
-    scattered = {chance.getrandbits(chance.randint(1, 62)) * chance.choice([1, -1]) for _ in range(400)}
+    scattered = {chance.getrandbits(chance.randint(1, 62)) * sign for sign in [1, -1] * 200}
     ids = sorted({-(2**63), 2**63 - 1, *range(65_530, 65_545), *scattered})
     rows = frame("key id", [(id_ % 2, id_) for id_ in ids]).repartition(partitions)
     expected = [
@@ -129,7 +129,7 @@ def test_frequent_pairs_are_exact_with_giant_baskets(frame, support):
     sizes = [60, 55, 30, *(chance.randint(1, 6) for _ in range(80))]
     baskets = [sorted(chance.sample(range(60), size)) for size in sizes]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    contents = frame("basket item", [(b, item) for b, items in enumerate(baskets) for item in items])
+    contents = frame("basket item", [(b, i) for b, items in enumerate(baskets) for i in items])
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= support)
     assert rows_of(frequent_pairs(contents, support, tile_items=7)) == expected
 
@@ -159,6 +159,7 @@ def test_airport_rank_is_near_the_exact_fixed_point(spark, request, extract):
 
     weights[weights.sum(axis=1) == 0] = 1
     passed_on = (weights / weights.sum(axis=1, keepdims=True)).T
-    exact = np.linalg.solve(np.eye(len(codes)) - 0.85 * passed_on, np.full(len(codes), 0.15 / len(codes)))
+    size = len(codes)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * passed_on, np.full(size, 0.15 / size))
     assert scores == pytest.approx(exact, rel=1e-3)
     assert sum(scores) == pytest.approx(1)

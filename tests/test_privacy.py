@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aerotally import Store
+from aerotally import Store, decrypted
 from aerotally.functions.cipher import Cipher
 from aerotally.operators.encryption import WrongKey, birth_date, unseal_lines
 from aerotally.operators.loading import REJECTED_LINES
@@ -18,6 +18,7 @@ from aerotally.plans.privacy.birth_dates import (
     encrypt_birth_dates,
     rotate_birth_date_key,
 )
+from aerotally.plans.sales.passengers import duplicate_bookings
 from aerotally.streaming.intake import stream_ticket_intake
 from tests.compare import assert_as_stated, rows_of
 from tests.extracts import KEY, OTHER_KEY, lines, rows, write_extract
@@ -44,9 +45,9 @@ def birth_dates(spark, root, key):
 
 
 def damage_second_ticket(spark, root):
-    cut_short = F.when(F.col("ticket_number") == 2, F.substring("encrypted_dob", 1, 5))
+    damaged = F.expr("if(ticket_number = 2, substring(encrypted_dob, 1, 5), encrypted_dob)")
     with Store(spark, root).change() as draft:
-        draft.rewrite_columns("tickets", {"encrypted_dob": cut_short.otherwise(F.col("encrypted_dob"))})
+        draft.rewrite_columns("tickets", {"encrypted_dob": damaged})
 
 
 def test_every_ticket_gets_its_own_ciphertext_of_its_birth_date(spark, awkward):
@@ -59,7 +60,8 @@ def test_every_ticket_gets_its_own_ciphertext_of_its_birth_date(spark, awkward):
     plain = spark.read.parquet(f"{awkward}/tickets.parquet").distinct()
     text = F.aes_decrypt("encrypted_dob", F.lit(KEY)).cast("string")
     opened = encrypted.withColumn("birth_dt", text).select(plain.columns)
-    assert rows_of(opened) == rows_of(plain.withColumn("birth_dt", F.col("birth_dt").cast("string")))
+    as_text = plain.withColumn("birth_dt", F.col("birth_dt").cast("string"))
+    assert rows_of(opened) == rows_of(as_text)
 
 
 @pytest.mark.parametrize("key", [b"", KEY[:16], KEY[:24], KEY + b"x", "k" * 32, None])
@@ -69,9 +71,9 @@ def test_a_kept_store_needs_a_key_of_32_bytes(spark, extract, store_root, key):
 
 
 def test_no_plan_shows_the_key(spark, extract):
-    decrypted = decrypt_birth_dates(spark, extract, key=KEY)
-    decrypted.collect()
-    plans = decrypted._jdf.queryExecution().toString().encode()
+    opened = decrypt_birth_dates(spark, extract, key=KEY)
+    opened.collect()
+    plans = opened._jdf.queryExecution().toString().encode()
     assert b"aesDecrypt" in plans
     assert not any(spelling in plans for spelling in KEY_SPELLINGS)
 
@@ -114,8 +116,9 @@ def test_a_wrong_key_or_damaged_ciphertext_reads_as_null(spark, extract, store_r
     encrypt_birth_dates(spark, extract, store_root=store_root, key=KEY)
     damage_second_ticket(spark, store_root)
     for key, expected in ((KEY, date(1961, 7, 23)), (OTHER_KEY, None)):
-        decrypted = decrypt_birth_dates(spark, extract, store_root=store_root, key=key)
-        assert rows_of(decrypted.select("ticket_number", "decrypted_dob")) == [(1, expected), (2, None)]
+        opened = decrypt_birth_dates(spark, extract, store_root=store_root, key=key)
+        found = rows_of(opened.select("ticket_number", "decrypted_dob"))
+        assert found == [(1, expected), (2, None)]
 
 
 def test_rotation_publishes_nothing_if_a_row_fails_to_decrypt(spark, extract, store_root):
@@ -134,4 +137,14 @@ def test_rotation_survives_a_stop_and_a_repeat(spark, awkward, store_root):
         rotate_birth_date_key(spark, awkward, **keys)
     assert None not in birth_dates(spark, store_root, KEY)
     for _ in range(2):
-        assert_as_stated(rotate_birth_date_key(spark, awkward, **keys), "rotate_birth_date_key", awkward)
+        rotated = rotate_birth_date_key(spark, awkward, **keys)
+        assert_as_stated(rotated, "rotate_birth_date_key", awkward)
+
+
+def test_jobs_that_need_birth_dates_read_an_encrypted_store_by_its_key(spark, awkward, store_root):
+    encrypt_birth_dates(spark, awkward, store_root=store_root, key=KEY)
+    store = Store(spark, store_root)
+    found = duplicate_bookings(spark, decrypted(store, KEY))
+    assert_as_stated(found, "duplicate_bookings", awkward)
+    with pytest.raises(WrongKey):
+        decrypted(store, OTHER_KEY)

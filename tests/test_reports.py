@@ -64,7 +64,11 @@ def carrier(tmp_path_factory):
             (5, 1, "2024-07-01"),
         ),
         part_orders=rows(
-            "order_id service_request total_price", (1, 1, "2"), (2, 2, "10"), (3, 4, "20"), (4, 5, "40")
+            "order_id service_request total_price",
+            (1, 1, "2"),
+            (2, 2, "10"),
+            (3, 4, "20"),
+            (4, 5, "40"),
         ),
         flight_crew=rows("crew_id flight pilot", (2, 1, True), (2, 4, False), (3, 1, False)),
     )
@@ -140,7 +144,8 @@ def test_revenue_counts_unreserved_tickets_but_not_a_flight_landing_now(spark, c
 
 
 def test_activity_merges_addresses_and_counts_future_flights(spark, carrier):
-    assert rows_of(customer_activity(spark, carrier)) == [("a@bc.test", 2, 170), ("x@yz.test", 0, 0)]
+    activity = customer_activity(spark, carrier)
+    assert rows_of(activity) == [("a@bc.test", 2, 170), ("x@yz.test", 0, 0)]
 
 
 def test_jobs_take_data_frames_as_well_as_folders(spark, carrier):
@@ -211,7 +216,8 @@ class TestFromSql:
 
     def test_table_functions_have_the_jobs_columns_less_the_key(self, spark, carrier):
         for job in (customer_reservations, flight_manifest, crew_assignments):
-            assert spark.sql(f"SELECT * FROM {job.__name__}(1)").dtypes == job(spark, carrier).dtypes[1:]
+            called = spark.sql(f"SELECT * FROM {job.__name__}(1)")
+            assert called.dtypes == job(spark, carrier).dtypes[1:]
 
 
 def test_registering_again_replaces_the_clock(spark, carrier):

@@ -1,17 +1,20 @@
 """Every job with a fixed result against the SQL that states it."""
 
+import re
+
 import pytest
 
 from aerotally.jobs import all_jobs
 from aerotally.operators.skew import HEAVY_GROUP_SETTING
 from aerotally.statements import statement_of
-from tests.compare import assert_as_stated
+from tests.compare import assert_as_stated, final_plan
 
 JOBS = all_jobs()
 STATED = sorted(name for name, job in JOBS.items() if statement_of(job))
 # The jobs that treat heavy groups apart from ordinary ones.
 ORDERED = [
     "airborne_peak",
+    "crew_double_bookings",
     "crew_job_at_departure",
     "earliest_arrivals",
     "employee_history",
@@ -32,7 +35,9 @@ def test_on_sample_data(spark, small, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_data(spark, awkward, name):
-    assert assert_as_stated(JOBS[name](spark, awkward), name, awkward) > 0
+    result = JOBS[name](spark, awkward)
+    assert assert_as_stated(result, name, awkward) > 0
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython", final_plan(result))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

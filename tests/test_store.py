@@ -65,25 +65,29 @@ def test_appended_rows_must_fit_the_table(spark, store_root):
         publish(store, a=spark.range(1).select(F.col("id").cast("string")))
 
 
-def test_a_merged_table_compacts_without_changing(spark, store_root):
-    store = Store(spark, store_root)
-    totals = MergedTable("totals", MergedTable.of_totals("totals", ["id"]).fold, max_pieces=2)
+def test_many_small_appends_are_merged_without_changing_the_table(spark, store_root, monkeypatch):
+    monkeypatch.setattr("aerotally.sources.store.FOLDERS_PER_MERGE", 2)
+    store, totals = Store(spark, store_root), MergedTable.of_totals("totals", ["id"])
     for delivery in range(1, 6):
+        rows = spark.range(delivery).withColumn("seen", F.lit(1))
         with store.change() as draft:
-            totals.merge(draft, spark.range(delivery).withColumn("seen", F.lit(1)))
-        assert rows_of(totals.read(store)) == [(key, delivery - key) for key in range(delivery)]
-        assert len(store.folders("totals")) <= 2
+            totals.merge(draft, rows)
+            draft.append("log", rows)
+        expected = [(key, delivery - key) for key in range(delivery)]
+        assert rows_of(totals.read(store)) == rows_of(totals.fold(store.scan("log"))) == expected
+        assert len(store.folders("totals")) == len(store.folders("log")) == delivery.bit_count()
 
 
-def test_replacing_tables_is_repeatable_and_stores_only_declared_columns(spark, awkward, store_root):
+def test_tables_are_replaced_repeatably_without_their_computed_columns(spark, awkward, store_root):
     first = rows_of(replace_tables(spark, awkward, store_root=store_root))
     assert rows_of(replace_tables(spark, awkward, store_root=store_root)) == first
-    store = Store(spark, store_root)
+    store, extract = Store(spark, store_root), Extract(spark, awkward)
     for name, table in TABLES.items():
         assert spark.read.parquet(*store.folders(name)).schema == table.schema
-    for name, computed in (("employees", "tenure"), ("flights", "duration"), ("part_orders", "unit_price")):
-        assert store.with_computed(name).columns[-1] == computed
-        assert rows_of(store.with_computed(name)) == rows_of(Extract(spark, awkward).with_computed(name))
+    computed = {"employees": "tenure", "flights": "duration", "part_orders": "unit_price"}
+    for name, column in computed.items():
+        assert store.with_computed(name).columns[-1] == column
+        assert rows_of(store.with_computed(name)) == rows_of(extract.with_computed(name))
 
 
 @pytest.mark.parametrize(
@@ -96,7 +100,7 @@ def test_replacing_tables_is_repeatable_and_stores_only_declared_columns(spark,
         ),
     ],
 )
-def test_an_input_that_is_not_as_declared_is_refused(spark, tmp_path, store_root, damage, complaint):
+def test_an_input_not_as_declared_is_refused(spark, tmp_path, store_root, damage, complaint):
     extract = write_extract(tmp_path / "extract", planes=[{"registration_number": "N1"}])
     planes = Path(extract, "planes.parquet")
     pq.write_table(damage(pq.read_table(planes)), planes)

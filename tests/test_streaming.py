@@ -63,7 +63,8 @@ def test_orders_wait_for_their_request_and_late_copies_are_dropped(spark, tmp_pa
             ("service_requests", rows("service_request_number resolution_dt", *requests)),
         ):
             write_table(tmp_path / "in" / f"{name}.parquet" / f"{number}.parquet", name, given)
-        return rows_of(stream_repair_costs(spark, tmp_path / "in", store_root=store_root, batches=1))
+        costs = stream_repair_costs(spark, tmp_path / "in", store_root=store_root, batches=1)
+        return rows_of(costs)
 
     may = date(2024, 5, 1)
     assert deliver(1, orders=[(1, 7, "10"), (2, 8, "99")], requests=[(9, "2024-05-20")]) == []
