@@ -102,6 +102,10 @@ class OrderedGroups:
         """Add each value from the nearest later row where it is not null."""
         return self._nearest(values, -1, backwards=True)
 
+    def least_previous(self, **values: Column) -> OrderedGroups:
+        """Add the least of each value over all earlier rows."""
+        return self._scan(values, _LEAST, -1, backwards=False)
+
     def least_following(self, **values: Column) -> OrderedGroups:
         """Add the least of each value over all later rows."""
         return self._scan(values, _LEAST, -1, backwards=True)

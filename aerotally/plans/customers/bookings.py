@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerotally.operators.fleet import by_plane
 from aerotally.operators.flights import with_km
 from aerotally.operators.sales import buyers, on_flights
-from aerotally.operators.skew import skewed_join, with_children
+from aerotally.operators.skew import narrow_to, skewed_join, with_children
 from aerotally.sources.dataset import Dataset
 from aerotally.sources.opening import Source, open_dataset
 
@@ -71,12 +71,12 @@ def customer_tickets(spark: SparkSession, source: Source) -> DataFrame:
 
 def _itineraries(data: Dataset, flights: DataFrame, customer: int | None = None) -> DataFrame:
     """Reservations joined to their tickets, the given flights and those flights' planes."""
-    reservations = data.table("reservations")
-    if customer is not None:
-        reservations = reservations.where(F.col("customer") == customer)
-    # Copies go after the join, so that one customer's itinerary does not shuffle all tickets.
+    bookings = buyers(data.table("reservations"))
     tickets = data.scan("tickets").select(*_TICKET_COLUMNS, "flight", "reservation")
-    bought = skewed_join(tickets, buyers(reservations), "reservation")
-    bought = data.without_copies("tickets", bought)
+    if customer is not None:
+        # Narrowed first, one customer's itinerary does not search all tickets for copies.
+        bookings = bookings.where(F.col("customer_id") == customer)
+        tickets = narrow_to(tickets, bookings, ["reservation"], at_most=bookings.count())
+    bought = skewed_join(data.without_copies("tickets", tickets), bookings, "reservation")
     served = flights.join(by_plane(data.table("planes")), "plane")
     return on_flights(bought, served).withColumnRenamed("reservation", "reservation_id")

@@ -61,7 +61,7 @@ def destination_recommendations(
     data = open_dataset(spark, source)
     airports = data.table("airports", "iata_code").toDF("destination")
     flights = data.table("flights").where(F.col("departure_dt_tm") < moment(cutoff))
-    tickets = data.scan("tickets").select("flight", "reservation").dropna()
+    tickets = data.scan("tickets").select("flight", "reservation").dropna().distinct()
     legs = on_flights(tickets, flights.join(airports, "destination", "left_semi"))
     # Each route counts once per reservation, so a large party is not mistaken for a habit.
     trips = materialize(

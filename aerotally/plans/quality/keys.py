@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.operators.combine import stack
+from aerotally.operators.combine import concurrently, stack
 from aerotally.operators.lines import lines_for
 from aerotally.operators.skew import skewed_join
 from aerotally.operators.validation import (
@@ -19,6 +19,7 @@ from aerotally.operators.validation import (
 from aerotally.sources.dataset import OPTIONAL_TABLES, Dataset
 from aerotally.sources.opening import Source, open_dataset
 from aerotally.sources.schema import LOAD_LINES, TABLES, TYPED_INPUTS, Field, Table, parents_of
+from aerotally.sources.scratch import materialize
 
 
 def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,21 +71,22 @@ def audit_stored_references(spark: SparkSession, source: Source) -> DataFrame:
     extract, are not judged.
     """
     data = open_dataset(spark, source)
-    return stack(
-        _orphans(data, table, field)
+    links = [
+        (table, field)
         for table in TYPED_INPUTS.values()
-        if data.has(table.name)
         for field in table.references
-        if field.parent not in OPTIONAL_TABLES or data.has(field.parent)
-    )
+        if data.has(table.name) and (field.parent not in OPTIONAL_TABLES or data.has(field.parent))
+    ]
+    return stack(concurrently(spark, lambda link: _orphans(data, *link), links))
 
 
 def _orphans(data: Dataset, table: Table, field: Field) -> DataFrame:
-    # Copies are removed last, when only the few orphans are left to shuffle.
+    """Find the missing values first, so that of the child rows only the orphans are shuffled."""
     children = data.scan(table.name).select(*table.key, F.col(field.name).alias("value")).dropna()
-    orphans = skewed_join(children, data.keys(field.parent).toDF("value"), "value", "left_anti")
+    values, parents = children.select("value").distinct(), data.keys(field.parent).toDF("value")
+    missing = materialize(values.join(parents, "value", "left_anti"))
     return (
-        data.without_copies(table.name, orphans)
+        data.without_copies(table.name, skewed_join(children, missing, "value", "left_semi"))
         .groupBy(
             F.lit(table.name).alias("child_table"),
             F.lit(field.name).alias("child_column"),

@@ -52,20 +52,18 @@ def duplicate_bookings(spark: SparkSession, source: Source) -> DataFrame:
 
     These are separate sales, not redelivered rows, so each takes a seat and may be owed a refund.
     """
-    data = open_dataset(spark, source)
-    tickets = identify_passengers(data.scan("tickets"))
     seat = ["flight", *PASSENGER]
-    booked_twice = (
-        tickets.groupBy(*seat)
-        .agg(F.min("ticket_number").alias("first_ticket"), F.max("ticket_number").alias("last"))
-        .where(F.col("first_ticket") < F.col("last"))
+    data = open_dataset(spark, source)
+    tickets = identify_passengers(data.table("tickets", "ticket_number", "price", *seat))
+    bookings = OrderedGroups.of(
+        tickets, seat, ["ticket_number"], sized_like=identify_passengers(data.scan("tickets"))
     )
-    extra = (
-        skewed_join(tickets, booked_twice, seat)
-        .where(F.col("ticket_number") > F.col("first_ticket"))
+    return (
+        bookings.least_previous(first_ticket=F.col("ticket_number"))
+        .rows()
+        .where(F.col("first_ticket").isNotNull())
         .select("ticket_number", F.col("flight").alias("flight_number"), "price", "first_ticket")
     )
-    return data.without_copies("tickets", extra)
 
 
 def passenger_journeys(

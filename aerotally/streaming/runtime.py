@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -40,19 +41,26 @@ def table_stream(
 ) -> DataFrame:
     """A table's rows, copies included, as a stream of about ``batches`` micro-batches.
 
-    A folder in an extract is followed in place, so a later run picks up files added since.
-    Anything else is first dealt into files, once, as the store's table ``feed``; with ``cipher``,
-    ticket lines are sealed there.
+    A folder in an extract is followed in place, so a later run picks up the files added since.
+    Spark cannot follow anything else, so that is cut into files once, as the store's table
+    ``feed``, and must not change afterwards. With ``cipher``, ticket lines are sealed there.
     """
     rows = data.scan(table).select(*columns)
     if isinstance(data, Extract) and Location(data.spark, data.path(table)).is_folder():
-        return _follow(data.spark, data.path(table), rows.schema, len(rows.inputFiles()), batches)
-    note = f"feed:{feed}"
+        return _follow(data.path(table), rows, batches)
+
+    size = rows.count()
+
+    def save_in_pieces(whole: DataFrame, folder: str) -> None:
+        whole.write.option("maxRecordsPerFile", math.ceil(size / batches)).parquet(folder)
+
     with store.change() as draft:
-        if draft.note(note) is None:
-            draft.replace(feed, (seal_lines(rows, cipher) if cipher else rows).repartition(batches))
-            draft.set_note(note, draft.folders(feed)[0])
-    stream = _follow(data.spark, store.note(note), store.schema(feed), batches, batches)
+        if not draft.has(feed):
+            draft.replace(feed, seal_lines(rows, cipher) if cipher else rows, save_in_pieces)
+            draft.set_note(feed, {"folder": draft.folders(feed)[0], "rows": size})
+    if store.note(feed)["rows"] != size:
+        raise ValueError(f"{table} changed after it was streamed; deliver it as a folder of files")
+    stream = _follow(store.note(feed)["folder"], store.scan(feed), batches)
     return unseal_lines(stream, cipher) if cipher else stream
 
 
@@ -113,11 +121,10 @@ def publish_batches(
         return writer.outputMode("update").trigger(**trigger).start()
 
 
-def _follow(
-    spark: SparkSession, folder: str, schema: StructType, files: int, batches: int
-) -> DataFrame:
-    per_batch = min(max(1, files // batches), _MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+def _follow(folder: str, present: DataFrame, batches: int) -> DataFrame:
+    per_batch = min(math.ceil(len(present.inputFiles()) / batches) or 1, _MAX_FILES_PER_BATCH)
+    reader = present.sparkSession.readStream.schema(present.schema)
+    return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 
 @contextmanager

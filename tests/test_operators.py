@@ -46,6 +46,7 @@ def test_ordered_groups_equal_plain_windows(frame, configure, keys, heavy_from):
         .last_known(known=value)
         .previous(previous=value)
         .following(following=value)
+        .least_previous(lowest=value)
         .least_following(least=value)
         .rows()
     )
@@ -61,6 +62,7 @@ def test_ordered_groups_equal_plain_windows(frame, configure, keys, heavy_from):
         F.last(value, True).over(between(start, 0)).alias("known"),
         F.last(value, True).over(between(start, -1)).alias("previous"),
         F.first(value, True).over(between(1, end)).alias("following"),
+        F.min(value).over(between(start, -1)).alias("lowest"),
         F.min(value).over(between(1, end)).alias("least"),
     )
     assert rows_of(result.select(plain.columns)) == rows_of(plain)

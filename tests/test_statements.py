@@ -16,6 +16,7 @@ ORDERED = [
     "airborne_peak",
     "crew_double_bookings",
     "crew_job_at_departure",
+    "duplicate_bookings",
     "earliest_arrivals",
     "employee_history",
     "flight_connections",

@@ -15,7 +15,7 @@ from aerotally.streaming.totals import (
     stream_flight_revenue,
 )
 from tests.compare import assert_as_stated, rows_of
-from tests.extracts import KEY, rows, write_table
+from tests.extracts import KEY, rows, write_extract, write_table
 from tests.failures import stopped_after_writing
 
 
@@ -72,6 +72,14 @@ def test_orders_wait_for_their_request_and_late_copies_are_dropped(spark, tmp_pa
     assert deliver(3, orders=[(1, 7, "10"), (3, 7, "-4"), (4, 9, "1")]) == [("N1", may, 3, 7)]
 
 
+def test_a_single_file_that_changed_is_refused_rather_than_ignored(spark, tmp_path, store_root):
+    extract = write_extract(tmp_path / "in", flights=rows("flight_number", (1,)))
+    stream_airport_traffic(spark, extract, store_root=store_root)
+    write_extract(tmp_path / "in", flights=rows("flight_number", (1,), (2,)))
+    with pytest.raises(ValueError, match="folder of files"):
+        stream_airport_traffic(spark, extract, store_root=store_root)
+
+
 def test_a_store_that_lost_its_checkpoint_is_refused(spark, awkward, store_root):
     with Store(spark, store_root).change() as draft:
         draft.set_note("last_batch:airport_traffic", 2)
