@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment
 from aerotally.jobs import Job, all_jobs, summary
 from aerotally.operators.encryption import decrypted
+from aerotally.plans.loading.tables import create_store
 from aerotally.plans.sql_api.register import register_all
 from aerotally.session import build_session
 from aerotally.sources.opening import Source, open_dataset
@@ -38,32 +40,49 @@ def sql(
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and write or show its result."""
-    jobs = {"sql": sql, **all_jobs()}
+    """Run the command that the arguments name."""
     parser = argparse.ArgumentParser(prog="aerotally", description=__doc__)
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs.items():
-        about = {"help": summary(job).replace("%", "%%"), "description": inspect.getdoc(job)}
-        _add_options(commands.add_parser(name, **about), job)
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+
+    def add_command(function: Callable, run: Callable) -> argparse.ArgumentParser:
+        about = {"help": summary(function).replace("%", "%%"), "description": function.__doc__}
+        command = commands.add_parser(function.__name__, **about)
+        command.set_defaults(run=run)
+        _add_options(command, function)
+        return command
+
+    add_command(create_store, create_store).add_argument("store_root")
+    for job in (sql, *all_jobs().values()):
+        add = add_command(job, partial(_run_job, job)).add_argument
+        add("path", metavar="source", help="an extract folder or the root of a store")
+        add("--output", help="a new Parquet folder for the result (default: show a preview)")
+        add("--source-key-file", dest="source_key", type=_read_key, help="decrypts the source")
+
     options = vars(parser.parse_args(arguments))
-    name, path, source_key, output = map(options.pop, ("job", "source", "source_key", "output"))
+    options.pop("run")(build_session(), **options)
+
 
-    spark = build_session()
+def _run_job(
+    job: Job,
+    spark: SparkSession,
+    path: str,
+    source_key: bytes | None,
+    output: str | None,
+    **options: object,
+) -> None:
     source = decrypted(Store(spark, path), source_key) if source_key else open_dataset(spark, path)
     source.verify([*TYPED_INPUTS, LOAD_LINES])
-    result = jobs[name](spark, source, **options)
+    result = job(spark, source, **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=False)
 
 
-def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    """One option for each keyword parameter of the function."""
     add = command.add_argument
-    add("source", help="an extract folder or the root of a store")
-    add("--output", help="a new Parquet folder for the result (default: show a preview)")
-    add("--source-key-file", dest="source_key", type=_read_key, help="decrypts the source")
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+    for parameter in list(inspect.signature(function).parameters.values())[2:]:
         flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
         kind = parameter.annotation.removesuffix(" | None")
         required = default is inspect.Parameter.empty

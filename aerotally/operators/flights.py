@@ -1,4 +1,4 @@
-"""Selecting flights by time, and measuring their routes."""
+"""Selecting flights by time, joining to them, and measuring their routes."""
 
 from __future__ import annotations
 
@@ -30,6 +30,11 @@ def has_landed_in(start: Moment | None, end: Moment | None, now: Moment | None)
     return F.col("arrival_dt_tm").between(first, clamp_to_now(last, moment(now)))
 
 
+def on_flights(rows: DataFrame, flights: DataFrame) -> DataFrame:
+    """Tickets or crew rows with the columns of their flight; rows of unknown flights drop out."""
+    return rows.withColumnRenamed("flight", "flight_number").join(flights, "flight_number")
+
+
 def airport_points(airports: DataFrame) -> DataFrame:
     """``iata_code`` and ``point`` of every airport that has a valid position."""
     points = airports.select("iata_code", geo_point(F.col("lat"), F.col("lon")).alias("point"))

@@ -38,11 +38,6 @@ def with_sales(flights: DataFrame, tickets: DataFrame) -> DataFrame:
     return joined.withColumns(zero_filled("tickets_sold", "revenue"))
 
 
-def on_flights(rows: DataFrame, flights: DataFrame) -> DataFrame:
-    """Tickets or crew rows with the columns of their flight; rows of unknown flights drop out."""
-    return rows.withColumnRenamed("flight", "flight_number").join(flights, "flight_number")
-
-
 def buyers(reservations: DataFrame) -> DataFrame:
     """The ``customer_id`` of each ``reservation``."""
     return reservations.select("reservation_id", "customer").toDF("reservation", "customer_id")

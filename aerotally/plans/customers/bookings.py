@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.operators.fleet import by_plane
-from aerotally.operators.flights import with_km
-from aerotally.operators.sales import buyers, on_flights
+from aerotally.operators.flights import on_flights, with_km
+from aerotally.operators.sales import buyers
 from aerotally.operators.skew import narrow_to, skewed_join, with_children
 from aerotally.sources.dataset import Dataset
 from aerotally.sources.opening import Source, open_dataset

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from aerotally.functions.money import MONEY_TOTAL, money_sum
 from aerotally.functions.sketches import distinct_sketch
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, month_start, months_crossed
-from aerotally.operators.flights import is_completed
+from aerotally.operators.flights import is_completed, on_flights
 from aerotally.operators.ordered import OrderedGroups
 from aerotally.operators.sales import (
     address_sales,
     customer_sales,
-    on_flights,
     regroup_sales,
     sales_by,
     with_buyer,

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.money import or_zero
 from aerotally.functions.temporal import months_crossed
-from aerotally.operators.sales import on_flights
+from aerotally.operators.flights import on_flights
+from aerotally.plans.models.periods import FIRST_FORECAST_MONTH
 from aerotally.sources.opening import Source, open_dataset
 from aerotally.sources.scratch import materialize
 
-FIRST_FORECAST_MONTH = date(2024, 3, 1)
-
 _HISTORY_MONTHS = 24
 
 

@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from aerotally.functions.money import or_zero, zero_filled
 from aerotally.functions.temporal import moment
 from aerotally.operators.fleet import by_plane
+from aerotally.plans.models.periods import FORECAST_THROUGH, LEARN_BEFORE
 from aerotally.sources.opening import Source, open_dataset
 from aerotally.sources.scratch import materialize
 
-LEARN_BEFORE = date(2024, 1, 1)
-FORECAST_THROUGH = date(2024, 5, 31)
-
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _WORD_SLOTS = 2**16
 _SMOOTHING = 0.05

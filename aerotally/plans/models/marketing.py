@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from aerotally.functions.money import money_sum
 from aerotally.functions.temporal import moment
 from aerotally.operators.combine import concurrently
-from aerotally.operators.flights import ROUTE
-from aerotally.operators.sales import on_flights, sales_by, with_buyer
+from aerotally.operators.flights import ROUTE, on_flights
+from aerotally.operators.sales import sales_by, with_buyer
 from aerotally.operators.skew import skewed_join
-from aerotally.plans.models.faults import LEARN_BEFORE
+from aerotally.plans.models.periods import LEARN_BEFORE
 from aerotally.sources.opening import Source, open_dataset
 from aerotally.sources.scratch import materialize
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from aerotally.functions.money import or_zero
 from aerotally.functions.temporal import MINUTES_PER_DAY, SNAPSHOT_TIME, Moment, completed_years
 from aerotally.operators.fleet import by_plane
-from aerotally.operators.flights import ROUTE, is_completed, with_km
-from aerotally.operators.sales import on_flights
+from aerotally.operators.flights import ROUTE, is_completed, on_flights, with_km
 from aerotally.operators.skew import skewed_join
 from aerotally.sources.opening import Source, open_dataset
 from aerotally.sources.scratch import materialize

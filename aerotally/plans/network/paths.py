@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, minutes, moment
-from aerotally.operators.flights import ROUTE, between_known_airports, route_lengths
+from aerotally.operators.flights import ROUTE, between_known_airports, on_flights, route_lengths
 from aerotally.operators.graphs import best_paths, page_rank
 from aerotally.operators.ordered import OrderedGroups
-from aerotally.operators.sales import on_flights
 from aerotally.plans.network.connections import MIN_CONNECTION_MINUTES
 from aerotally.sources.dataset import Dataset
 from aerotally.sources.opening import Source, open_dataset

@@ -18,8 +18,9 @@ from aerotally.operators.encryption import (
     is_encrypted,
     rotate_key,
 )
+from aerotally.operators.flights import on_flights
 from aerotally.operators.loading import copy_missing_tables
-from aerotally.operators.sales import on_flights, sales_by
+from aerotally.operators.sales import sales_by
 from aerotally.sources.opening import Source, open_dataset, open_store
 from aerotally.sources.store import Store
 

@@ -9,9 +9,9 @@ from aerotally.functions.money import money_sum
 from aerotally.functions.sketches import distinct_sketch
 from aerotally.functions.temporal import MINUTES_PER_DAY, minutes
 from aerotally.operators.fleet import by_plane
-from aerotally.operators.flights import ROUTE
+from aerotally.operators.flights import ROUTE, on_flights
 from aerotally.operators.ordered import OrderedGroups
-from aerotally.operators.sales import PASSENGER, identify_passengers, on_flights
+from aerotally.operators.sales import PASSENGER, identify_passengers
 from aerotally.operators.skew import skewed_join
 from aerotally.sources.opening import Source, open_dataset
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from aerotally.functions.money import MONEY, money_sum, or_zero
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment
 from aerotally.operators.fleet import by_plane
-from aerotally.operators.flights import ROUTE, is_completed, with_km
+from aerotally.operators.flights import ROUTE, is_completed, on_flights, with_km
 from aerotally.operators.quantiles import exact_percentiles
-from aerotally.operators.sales import on_flights, with_sales
+from aerotally.operators.sales import with_sales
 from aerotally.sources.opening import Source, open_dataset
 from aerotally.sources.scratch import materialize
 

@@ -9,10 +9,9 @@ from aerotally.functions.money import zero_filled
 from aerotally.functions.text import fold_text, normal_code
 from aerotally.operators.combine import stack
 from aerotally.operators.fleet import by_plane
-from aerotally.operators.flights import ROUTE
+from aerotally.operators.flights import ROUTE, on_flights
 from aerotally.operators.lines import submitted_rows
 from aerotally.operators.ordered import OrderedGroups
-from aerotally.operators.sales import on_flights
 from aerotally.operators.skew import skewed_join
 from aerotally.sources.dataset import Dataset
 from aerotally.sources.opening import Source, open_dataset

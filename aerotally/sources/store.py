@@ -166,17 +166,20 @@ class Store(Snapshot):
 
     @contextmanager
     def change(self) -> Iterator[Draft]:
-        """Publish everything written in the block together, or nothing if the block fails."""
+        """Publish everything written in the block together, or nothing if the block fails.
+
+        Raises ``FileExistsError`` if another change was published in the meantime.
+        """
         self.refresh()
-        draft = Draft(self)
+        draft, before, version = Draft(self), self._manifest, self.version + 1
         try:
             yield draft
         except Exception:
             draft._discard()
             raise
-        if draft._manifest != self._manifest:
-            self._manifest_file(self.version + 1).create_text(json.dumps(draft._manifest))
-            self._manifest, self.version = draft._manifest, self.version + 1
+        if draft._manifest != before:
+            self._manifest_file(version).create_text(json.dumps(draft._manifest))
+            self._manifest, self.version = draft._manifest, version
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of stopped jobs.

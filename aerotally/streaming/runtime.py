@@ -9,7 +9,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from aerotally.functions.cipher import Cipher
 from aerotally.operators.encryption import seal_lines, unseal_lines

@@ -4,9 +4,10 @@ import pytest
 
 from aerotally.cli import main
 from aerotally.jobs import all_jobs
+from aerotally.plans.customers.bookings import customer_tickets
 from aerotally.plans.fleet.usage import km_flown
-from tests.compare import assert_as_stated, assert_same_table
-from tests.extracts import KEY
+from tests.compare import assert_as_stated, assert_same_table, rows_of
+from tests.extracts import KEY, lines, write_table
 
 
 def test_help_lists_every_job(capsys):
@@ -30,6 +31,15 @@ def test_keys_come_from_files(spark, awkward, tmp_path, store_root):
     assert_as_stated(spark.read.parquet(str(tmp_path / "out")), "decrypt_birth_dates", awkward)
 
 
+def test_a_new_store_is_filled_by_loading_alone(spark, tmp_path, store_root):
+    sent = lines(("reservations", ["1"]), ("customer_accounts", ["Ada", "Vane", "ADA@mail.test"]))
+    write_table(tmp_path / "in" / "load_lines.parquet", "load_lines", sent)
+    main(["create_store", store_root])
+    main(["load_dataset", str(tmp_path / "in"), "--store-root", store_root])
+    main(["create_store", store_root])
+    assert rows_of(customer_tickets(spark, store_root)) == [(1, "ada@mail.test", 1, None, None)]
+
+
 def test_sql_sees_the_tables(spark, awkward, capsys):
     main(["sql", awkward, "--query", "SELECT count(*) AS tickets FROM carrier_tickets"])
     assert "900" in capsys.readouterr().out

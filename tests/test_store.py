@@ -49,8 +49,10 @@ def test_a_rewrite_keeps_the_old_files_for_their_readers(spark, store_root):
     assert (rows_of(earlier), store.unused_folders()) == ([(0,), (1,)], old_folders)
 
 
-def test_the_slower_of_two_writers_is_refused(spark, store_root):
-    slow, fast = Store(spark, store_root), Store(spark, store_root)
+@pytest.mark.parametrize("share_one_object", [False, True])
+def test_the_slower_of_two_writers_is_refused(spark, store_root, share_one_object):
+    slow = Store(spark, store_root)
+    fast = slow if share_one_object else Store(spark, store_root)
     with pytest.raises(FileExistsError), slow.change() as draft:
         draft.append("a", spark.range(5))
         publish(fast, a=spark.range(1))
