@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
@@ -59,6 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         add("--source-key-file", dest="source_key", type=_read_key, help="decrypts the source")
 
     options = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("aerotally").setLevel(logging.INFO)
     options.pop("run")(build_session(), **options)
 
 

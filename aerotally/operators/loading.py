@@ -105,7 +105,7 @@ def load_batches(
         bring_under_key(draft, cipher)
         copy_missing_tables(draft, base, written, cipher)
         if draft.has(LOAD_BATCHES):
-            lines = lines.join(draft.scan(LOAD_BATCHES), BATCH, "left_anti")
+            lines = _undecided(lines, draft.scan(LOAD_BATCHES))
         # Sorted by target, the cached blocks of other targets are skipped when one is read.
         lines = lines.sortWithinPartitions("target_table").persist()
         try:
@@ -121,6 +121,17 @@ def loaded_rows(tables: Snapshot, name: str) -> DataFrame:
     return tables.appended(name, _LOADED, extra=[LOAD_LINES_SCHEMA["line_id"]])
 
 
+def _undecided(lines: DataFrame, decided: DataFrame) -> DataFrame:
+    """The lines of batches not yet decided. A decided batch that has changed size is an error."""
+    sent_again = lines.groupBy(*BATCH).agg(F.count("*").alias("sent")).join(decided, BATCH)
+    if clash := sent_again.where(F.col("sent") != F.col("line_count")).head():
+        raise ValueError(
+            f"batch {clash.batch_id} of {clash.target_table} was decided with {clash.line_count} "
+            f"lines and now has {clash.sent}; send new or corrected lines under a new batch id"
+        )
+    return lines.join(decided, BATCH, "left_anti")
+
+
 @dataclass(frozen=True)
 class _Load:
     """One pass of undecided lines through the tiers of tables."""

@@ -46,9 +46,10 @@ def skewed_join(
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     afterwards relies on the join's partitioning. Joining to totals by the same key, or grouping
     by it next, defeats that. Adding the keys' hash as one more key matches the same rows, but
-    gives the join a partitioning of its own. The keys must have the same types on both sides.
+    gives the join a partitioning of its own.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    _require_same_types(rows, other, keys)
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, other))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
@@ -78,5 +79,14 @@ def narrow_to(
     """
     if at_most is None or at_most > _MAX_BROADCAST_KEYS:
         return rows
+    _require_same_types(rows, wanted, keys)
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, and would silently fail to match."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"cannot match {key}: {left_types[key]} against {right_types[key]}")

@@ -133,11 +133,15 @@ class Extract(Dataset):
 
 
 class Frames(Dataset):
-    """Tables that the caller already has as DataFrames, for instance from a catalog."""
+    """Tables that the caller already has as DataFrames, for instance from a catalog.
+
+    Each must have its declared columns, in any order. Other columns are ignored.
+    """
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
         super().__init__(spark)
         self._tables = dict(tables)
+        self.verify(self._tables)
 
     def __str__(self) -> str:
         return f"the dataset of {sorted(self._tables)}"
@@ -146,7 +150,10 @@ class Frames(Dataset):
         return name in self._tables
 
     def _read(self, name: str) -> DataFrame:
-        return self._tables[name]
+        return self._tables[name].select(schema_of(name).names)
+
+    def _found_schema(self, name: str) -> StructType:
+        return self._tables[name].schema
 
 
 class Overlay(Dataset):

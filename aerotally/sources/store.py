@@ -8,6 +8,7 @@ writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -24,6 +25,8 @@ MANIFEST_FOLDER = "_manifests"
 TABLE_FOLDER = "tables"
 FOLDERS_PER_MERGE = 32
 
+_log = logging.getLogger(__name__)
+
 Fold = Callable[[DataFrame], DataFrame]
 Saver = Callable[[DataFrame, str], None]
 
@@ -138,6 +141,7 @@ class Draft(Snapshot):
     def _write(self, name: str, rows: DataFrame, label: str, save: Saver) -> str:
         folder = OwnFolder(self.spark, self._home(name), label)
         self._written.append(folder)
+        _log.info("writing %s", folder)
         save(rows, str(folder))
         return folder.name
 
@@ -180,6 +184,7 @@ class Store(Snapshot):
         if draft._manifest != before:
             self._manifest_file(version).create_text(json.dumps(draft._manifest))
             self._manifest, self.version = draft._manifest, version
+            _log.info("published version %d of %s", version, self)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of stopped jobs.

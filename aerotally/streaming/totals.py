@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, hour_start
+from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, hour_start, moment_sql
 from aerotally.operators.combine import events
 from aerotally.operators.flights import is_completed
 from aerotally.operators.sales import address_sales, customer_sales, flight_sales, with_sales
@@ -40,7 +40,14 @@ def keep_flight_totals(
     now: Moment = SNAPSHOT_TIME,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``flight_totals``: tickets and revenue of the flights of ``data`` completed by now."""
+    """Keep ``flight_totals``: tickets and revenue of the flights of ``data`` completed by now.
+
+    Tickets of later flights are passed over for good, so a store stays with its first ``now``.
+    """
+    with store.change() as draft:
+        if draft.note(FLIGHT_TOTALS.name, moment_sql(now)) != moment_sql(now):
+            raise ValueError(f"{store} keeps flight totals as of {draft.note(FLIGHT_TOTALS.name)}")
+        draft.set_note(FLIGHT_TOTALS.name, moment_sql(now))
     completed = data.table("flights").where(is_completed(now)).select("flight_number")
     FLIGHT_TOTALS.start_with(store, with_sales(completed, none_of(tickets)))
 

@@ -66,6 +66,17 @@ def test_a_later_delivery_loads_only_its_new_batches(spark, tmp_path, store_root
     assert (store.scan(REJECTED_LINES).count(), store.version) == (1, 2)
 
 
+def test_lines_added_to_a_decided_batch_are_refused_rather_than_lost(spark, tmp_path, store_root):
+    def load(*batch):
+        sent = lines(("tickets", *batch))
+        extract = write_extract(tmp_path / str(len(batch)), **STORED, load_lines=sent)
+        load_tickets(spark, extract, store_root=store_root)
+
+    load(TICKET)
+    with pytest.raises(ValueError, match="new batch id"):
+        load(TICKET, TICKET)
+
+
 def test_only_an_omitted_creation_date_becomes_today(spark, tmp_path):
     request = ["n1", "1", "1", "Loose latch"]
     sent = lines(("service_requests", request), ("service_requests", [*request, None]))

@@ -163,7 +163,7 @@ def test_recommendations(spark, extract, folder, ask):
         (flight_duration_model, "flights", "arrival_dt_tm >= '2024-06-01 12:00:00'",
          "arrival_dt_tm", "arrival_dt_tm + INTERVAL 3 HOURS", "duration"),
         (fare_model, "tickets", "flight IN (SELECT flight_number FROM flights_to_come)",
-         "price", "price * 9", "price"),
+         "price", "CAST(price * 9 AS DECIMAL(19, 4))", "price"),
         (request_priority_model, "service_requests", "creation_dt >= '2024-01-01'",
          "priority", "7S", "priority"),
         (plane_fault_forecast, "service_requests", "creation_dt >= '2024-01-01'",

@@ -94,6 +94,11 @@ def test_a_join_to_totals_is_split_on_its_heavy_key(spark, configure):
     assert "skew=true" in final_plan(skewed_join(rows, totals, "key"))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="bigint against int"):
+        skewed_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), "id")
+
+
 def test_narrowing_broadcasts_only_what_is_known_to_be_small(spark):
     stored, wanted = spark.range(100), spark.range(3)
     assert narrow_to(stored, wanted, ["id"], at_most=3).count() == 3

@@ -18,6 +18,7 @@ from aerotally.plans.sales.passengers import flight_manifest
 from aerotally.plans.sales.revenue import flight_revenue
 from aerotally.plans.sql_api.register import register_all, register_scalar_functions, register_views
 from aerotally.plans.staff.crew import crew_assignments
+from aerotally.sources.schema import SchemaMismatch
 from tests.compare import rows_of
 from tests.extracts import rows, write_extract
 
@@ -150,8 +151,10 @@ def test_activity_merges_addresses_and_counts_future_flights(spark, carrier):
 
 def test_jobs_take_data_frames_as_well_as_folders(spark, carrier):
     tickets = spark.read.parquet(f"{carrier}/tickets.parquet")
-    in_memory = Frames(spark, {"tickets": tickets})
+    in_memory = Frames(spark, {"tickets": tickets.selectExpr("0 AS flight_number", "*")})
     assert rows_of(flight_manifest(spark, in_memory)) == rows_of(flight_manifest(spark, carrier))
+    with pytest.raises(SchemaMismatch, match="price"):
+        Frames(spark, {"tickets": tickets.drop("price")})
 
 
 def test_a_request_is_not_its_own_last_repair(spark, tmp_path):

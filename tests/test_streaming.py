@@ -6,9 +6,15 @@ from pathlib import Path
 import pytest
 
 from aerotally import Store
+from aerotally.operators.roster import CURRENT_EMPLOYEES
+from aerotally.sources.schema import EMPLOYEE_CHANGES
 from aerotally.streaming.intake import stream_ticket_intake
 from aerotally.streaming.repairs import stream_repair_costs
-from aerotally.streaming.staff import stream_employee_upsert, stream_maintenance_workers
+from aerotally.streaming.staff import (
+    keep_employees,
+    stream_employee_upsert,
+    stream_maintenance_workers,
+)
 from aerotally.streaming.totals import (
     stream_airport_traffic,
     stream_customer_activity,
@@ -80,6 +86,35 @@ def test_a_single_file_that_changed_is_refused_rather_than_ignored(spark, tmp_pa
         stream_airport_traffic(spark, extract, store_root=store_root)
 
 
+def test_flight_totals_cannot_be_continued_as_of_another_time(spark, empty, store_root):
+    stream_flight_revenue(spark, empty, store_root=store_root)
+    with pytest.raises(ValueError, match="as of"):
+        stream_flight_revenue(spark, empty, store_root=store_root, now="2025-01-01")
+
+
+def test_a_running_stream_publishes_each_delivery_as_it_comes(spark, tmp_path, store_root):
+    inbox, store = tmp_path / "inbox", Store(spark, store_root)
+    inbox.mkdir()
+    changes = spark.readStream.schema(EMPLOYEE_CHANGES.schema).parquet(str(inbox))
+    query = keep_employees(changes, store, every="100 milliseconds")
+    try:
+        for change_id, day, job, current in (
+            (1, "2024-02-01", "m ", "M"),
+            (2, "2024-01-01", "F", "M"),
+            (3, "2024-02-01", None, None),
+        ):
+            change = rows("change_id employee_id changed_at job_code", (change_id, 1, day, job))
+            write_table(tmp_path / "next.parquet", "employee_changes", change)
+            (tmp_path / "next.parquet").rename(inbox / f"{change_id}.parquet")
+            # The first wait may end on a poll that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            stored = CURRENT_EMPLOYEES.read(Store(spark, store_root))
+            assert rows_of(stored.select("job_code")) == [(current,)]
+    finally:
+        query.stop()
+
+
 def test_a_store_that_lost_its_checkpoint_is_refused(spark, awkward, store_root):
     with Store(spark, store_root).change() as draft:
         draft.set_note("last_batch:airport_traffic", 2)
