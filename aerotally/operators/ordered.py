@@ -8,11 +8,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotally.operators.skew import heavy_group_rows, heavy_groups
+from aerotally.operators.skew import heavy_groups, shuffle_partitions
 from aerotally.sources.scratch import materialize
 
 _SLICE = "_slice"
-_SLICES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -44,6 +43,7 @@ class OrderedGroups:
     order: tuple[str, ...]
     _ordinary: DataFrame | None
     _sliced: DataFrame | None
+    _has_task_per_slice: bool = False
 
     @classmethod
     def of(
@@ -58,18 +58,14 @@ class OrderedGroups:
         Heavy groups are found by sampling ``rows``. If those are costly to compute, pass a
         cheaper table with about the same number of rows per key as ``sized_like``.
         """
-        keys, order, spark = tuple(keys), tuple(order), rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        keys, order = tuple(keys), tuple(order)
         if not keys:
-            return cls(keys, order, None, _slice(rows, order, partitions))
-        sizes = heavy_groups(rows if sized_like is None else sized_like, keys)
-        if not sizes:
+            return cls(keys, order, None, _slice(rows, order))
+        heavy = heavy_groups(rows if sized_like is None else sized_like, keys)
+        if not heavy:
             return cls(keys, order, rows, None)
-        is_heavy = F.xxhash64(*keys).isin(list(sizes))
-        wanted = sum(sizes.values()) // heavy_group_rows(spark)
-        slices = min(max(wanted, partitions), _SLICES_PER_PARTITION * partitions)
-        sliced = _slice(rows.where(is_heavy), keys + order, slices)
-        return cls(keys, order, rows.where(~is_heavy), sliced)
+        is_heavy = F.xxhash64(*keys).isin(heavy)
+        return cls(keys, order, rows.where(~is_heavy), _slice(rows.where(is_heavy), keys + order))
 
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
@@ -144,6 +140,9 @@ class OrderedGroups:
                 .agg(*(fold.of_slice(values[name]).alias(carried[name]) for name in values))
                 .withColumns({c: fold.over_frame(F.col(c)).over(earlier) for c in carried.values()})
             )
+            if not self._has_task_per_slice:
+                # The window's own shuffle would hash the slices, and so pile several on one task.
+                rows = rows.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
             # There is at most one carry per heavy group plus one per slice, and both are limited.
             return (
                 rows.withColumns(scanned(slice_keys))
@@ -152,7 +151,8 @@ class OrderedGroups:
                 .drop(*carried.values())
             )
 
-        return self._apply(lambda rows: rows.withColumns(scanned(self.keys)), scan_slices)
+        result = self._apply(lambda rows: rows.withColumns(scanned(self.keys)), scan_slices)
+        return replace(result, _has_task_per_slice=True)
 
     def _apply(
         self,
@@ -166,7 +166,9 @@ class OrderedGroups:
         )
 
 
-def _slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
+def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut the ordered rows into numbered slices of about equal size, one per task."""
+    slices = shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(slices, *order).withColumn(_SLICE, F.spark_partition_id())
     # Range bounds are sampled anew on every run, so the slices are written down before use.
-    ranged = rows.repartitionByRange(slices, *order)
-    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    return materialize(ranged)

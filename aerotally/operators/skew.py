@@ -7,35 +7,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A group with this many rows is not given to a single task.
+# Overrides the number of rows from which a group is not given to a single task.
 HEAVY_GROUP_SETTING = "spark.aerotally.heavyGroupRows"
-DEFAULT_HEAVY_GROUP_ROWS = 200_000
 
+_MIN_HEAVY_GROUP_ROWS = 20_000
+_SAMPLES_PER_HEAVY_GROUP = 50
 _MAX_HEAVY_GROUPS = 20_000
-_SAMPLES_PER_HEAVY_GROUP = 100
 _MAX_BROADCAST_KEYS = 1_000_000
 
 
-def heavy_group_rows(spark: SparkSession) -> int:
-    """The size from which a group counts as heavy in this session."""
-    return int(spark.conf.get(HEAVY_GROUP_SETTING, str(DEFAULT_HEAVY_GROUP_ROWS)))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Estimated row counts of the heaviest groups, by ``xxhash64`` of their keys.
+def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of the keys that would each fill more than an average shuffle partition.
 
-    The estimate comes from a sample. It only chooses how a group is processed, never its result.
+    Sizes are estimated from a sample. They only choose how a group is processed, never its result.
     """
-    threshold = heavy_group_rows(rows.sparkSession)
-    rate = min(1.0, _SAMPLES_PER_HEAVY_GROUP / threshold)
-    sizes = (
+    spark = rows.sparkSession
+    chosen = int(spark.conf.get(HEAVY_GROUP_SETTING, "0"))
+    floor = chosen or _MIN_HEAVY_GROUP_ROWS
+    rate = min(1.0, _SAMPLES_PER_HEAVY_GROUP / floor)
+    largest = (
         rows.select(F.xxhash64(*keys).alias("group"))
         .sample(rate, seed=0)
-        .groupBy("group")
-        .agg(F.ceil(F.count("*") / rate).alias("size"))
-        .where(F.col("size") >= threshold)
+        .rollup("group")
+        .agg((F.count("*") / rate).alias("size"))
+        .where(F.col("size") >= floor)
+        .orderBy(F.desc("size"))
     )
-    return dict(sizes.orderBy(F.desc("size")).take(_MAX_HEAVY_GROUPS))
+    sizes = dict(largest.take(_MAX_HEAVY_GROUPS))
+    average_partition = sizes.pop(None, 0) / shuffle_partitions(spark)
+    return [group for group, size in sizes.items() if chosen or size > average_partition]
 
 
 def skewed_join(

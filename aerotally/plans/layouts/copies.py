@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotally.operators.encryption import bring_under_key, encrypt_tickets, optional_cipher
+from aerotally.operators.skew import shuffle_partitions
 from aerotally.sources.layouts import (
     FLIGHTS_BY_ARRIVAL,
     FLIGHTS_BY_DEPARTURE,
@@ -42,7 +43,7 @@ def layout_tickets_by_flight(
 
     By default there are as many buckets as the session has shuffle partitions.
     """
-    buckets = buckets or max(_MIN_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = buckets or max(_MIN_BUCKETS, shuffle_partitions(spark))
     store, cipher = open_store(spark, store_root), optional_cipher(spark, key)
     tickets = open_dataset(spark, source).table("tickets")
     with store.change() as draft:

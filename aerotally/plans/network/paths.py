@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, minutes, moment
@@ -17,6 +17,8 @@ from aerotally.sources.scratch import materialize
 DAMPING = 0.85
 RANK_TOLERANCE = 0.001
 
+_LAST_BOARD_DAY = 400
+
 
 def shortest_route_km(spark: SparkSession, source: Source) -> DataFrame:
     """The shortest distance and the fewest legs between every two connected airports.
@@ -66,7 +68,7 @@ def earliest_arrivals(
         is_next = (ready <= F.col("departs")) & F.coalesce(ready > F.col("missed"), F.lit(True))
         return (
             trips.withColumnRenamed("destination", "via")
-            .withColumn("day", F.to_date(ready))
+            .withColumn("day", _board_day(ready, now))
             .join(onward, ["via", "day"])
             .where(is_next)
             .select(*ROUTE, F.col("arrives").alias("earliest_arrival"))
@@ -110,5 +112,11 @@ def _departure_board(flights: DataFrame, now: Moment) -> DataFrame:
         .previous(missed=F.col("departs"))
         .rows()
     )
-    days = F.sequence(F.to_date(F.coalesce("missed", moment(now))), F.to_date("departs"))
+    first_day = _board_day(F.coalesce("missed", moment(now)), now)
+    days = F.sequence(first_day, _board_day(F.col("departs"), now))
     return worthwhile.select(*ROUTE, "missed", "departs", "arrives", F.explode(days).alias("day"))
+
+
+def _board_day(time: Column, now: Moment) -> Column:
+    """Days from now. Far days share one board, so a stray date is not listed a million times."""
+    return F.least(F.datediff(F.to_date(time), F.to_date(moment(now))), F.lit(_LAST_BOARD_DAY))

@@ -69,7 +69,6 @@ def test_ordered_groups_equal_plain_windows(frame, configure, keys, heavy_from):
 
 
 def test_no_task_gets_a_whole_heavy_group(spark, configure):
-    configure(HEAVY_GROUP_SETTING, 1000)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(60_000).withColumn("key", F.least(F.col("id"), F.lit(20_000)))
     assert len(heavy_groups(rows, ["key"])) == 1

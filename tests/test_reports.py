@@ -14,6 +14,7 @@ from aerotally.plans.fleet.usage import km_flown, km_since_repair
 from aerotally.plans.flights.routes import flight_length
 from aerotally.plans.maintenance.costs import repair_costs
 from aerotally.plans.network.connections import flight_connections
+from aerotally.plans.network.paths import earliest_arrivals
 from aerotally.plans.sales.passengers import flight_manifest
 from aerotally.plans.sales.revenue import flight_revenue
 from aerotally.plans.sql_api.register import register_all, register_scalar_functions, register_views
@@ -189,6 +190,24 @@ def test_connections_include_both_bounds_and_skip_flights_straight_back(spark, t
     assert rows_of(flight_connections(spark, extract))[0] == (1, 3, 2, 5)
 
 
+def test_earliest_arrivals_wait_however_long_but_never_too_briefly(spark, tmp_path):
+    flights = rows(
+        "flight_number origin destination departure_dt_tm arrival_dt_tm",
+        (1, "AAA", "BBB", "2024-06-01 12:00", "2024-06-01 13:00"),
+        (2, "BBB", "CCC", "2024-06-01 13:44", "2024-06-01 15:00"),
+        (3, "BBB", "CCC", "2999-01-01 08:00", "2999-01-01 09:00"),
+        (4, "CCC", "DDD", "2999-01-01 09:44", "2999-01-01 10:00"),
+        (5, "CCC", "DDD", "2999-01-01 09:45", "2999-01-01 11:00"),
+    )
+    airports = rows("iata_code", ("AAA",), ("BBB",), ("CCC",), ("DDD",))
+    extract = write_extract(tmp_path, airports=airports, flights=flights)
+    assert rows_of(earliest_arrivals(spark, extract).where("origin = 'AAA'").drop("origin")) == [
+        ("BBB", datetime(2024, 6, 1, 13), datetime(2024, 6, 1, 13)),
+        ("CCC", datetime(2999, 1, 1, 9), None),
+        ("DDD", datetime(2999, 1, 1, 11), None),
+    ]
+
+
 class TestFromSql:
     @pytest.fixture(scope="class", autouse=True)
     @classmethod
