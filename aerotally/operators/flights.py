@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.geodesy import geo_point, geodesic_km
@@ -62,19 +62,23 @@ def route_endpoints(flights: DataFrame, airports: DataFrame, how: str = "left")
 
 def route_lengths(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """The distinct routes with their geodesic ``km``, null if either airport is unknown."""
-    return route_endpoints(flights, airports).select(*ROUTE, _km_between_endpoints())
+    return _measure(route_endpoints(flights, airports))
 
 
 def with_km(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Add each flight's ``km``, worked out once per route rather than once per flight."""
     # Between known airports there are at most (airports squared) routes. While that is few, they
     # are broadcast and the flights are not shuffled at all.
-    known = route_endpoints(flights, airports, "inner").select(*ROUTE, _km_between_endpoints())
+    known = _measure(route_endpoints(flights, airports, "inner"))
     lengths = broadcast_if_few(known, at_most=airports.count() ** 2)
     return skewed_join(flights, lengths, ROUTE, "left")
 
 
-@cache
-def _km_between_endpoints() -> Column:
-    # Building this expression takes hundreds of calls into the JVM.
+def _measure(endpoints: DataFrame) -> DataFrame:
+    return endpoints.select(*ROUTE, _km_between_endpoints(endpoints.sparkSession))
+
+
+@lru_cache(maxsize=1)
+def _km_between_endpoints(session: SparkSession) -> Column:
+    """Built once per session, because that takes hundreds of calls into the session's JVM."""
     return geodesic_km(F.col("origin_point"), F.col("destination_point")).alias("km")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from aerotally.functions.text import normal_code
 from aerotally.sources.dataset import latest_changes
 from aerotally.sources.merged import MergedTable
-from aerotally.sources.schema import ENTRY_LEVEL, MAINTENANCE_JOB, MAINTENANCE_WORKERS
-from aerotally.sources.store import Draft
+from aerotally.sources.schema import EMPLOYEES, ENTRY_LEVEL, MAINTENANCE_JOB, MAINTENANCE_WORKERS
+from aerotally.sources.store import Draft, Store
 
 ROSTER = MAINTENANCE_WORKERS.name
 
@@ -44,3 +44,20 @@ def current_employees(changes: DataFrame) -> DataFrame:
 
 # Keeps ``changed_at`` and ``change_id`` with each employee, so a late change cannot win.
 CURRENT_EMPLOYEES = MergedTable("current_employees", current_employees)
+
+
+def apply_changes(draft: Draft, changes: DataFrame) -> None:
+    """Merge a delivery of changes. A store that keeps the roster enrols in the same step."""
+    CURRENT_EMPLOYEES.merge(draft, changes)
+    if draft.has(ROSTER):
+        enrol(draft, changes)
+
+
+def settle_employees(store: Store) -> DataFrame:
+    """Compact and return ``current_employees``, and update ``employees`` if the store keeps it."""
+    current = CURRENT_EMPLOYEES.compacted(store)
+    with store.change() as draft:
+        if draft.has(EMPLOYEES.name):
+            untouched = draft.scan(EMPLOYEES.name).join(current, "employee_id", "left_anti")
+            draft.replace(EMPLOYEES.name, untouched.unionByName(current.select(EMPLOYEES.columns)))
+    return current

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment
 from aerotally.functions.text import normal_code
 from aerotally.operators.ordered import OrderedGroups
-from aerotally.operators.roster import CURRENT_EMPLOYEES
+from aerotally.operators.roster import apply_changes, settle_employees
 from aerotally.sources.opening import Source, open_dataset, open_store
 
 
@@ -47,7 +47,7 @@ def upsert_employees(
 
     The feed is applied as ``deliveries`` ranges of ``change_id``, each published on its own, so a
     stop loses one of them at most. The latest change wins in any order, and applying a change
-    again alters nothing.
+    again alters nothing. The store's ``employees`` and roster, if it has them, follow along.
     """
     changes = open_dataset(spark, source).scan("employee_changes")
     store = open_store(spark, store_root)
@@ -56,5 +56,5 @@ def upsert_employees(
     for start in range(first, last + 1, width):
         delivery = changes.where(F.col("change_id").between(start, min(start + width - 1, last)))
         with store.change() as draft:
-            CURRENT_EMPLOYEES.merge(draft, delivery)
-    return CURRENT_EMPLOYEES.compacted(store)
+            apply_changes(draft, delivery)
+    return settle_employees(store)

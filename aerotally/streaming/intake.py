@@ -29,9 +29,9 @@ def keep_taking_tickets(
 ) -> StreamingQuery:
     """Append each valid ticket line to the store's ``tickets``, and quarantine the others.
 
-    Tickets are numbered after those in the store and have their birth dates encrypted, and the
-    values of quarantined lines are sealed. Flights and reservations that the store lacks are
-    looked up in ``data``.
+    Tickets are numbered after those in the store, where the table starts empty if it is missing.
+    Their birth dates are encrypted, and the values of quarantined lines are sealed. Flights and
+    reservations that the store lacks are looked up in ``data``.
     """
     spark = store.spark
     with store.change() as draft:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aerotally.operators.loading import copy_missing_tables
-from aerotally.operators.roster import CURRENT_EMPLOYEES, ROSTER, enrol, mark_added
+from aerotally.operators.roster import (
+    CURRENT_EMPLOYEES,
+    ROSTER,
+    apply_changes,
+    enrol,
+    mark_added,
+    settle_employees,
+)
 from aerotally.sources.dataset import Dataset
 from aerotally.sources.opening import Source, open_dataset, open_store
 from aerotally.sources.store import Store
@@ -25,7 +32,7 @@ def keep_roster(
 def keep_employees(changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``current_employees`` at each employee's latest change, in whatever order they come."""
     CURRENT_EMPLOYEES.start_with(store, none_of(changes))
-    return publish_batches(changes, store, CURRENT_EMPLOYEES.name, CURRENT_EMPLOYEES.merge, every)
+    return publish_batches(changes, store, CURRENT_EMPLOYEES.name, apply_changes, every)
 
 
 def stream_maintenance_workers(
@@ -56,4 +63,4 @@ def stream_employee_upsert(
     data, store = open_dataset(spark, source), open_store(spark, store_root)
     changes = table_stream(data, "employee_changes", store, "employee_feed", batches)
     keep_employees(changes, store).awaitTermination()
-    return CURRENT_EMPLOYEES.compacted(store)
+    return settle_employees(store)

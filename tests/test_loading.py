@@ -146,6 +146,17 @@ def test_enrolment_only_ever_adds(spark, tmp_path, store_root, job, roster):
         assert rows_of(job(spark, extract, store_root=store_root)) == roster
 
 
+def test_an_update_reaches_the_stored_employees_and_their_roster(spark, tmp_path, store_root):
+    first = write_extract(tmp_path / "first", **STORED, load_lines=lines(("employees", MECHANIC)))
+    load_employees(spark, first, store_root=store_root)
+    changes = rows("change_id employee_id job_code", (2, 7, "M"), (3, 7, "f "))
+    later = write_extract(tmp_path / "later", employee_changes=changes)
+    upsert_employees(spark, later, store_root=store_root)
+    store = Store(spark, store_root)
+    assert rows_of(store.table("employees", "employee_id", "job_code")) == [(7, "F"), (8, "M")]
+    assert rows_of(store.table("maintenance_workers")) == [(7, 1), (8, 1)]
+
+
 def test_a_stopped_merge_keeps_the_version_before_it(spark, awkward, store_root):
     with stopped_after_writing("current_employees", times=2):
         upsert_employees(spark, awkward, store_root=store_root, deliveries=3)
