@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from aerotally.functions.money import money_sum, or_zero
 from aerotally.functions.temporal import Moment, midnight, reporting_window
 from aerotally.functions.text import normal_code
+from aerotally.operators.children import likely_children
 from aerotally.operators.flights import is_upcoming, with_km
+from aerotally.sources.dataset import Dataset
 
 
 def by_plane(planes: DataFrame) -> DataFrame:
@@ -76,8 +78,9 @@ def with_spend(requests: DataFrame, orders: DataFrame) -> DataFrame:
     return requests.join(spend_by_request(orders), "service_request_number")
 
 
-def repair_costs_by_plane(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """``repair_costs`` per ``plane``: the spares bought for the given requests."""
+def repair_costs_by_plane(requests: DataFrame, data: Dataset) -> DataFrame:
+    """``repair_costs`` per ``plane``: the orders in ``data`` for the given requests."""
+    orders = likely_children(data, "part_orders", "service_request", requests, "total_price")
     spend = with_spend(requests, orders)
     return spend.groupBy("plane").agg(money_sum("spend").alias("repair_costs"))
 

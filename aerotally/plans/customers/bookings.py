@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.operators.children import likely_children
 from aerotally.operators.fleet import by_plane
 from aerotally.operators.flights import on_flights, with_km
 from aerotally.operators.sales import buyers
-from aerotally.operators.skew import narrow_to, skewed_join, with_children
+from aerotally.operators.skew import skewed_join, with_children
 from aerotally.sources.dataset import Dataset
 from aerotally.sources.opening import Source, open_dataset
 
-_TICKET_COLUMNS = ("ticket_number", "price", "f_name", "l_name")
+_TICKET_COLUMNS = ("price", "f_name", "l_name")
 _FLIGHT_COLUMNS = (
     "plane",
     "manufacturer",
@@ -42,6 +43,7 @@ def customer_reservations(
     return _itineraries(data, flights, customer).select(
         "customer_id",
         "reservation_id",
+        "ticket_number",
         *_TICKET_COLUMNS,
         *_FLIGHT_COLUMNS,
         F.col("km").alias("distance_km"),
@@ -71,12 +73,14 @@ def customer_tickets(spark: SparkSession, source: Source) -> DataFrame:
 
 def _itineraries(data: Dataset, flights: DataFrame, customer: int | None = None) -> DataFrame:
     """Reservations joined to their tickets, the given flights and those flights' planes."""
-    bookings = buyers(data.table("reservations"))
-    tickets = data.scan("tickets").select(*_TICKET_COLUMNS, "flight", "reservation")
-    if customer is not None:
-        # Narrowed first, one customer's itinerary does not search all tickets for copies.
-        bookings = bookings.where(F.col("customer_id") == customer)
-        tickets = narrow_to(tickets, bookings, ["reservation"], at_most=bookings.count())
-    bought = skewed_join(data.without_copies("tickets", tickets), bookings, "reservation")
+    reservations = data.table("reservations")
+    if customer is None:
+        tickets = data.table("tickets", "ticket_number", "reservation", *_TICKET_COLUMNS, "flight")
+    else:
+        reservations = reservations.where(F.col("customer") == customer)
+        tickets = likely_children(
+            data, "tickets", "reservation", reservations, *_TICKET_COLUMNS, "flight"
+        )
+    bought = skewed_join(tickets, buyers(reservations), "reservation")
     served = flights.join(by_plane(data.table("planes")), "plane")
     return on_flights(bought, served).withColumnRenamed("reservation", "reservation_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.money import MONEY_TOTAL, money_sum, or_zero, zero_filled
 from aerotally.functions.temporal import SNAPSHOT_TIME, START_OF_RECORDS, Moment
+from aerotally.operators.children import likely_children
 from aerotally.operators.fleet import (
     by_plane,
     for_planes,
@@ -86,8 +87,9 @@ def plane_economics(
     """
     data = open_dataset(spark, source)
     flown = data.table("flights").where(has_landed_in(start, end, now))
+    tickets = likely_children(data, "tickets", "flight", flown, "price")
     earned = (
-        with_sales(with_km(flown, data.table("airports")), data.table("tickets", "flight", "price"))
+        with_sales(with_km(flown, data.table("airports")), tickets)
         .groupBy("plane")
         .agg(
             F.count("*").alias("flight_count"),
@@ -95,10 +97,8 @@ def plane_economics(
             money_sum("revenue").alias("revenue"),
         )
     )
-    spent = repair_costs_by_plane(
-        data.table("service_requests").where(is_resolved_in(start, end, now)),
-        data.table("part_orders", "service_request", "total_price"),
-    )
+    resolved = data.table("service_requests").where(is_resolved_in(start, end, now))
+    spent = repair_costs_by_plane(resolved, data)
     return (
         by_plane(data.table("planes", "registration_number"))
         .join(earned, "plane", "left")

@@ -38,10 +38,7 @@ def repair_costs(
     """
     data = open_dataset(spark, source)
     requests = of_plane(data.table("service_requests"), plane)
-    costs = repair_costs_by_plane(
-        requests.where(is_resolved_in(start, end, now)),
-        data.table("part_orders", "service_request", "total_price"),
-    )
+    costs = repair_costs_by_plane(requests.where(is_resolved_in(start, end, now)), data)
     return for_planes(costs, data.table("planes"), plane)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.money import or_zero
 from aerotally.functions.temporal import MINUTES_PER_DAY, SNAPSHOT_TIME, Moment, completed_years
+from aerotally.operators.children import likely_children
 from aerotally.operators.fleet import by_plane
 from aerotally.operators.flights import ROUTE, is_completed, on_flights, with_km
 from aerotally.operators.skew import skewed_join
@@ -69,18 +70,24 @@ def fare_model(spark: SparkSession, source: Source, *, now: Moment = SNAPSHOT_TI
     toward none while it has few tickets.
     """
     data = open_dataset(spark, source)
-    tickets = data.table("tickets", "ticket_number", "flight", "price", "birth_dt", "reservation")
-    flights = with_km(data.table("flights"), data.table("airports")).where(F.col("km").isNotNull())
     traits = {
         "month": F.month("departure_dt_tm"),
         "weekday": F.weekday("departure_dt_tm"),
         "is_child": completed_years("birth_dt", "departure_dt_tm").between(0, _ADULT_FARE_AGE - 1),
         "is_reserved": F.col("reservation").isNotNull(),
     }
-    fares = on_flights(tickets.where(F.col("price") > 0), flights).withColumns(traits)
+
+    def fares(which: Column) -> DataFrame:
+        flights = data.table("flights").where(which)
+        measured = with_km(flights, data.table("airports")).where(F.col("km").isNotNull())
+        tickets = likely_children(
+            data, "tickets", "flight", flights, "price", "birth_dt", "reservation"
+        )
+        return on_flights(tickets.where(F.col("price") > 0), measured).withColumns(traits)
+
     # Least squares on the weighted means of like tickets equals least squares on the tickets.
     cells = materialize(
-        fares.where(is_completed(now))
+        fares(is_completed(now))
         .groupBy(*ROUTE, "km", *traits)
         .agg(F.count("*").alias("tickets"), F.avg(F.log("price")).alias("log_price"))
     )
@@ -90,7 +97,7 @@ def fare_model(spark: SparkSession, source: Source, *, now: Moment = SNAPSHOT_TI
         (surprise / (F.sum("tickets") + _ROUTE_PRIOR_TICKETS)).alias("route_level")
     )
     predicted = F.exp(general + or_zero("route_level"))
-    return skewed_join(fares.where(~is_completed(now)), levels, ROUTE, "left").select(
+    return skewed_join(fares(~is_completed(now)), levels, ROUTE, "left").select(
         "ticket_number", "price", predicted.alias("predicted_price")
     )
 

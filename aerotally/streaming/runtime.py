@@ -121,7 +121,7 @@ def publish_batches(
 
 
 def _follow(folder: str, present: DataFrame, batches: int) -> DataFrame:
-    per_batch = min(math.ceil(len(present.inputFiles()) / batches) or 1, _MAX_FILES_PER_BATCH)
+    per_batch = min(len(present.inputFiles()) // batches or 1, _MAX_FILES_PER_BATCH)
     reader = present.sparkSession.readStream.schema(present.schema)
     return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
 

@@ -32,6 +32,7 @@ def scan_of(plan, table):
         ("customer_reservations", {"customer": 1}, "reservations", "EqualTo(customer,1)"),
         ("km_flown", {"plane": "n1 "}, "flights", "EqualTo(plane,N1)"),
         ("repair_costs", {}, "service_requests", "GreaterThanOrEqual(resolution_dt,2023-06-01)"),
+        ("plane_economics", {}, "tickets", "GreaterThanOrEqual(flight,"),
         ("customer_activity", {}, "tickets", "IsNotNull(reservation)"),
         ("check_email", {}, "load_lines", "EqualTo(target_table,customer_accounts)"),
     ],
