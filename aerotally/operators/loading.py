@@ -40,7 +40,8 @@ def copy_tables(
         rows = base.table(name, *TABLES[name].columns)
         draft.replace(name, encrypt_tickets(rows, cipher))
 
-    concurrently(draft.spark, copy, names)
+    # The tables that need a shuffle take longest, so they start first.
+    concurrently(draft.spark, copy, sorted(names, key=lambda name: not TABLES[name].redelivered))
 
 
 def copy_missing_tables(

@@ -1,6 +1,7 @@
 """Reading extracts, and publishing changes to a store."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -126,7 +127,9 @@ def test_tables_are_ordered_after_their_parents():
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
+    shared = urlparse(shared_folder(spark)).path
+    files = materialize(spark.range(3)).inputFiles()
+    assert files and all(Path(urlparse(file).path).is_relative_to(shared) for file in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
