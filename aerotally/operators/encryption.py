@@ -41,7 +41,7 @@ def encrypt_tickets(tickets: DataFrame, cipher: Cipher | None) -> DataFrame:
     """Replace ``birth_dt`` by ``encrypted_dob``, last, if there is such a column and a cipher."""
     if cipher is None or PLAIN_DOB not in tickets.columns:
         return tickets
-    return tickets.withColumn(ENCRYPTED_DOB, cipher.encrypt(F.col(PLAIN_DOB))).drop(PLAIN_DOB)
+    return tickets.withColumns(_encrypted_dob(cipher)).drop(PLAIN_DOB)
 
 
 def birth_date(cipher: Cipher) -> Column:
@@ -51,13 +51,7 @@ def birth_date(cipher: Cipher) -> Column:
 
 def seal_lines(lines: DataFrame, cipher: Cipher) -> DataFrame:
     """Move the values of ticket lines into the encrypted ``sealed_values``."""
-    is_ticket = F.col("target_table") == TICKETS.name
-    return lines.withColumns(
-        {
-            SEALED_VALUES: F.when(is_ticket, cipher.encrypt(F.to_json("field_values"))),
-            "field_values": F.when(~is_ticket, F.col("field_values")),
-        }
-    )
+    return lines.withColumns(_sealed_values(cipher))
 
 
 def unseal_lines(lines: DataFrame, cipher: Cipher) -> DataFrame:
@@ -103,9 +97,9 @@ def bring_under_key(draft: Draft, cipher: Cipher | None) -> None:
     for name in draft.names():
         columns = draft.schema(name).names
         if PLAIN_DOB in columns:
-            draft.replace(name, encrypt_tickets(draft.scan(name), cipher))
+            draft.rewrite_columns(name, _encrypted_dob(cipher), drop=[PLAIN_DOB])
         elif "field_values" in columns:
-            draft.replace(name, seal_lines(draft.scan(name), cipher))
+            draft.rewrite_columns(name, _sealed_values(cipher))
     record_key(draft, cipher)
 
 
@@ -123,3 +117,15 @@ def rotate_key(draft: Draft, old: Cipher, new: Cipher) -> None:
             moved = {column: new.encrypt(old.decrypt_or_fail(F.col(column))) for column in secret}
             draft.rewrite_columns(name, moved)
     record_key(draft, new)
+
+
+def _encrypted_dob(cipher: Cipher) -> dict[str, Column]:
+    return {ENCRYPTED_DOB: cipher.encrypt(F.col(PLAIN_DOB))}
+
+
+def _sealed_values(cipher: Cipher) -> dict[str, Column]:
+    is_ticket = F.col("target_table") == TICKETS.name
+    return {
+        SEALED_VALUES: F.when(is_ticket, cipher.encrypt(F.to_json("field_values"))),
+        "field_values": F.when(~is_ticket, F.col("field_values")),
+    }

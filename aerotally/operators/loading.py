@@ -118,7 +118,7 @@ def load_batches(
 
 
 def loaded_rows(tables: Snapshot, name: str) -> DataFrame:
-    """The rows that loads have appended since the table was last rewritten, with ``line_id``."""
+    """The rows that loads have appended since the table was last replaced, with ``line_id``."""
     return tables.appended(name, _LOADED, extra=[LOAD_LINES_SCHEMA["line_id"]])
 
 

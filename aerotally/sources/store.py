@@ -127,8 +127,23 @@ class Draft(Snapshot):
     def rewrite_columns(
         self, name: str, assign: Mapping[str, Column], drop: Sequence[str] = ()
     ) -> None:
-        """Add or recompute columns on every row and drop others, as a new version of the table."""
-        self.replace(name, self.scan(name).withColumns(dict(assign)).drop(*drop))
+        """Add or recompute columns on every row and drop others, as a new version of the table.
+
+        Appended rows keep their label and the extra columns that were written with them.
+        """
+
+        def changed(rows: DataFrame) -> DataFrame:
+            return rows.withColumns(dict(assign)).drop(*drop)
+
+        def rewrite(label: str) -> str:
+            rows = self.spark.read.parquet(*self.folders(name, f"{label}-"))
+            return self._write(name, changed(rows), label, _save_parquet)
+
+        labels = {folder.rpartition("-")[0] for folder in self._manifest["tables"][name]["folders"]}
+        self._manifest["tables"][name] = {
+            "schema": changed(self.scan(name)).schema.jsonValue(),
+            "folders": [rewrite(label) for label in sorted(labels)],
+        }
 
     def drop(self, name: str) -> None:
         """Take a table out of the store if it is there. Its files stay."""

@@ -14,8 +14,10 @@ from aerotally.plans.layouts.copies import (
     layout_flights_by_departure,
     layout_tickets_by_flight,
 )
+from aerotally.plans.privacy.birth_dates import encrypt_birth_dates
 from aerotally.sources.layouts import FLIGHTS_BY_ARRIVAL, FLIGHTS_BY_DEPARTURE, TICKETS_BY_FLIGHT
 from tests.compare import final_plan, rows_of
+from tests.extracts import KEY
 
 by_time = pytest.mark.parametrize(
     ("job", "layout"),
@@ -86,3 +88,12 @@ def test_a_new_catalog_still_reads_one_bucket_per_flight(spark, awkward, store_r
     tickets = Extract(spark, awkward).table("tickets")
     assert rows_of(manifest) == rows_of(tickets.where("flight = 1"))
     assert "Exchange" not in final_plan(TICKETS_BY_FLIGHT.table(store).groupBy("flight").count())
+
+
+def test_lookups_stay_right_after_encryption_rewrites_the_copy(spark, awkward, store_root):
+    layout_tickets_by_flight(spark, awkward, store_root=store_root)
+    expected = rows_of(TICKETS_BY_FLIGHT.lookup(Store(spark, store_root), 1).drop("birth_dt"))
+    encrypt_birth_dates(spark, awkward, store_root=store_root, key=KEY)
+    store = Store(spark, store_root)
+    assert rows_of(TICKETS_BY_FLIGHT.lookup(store, 1).drop("encrypted_dob")) == expected
+    assert TICKETS_BY_FLIGHT.table(store).where("flight = 1").count() == len(expected)

@@ -100,6 +100,8 @@ def test_a_plain_store_is_encrypted_once_and_whole(spark, extract, store_root):
     first = rows_of(encrypt_birth_dates(spark, extract, store_root=store_root, key=KEY))
     assert rows_of(encrypt_birth_dates(spark, extract, store_root=store_root, key=KEY)) == first
     assert birth_dates(spark, store_root, KEY) == [date(1961, 7, 23)] * 3
+    traced = load_tickets(spark, extract, store_root=store_root, key=KEY)
+    assert rows_of(traced.select("ticket_number", "line_id")) == [(3, 1)]
     rejected = Store(spark, store_root).scan(REJECTED_LINES)
     assert rejected.head().field_values is None
     assert unseal_lines(rejected, Cipher(spark, KEY)).head().field_values == SHIFTED_LINE
