@@ -4,6 +4,7 @@ import math
 from datetime import date, datetime
 from decimal import Decimal
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -157,3 +158,37 @@ def test_distance_is_symmetric_and_close_to_the_great_circle(spark):
     there, back = distance(lat1, lon1, lat2, lon2), distance(lat2, lon2, lat1, lon1)
     for out, home, rough in points.select(there, back, sphere).collect():
         assert out == home == pytest.approx(rough, rel=0.006)
+
+
+def fly(lat, azimuth, km, steps=2000):
+    """Where a geodesic from longitude 0 ends, by integrating free motion on the ellipsoid."""
+    axes = 6378.137 * np.array([[1], [1], [1 - 1 / 298.257223563]])
+    up = np.array([np.cos(lat), 0 * lat, np.sin(lat)])
+    north = np.cos(azimuth)
+    heading = np.array([-np.sin(lat) * north, np.sin(azimuth), np.cos(lat) * north])
+    state = np.array([axes**2 * up / np.linalg.norm(axes * up, axis=0), heading])
+
+    def rate(place, velocity):
+        normal = place / axes**2
+        bend = ((velocity / axes) ** 2).sum(axis=0) / (normal**2).sum(axis=0)
+        return np.array([velocity, -bend * normal]) * km / steps
+
+    for _ in range(steps):
+        k1 = rate(*state)
+        k2 = rate(*(state + k1 / 2))
+        k3 = rate(*(state + k2 / 2))
+        state = state + (k1 + 2 * k2 + 2 * k3 + rate(*(state + k3))) / 6
+    x, y, z = state[0] / axes**2
+    return np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)
+
+
+def test_distance_recovers_flown_geodesics_to_a_millimetre(evaluate):
+    chance, count = np.random.default_rng(0), 3000
+    nearness = 10.0 ** -chance.choice([0, 0, 3, 6, 9, 12], size=(2, count))
+    lat = chance.uniform(-1, 1, count) * nearness[0] * math.pi / 2
+    azimuth = math.pi / 2 + chance.uniform(-1, 1, count) * nearness[1] * math.pi
+    # Every geodesic under 19,970 km is the shortest way between its ends.
+    km = np.concatenate([chance.uniform(19_900, 19_969, 1000), 10 ** chance.uniform(-3, 4.3, 2000)])
+    ends = np.degrees([lat, 0 * lat, *fly(lat, azimuth, km)]).T.tolist()
+    expected = dict(zip(map(tuple, ends), km.tolist(), strict=True))
+    assert evaluate(distance, expected) == pytest.approx(expected, abs=1e-6)
