@@ -47,7 +47,10 @@ def replace_table(
     store_root: str | None = None,
     key: bytes | None = None,
 ) -> DataFrame:
-    """Replace one table of the store by the source's, and return what is stored."""
+    """Replace one table of the store by the source's, and return what is stored.
+
+    Batches that were loaded into it earlier still count as decided, and will not load again.
+    """
     store, cipher = open_store(spark, store_root), optional_cipher(spark, key)
     with store.change() as draft:
         bring_under_key(draft, cipher)

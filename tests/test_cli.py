@@ -1,4 +1,6 @@
-"""The command line."""
+"""The command line and the catalogue of jobs."""
+
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +18,11 @@ def test_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_options_reach_the_job(spark, awkward, tmp_path):
     output = str(tmp_path / "out")
     main(["km_flown", awkward, "--plane", "n1", "--start", "2024-01-01", "--output", output])
