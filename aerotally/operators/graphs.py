@@ -1,7 +1,8 @@
 """Graph algorithms as repeated joins.
 
 Each runs until its answer stops changing, with no limit on path length. The state is written to
-shared storage between passes, so plans stay short and a lost executor costs one pass at most.
+shared storage between passes, so plans stay short and a lost executor costs one pass at most. A
+pass is freed as soon as the next one is written.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aerotally.operators.combine import stack
 from aerotally.operators.skew import broadcast_if_few, skewed_join
-from aerotally.sources.scratch import materialize
+from aerotally.sources.scratch import materialize, release
 
 _RANK_STEPS_PER_PASS = 8
 
@@ -43,19 +44,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.explode(F.array(a, b)).alias("node"), F.when(a_is_lower, a).otherwise(b).alias("into")
         )
         lowest = F.min_by("into", F.xxhash64("into", F.lit(salt)))
-        merges.append(ends.groupBy("node").agg(lowest.alias("into")))
+        merges.append(materialize(ends.groupBy("node").agg(lowest.alias("into"))))
+        merged = passed = edges
         for end in ("a", "b"):
-            edges = skewed_join(edges, merges[-1].toDF(end, f"{end}_into"), end)
-        merged = edges.select(F.least("a_into", "b_into"), F.greatest("a_into", "b_into"))
-        edges, left = _materialize_counting(merged.toDF("a", "b").distinct(), a != b)
-        if not left:
+            merged = skewed_join(merged, merges[-1].toDF(end, f"{end}_into"), end)
+        merged = merged.select(F.least("a_into", "b_into"), F.greatest("a_into", "b_into"))
+        edges = materialize(merged.toDF("a", "b").where(a != b).distinct())
+        release(passed)
+        if edges.isEmpty():
             break
-        edges = edges.where(a != b)
 
-    labels = merges.pop().toDF("node", "component")
-    for earlier in reversed(merges):
+    labels = merges[-1].toDF("node", "component")
+    for earlier in reversed(merges[:-1]):
         followed = skewed_join(earlier, labels.toDF("into", "component"), "into", "left")
         labels = followed.select("node", F.coalesce("component", "into").alias("component"))
+    labels = materialize(labels)
+    release(edges, *merges)
     return labels
 
 
@@ -78,7 +82,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
 
     masses = nodes.select(F.col("node").alias("source"), F.lit(1 / (1 - damping)).alias("mass"))
     is_moving = F.abs(F.col("mass") - F.col("last_mass")) > tolerance / 3
-    moving = True
+    moving, passed = True, []
     while moving:
         for _ in range(_RANK_STEPS_PER_PASS):
             masses = (
@@ -90,6 +94,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
                 )
             )
         masses, moving = _materialize_counting(masses, is_moving)
+        release(*passed)
+        passed = [masses]
 
     out_weights = links.groupBy("source").agg(F.coalesce(F.sum("weight"), F.lit(0)))
     scores = masses.select("source", F.col("mass") / masses.agg(F.sum("mass")).scalar())
@@ -109,11 +115,13 @@ def best_paths(direct: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> D
     before = F.struct(*(F.min(F.when(F.col("known"), F.col(c))).alias(c) for c in costs))
     improved = ~F.struct(*least).eqNullSafe(before)
 
-    candidates = direct.withColumn("known", F.lit(False))
+    candidates, passed = direct.withColumn("known", F.lit(False)), []
     while True:
         between_two = candidates.where(F.col("origin") != F.col("destination"))
         best = between_two.groupBy(*ends).agg(*least, improved.alias("improved"))
         best, gains = _materialize_counting(best, F.col("improved"))
+        release(*passed)
+        passed = [best]
         if not gains:
             return best.drop("improved")
         longer = extend(best.where("improved").drop("improved"))

@@ -49,11 +49,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Create a small UTF-8 file that appears whole or not at all. Never overwrites."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Never overwrites."""
         pending = self._path.suffix(f".{uuid4().hex}.pending")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(pending, self._path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from aerotally.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints. Only a local session may go without one."""
@@ -41,6 +44,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and tells Spark the true size, so that it broadcasts the result only
     when it is small.
     """
-    folder = str(scratch_folder(rows.sparkSession, "rows"))
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(str(folder))
+    table = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
