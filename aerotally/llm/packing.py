@@ -101,20 +101,19 @@ def plan_windows(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, list
     shortest tier that holds it. Longest first, each tier packs its own pieces and fills its gaps from
     the shorter tiers, which then pack what is left of theirs.
     """
-    longest = tiers[-1]
-    waiting = sorted(
-        Piece(min(longest, length - start), doc, start)
-        for doc, length in enumerate(lengths)
-        for start in range(0, length, longest)
-    )
-    plan = {}
+    waiting, plan = [Piece(length, doc, 0) for doc, length in enumerate(lengths)], {}
     for size, shorter in zip(reversed(tiers), [*reversed(tiers[:-1]), 0], strict=True):
+        waiting = sorted(
+            Piece(min(size, length - offset), doc, start + offset)
+            for length, doc, start in waiting
+            for offset in range(0, length, size)
+        )
         first_own = bisect_right(waiting, shorter, key=_length)
         windows = _best_fit(waiting[first_own:], size)
         del waiting[first_own:]
         plan[size] = _fill_gaps(windows, size, waiting)
     if waiting:
-        plan[longest].append(waiting)
+        plan[tiers[-1]].append(waiting)
     return plan
 
 
