@@ -24,8 +24,9 @@ PATTERNS = {
     "secret": LABEL + r"""[^\s"']{5,}[^\s"'.,;)]""",
     "access_key": r"(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,}+)(?!\w)",
     "iban": r"[A-Z]{2}[0-9]{2}(?=(?: ?[A-Z]){0,4} ?[0-9]{3})(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)",
+    # A card number with a wrong check digit or issuer may be one typing slip from a real one.
     "card": (
-        r"(?<![0-9][.,])(?:[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})"
+        r"(?<![0-9][.,])(?:[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})"
         + _NUMBER_ENDS
     ),
     "ssn": r"(?<![0-9]-)[0-9]{3}-[0-9]{2}-[0-9]{4}" + _NUMBER_ENDS,
