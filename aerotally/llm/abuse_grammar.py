@@ -1,7 +1,7 @@
 """The grammar of abusive clauses: five small transducers, composed into one, and their word lists.
 
-Each reads the roles of words and marks and passes them on. The first two rewrite what they recognise
-to ``ABUSE``, and the other three reweigh it by its context.
+Each reads the roles of words and marks and passes them on. The first two rewrite what they
+recognise to ``ABUSE``, and the other three reweigh it by its context.
 """
 
 from __future__ import annotations
@@ -45,10 +45,13 @@ WORDS = {
     Role.INTENSIFIER: "complete total utter absolute fucking bloody damn",
     Role.INTENT: "will shall gonna going werde vais voy",
     Role.HARM: "kill murder hurt stab shoot strangle beat destroy töten umbringen tuer matar",
-    Role.PERSON: "you youre your yourself him her hes shes them theyre dich euch vous toi eres usted",
+    Role.PERSON: """
+        you youre your yourself him her hes shes them theyre dich euch vous toi eres usted""",
     Role.SELF: "im am myself bin suis soy",
-    Role.NEGATION: "not never neither nor isnt arent wasnt werent aint dont wont wouldnt kein jamais nunca",
-    Role.REPORT: "said says wrote called calls shouted claimed quoted according sagte nannte selon dijo",
+    Role.NEGATION: """
+        not never neither nor isnt arent wasnt werent aint dont wont wouldnt kein jamais nunca""",
+    Role.REPORT: """
+        said says wrote called calls shouted claimed quoted according sagte nannte selon dijo""",
 }
 
 INTENSIFIED = 1.25

@@ -30,8 +30,8 @@ _URL = r"(?s)^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(:[0-9]*)?([
 def url_key(url: Column) -> Column:
     """The sort-friendly form of an address (SURT), under which its usual variants are equal.
 
-    ``https://www.Example.org:443/a/?y=2&x=1#top`` becomes ``org,example)/a?x=1&y=2``. Text that is no
-    address with a host only loses its case, and null is empty.
+    ``https://www.Example.org:443/a/?y=2&x=1#top`` becomes ``org,example)/a?x=1&y=2``. Text that is
+    no address with a host only loses its case, and null is empty.
     """
     url = F.lower(F.coalesce(url, F.lit("")))
     host, port, path, query = (F.regexp_extract(url, _URL, group) for group in range(1, 5))
@@ -82,13 +82,17 @@ def capture_histories(captures: DataFrame, *, range_rows: int = 250_000) -> Data
 
     sizes = dict(merged.groupBy("range").count().collect())
     firsts = bounds_of([sizes.get(number, 0) for number in range(len(splitters) + 1)])
-    placed = merged.select("capture", (F.get(F.lit(firsts), "range") + F.col("rank")).alias("position"))
+    placed = merged.select(
+        "capture", (F.get(F.lit(firsts), "range") + F.col("rank")).alias("position")
+    )
     placed = placed.withColumn("url_key", F.col("capture.url_key"))
     histories = placed.groupBy("url_key").agg(
         F.min("position").alias("first"), F.count("*").alias("n_captures")
     )
     number = (F.col("position") - F.col("first") + 1).alias("capture_number")
-    return skewed_join(placed, histories, "url_key").select("capture.*", "position", number, "n_captures")
+    return skewed_join(placed, histories, "url_key").select(
+        "capture.*", "position", number, "n_captures"
+    )
 
 
 def merge_order(runs: Sequence[Iterator[bytes]]) -> Iterator[int]:

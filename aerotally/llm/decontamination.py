@@ -49,9 +49,9 @@ def find_leaks(
     """A row for each ``doc_id`` and ``item_id`` of the ``benchmark`` that the document reproduces.
 
     It gives the best passage's ``first_word`` and ``n_words``, its ``hamming`` distance, and its
-    ``similarity``: the cosine of its shingles of ``width`` words with the item's, in which a shingle
-    that ``n`` different items hold weighs ``1 / sqrt(n)``. So a prompt that many items begin with
-    proves little. Case and punctuation are ignored.
+    ``similarity``: the cosine of its shingles of ``width`` words with the item's, in which a
+    shingle that ``n`` different items hold weighs ``1 / sqrt(n)``. So a prompt that many items
+    begin with proves little. Case and punctuation are ignored.
 
     Items whose lengths are within ``size_step`` of each other share a window size, and each is
     indexed by all its windows of that size; 1 gives every length its own. A verbatim copy is always
@@ -71,7 +71,9 @@ def find_leaks(
         in_wave = weighted.where(F.pmod(F.xxhash64("words"), F.lit(waves)) == wave).toArrow()
         index = spark.sparkContext.broadcast(ItemIndex(in_wave, width, radius, size_step))
         columns = "doc_id long, item_id long, first_word long, n_words long, hamming long"
-        leaks = map_batches(docs, _search, f"{columns}, similarity double", index=index, threshold=threshold)
+        leaks = map_batches(
+            docs, _search, f"{columns}, similarity double", index=index, threshold=threshold
+        )
         found.append(settle(leaks))
         index.unpersist()
     release(weighted)
@@ -81,7 +83,7 @@ def find_leaks(
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """Per row its ``doc_id``, whether it is ``contaminated``, by ``n_items``, and the closest leak."""
+    """Per row its id, whether it is ``contaminated``, by ``n_items``, and the closest leak."""
     leak = F.struct("item_id", "first_word", "n_words", "similarity")
     closest = F.min_by(leak, F.struct(-F.col("similarity"), "item_id")).alias("closest")
     leaks = find_leaks(docs, benchmark, **options)
@@ -157,7 +159,7 @@ class HammingIndex:
 
 
 class ItemIndex:
-    """Benchmark items, each with its ``item_ids``, ``words`` and the weights of its common shingles."""
+    """Benchmark items, each with its ``item_ids``, its ``words`` and its ``common`` shingles."""
 
     def __init__(self, items: pa.Table, width: int, radius: int, size_step: float) -> None:
         self._width, self._radius, self._size_step = width, radius, size_step
@@ -174,7 +176,9 @@ class ItemIndex:
         """Arrays whose rows are a text, an item, the words where it would lie, and a distance."""
         for feature_words, by_size in self._tables.items():
             simhashes = window_simhashes(shingles(prints, feature_words), list(by_size))
-            for (size, (index, items, offsets)), queries in zip(by_size.items(), simhashes, strict=True):
+            for (size, (index, items, offsets)), queries in zip(
+                by_size.items(), simhashes, strict=True
+            ):
                 for at, entry, distances in index.search(queries):
                     text = np.searchsorted(words.bounds, at + size // 2, side="right") - 1
                     start, item = at - offsets[entry], items[entry]
@@ -198,7 +202,7 @@ class ItemIndex:
 
     @cached_property
     def _tables(self) -> dict[int, dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]]:
-        """By words per feature and features per window: an index, and its entries' items and offsets."""
+        """By words per feature and window size: an index, and its entries' items and offsets."""
         grouped = defaultdict(list)
         for item, words in enumerate(self._words):
             feature_words = min(_FEATURE_WORDS, len(words))

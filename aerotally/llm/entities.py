@@ -23,7 +23,10 @@ PATTERNS = {
     "email": r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}+@(?:[\p{L}0-9-]{1,63}+\.){1,8}\p{L}{2,24}",
     "secret": LABEL + r"""[^\s"']{5,}[^\s"'.,;)]""",
     "access_key": r"(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,}+)(?!\w)",
-    "iban": r"[A-Z]{2}[0-9]{2}(?=(?: ?[A-Z]){0,4} ?[0-9]{3})(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)",
+    "iban": (
+        r"[A-Z]{2}[0-9]{2}(?=(?: ?[A-Z]){0,4} ?[0-9]{3})"
+        r"(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)"
+    ),
     # A card number with a wrong check digit or issuer may be one typing slip from a real one.
     "card": (
         r"(?<![0-9][.,])(?:[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})"
@@ -93,7 +96,7 @@ def name_words(text: Column) -> Column:
 
 
 def mention_pattern(names: Column) -> Column:
-    """The pattern of every mention in a text whose `name_words` these are, even of one on its own."""
+    """The pattern of every mention in a text with these `name_words`, even one on its own."""
     words = F.concat(F.lit("|(?:"), F.array_join(names["value"], "|"), F.lit(r")(?![\p{L}0-9])"))
     own = F.when(F.size(names) > 0, words).otherwise("")
     return F.concat(F.lit(f"{_WORD_STARTS}(?:{_STRUCTURED}"), own, F.lit(")"))

@@ -70,7 +70,7 @@ class HuffmanCode:
         return content, offsets[:-1:block_tokens].astype(np.int64)
 
     def decode(self, content: bytes, checkpoints: np.ndarray, block_tokens: int) -> np.ndarray:
-        """``block_tokens`` ids from each bit offset; those past the end of the content mean nothing.
+        """``block_tokens`` ids from each bit offset; those past the content mean nothing.
 
         The blocks do not depend on each other, so all of them advance by one table lookup a step.
         """

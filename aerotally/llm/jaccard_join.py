@@ -34,10 +34,11 @@ def jaccard_join(
 ) -> DataFrame:
     """Per document its ``n_shingles``, ``component_id`` and ``n_links``.
 
-    A document is the set of its shingles of ``width`` blank-separated words, with A-Z in lower case;
-    a shorter text is one shingle. Two documents link if their intersection is at least ``percent``
-    of their union, and a component is named after the least id that links lead to. Shingles are
-    compared by 64-bit fingerprints. A task is given about ``task_sets`` sets from each side.
+    A document is the set of its shingles of ``width`` blank-separated words, with A-Z in lower
+    case; a shorter text is one shingle. Two documents link if their intersection is at least
+    ``percent`` of their union, and a component is named after the least id that links lead to.
+    Shingles are compared by 64-bit fingerprints. A task is given about ``task_sets`` sets from each
+    side.
 
     Null and blank texts link with nothing. Rows without an id are left out, and of rows with one id
     the greatest text counts.
@@ -54,7 +55,9 @@ def jaccard_join(
     edges = links.select(F.col("doc_id").alias("a"), F.col("joined_to").alias("b")).where("a != b")
     nodes = connected_components(edges)
     least = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
-    named = skewed_join(nodes, least, "component").select(F.col("node").alias("leader"), "component_id")
+    named = skewed_join(nodes, least, "component").select(
+        F.col("node").alias("leader"), "component_id"
+    )
     counted = links.select(F.col("doc_id").alias("leader"), "n_links")
     copies = members.select("leader", F.lit(1).alias("n_links"))
     per_set = (
@@ -221,7 +224,9 @@ def _join_tile(rows: pa.Table, space: Space) -> pa.Table:
         np.add.at(n_links, left, copies[right])
         _unite(roots, left, right)
     found = (n_links > 0) | (ids[roots] != ids)
-    return pa.table({"doc_id": ids[found], "n_links": n_links[found], "joined_to": ids[roots][found]})
+    return pa.table(
+        {"doc_id": ids[found], "n_links": n_links[found], "joined_to": ids[roots][found]}
+    )
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

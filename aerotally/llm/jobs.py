@@ -78,7 +78,9 @@ def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "utility")
 
 
-def pseudonymised_documents(spark: SparkSession, corpus: str, *, key: bytes | None = None) -> DataFrame:
+def pseudonymised_documents(
+    spark: SparkSession, corpus: str, *, key: bytes | None = None
+) -> DataFrame:
     """Each document's text with surrogates for its personal data, and how many were put in."""
     docs = read_table(spark, corpus, "documents").select("doc_id", "text")
     return replace_personal_data(docs, key=key).select(

@@ -100,28 +100,30 @@ _BSD_CONDITIONS = f"""
     provided that the following conditions are met:
     {_BULLET} Redistributions of source code must retain the {_optional("above")} copyright notice,
     this list of conditions and the following disclaimer.
-    {_BULLET} Redistributions in binary form must reproduce the {_optional("above")} copyright notice,
-    this list of conditions and the following disclaimer in the documentation and/or other materials
-    provided with the distribution."""
+    {_BULLET} Redistributions in binary form must reproduce the {_optional("above")} copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other
+    materials provided with the distribution."""
 _BSD_ENDORSEMENT = f"""
     {_BULLET} Neither the {_either("name", "names")} of {_HOLDER} nor the names of
     {_either("its", "their", "the")} contributors may be used to endorse or promote products derived
     from this software without specific prior written permission."""
 _BSD_DISCLAIMER = f' THIS SOFTWARE IS PROVIDED {_optional(f"BY {_HOLDER}")} "AS IS"'
 _MIT = f"""
-    Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-    associated documentation files (the "Software"), to deal in the Software without restriction,
-    including without limitation the rights to use, copy, modify, merge, publish, distribute,
-    sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
-    furnished to do so, subject to the following conditions:
-    The above copyright notice and this permission notice {_optional("(including the next paragraph)")}
+    Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+    and associated documentation files (the "Software"), to deal in the Software without
+    restriction, including without limitation the rights to use, copy, modify, merge, publish,
+    distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+    Software is furnished to do so, subject to the following conditions:
+    The above copyright notice and this permission notice
+    {_optional("(including the next paragraph)")}
     shall be included in all copies or substantial portions of the Software.
     THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND"""
 _ISC = f"""
     Permission to use, copy, modify, {_either("and", "and/or")} distribute this software for any
     purpose with or without fee is hereby granted, provided that the above copyright notice and this
     permission notice appear in all copies.
-    THE SOFTWARE IS PROVIDED "AS IS" AND {_HOLDER} {_either("DISCLAIMS", "DISCLAIM")} ALL WARRANTIES"""
+    THE SOFTWARE IS PROVIDED "AS IS" AND {_HOLDER}
+    {_either("DISCLAIMS", "DISCLAIM")} ALL WARRANTIES"""
 TEXTS = (
     Template("mit", "text", _MIT),
     Template("isc", "text", _ISC),

@@ -1,9 +1,9 @@
 """Finding license notices and texts by templates with optional and replaceable regions.
 
 Templates use the markup of the SPDX license list. ``<<beginOptional>>`` and ``<<endOptional>>``
-enclose wording that may be missing. ``<<var;name="holder";match=".+">>`` is replaceable: by any words
-if ``match`` is ``.+``, ``.*`` or ``.{m,n}``, and otherwise by one of the phrases between its bars.
-All other wording must match word for word, whatever its case, punctuation and line breaks.
+enclose wording that may be missing. ``<<var;name="holder";match=".+">>`` is replaceable: by any
+words if ``match`` is ``.+``, ``.*`` or ``.{m,n}``, and otherwise by one of the phrases between its
+bars. All other wording must match word for word, whatever its case, punctuation and line breaks.
 """
 
 from __future__ import annotations
@@ -46,13 +46,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the column ``licenses``: the text's ``n_words`` and all its ``matches``, in order.
 
-    A match has its template's ``label`` and name, the ``first_word`` (from 0) and ``n_words`` of the
-    shortest passage that fits from there, and ``n_fixed``, the template's mandatory words. Words are
-    runs of ASCII letters, digits and characters beyond ASCII. ``.+`` and ``.*`` stand for at most
-    ``free_words`` words.
+    A match has its template's ``label`` and name, the ``first_word`` (from 0) and ``n_words`` of
+    the shortest passage that fits from there, and ``n_fixed``, the template's mandatory words.
+    Words are runs of ASCII letters, digits and characters beyond ASCII. ``.+`` and ``.*`` stand for
+    at most ``free_words`` words.
 
-    Every row is scanned on its own and kept, whatever its id, and a null text has no words. A column
-    that is already named ``licenses`` is replaced.
+    Every row is scanned on its own and kept, whatever its id, and a null text has no words. A
+    column that is already named ``licenses`` is replaced.
     """
     scanner = Scanner(templates, free_words)
     kind = f"struct<n_words long, matches array<{_MATCH}>>"
@@ -174,7 +174,7 @@ class Scanner:
 
 
 def _regions(markup: str, free_words: int) -> Iterator[tuple[str, object]]:
-    """The markup as optional marks, ``any`` with a range of word counts, and lists of ``phrases``."""
+    """The markup as optional marks, ``any`` with a range of word counts, and ``phrases``."""
     for position, part in enumerate(_TAG.split(markup)):
         tag = part.partition(";")[0].strip()
         if position % 2 == 0:

@@ -6,16 +6,16 @@ from __future__ import annotations
 NAMES = {
     ("female_name", "latin"): """
         Alice Anna Barbara Camille Carmen Charlotte Claudia Elena Elizabeth Emily Emma Hannah Isabel
-        Jane Jennifer Jessica Julia Laura Linda Lucía Margaret Maria María Marie Mary Nathalie Olivia
-        Patricia Sarah Sophie Susan Ursula""",
+        Jane Jennifer Jessica Julia Laura Linda Lucía Margaret Maria María Marie Mary Nathalie
+        Olivia Patricia Sarah Sophie Susan Ursula""",
     ("male_name", "latin"): """
-        Andreas Antonio Carlos Charles Daniel David François George Hans Henry Jacques James Javier John
-        José Joseph Juan Klaus Luis Lukas Matthew Michael Miguel Nicolas Paul Peter Pierre Richard
-        Robert Stefan Thomas William""",
+        Andreas Antonio Carlos Charles Daniel David François George Hans Henry Jacques James Javier
+        John José Joseph Juan Klaus Luis Lukas Matthew Michael Miguel Nicolas Paul Peter Pierre
+        Richard Robert Stefan Thomas William""",
     ("surname", "latin"): """
-        Anderson Baker Becker Bernard Brown Clark Davis Dubois Durand Fernández Fischer García Harris
-        Hoffmann Johnson Jones Laurent Lefebvre López Martínez Miller Moreau Müller Sánchez Schmidt
-        Schneider Smith Taylor Wagner Walker Weber Wilson""",
+        Anderson Baker Becker Bernard Brown Clark Davis Dubois Durand Fernández Fischer García
+        Harris Hoffmann Johnson Jones Laurent Lefebvre López Martínez Miller Moreau Müller Sánchez
+        Schmidt Schneider Smith Taylor Wagner Walker Weber Wilson""",
     ("female_name", "cyrillic"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна",
     ("male_name", "cyrillic"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей",
     ("surname", "cyrillic"): "Волков Иванов Козлов Кузнецов Морозов Петров Попов Соколов",

@@ -1,8 +1,8 @@
 """Splitting a corpus into neighbourhoods that no Jaccard link can cross.
 
 Almost all documents are at distance 1 from each other, and there pivots tell nothing apart: every
-document would lie in the window of every region. So the metric join starts from regions that shingle
-counts give. Nothing here compares two documents, and nothing loses a link.
+document would lie in the window of every region. So the metric join starts from regions that
+shingle counts give. Nothing here compares two documents, and nothing loses a link.
 """
 
 from __future__ import annotations
@@ -47,10 +47,16 @@ def distinct_sets(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     """Each document's ``leader``, the least id with its shingle set; and the leaders' ``passages``.
 
     A passage stands for all shingles that the same two or more leaders hold. A row gives a leader's
-    ``doc_id``, ``size`` and number of ``copies``, and one ``passage`` with its number of ``holders``
-    and of shingles, its ``weight``. Two sets intersect in the weight of their common passages.
+    ``doc_id``, ``size`` and number of ``copies``, and one ``passage`` with its number of
+    ``holders`` and of shingles, its ``weight``. Two sets intersect in the weight of their common
+    passages.
     """
-    sets = map_batches(docs, _list_shingles, "doc_id long, digest binary, size long, shingles array<long>", width=width)
+    sets = map_batches(
+        docs,
+        _list_shingles,
+        "doc_id long, digest binary, size long, shingles array<long>",
+        width=width,
+    )
     sets = settle(sets)
     groups = sets.groupBy("digest", "size").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
@@ -79,9 +85,9 @@ def distinct_sets(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
 def neighbourhoods(passages: DataFrame, percent: int) -> DataFrame:
     """A row per set that may have a link: its ``region``, and its ``passages`` and ``weights``.
 
-    Order the passages from common to rare. Up to the rarest one that two linked sets share, each has
-    at least ``percent`` of its size. So sets that are not connected by such rare passages cannot be
-    linked (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006).
+    Order the passages from common to rare. Up to the rarest one that two linked sets share, each
+    has at least ``percent`` of its size. So sets that are not connected by such rare passages
+    cannot be linked (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006).
     """
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "passage")
     is_rare = 100 * F.sum("weight").over(common_first) >= percent * F.col("size")
@@ -91,7 +97,9 @@ def neighbourhoods(passages: DataFrame, percent: int) -> DataFrame:
         .agg(
             F.collect_list(F.struct("passage", "weight")).alias("held"),
             F.collect_list(F.when(F.col("is_rare"), F.col("passage"))).alias("rare"),
-            F.max(F.when(F.col("is_rare"), F.struct("holders", "passage")))["passage"].alias("node"),
+            F.max(
+                F.when(F.col("is_rare"), F.struct("holders", "passage"))
+            )["passage"].alias("node"),
         )
         .where(F.col("node").isNotNull())
     )
@@ -164,7 +172,7 @@ def _bucket_of(ids: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _by_bucket(*parts: tuple[np.ndarray, dict[str, np.ndarray]]) -> pa.RecordBatch:
-    """A row per bucket in use. Each part is some equally long arrays with their entries' buckets."""
+    """A row per bucket in use. Each part is equally long arrays with their entries' buckets."""
     used = np.unique(np.concatenate([bucket for bucket, _ in parts]))
     columns = {"bucket": used.astype(np.int32)}
     for bucket, arrays in parts:

@@ -19,7 +19,17 @@ from aerotally.llm.tables import distinct_documents, text_bytes
 from aerotally.llm.tasks import Batches, map_batches, text_slices
 from aerotally.llm.tokens import broadcast_tokenizer, encoder_for
 
-_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "window", "step_id", "rank")
+_NUMBERS = (
+    "doc_id",
+    "start",
+    "length",
+    "doc_tokens",
+    "sequence_id",
+    "offset",
+    "window",
+    "step_id",
+    "rank",
+)
 _IDS_PER_POOL = 1 << 32
 _length = attrgetter("length")
 
@@ -98,8 +108,8 @@ def plan_windows(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, list
     """The windows of each size in ``tiers`` (ascending) that hold documents of these lengths.
 
     A document is cut into pieces of the longest size and a rest, and each piece belongs to the
-    shortest tier that holds it. Longest first, each tier packs its own pieces and fills its gaps from
-    the shorter tiers, which then pack what is left of theirs.
+    shortest tier that holds it. Longest first, each tier packs its own pieces and fills its gaps
+    from the shorter tiers, which then pack what is left of theirs.
     """
     waiting, plan = [Piece(length, doc, 0) for doc, length in enumerate(lengths)], {}
     for size, shorter in zip(reversed(tiers), [*reversed(tiers[:-1]), 0], strict=True):

@@ -27,16 +27,16 @@ def replace_personal_data(docs: DataFrame, *, key: bytes | None = None) -> DataF
     """All rows and columns, with surrogates in ``text`` and the added column ``replacements``.
 
     E-mail addresses, phone, card, account and social security numbers, IPv4 addresses, secrets and
-    people's names are replaced. A name that stands in full somewhere in a text is also replaced where
-    its words stand alone. The replacements are listed in order, each with its ``kind`` and its
-    ``surrogate``; the original values are not returned.
+    people's names are replaced. A name that stands in full somewhere in a text is also replaced
+    where its words stand alone. The replacements are listed in order, each with its ``kind`` and
+    its ``surrogate``; the original values are not returned.
 
     Surrogates are drawn under the secret ``key``. Without one, a digest of all the entities serves,
     which is repeatable and can only be worked out by someone who has them all. A surrogate outgrows
     its format only if several rounds of drawing find none that is free.
 
-    Ids play no part: null ids and repeated rows are all kept. Null, empty and clean texts stay as they
-    are and are never shuffled. A column that is already named ``replacements`` is replaced.
+    Ids play no part: null ids and repeated rows are all kept. Null, empty and clean texts stay as
+    they are and are never shuffled. A column that is already named ``replacements`` is replaced.
     """
     docs = docs.drop("replacements").withColumn("text", F.col("text").cast("string"))
     is_affected = entities.has_entities(F.col("text"))
@@ -86,7 +86,7 @@ def _parse_mentions(affected: DataFrame) -> DataFrame:
 
 
 def _distinct_entities(affected: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Each ``kind`` and ``value`` with its ``role``, which for a name is the one it most often has."""
+    """Each ``kind`` and ``value`` with its ``role``, which for a name is its commonest."""
     uses = affected.select(F.inline("names")).groupBy("value", F.col("kind").alias("role")).count()
     certainty = F.struct(F.col("role") != "given_name", "count", "role")
     roles = uses.groupBy("value").agg(F.max_by("role", certainty).alias("role"))
@@ -98,21 +98,25 @@ def _distinct_entities(affected: DataFrame, mentions: DataFrame) -> DataFrame:
 def _surrogate_table(found: DataFrame, key: bytes | None) -> DataFrame:
     """The ``surrogate`` of each ``kind`` and ``value``.
 
-    In a round, every entity that has none draws a few and asks for the first that is neither real nor
-    given away. Of those who ask for the same one, the lowest seed gets it.
+    In a round, every entity that has none draws a few and asks for the first that is neither real
+    nor given away. Of those who ask for the same one, the lowest seed gets it.
     """
     secret = _secret(found, key)
     taken = [found.select("kind", F.col("value").alias("surrogate"))]
     pending, granted = found, []
     for number in range(_MAX_ROUNDS):
-        draws = F.sequence(F.lit(number * _DRAWS_PER_ROUND), F.lit((number + 1) * _DRAWS_PER_ROUND - 1))
+        draws = F.sequence(
+            F.lit(number * _DRAWS_PER_ROUND), F.lit((number + 1) * _DRAWS_PER_ROUND - 1)
+        )
         message = F.concat_ws(":", "kind", "draw", "value").cast("binary")
         seed = F.sha2(F.concat(secret, F.unhex(F.sha2(F.concat(secret, message), 256))), 256)
         growth = F.lit(max(number + 1 - _ROUNDS_IN_FORMAT, 0))
         drawn = (
             pending.select(*_ENTITY, "role", F.explode(draws).alias("draw"))
             .withColumn("seed", seed)
-            .withColumn("surrogate", surrogate(F.col("role"), F.col("value"), F.col("seed"), growth))
+            .withColumn(
+                "surrogate", surrogate(F.col("role"), F.col("value"), F.col("seed"), growth)
+            )
         )
         drawn = settle(drawn)
         free = drawn.join(stack(taken), ["kind", "surrogate"], "left_anti")
@@ -141,7 +145,14 @@ def _secret(found: DataFrame, key: bytes | None) -> Column:
 def _rewrite(rows: DataFrame) -> DataFrame:
     """Put each ``row`` together again from its ``gaps`` and ``swaps``."""
     gaps, swaps = F.col("gaps"), F.col("swaps")
-    pieces = F.zip_with(gaps, swaps, lambda gap, swap: F.concat_ws("", gap, swap["lead"], swap["surrogate"]))
-    replacements = F.transform(swaps, lambda swap: F.struct(swap["kind"].alias("kind"), swap["surrogate"].alias("surrogate")))
+    pieces = F.zip_with(
+        gaps, swaps, lambda gap, swap: F.concat_ws("", gap, swap["lead"], swap["surrogate"])
+    )
+    replacements = F.transform(
+        swaps,
+        lambda swap: F.struct(swap["kind"].alias("kind"), swap["surrogate"].alias("surrogate")),
+    )
     row = F.col("row").withField("text", F.array_join(pieces, ""))
-    return rows.select(row.alias("row"), replacements.alias("replacements")).select("row.*", "replacements")
+    return rows.select(
+        row.alias("row"), replacements.alias("replacements")
+    ).select("row.*", "replacements")

@@ -39,7 +39,9 @@ class Ranker:
     @classmethod
     def fit(cls, signals: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> Ranker:
         """Learn from pairs of rows of ``signals``, of which the first was preferred."""
-        knots = np.quantile(signals if len(signals) else np.zeros((1, len(SIGNALS))), _KNOT_QUANTILES, axis=0).T
+        knots = np.quantile(
+            signals if len(signals) else np.zeros((1, len(SIGNALS))), _KNOT_QUANTILES, axis=0
+        ).T
         features = _features(signals, knots)
 
         def differences() -> Iterator[np.ndarray]:
@@ -76,7 +78,9 @@ def fit_preferences(docs: DataFrame, preferences: DataFrame, *, max_pairs: int =
     pairs = pairs.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs)
     named = pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id")).distinct()
     sample, signals = _fetch_signals(with_texts(named, docs, 2 * max_pairs))
-    ids, sides = sample["doc_id"].to_numpy(), np.array([c.to_numpy() for c in pairs.toArrow().columns])
+    ids, sides = sample["doc_id"].to_numpy(), np.array(
+        [c.to_numpy() for c in pairs.toArrow().columns]
+    )
     return Ranker.fit(signals, *np.searchsorted(ids, sides[:, np.isin(sides, ids).all(axis=0)]))
 
 
@@ -93,21 +97,30 @@ def fit_quality(
     is_good, random = sample["label"].to_numpy() == 1, np.random.default_rng(0)
     good, bad = np.flatnonzero(is_good), np.flatnonzero(~is_good)
     count = pairs_per_row * len(is_good) if len(good) and len(bad) else 0
-    ranker = Ranker.fit(signals, *(random.permutation(np.resize(side, count)) for side in (good, bad)))
+    ranker = Ranker.fit(
+        signals, *(random.permutation(np.resize(side, count)) for side in (good, bad))
+    )
 
     evidence = np.column_stack([np.ones(len(signals)), ranker.utilities(signals)])
     signed = np.where(is_good[:, None], evidence, -evidence)
-    return QualityModel(ranker, *fit_logistic(lambda: [signed], np.array([0.0, 1.0]), 0.01).tolist())
+    return QualityModel(
+        ranker, *fit_logistic(lambda: [signed], np.array([0.0, 1.0]), 0.01).tolist()
+    )
 
 
 def score_quality(
-    docs: DataFrame, model: QualityModel, *, reject_share: float | None = None, pass_mark: float = 0.5
+    docs: DataFrame,
+    model: QualityModel,
+    *,
+    reject_share: float | None = None,
+    pass_mark: float = 0.5,
 ) -> DataFrame:
     """Per row its ``doc_id``, its ``utility``, a ``score`` from 0 to 1, and whether it is ``kept``.
 
-    The threshold is the ``reject_share`` quantile of the utilities of all rows; by default that is the
-    share of them which the model expects to be bad. The score is the chance of being preferred to a
-    document at the threshold, with its odds scaled so that the threshold lies at ``pass_mark``.
+    The threshold is the ``reject_share`` quantile of the utilities of all rows; by default that is
+    the share of them which the model expects to be bad. The score is the chance of being preferred
+    to a document at the threshold, with its odds scaled so that the threshold lies at
+    ``pass_mark``.
 
     Every row is scored on its own, whatever its id, and a null text like an empty one. Rows with
     equal utility share their fate: those that the quantile falls among are all kept.
@@ -124,7 +137,9 @@ def score_quality(
 
     # Half way between two utilities, so that rounding cannot move a row across the pass mark.
     edges = np.concatenate([values[:1] - 1, (values[1:] + values[:-1]) / 2, [0.0][len(values) :]])
-    threshold = edges[min(np.searchsorted(np.cumsum(counts), rejected, side="right"), len(edges) - 1)]
+    threshold = edges[
+        min(np.searchsorted(np.cumsum(counts), rejected, side="right"), len(edges) - 1)
+    ]
     logit = F.col("utility") - float(threshold) + math.log(pass_mark / (1 - pass_mark))
     score = 1 / (1 + F.exp(-logit))
     return scored.withColumns({"score": score, "kept": score >= pass_mark})
@@ -145,5 +160,7 @@ def _fetch_signals(sample: DataFrame) -> tuple[pa.Table, np.ndarray]:
 
     measured = sample.withColumn("signals", per_text(sample, listed, "array<double>"))
     others = [name for name in sample.columns if name != "text"]
-    rows = measured.groupBy(*others).agg(F.max("signals").alias("signals")).toArrow().sort_by("doc_id")
+    rows = measured.groupBy(*others).agg(
+        F.max("signals").alias("signals")
+    ).toArrow().sort_by("doc_id")
     return rows, from_lists(rows["signals"])[0].reshape(len(rows), len(SIGNALS))

@@ -37,7 +37,9 @@ def signals_of(texts: pa.Array) -> np.ndarray:
     byte_shares, in_share = np.zeros((len(encoded), len(_BYTE_SHARES))), _IN_SHARE.astype(float)
     for row, text in zip(byte_shares, encoded, strict=True):
         if text:
-            row[:] = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ in_share / len(text)
+            row[:] = np.bincount(
+                np.frombuffer(text, np.uint8), minlength=256
+            ) @ in_share / len(text)
 
     words = Words(texts, NOT_BLANK)
     prints, lengths, text_of = words.fingerprints(), words.ends - words.starts, owners(words.bounds)

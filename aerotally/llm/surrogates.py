@@ -1,7 +1,7 @@
 """Made-up values that look like the personal data they replace, as Spark expressions.
 
-A surrogate depends on nothing but its ``kind``, the ``value`` it replaces, a secret ``seed`` and how
-many characters or words of ``growth`` it may have beyond the value's own format.
+A surrogate depends on nothing but its ``kind``, the ``value`` it replaces, a secret ``seed`` and
+how many characters or words of ``growth`` it may have beyond the value's own format.
 """
 
 from __future__ import annotations
@@ -41,7 +41,9 @@ def surrogate(kind: Column, value: Column, seed: Column, growth: Column) -> Colu
     kept = F.lit("")
     for own, start in _KEPT_STARTS.items():
         kept = F.when(kind == own, F.regexp_extract(value, start, 0)).otherwise(kept)
-    grown = F.concat(F.substring(value, F.length(kept) + 1, F.length(value)), F.repeat(F.lit("0"), growth))
+    grown = F.concat(
+        F.substring(value, F.length(kept) + 1, F.length(value)), F.repeat(F.lit("0"), growth)
+    )
     scrambled = F.concat(kept, _scramble(grown, seed, value.rlike("^[0-9a-f]+$")))
 
     def checked(number: Column) -> Column:
@@ -62,13 +64,17 @@ def in_layout(kind: Column, replacement: Column, spelled: Column) -> Column:
     def place(so_far: Column, character: Column) -> Column:
         used = F.length(F.regexp_replace(so_far, "[^0-9A-Z]", ""))
         is_slot = character.rlike("[0-9A-Z]")
-        return F.concat(so_far, F.when(is_slot, F.substring(replacement, used + 1, 1)).otherwise(character))
+        return F.concat(
+            so_far, F.when(is_slot, F.substring(replacement, used + 1, 1)).otherwise(character)
+        )
 
     slots = F.length(F.regexp_replace(spelled, "[^0-9A-Z]", ""))
     surplus = F.substring(replacement, slots + 1, F.length(replacement))
     grouped = F.concat(F.aggregate(F.split(spelled, ""), F.lit(""), place), surplus)
     shouted = (kind == "email") & (spelled == F.upper(spelled))
-    return F.when(kind.isin(SPACED_KINDS), grouped).when(shouted, F.upper(replacement)).otherwise(replacement)
+    return F.when(
+        kind.isin(SPACED_KINDS), grouped
+    ).when(shouted, F.upper(replacement)).otherwise(replacement)
 
 
 def _draw(seed: Column, position: Column, choices: Column | int) -> Column:
@@ -93,7 +99,9 @@ def _name(kind: Column, value: Column, seed: Column, growth: Column) -> Column:
     """A listed name of the same kind and script; several, hyphenated, when those are used up."""
     either = F.when(_draw(seed, F.lit(-1), 2) == 0, "female_name").otherwise("male_name")
     listed_as = F.concat(F.when(kind == "given_name", either).otherwise(kind), script_of(value))
-    lists = [part for key, names in NAMES.items() for part in (F.lit("".join(key)), F.lit(names.split()))]
+    lists = [
+        part for key, names in NAMES.items() for part in (F.lit("".join(key)), F.lit(names.split()))
+    ]
     names = F.create_map(*lists)[listed_as]
     ending = F.when((kind == "surname") & is_feminine_surname(value), "а").otherwise("")
 
@@ -115,7 +123,9 @@ def _ip_address(value: Column, seed: Column, growth: Column) -> Column:
 
     def octet(old: Column, position: Column) -> Column:
         digits = F.when(growth == 0, F.length(old)).otherwise(0)
-        first, end = (F.get(F.lit(bounds), digits) for bounds in ([0, 1, 10, 100], [256, 10, 100, 224]))
+        first, end = (
+            F.get(F.lit(bounds), digits) for bounds in ([0, 1, 10, 100], [256, 10, 100, 224])
+        )
         return (first + _draw(seed, position, end - first)).cast("string")
 
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
@@ -129,7 +139,9 @@ def _with_luhn_digit(number: Column) -> Column:
         return F.when(position % 2 == 0, doubled).otherwise(digit).cast("int")
 
     body = F.substring(number, 1, F.length(number) - 1)
-    total = F.aggregate(F.transform(F.split(F.reverse(body), ""), counted), F.lit(0), lambda a, b: a + b)
+    total = F.aggregate(
+        F.transform(F.split(F.reverse(body), ""), counted), F.lit(0), lambda a, b: a + b
+    )
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
@@ -141,5 +153,7 @@ def _with_iban_digits(number: Column) -> Column:
         return (remainder * F.when(worth < 10, 10).otherwise(100) + worth) % 97
 
     country, account = F.substring(number, 1, 2), F.substring(number, 5, F.length(number))
-    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), shift_in)
+    remainder = F.aggregate(
+        F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), shift_in
+    )
     return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)

@@ -28,7 +28,7 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def one_per_id(rows: DataFrame, key: str, rank: Column | str) -> DataFrame:
-    """One row for each non-null ``key``: of those that share it, the one with the greatest ``rank``.
+    """One row for each non-null ``key``: of those that share it, the greatest by ``rank``.
 
     Only the keys are shuffled to find repeats, and then only the rows that have them.
     """

@@ -54,8 +54,8 @@ Clause = tuple[int, int, float]
 class ToxicityModel:
     """Learned ``insults`` with weights up to 1, where ``stem*`` is any word that begins so.
 
-    ``calibration`` is the logistic weights of a constant and of the logarithms of one plus the total
-    clause score, the highest one, and the total per hundred words.
+    ``calibration`` is the logistic weights of a constant and of the logarithms of one plus the
+    total clause score, the highest one, and the total per hundred words.
     """
 
     insults: Mapping[str, float] = field(default_factory=dict)
@@ -86,7 +86,9 @@ class ToxicityModel:
         totals = np.array([sum(clause[2] for clause in found) for found in clauses])
         highest = np.array([max((clause[2] for clause in found), default=0) for found in clauses])
         density = 100 * totals / np.maximum(np.diff(words.bounds), 1)
-        return clauses, np.column_stack([np.ones(len(texts)), *np.log1p([totals, highest, density])])
+        return clauses, np.column_stack(
+            [np.ones(len(texts)), *np.log1p([totals, highest, density])]
+        )
 
     def _look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The role and the weight of each distinct word. The grammar's own words keep theirs."""
@@ -126,7 +128,9 @@ def fit_toxicity(
         .agg(F.sum("n").alias("n"))
         .where("n >= 3")
     )
-    terms = frequent.orderBy(F.desc("n"), "term").limit(max_terms).toArrow()["term"].combine_chunks()
+    terms = frequent.orderBy(
+        F.desc("n"), "term"
+    ).limit(max_terms).toArrow()["term"].combine_chunks()
 
     def tally(rows: DataFrame, terms: pa.Array, vouching: int | None = None) -> np.ndarray:
         columns = "fold long, term long, n double"
@@ -157,8 +161,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the column ``toxicity``: a ``score`` from 0 to 1, and the abusive ``clauses``.
 
-    Every row is scored on its own and kept, whatever its id. A null or empty text has no clauses and
-    the lowest score. A column that is already named ``toxicity`` is replaced.
+    Every row is scored on its own and kept, whatever its id. A null or empty text has no clauses
+    and the lowest score. A column that is already named ``toxicity`` is replaced.
     """
     return docs.withColumn("toxicity", per_text(docs, model.score, _RESULT))
 
@@ -172,17 +176,21 @@ def _read(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
     """The words of some texts, the distinct ones, and which of those each word is."""
     quoted = pc.replace_substring_regex(texts, "[“”„«»]", '"')
     contracted = pc.replace_substring_regex(quoted, r"(?i)['’](t|s|m|re)\b", r"\1")
-    words = Words(folded(pc.replace_substring_regex(contracted, r"(?i)['’]ll\b", " will")), ALPHANUMERIC)
+    words = Words(
+        folded(pc.replace_substring_regex(contracted, r"(?i)['’]ll\b", " will")), ALPHANUMERIC
+    )
     spelled = words.spelled().dictionary_encode()
     return words, spelled.dictionary.cast(pa.string()), spelled.indices.to_numpy().astype(np.intp)
 
 
 def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    """The terms that words fall under: themselves, then their stems, or null if they are too short."""
+    """The terms that words fall under: themselves, then their stems (null if too short)."""
     yield vocabulary
     lengths = pc.utf8_length(vocabulary)
     for letters in _STEM_LETTERS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, letters), "*", "")
+        stems = pc.binary_join_element_wise(
+            pc.utf8_slice_codeunits(vocabulary, 0, letters), "*", ""
+        )
         yield pc.if_else(pc.greater_equal(lengths, letters), stems, None)
 
 
@@ -232,7 +240,7 @@ def _list_terms(batches: Batches) -> Batches:
 
 
 def _count_documents(batches: Batches, terms: pa.Array, vouching: int | None) -> Batches:
-    """Per fold, the documents that hold each term. One with over ``vouching`` such words counts less."""
+    """Per fold, the documents with each term; one with over ``vouching`` of them counts less."""
     counts = np.zeros((_FOLDS, len(terms)))
     for docs in text_slices(batches):
         words, vocabulary, spelled_as = _read(docs["text"])

@@ -34,7 +34,7 @@ def sample_labels(labels: DataFrame, column: str, max_rows: int) -> DataFrame:
 
 
 def with_texts(sample: DataFrame, docs: DataFrame, max_rows: int) -> DataFrame:
-    """Add ``text`` to a sample of at most ``max_rows`` ids. Those without a document are left out."""
+    """Add ``text`` to a sample of at most ``max_rows`` ids. Those of no document drop out."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.join(broadcast_if_few(sample, max_rows), "doc_id")
 

@@ -11,7 +11,7 @@ Arc = tuple[Hashable, int, float]
 
 @dataclass(frozen=True)
 class Transducer:
-    """Writes one symbol for each that it reads. ``arcs[state][symbol]`` is an arc; it starts at 0."""
+    """Writes one symbol for each that it reads, by ``arcs[state][symbol]``, from state 0."""
 
     arcs: list[list[Arc]]
 

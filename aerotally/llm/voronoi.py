@@ -20,7 +20,7 @@ _SLACK = 1e-9
 
 
 class Sets:
-    """Shingle sets, each known by its ``size`` and the ``passages`` and ``weights`` that it shares."""
+    """Shingle sets, each known by its ``size`` and its shared ``passages`` and ``weights``."""
 
     def __init__(self, rows: pa.Table) -> None:
         self.sizes = rows["size"].to_numpy()
@@ -29,7 +29,7 @@ class Sets:
         self._known, self._passages = np.unique(passages, return_inverse=True)
 
     def intersections(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The number of shingles that each ``left`` set has in common with each other ``right`` one."""
+        """How many shingles each ``left`` set has in common with each other ``right`` one."""
         (left_rows, left_at), (right_rows, right_at) = self._entries(left), self._entries(right)
         on_left, on_right = np.zeros((2, len(self._known)), np.bool_)
         on_left[self._passages[left_at]] = on_right[self._passages[right_at]] = True
@@ -137,5 +137,7 @@ class Space:
     ) -> tuple[np.ndarray, np.ndarray]:
         common = sets.intersections(homes, others)
         union = sets.sizes[homes, None] + sets.sizes[others] - common
-        rows, columns = np.nonzero((100 * common >= self.percent * union) & (homes[:, None] != others))
+        rows, columns = np.nonzero(
+            (100 * common >= self.percent * union) & (homes[:, None] != others)
+        )
         return homes[rows], others[columns]

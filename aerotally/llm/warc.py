@@ -1,7 +1,7 @@
 """Writing and reading WARC 1.1 web archives (ISO 28500), with one gzip member per record.
 
-Each attempt of a task writes under a file name of its own, and only the files in the folder's Parquet
-``manifest`` count, so lost executors do no harm.
+Each attempt of a task writes under a file name of its own, and only the files in the folder's
+Parquet ``manifest`` count, so lost executors do no harm.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ UNKNOWN_URL = "about:blank"
 
 _GZIP, _GZIP_LEVEL = 16 + zlib.MAX_WBITS, 1
 _BLANK_LINE = b"\r\n\r\n"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _BYTES_PER_READ = 16 << 10
 _BYTES_PER_BATCH = 8 << 20
 _RECORD = pa.schema(
@@ -45,13 +47,14 @@ def write_archives(
 ) -> None:
     """Write a record for each ``page_id``, ``url`` and ``html`` into a new ``folder``.
 
-    Of the pages with the same payload of ``min_revisit_bytes`` or more, the one with the least id is
-    a response and the others are revisits of it. A column ``fetched_at``, of zone-less UTC times,
-    dates the records; pages without one get `UNKNOWN_TIME`. A file is closed after ``file_bytes``.
+    Of the pages with the same payload of ``min_revisit_bytes`` or more, the one with the least id
+    is a response and the others are revisits of it. A column ``fetched_at``, of zone-less UTC
+    times, dates the records; pages without one get `UNKNOWN_TIME`. A file is closed after
+    ``file_bytes``.
 
-    Null html is an empty payload, a null address is `UNKNOWN_URL`, and blanks and control characters
-    in an address are percent-encoded. Rows without an id are left out, and of rows with one id the
-    one with the greatest html is written. An empty table gives an empty manifest.
+    Null html is an empty payload, a null address is `UNKNOWN_URL`, and blanks and control
+    characters in an address are percent-encoded. Rows without an id are left out, and of rows with
+    one id the one with the greatest html is written. An empty table gives an empty manifest.
     """
     target = Location(pages.sparkSession, folder)
     if (target / "manifest").exists():
@@ -95,7 +98,9 @@ def read_archives(files: DataFrame, *, payloads: bool = True) -> DataFrame:
     them, like ``payload``, as null until `resolve_revisits`. A damaged archive raises an error.
     """
     columns = ", ".join(f"{field.name} {field.type}".replace("int64", "long") for field in _RECORD)
-    return map_batches(one_task_each(files.select("path"), "path"), _read_files, columns, keep=payloads)
+    return map_batches(
+        one_task_each(files.select("path"), "path"), _read_files, columns, keep=payloads
+    )
 
 
 def read_record(file: str, offset: int, length: int) -> dict:
@@ -195,7 +200,9 @@ def _read_files(batches: Batches, keep: bool) -> Batches:
         records, held = [], 0
         with open_file(path) as archive:
             buffered = pa.BufferedInputStream(archive, _BYTES_PER_BATCH)
-            for offset, length, content in _members(iter(lambda: buffered.read(_BYTES_PER_READ), b"")):
+            for offset, length, content in _members(
+                iter(lambda: buffered.read(_BYTES_PER_READ), b"")
+            ):
                 if record := _parse(content):
                     place = {"file": path, "offset": offset, "length": length}
                     records.append(record | place | ({} if keep else {"payload": None}))
@@ -225,7 +232,9 @@ def _parse(content: bytes) -> dict:
     """The columns of a response or revisit; nothing for another type of record."""
     head, _, rest = content.partition(_BLANK_LINE)
     version, *lines = head.decode(errors="replace").split("\r\n")
-    fields = {name.lower(): value.strip(" \t") for name, _, value in (x.partition(":") for x in lines)}
+    fields = {
+        name.lower(): value.strip(" \t") for name, _, value in (x.partition(":") for x in lines)
+    }
     size = int(fields.get("content-length", 0))
     if not version.startswith("WARC/1.") or rest[size:] != _BLANK_LINE:
         raise ValueError("a gzip member does not hold exactly one WARC record")
