@@ -36,7 +36,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with surrogates for their personal data, and ``n_chars`` of changed ones anew."""
+    """All documents with surrogates for their personal data, and ``n_chars`` kept right."""
     others = F.struct("*").withField("text", F.lit("")).alias("given")
     replaced = replace_personal_data(docs.select("text", others))
     row = F.col("given").withField("text", F.col("text"))
