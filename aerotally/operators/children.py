@@ -23,7 +23,7 @@ def likely_children(
     (parent,) = (field.parent for field in TABLES[table].references if field.name == reference)
     wanted = parents.select(TABLES[parent].key).toDF(reference)
     count, low, high = wanted.agg(F.count("*"), F.min(reference), F.max(reference)).head()
-    rows = data.scan(table).select(*TABLES[table].key, reference, *columns)
+    rows = data.scan(table).select(*dict.fromkeys([*TABLES[table].key, reference, *columns]))
     rows = rows.where(F.col(reference).between(low, high))
     if count and count < (high - low) / 2:
         rows = narrow_to(rows, wanted, [reference], count)

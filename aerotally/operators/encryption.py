@@ -6,13 +6,14 @@ may stand at any position, so such a line is sealed whole.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.cipher import Cipher
 from aerotally.sources.dataset import Dataset, Frames, Overlay
 from aerotally.sources.schema import TICKETS
-from aerotally.sources.store import Draft, Snapshot
+from aerotally.sources.store import Draft, Snapshot, Store
 
 PLAIN_DOB = "birth_dt"
 ENCRYPTED_DOB = "encrypted_dob"
@@ -94,7 +95,7 @@ def bring_under_key(draft: Draft, cipher: Cipher | None) -> None:
         return
     if is_encrypted(draft):
         raise WrongKey(f"{draft} is encrypted, and not under the key given")
-    for name in draft.names():
+    for name in draft.originals():
         columns = draft.schema(name).names
         if PLAIN_DOB in columns:
             draft.rewrite_columns(name, _encrypted_dob(cipher), drop=[PLAIN_DOB])
@@ -112,13 +113,27 @@ def rotate_key(draft: Draft, old: Cipher, new: Cipher) -> None:
         return
     if not is_under_key(draft, old):
         raise WrongKey(f"{draft} is not encrypted under the old key")
-    for name in draft.names():
+    for name in draft.originals():
         if secret := {ENCRYPTED_DOB, SEALED_VALUES}.intersection(draft.schema(name).names):
             moved = {column: new.encrypt(old.decrypt_or_fail(F.col(column))) for column in secret}
             draft.rewrite_columns(name, moved)
     record_key(draft, new)
 
 
+def retire_plain_folders(store: Store) -> list[str]:
+    """Remove this run's unused folders with plain birth dates, and return those of earlier runs."""
+
+    def may_be_plain(folder: str) -> bool:
+        try:
+            columns = store.spark.read.parquet(folder).columns
+        except AnalysisException:
+            # A write that was stopped half way, whose content cannot be told.
+            return True
+        return PLAIN_DOB in columns or ("field_values" in columns and SEALED_VALUES not in columns)
+
+    return store.retire(may_be_plain)
+
+
 def _encrypted_dob(cipher: Cipher) -> dict[str, Column]:
     return {ENCRYPTED_DOB: cipher.encrypt(F.col(PLAIN_DOB))}
 

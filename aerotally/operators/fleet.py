@@ -9,7 +9,7 @@ from aerotally.functions.money import money_sum, or_zero
 from aerotally.functions.temporal import Moment, midnight, reporting_window
 from aerotally.functions.text import normal_code
 from aerotally.operators.children import likely_children
-from aerotally.operators.flights import is_upcoming, with_km
+from aerotally.operators.flights import upcoming_flights, with_km
 from aerotally.sources.dataset import Dataset
 
 
@@ -28,9 +28,10 @@ def km_by_plane(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return with_km(flights, airports).groupBy("plane").agg(F.sum("km").alias("km_flown"))
 
 
-def legs_to_come(flights: DataFrame, now: Moment | None) -> DataFrame:
+def legs_to_come(data: Dataset, now: Moment | None, *also: str) -> DataFrame:
     """The flights yet to arrive, as ``plane``, route, ``departs`` and ``arrives``."""
-    return flights.where(is_upcoming(now)).select(
+    return upcoming_flights(data, now).select(
+        *also,
         "plane",
         "origin",
         "destination",
@@ -39,9 +40,9 @@ def legs_to_come(flights: DataFrame, now: Moment | None) -> DataFrame:
     )
 
 
-def next_flights(flights: DataFrame, now: Moment | None) -> DataFrame:
+def next_flights(data: Dataset, now: Moment | None, *also: str) -> DataFrame:
     """Each plane's earliest-departing flights among those yet to arrive; ties all stay."""
-    upcoming = legs_to_come(flights, now)
+    upcoming = legs_to_come(data, now, *also)
     # Spark applies a limit on rank before the shuffle too, so a busy plane sends few rows.
     rank = F.rank().over(Window.partitionBy("plane").orderBy("departs"))
     return upcoming.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from aerotally.functions.geodesy import geo_point, geodesic_km
 from aerotally.functions.temporal import Moment, clamp_to_now, moment, reporting_window
 from aerotally.operators.skew import broadcast_if_few, skewed_join
+from aerotally.sources.dataset import Dataset
+from aerotally.sources.layouts import FLIGHTS_BY_ARRIVAL, FLIGHTS_BY_DEPARTURE
 
 ROUTE = ["origin", "destination"]
 
@@ -24,10 +26,30 @@ def is_upcoming(now: Moment | None) -> Column:
     return F.col("arrival_dt_tm") > moment(now)
 
 
-def has_landed_in(start: Moment | None, end: Moment | None, now: Moment | None) -> Column:
-    """Arrived within the window, ends included. The window never reaches past now."""
+def completed_flights(data: Dataset, now: Moment | None) -> DataFrame:
+    """The flights that arrived strictly before now."""
+    return data.around(FLIGHTS_BY_ARRIVAL, None, moment(now)).where(is_completed(now))
+
+
+def upcoming_flights(data: Dataset, now: Moment | None) -> DataFrame:
+    """The flights that arrive strictly after now."""
+    return data.around(FLIGHTS_BY_ARRIVAL, moment(now), None).where(is_upcoming(now))
+
+
+def departing_flights(data: Dataset, now: Moment | None) -> DataFrame:
+    """The flights that depart now or later."""
+    flights = data.around(FLIGHTS_BY_DEPARTURE, moment(now), None)
+    return flights.where(F.col("departure_dt_tm") >= moment(now))
+
+
+def landed_flights(
+    data: Dataset, start: Moment | None, end: Moment | None, now: Moment | None
+) -> DataFrame:
+    """The flights that arrived in the window, ends included. It never reaches past now."""
     first, last = reporting_window(start, end, now)
-    return F.col("arrival_dt_tm").between(first, clamp_to_now(last, moment(now)))
+    last = clamp_to_now(last, moment(now))
+    flights = data.around(FLIGHTS_BY_ARRIVAL, first, last)
+    return flights.where(F.col("arrival_dt_tm").between(first, last))
 
 
 def on_flights(rows: DataFrame, flights: DataFrame) -> DataFrame:

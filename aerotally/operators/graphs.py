@@ -10,23 +10,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.operators.combine import stack
 from aerotally.operators.skew import broadcast_if_few, skewed_join
-from aerotally.sources.scratch import materialize, release
+from aerotally.sources.scratch import materialize, materialize_counting, release
 
 _RANK_STEPS_PER_PASS = 8
 
 
-def _materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """The rows as a scratch table, and how many meet ``condition``, from a single job."""
-    seen = Observation()
-    written = materialize(rows.observe(seen, F.count_if(condition).alias("rows")))
-    return written, seen.get["rows"]
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every end of the undirected edges ``a``, ``b``.
 
@@ -78,7 +71,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     shares = skewed_join(edges, totals, "source").select("source", "target", "weight", share)
     # A link without a share from each node to itself keeps the node, and its last mass, in view.
     stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    links = broadcast_if_few(*_materialize_counting(stack([shares, stays]), F.lit(True)))
+    links = broadcast_if_few(*materialize_counting(stack([shares, stays]), F.lit(True)))
 
     masses = nodes.select(F.col("node").alias("source"), F.lit(1 / (1 - damping)).alias("mass"))
     is_moving = F.abs(F.col("mass") - F.col("last_mass")) > tolerance / 3
@@ -93,7 +86,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
                     F.max(F.when(F.col("share").isNull(), F.col("mass"))).alias("last_mass"),
                 )
             )
-        masses, moving = _materialize_counting(masses, is_moving)
+        masses, moving = materialize_counting(masses, is_moving)
         release(*passed)
         passed = [masses]
 
@@ -119,7 +112,7 @@ def best_paths(direct: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> D
     while True:
         between_two = candidates.where(F.col("origin") != F.col("destination"))
         best = between_two.groupBy(*ends).agg(*least, improved.alias("improved"))
-        best, gains = _materialize_counting(best, F.col("improved"))
+        best, gains = materialize_counting(best, F.col("improved"))
         release(*passed)
         passed = [best]
         if not gains:

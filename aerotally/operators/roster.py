@@ -9,7 +9,7 @@ from aerotally.functions.text import normal_code
 from aerotally.sources.dataset import latest_changes
 from aerotally.sources.merged import MergedTable
 from aerotally.sources.schema import EMPLOYEES, ENTRY_LEVEL, MAINTENANCE_JOB, MAINTENANCE_WORKERS
-from aerotally.sources.store import Draft, Store
+from aerotally.sources.store import MERGED_CHANGES, Draft, Store
 
 ROSTER = MAINTENANCE_WORKERS.name
 
@@ -43,21 +43,27 @@ def current_employees(changes: DataFrame) -> DataFrame:
 
 
 # Keeps ``changed_at`` and ``change_id`` with each employee, so a late change cannot win.
-CURRENT_EMPLOYEES = MergedTable("current_employees", current_employees)
+CURRENT_EMPLOYEES = MergedTable(MERGED_CHANGES, current_employees)
 
 
 def apply_changes(draft: Draft, changes: DataFrame) -> None:
-    """Merge a delivery of changes. A store that keeps the roster enrols in the same step."""
+    """Merge a delivery of changes. A store that keeps the roster enrols in the same step.
+
+    Readers of the store's ``employees`` see at once those changes that are newer than its rows.
+    """
     CURRENT_EMPLOYEES.merge(draft, changes)
     if draft.has(ROSTER):
         enrol(draft, changes)
 
 
 def settle_employees(store: Store) -> DataFrame:
-    """Compact and return ``current_employees``, and update ``employees`` if the store keeps it."""
-    current = CURRENT_EMPLOYEES.compacted(store)
+    """Write the merged changes into ``employees``, if the store keeps it, to spare its readers.
+
+    Returns ``current_employees``, compacted, and brought up to any stored rows that are newer.
+    """
     with store.change() as draft:
-        if draft.has(EMPLOYEES.name):
-            untouched = draft.scan(EMPLOYEES.name).join(current, "employee_id", "left_anti")
-            draft.replace(EMPLOYEES.name, untouched.unionByName(current.select(EMPLOYEES.columns)))
-    return current
+        if draft.has(EMPLOYEES.name) and draft.has_unsettled_changes():
+            everyone = draft.versioned_employees()
+            draft.replace(MERGED_CHANGES, current_employees(everyone.dropna(subset="change_id")))
+            draft.replace_employees(everyone, settled=True)
+    return CURRENT_EMPLOYEES.compacted(store)

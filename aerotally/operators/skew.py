@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ _MIN_HEAVY_GROUP_ROWS = 20_000
 _SAMPLES_PER_HEAVY_GROUP = 50
 _MAX_HEAVY_GROUPS = 20_000
 _MAX_BROADCAST_KEYS = 1_000_000
+_KEY_RANGES = 16
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -89,6 +92,21 @@ def narrow_to(
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def near_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`narrow_to` for an integer key, which also keeps the scan to a few ranges of wanted keys.
+
+    Keys follow time, so a recent delivery reads little of a long history, and a few late rows in it
+    do not widen that to everything in between.
+    """
+    count, low, high = wanted.agg(F.count(key), F.min(key), F.max(key)).head()
+    if not count:
+        return rows.limit(0)
+    stretch = F.floor((F.col(key).cast("double") - low) / float(high - low + 1) * _KEY_RANGES)
+    spans = wanted.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    in_span = reduce(or_, (F.col(key).between(first, last) for _, first, last in spans))
+    return narrow_to(rows.where(in_span), wanted, [key], count)
+
+
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types hash differently, and would silently fail to match."""
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)

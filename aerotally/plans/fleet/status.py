@@ -18,7 +18,7 @@ from aerotally.operators.fleet import (
     open_requests_by_plane,
     repair_costs_by_plane,
 )
-from aerotally.operators.flights import has_landed_in, with_km
+from aerotally.operators.flights import landed_flights, with_km
 from aerotally.operators.sales import with_sales
 from aerotally.sources.opening import Source, open_dataset
 
@@ -32,12 +32,11 @@ def fleet_status(
     open request it keeps a row, with nulls for the flight and for ``max_priority``.
     """
     data = open_dataset(spark, source)
-    flights = data.table("flights")
-    flown = flights.where(has_landed_in(START_OF_RECORDS, None, now))
+    flown = landed_flights(data, START_OF_RECORDS, None, now)
     return (
         by_plane(data.table("planes"))
         .join(km_by_plane(flown, data.table("airports")), "plane", "left")
-        .join(next_flights(flights, now), "plane", "left")
+        .join(next_flights(data, now), "plane", "left")
         .join(open_requests_by_plane(data.table("service_requests")), "plane", "left")
         .withColumns(zero_filled("km_flown", "number_open_srs"))
         .withColumnRenamed("plane", "registration_number")
@@ -48,14 +47,14 @@ def upcoming_legs(
     spark: SparkSession, source: Source, *, now: Moment | None = SNAPSHOT_TIME
 ) -> DataFrame:
     """Each plane's timetable: all its flights that are yet to arrive."""
-    return legs_to_come(open_dataset(spark, source).table("flights"), now)
+    return legs_to_come(open_dataset(spark, source), now)
 
 
 def next_flight(
     spark: SparkSession, source: Source, *, now: Moment | None = SNAPSHOT_TIME
 ) -> DataFrame:
     """Each plane's next flight, which may already be in the air. Tied departures all count."""
-    return next_flights(open_dataset(spark, source).table("flights"), now)
+    return next_flights(open_dataset(spark, source), now)
 
 
 def earliest_departure(
@@ -86,7 +85,7 @@ def plane_economics(
     ``cost_per_km`` is null for a plane that covered no distance.
     """
     data = open_dataset(spark, source)
-    flown = data.table("flights").where(has_landed_in(start, end, now))
+    flown = landed_flights(data, start, end, now)
     tickets = likely_children(data, "tickets", "flight", flown, "price")
     earned = (
         with_sales(with_km(flown, data.table("airports")), tickets)

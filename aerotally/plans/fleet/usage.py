@@ -9,7 +9,7 @@ from aerotally.functions.money import or_zero
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, moment, year_before
 from aerotally.operators.combine import events, stack
 from aerotally.operators.fleet import for_planes, km_by_plane, of_plane
-from aerotally.operators.flights import has_landed_in, with_km
+from aerotally.operators.flights import landed_flights, with_km
 from aerotally.operators.ordered import OrderedGroups
 from aerotally.operators.skew import skewed_join
 from aerotally.sources.opening import Source, open_dataset
@@ -30,7 +30,7 @@ def km_flown(
     now, and an ``end`` in the future is cut to now. With ``plane``, exactly one row.
     """
     data = open_dataset(spark, source)
-    flown = of_plane(data.table("flights"), plane).where(has_landed_in(start, end, now))
+    flown = of_plane(landed_flights(data, start, end, now), plane)
     return for_planes(km_by_plane(flown, data.table("airports")), data.table("planes"), plane)
 
 

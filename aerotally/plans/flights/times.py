@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment
-from aerotally.operators.flights import has_landed_in, is_completed, is_upcoming
+from aerotally.operators.flights import is_completed, is_upcoming, landed_flights
 from aerotally.sources.opening import Source, open_dataset
 
 
@@ -33,4 +33,4 @@ def flights_landed(
     now: Moment | None = SNAPSHOT_TIME,
 ) -> DataFrame:
     """The flights that arrived in a window, by default the past year: those in ``km_flown``."""
-    return open_dataset(spark, source).table("flights").where(has_landed_in(start, end, now))
+    return landed_flights(open_dataset(spark, source), start, end, now)

@@ -1,11 +1,31 @@
-"""Writing the layouts of ``aerotally.sources.layouts``, which also offers their lookups."""
+"""Writing the layouts of ``aerotally.sources.layouts``, which also offers their lookups.
+
+A layout copies the store's own table, or the source's if the store has none.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerotally.operators.encryption import bring_under_key, encrypt_tickets, optional_cipher
-from aerotally.operators.skew import shuffle_partitions
+from aerotally.functions.money import zero_filled
+from aerotally.functions.temporal import SNAPSHOT_TIME
+from aerotally.operators.encryption import (
+    bring_under_key,
+    cipher_for,
+    is_encrypted,
+    optional_cipher,
+    retire_plain_folders,
+)
+from aerotally.operators.fleet import next_flights
+from aerotally.operators.layouts import add_missing_layouts, lay_out
+from aerotally.operators.loading import copy_missing_tables, load_batches
+from aerotally.operators.skew import near_keys
+from aerotally.plans.fleet.usage import km_flown
+from aerotally.plans.sales.passengers import flight_manifest
+from aerotally.sources.dataset import Overlay
 from aerotally.sources.layouts import (
     FLIGHTS_BY_ARRIVAL,
     FLIGHTS_BY_DEPARTURE,
@@ -13,8 +33,8 @@ from aerotally.sources.layouts import (
     TimeLayout,
 )
 from aerotally.sources.opening import Source, open_dataset, open_store
-
-_MIN_BUCKETS = 8
+from aerotally.sources.schema import LOAD_LINES
+from aerotally.sources.scratch import materialize
 
 
 def layout_flights_by_arrival(
@@ -43,16 +63,53 @@ def layout_tickets_by_flight(
 
     By default there are as many buckets as the session has shuffle partitions.
     """
-    buckets = buckets or max(_MIN_BUCKETS, shuffle_partitions(spark))
     store, cipher = open_store(spark, store_root), optional_cipher(spark, key)
-    tickets = open_dataset(spark, source).table("tickets")
     with store.change() as draft:
         bring_under_key(draft, cipher)
-        TICKETS_BY_FLIGHT.write(draft, encrypt_tickets(tickets, cipher), buckets)
+        lay_out(draft, TICKETS_BY_FLIGHT, open_dataset(spark, source), buckets, cipher)
     stored = TICKETS_BY_FLIGHT.read(store)
     return stored.select("ticket_number", "flight", "price", "reservation", "bucket")
 
 
+def maintain_layouts(
+    spark: SparkSession,
+    source: Source,
+    *,
+    store_root: str | None = None,
+    key: bytes | None = None,
+    now: datetime | None = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Load flights and tickets into a store with all layouts, encrypt it, and report from those.
+
+    Returns each plane's kilometres in the past year, its next departure, how many flights leave
+    then, and their passengers. Each step is published whole, so the job can be run again at any
+    time.
+    """
+    data, store = open_dataset(spark, source), open_store(spark, store_root)
+    cipher, now = cipher_for(spark, key, store_root), now or datetime.now()
+    so_far, tables = cipher if is_encrypted(store) else None, ["flights", "tickets"]
+    with store.change() as draft:
+        bring_under_key(draft, so_far)
+        copy_missing_tables(draft, data, tables, so_far)
+        add_missing_layouts(draft)
+    load_batches(store, data.scan(LOAD_LINES), data, tables, now.date(), so_far)
+    with store.change() as draft:
+        bring_under_key(draft, cipher)
+    retire_plain_folders(store)
+
+    arranged = Overlay(store, data)
+    coming = materialize(next_flights(arranged, now, "flight_number"))
+    manifests = near_keys(flight_manifest(spark, arranged), coming, "flight_number")
+    booked = coming.join(manifests.groupBy("flight_number").count(), "flight_number", "left")
+    per_plane = booked.groupBy("plane").agg(
+        F.min("departs").alias("next_departure"),
+        F.count("*").alias("next_flights"),
+        F.sum("count").alias("next_passengers"),
+    )
+    report = km_flown(spark, arranged, now=now).join(per_plane, "plane", "left")
+    return report.withColumns(zero_filled("next_flights", "next_passengers"))
+
+
 def _lay_out_flights(
     spark: SparkSession,
     source: Source,
@@ -62,6 +119,6 @@ def _lay_out_flights(
 ) -> DataFrame:
     store = open_store(spark, store_root)
     with store.change() as draft:
-        layout.write(draft, open_dataset(spark, source).table("flights"), files)
+        lay_out(draft, layout, open_dataset(spark, source), files)
     columns = ["flight_number", "plane", "departure_dt_tm", "arrival_dt_tm", "stored_file"]
     return layout.read(store).select(columns)

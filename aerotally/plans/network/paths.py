@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, minutes, moment
-from aerotally.operators.flights import ROUTE, between_known_airports, on_flights, route_lengths
+from aerotally.operators.flights import (
+    ROUTE,
+    between_known_airports,
+    departing_flights,
+    on_flights,
+    route_lengths,
+)
 from aerotally.operators.graphs import best_paths, page_rank
 from aerotally.operators.ordered import OrderedGroups
 from aerotally.plans.network.connections import MIN_CONNECTION_MINUTES
@@ -17,7 +23,8 @@ from aerotally.sources.scratch import materialize
 DAMPING = 0.85
 RANK_TOLERANCE = 0.001
 
-_LAST_BOARD_DAY = 400
+_DAILY_BOARDS = 400
+_BOARDS_PER_DOUBLING = 64
 
 
 def shortest_route_km(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,10 +64,9 @@ def earliest_arrivals(
     ``direct_arrival`` is the earliest without a change, or null.
     """
     data = open_dataset(spark, source)
-    flights = _network_flights(data).select(*ROUTE, "departure_dt_tm", "arrival_dt_tm")
-    flights = flights.toDF(*ROUTE, "departs", "arrives")
-    is_usable = (F.col("departs") >= moment(now)) & (F.col("arrives") > F.col("departs"))
-    board = materialize(_departure_board(flights.where(is_usable), now))
+    flights = _network_flights(data, departing_flights(data, now))
+    flights = flights.withColumnsRenamed({"departure_dt_tm": "departs", "arrival_dt_tm": "arrives"})
+    board = materialize(_departure_board(flights.where("arrives > departs"), now))
     onward = board.withColumnRenamed("origin", "via")
 
     def extend(trips: DataFrame) -> DataFrame:
@@ -91,9 +97,10 @@ def airport_rank(spark: SparkSession, source: Source) -> DataFrame:
     return ranked.toDF("iata_code", "tickets_out", "score")
 
 
-def _network_flights(data: Dataset) -> DataFrame:
-    """The flights between two different known airports."""
-    flights = data.table("flights").where(F.col("origin") != F.col("destination"))
+def _network_flights(data: Dataset, flights: DataFrame | None = None) -> DataFrame:
+    """Of the given flights, or of all, those between two different known airports."""
+    flights = data.table("flights") if flights is None else flights
+    flights = flights.where(F.col("origin") != F.col("destination"))
     return between_known_airports(flights, data.table("airports"))
 
 
@@ -118,5 +125,7 @@ def _departure_board(flights: DataFrame, now: Moment) -> DataFrame:
 
 
 def _board_day(time: Column, now: Moment) -> Column:
-    """Days from now. Far days share one board, so a stray date is not listed a million times."""
-    return F.least(F.datediff(F.to_date(time), F.to_date(moment(now))), F.lit(_LAST_BOARD_DAY))
+    """Days from now. Far boards grow wider, so a stray date is not listed a million times."""
+    day = F.datediff(F.to_date(time), F.to_date(moment(now)))
+    far = _DAILY_BOARDS + F.floor(_BOARDS_PER_DOUBLING * F.log2(day / _DAILY_BOARDS))
+    return F.when(day <= _DAILY_BOARDS, day).otherwise(far)

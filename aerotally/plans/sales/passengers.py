@@ -13,15 +13,14 @@ from aerotally.operators.flights import ROUTE, on_flights
 from aerotally.operators.ordered import OrderedGroups
 from aerotally.operators.sales import PASSENGER, identify_passengers
 from aerotally.operators.skew import skewed_join
+from aerotally.sources.layouts import TICKETS_BY_FLIGHT
 from aerotally.sources.opening import Source, open_dataset
 
 
 def flight_manifest(spark: SparkSession, source: Source, *, flight: int | None = None) -> DataFrame:
     """The passenger list of every flight, or of one ``flight``: a row per ticket."""
     data = open_dataset(spark, source)
-    tickets = data.table("tickets", "flight", "ticket_number", "f_name", "l_name")
-    if flight is not None:
-        tickets = tickets.where(F.col("flight") == flight)
+    tickets = data.lookup(TICKETS_BY_FLIGHT, flight, "flight", "ticket_number", "f_name", "l_name")
     return tickets.withColumnRenamed("flight", "flight_number")
 
 

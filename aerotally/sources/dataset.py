@@ -5,12 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, moment
 from aerotally.sources.files import Location
+from aerotally.sources.layouts import BucketLayout, TimeLayout
 from aerotally.sources.schema import (
     EMPLOYEE_CHANGES,
     EMPLOYEES,
@@ -21,6 +22,8 @@ from aerotally.sources.schema import (
 
 # Tables that are filled by loading alone, so a source may lack them.
 OPTIONAL_TABLES = frozenset({"spares", "part_vendors", "licenses", "maintenance_tasks"})
+# Of two changes to an employee, the one that is greater in these columns is the newer.
+VERSION = ["changed_at", "change_id"]
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -31,7 +34,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each employee's winning change: greatest ``changed_at``, then greatest ``change_id``."""
-    version = F.struct("changed_at", "change_id")
+    version = F.struct(*VERSION)
     kept = ["change_id", "changed_at", *(column.name for column in EMPLOYEES.supplied)]
     return changes.groupBy("employee_id").agg(*(F.max_by(c, version).alias(c) for c in kept))
 
@@ -86,6 +89,27 @@ class Dataset(ABC):
         keyed = rows.select(*dict.fromkeys(declared.key + wanted))
         return self.without_copies(name, keyed).select(*wanted)
 
+    def around(self, layout: TimeLayout, first: Column | None, last: Column | None) -> DataFrame:
+        """A table's rows from ``first`` to ``last``, and any others that cannot be skipped."""
+        return self.table(layout.of)
+
+    def lookup(self, layout: BucketLayout, value: object | None, *columns: str) -> DataFrame:
+        """Columns of a table's rows with one value in the layout's column, or of all for None."""
+        rows = self.table(layout.of, *dict.fromkeys([layout.column, *columns]))
+        found = rows if value is None else rows.where(F.col(layout.column) == value)
+        return found.select(*columns)
+
+    def versioned_employees(self) -> DataFrame:
+        """The employees with the `VERSION` of the change that each stands at; null if unknown."""
+        if not self.has(EMPLOYEES.name):
+            return latest_changes(self.scan(EMPLOYEE_CHANGES.name))
+        unknown = {c: F.lit(None).cast(EMPLOYEE_CHANGES.schema[c].dataType) for c in VERSION}
+        return self.scan(EMPLOYEES.name).withColumns(unknown)
+
+    def last_key(self, name: str) -> int | None:
+        """The table's greatest key, if that is known without reading it."""
+        return None
+
     def without_copies(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows``, which come from a scan of the table and include its key, each once."""
         return rows.distinct() if self._may_hold_copies(name) else rows
@@ -169,6 +193,18 @@ class Overlay(Dataset):
     def has(self, name: str) -> bool:
         return self._layer(name).has(name)
 
+    def around(self, layout: TimeLayout, first: Column | None, last: Column | None) -> DataFrame:
+        return self._layer(layout.of).around(layout, first, last)
+
+    def lookup(self, layout: BucketLayout, value: object | None, *columns: str) -> DataFrame:
+        return self._layer(layout.of).lookup(layout, value, *columns)
+
+    def versioned_employees(self) -> DataFrame:
+        return self._layer(self._holder(EMPLOYEES.name)).versioned_employees()
+
+    def last_key(self, name: str) -> int | None:
+        return self._layer(name).last_key(name)
+
     def _read(self, name: str) -> DataFrame:
         return self._layer(name)._read(name)
 

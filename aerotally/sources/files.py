@@ -66,7 +66,10 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A folder under a new random name. It is the only kind of path this library removes."""
+    """A folder under a new random name. It is the only kind of path this library removes.
+
+    It cannot be had for a path that exists already, so only the run that made one can remove it.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.name = f"{label}-{uuid4().hex}"

@@ -1,112 +1,117 @@
-"""Copies of a table, sorted or grouped so that a kind of lookup reads little of it."""
+"""Copies of a table, sorted or grouped so that a kind of lookup reads little of it.
+
+Once a store has a layout, every write to its table also goes to the copy, in the same change. So a
+copy is never stale, and reports take their rows from it whenever that lets them skip data.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from aerotally.functions.temporal import Moment, minute_number, moment
-from aerotally.sources.store import Draft, Snapshot
 
-_MINUTE = "layout_minute"
+if TYPE_CHECKING:
+    from aerotally.sources.store import Snapshot
+
+_MINUTE = StructField("layout_minute", LongType())
 
 
 @dataclass(frozen=True)
-class TimeLayout:
-    """Rows in order of a ``time`` column, in files that cover one stretch of time each.
+class Layout:
+    """The copy ``name`` of the table ``of``, arranged by ``column`` and then by its ``key``."""
+
+    name: str
+    of: str
+    column: str
+    key: str
+
+
+class TimeLayout(Layout):
+    """Rows in order of a time, in files that cover one stretch of time each.
 
     Spark does not test zone-less timestamps against Parquet's statistics, so the time is stored
     once more as a minute number, by which scans skip row groups and pages.
     """
 
-    name: str
-    time: str
-    key: str
-
-    def write(self, draft: Draft, rows: DataFrame, files: int | None = None) -> None:
-        """Replace the copy. Without ``files``, Spark sizes the files by the data."""
+    def save(self, rows: DataFrame, folder: str, files: int | None) -> None:
+        """Write rows in this arrangement. Without ``files``, Spark sizes the files by the data."""
         # With the key in the order, even a single crowded moment spreads over several files.
-        order = [self.time, self.key]
+        order = [self.column, self.key]
         ranges = [files, *order] if files else order
         ordered = rows.repartitionByRange(*ranges).sortWithinPartitions(*order)
-        draft.replace(self.name, ordered.withColumn(_MINUTE, minute_number(self.time)))
+        ordered.withColumn(_MINUTE.name, minute_number(self.column)).write.parquet(folder)
 
     def read(self, tables: Snapshot) -> DataFrame:
         """All rows, each with the ``stored_file`` that holds it."""
-        rows = tables.scan(self.name).withColumn("stored_file", F.col("_metadata.file_name"))
-        return rows.drop(_MINUTE)
+        return tables.scan(self.name).withColumn("stored_file", F.col("_metadata.file_name"))
+
+    def around(self, tables: Snapshot, first: Column | None, last: Column | None) -> DataFrame:
+        """The rows from the minute of ``first`` to that of ``last``; None leaves an end open."""
+        rows, minute = tables.appended(self.name, "", [_MINUTE]), F.col(_MINUTE.name)
+        if first is not None:
+            rows = rows.where(minute >= minute_number(first))
+        if last is not None:
+            rows = rows.where(minute <= minute_number(last))
+        return rows.drop(_MINUTE.name)
 
     def between(self, tables: Snapshot, start: Moment, end: Moment) -> DataFrame:
         """The rows from ``start`` to ``end``, both included."""
         first, last = moment(start), moment(end)
-        nearby = F.col(_MINUTE).between(minute_number(first), minute_number(last))
-        rows = tables.scan(self.name).where(nearby & F.col(self.time).between(first, last))
-        return rows.drop(_MINUTE)
+        return self.around(tables, first, last).where(F.col(self.column).between(first, last))
 
 
-@dataclass(frozen=True)
-class BucketLayout:
-    """Rows hashed into buckets by a ``column`` and sorted by it.
+class BucketLayout(Layout):
+    """Rows hashed into buckets by the column and sorted by it.
 
     ``lookup`` reads one bucket, and joins or totals by the column on ``table`` need no shuffle.
-    A copy that was since rewritten, as by encryption, is read as a plain table.
     """
 
-    name: str
-    column: str
-    key: str
-
-    def write(self, draft: Draft, rows: DataFrame, buckets: int) -> None:
-        """Replace the copy."""
-
-        def save(arranged: DataFrame, folder: str) -> None:
-            writer = arranged.write.format("parquet").option("path", folder)
-            bucketed = writer.bucketBy(buckets, self.column).sortBy(self.column, self.key)
-            bucketed.saveAsTable(self._catalog_name(folder))
-
+    def save(self, rows: DataFrame, folder: str, buckets: int) -> None:
+        """Write rows in this arrangement."""
         # Ranges, unlike one task per bucket, let several tasks write a crowded bucket in order.
         order = [_bucket(F.col(self.column), buckets), self.column, self.key]
-        draft.replace(self.name, rows.repartitionByRange(*order), save)
-        draft.set_note(self.name, {"folder": draft.folders(self.name)[0], "buckets": buckets})
+        writer = rows.repartitionByRange(*order).write.format("parquet").option("path", folder)
+        name = self._catalog_name(folder)
+        writer.bucketBy(buckets, self.column).sortBy(self.column, self.key).saveAsTable(name)
+        # Spark writes buckets only for a catalog entry. It is external, so the files stay.
+        rows.sparkSession.sql(f"DROP TABLE {name}")
 
     def read(self, tables: Snapshot) -> DataFrame:
         """All rows, each with the ``bucket`` that its file belongs to."""
-        bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.c\d+", 1).try_cast("int")
+        bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.c\d+", 1).cast("int")
         return tables.scan(self.name).withColumn("bucket", bucket)
 
     def lookup(self, tables: Snapshot, value: object) -> DataFrame:
         """The rows with one value of the column, from the files of its bucket alone."""
         spark, schema = tables.spark, tables.schema(self.name)
         wanted = F.lit(value).cast(schema[self.column].dataType)
-        reader = spark.read.schema(schema)
-        if buckets := self._buckets(tables):
-            # Spark ignores the buckets in a query without a join or total, so pick the files here.
-            (bucket,) = spark.range(1).select(_bucket(wanted, buckets)).head()
-            reader = reader.option("pathGlobFilter", f"*_{bucket:05d}.c*")
+        (bucket,) = spark.range(1).select(_bucket(wanted, tables.parts_of(self))).head()
+        # Spark ignores the buckets in a query without a join or total, so pick the files here.
+        reader = spark.read.schema(schema).option("pathGlobFilter", f"*_{bucket:05d}.c*")
         return reader.parquet(*tables.folders(self.name)).where(F.col(self.column) == wanted)
 
     def table(self, tables: Snapshot) -> DataFrame:
-        """All rows, as an external table: Spark knows of buckets only through its catalog."""
-        buckets = self._buckets(tables)
-        if not buckets:
-            return tables.scan(self.name)
-        (folder,) = tables.folders(self.name)
-        name = self._catalog_name(folder)
-        tables.spark.sql(
-            f"""
-            CREATE TABLE IF NOT EXISTS {name} ({tables.schema(self.name).toDDL()}) USING parquet
-            CLUSTERED BY ({self.column}) SORTED BY ({self.column}, {self.key})
-            INTO {buckets} BUCKETS LOCATION :folder
-            """,
-            args={"folder": folder},
-        )
-        return tables.spark.table(name)
-
-    def _buckets(self, tables: Snapshot) -> int | None:
-        written = tables.note(self.name)
-        return written["buckets"] if [written["folder"]] == tables.folders(self.name) else None
+        """All rows, through external tables: Spark knows of buckets only from its catalog."""
+
+        def declared(folder: str) -> DataFrame:
+            name = self._catalog_name(folder)
+            tables.spark.sql(
+                f"""
+                CREATE TABLE IF NOT EXISTS {name} ({tables.schema(self.name).toDDL()}) USING parquet
+                CLUSTERED BY ({self.column}) SORTED BY ({self.column}, {self.key})
+                INTO {tables.parts_of(self)} BUCKETS LOCATION :folder
+                """,
+                args={"folder": folder},
+            )
+            return tables.spark.table(name)
+
+        return reduce(DataFrame.union, map(declared, tables.folders(self.name)))
 
     def _catalog_name(self, folder: str) -> str:
         return f"{self.name}_{folder.rpartition('-')[2]}"
@@ -117,6 +122,11 @@ def _bucket(value: Column, buckets: int) -> Column:
     return F.pmod(F.hash(value), F.lit(buckets))
 
 
-FLIGHTS_BY_ARRIVAL = TimeLayout("flights_by_arrival", "arrival_dt_tm", "flight_number")
-FLIGHTS_BY_DEPARTURE = TimeLayout("flights_by_departure", "departure_dt_tm", "flight_number")
-TICKETS_BY_FLIGHT = BucketLayout("tickets_by_flight", "flight", "ticket_number")
+FLIGHTS_BY_ARRIVAL = TimeLayout("flights_by_arrival", "flights", "arrival_dt_tm", "flight_number")
+FLIGHTS_BY_DEPARTURE = TimeLayout(
+    "flights_by_departure", "flights", "departure_dt_tm", "flight_number"
+)
+TICKETS_BY_FLIGHT = BucketLayout("tickets_by_flight", "tickets", "flight", "ticket_number")
+LAYOUTS = {
+    layout.name: layout for layout in (FLIGHTS_BY_ARRIVAL, FLIGHTS_BY_DEPARTURE, TICKETS_BY_FLIGHT)
+}

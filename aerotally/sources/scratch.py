@@ -6,7 +6,8 @@ import tempfile
 from functools import cache
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from aerotally.sources.files import OwnFolder
 
@@ -51,6 +52,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """The rows as a scratch table, and how many meet ``condition``, from a single job."""
+    seen = Observation()
+    written = materialize(rows.observe(seen, F.count_if(condition).alias("rows")))
+    return written, seen.get["rows"]
+
+
 def release(*tables: DataFrame) -> None:
     """Free the files of tables that `materialize` returned, once nothing will read them again."""
     for table in tables:

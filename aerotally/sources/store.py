@@ -17,20 +17,37 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from aerotally.sources.dataset import Dataset, empty_table
+from aerotally.sources.dataset import VERSION, Dataset, empty_table, latest_changes
 from aerotally.sources.files import Location, OwnFolder
-from aerotally.sources.schema import require_columns
+from aerotally.sources.layouts import LAYOUTS, BucketLayout, Layout, TimeLayout
+from aerotally.sources.schema import EMPLOYEE_CHANGES, EMPLOYEES, require_columns
 
 MANIFEST_FOLDER = "_manifests"
 TABLE_FOLDER = "tables"
 FOLDERS_PER_MERGE = 32
 
+# The employee changes that were merged into a store, and the change that each stored row stands at.
+MERGED_CHANGES = "current_employees"
+EMPLOYEE_VERSIONS = "employee_versions"
+
 _log = logging.getLogger(__name__)
+_made_in_this_run: dict[str, OwnFolder] = {}
 
 Fold = Callable[[DataFrame], DataFrame]
 Saver = Callable[[DataFrame, str], None]
 
 
+class LeftoverData(RuntimeError):
+    """A change was published, but data that it had to get rid of lies in an earlier run's files."""
+
+    def __init__(self, what: str, folders: Sequence[str]) -> None:
+        self.folders = list(folders)
+        super().__init__(
+            f"the store no longer uses these folders of earlier runs, but they hold {what}; "
+            f"delete them and run the job again: {', '.join(folders)}"
+        )
+
+
 def _save_parquet(rows: DataFrame, folder: str) -> None:
     rows.write.parquet(folder)
 
@@ -50,6 +67,10 @@ class Snapshot(Dataset):
         """The tables in the store."""
         return sorted(self._manifest["tables"])
 
+    def originals(self) -> list[str]:
+        """The tables that are not layouts of another table in the store."""
+        return [n for n in self.names() if n not in LAYOUTS or not self.has(LAYOUTS[n].of)]
+
     def has(self, name: str) -> bool:
         return name in self._manifest["tables"]
 
@@ -74,12 +95,50 @@ class Snapshot(Dataset):
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def parts_of(self, layout: Layout) -> int | None:
+        """The number of buckets or files that was chosen for a layout."""
+        return self.note(f"parts:{layout.name}")
+
+    def around(self, layout: TimeLayout, first: Column | None, last: Column | None) -> DataFrame:
+        if self.has(layout.name):
+            return layout.around(self, first, last)
+        return super().around(layout, first, last)
+
+    def lookup(self, layout: BucketLayout, value: object | None, *columns: str) -> DataFrame:
+        if not self.has(layout.name):
+            return super().lookup(layout, value, *columns)
+        rows = self.scan(layout.name) if value is None else layout.lookup(self, value)
+        return rows.select(*columns)
+
+    def has_unsettled_changes(self) -> bool:
+        """Whether changes were merged that ``employees`` takes in only as it is read."""
+        return self.note(MERGED_CHANGES, []) != self.folders(MERGED_CHANGES)
+
+    def versioned_employees(self) -> DataFrame:
+        versions = empty_table(self.spark, EMPLOYEE_CHANGES.schema).select("employee_id", *VERSION)
+        if self.has(EMPLOYEE_VERSIONS):
+            versions = self.scan(EMPLOYEE_VERSIONS)
+        stored = self.appended(EMPLOYEES.name, "").join(versions, "employee_id", "left")
+        if self.has_unsettled_changes():
+            return latest_changes(stored.unionByName(self._changes_unlike(versions)))
+        return stored
+
+    def last_key(self, name: str) -> int | None:
+        if not self.has(name) or (name == EMPLOYEES.name and self.has_unsettled_changes()):
+            return None
+        return self._manifest["tables"][name].get("last_key")
+
     def verify(self, names: Iterable[str]) -> None:
         """Nothing to do: the tables of a store were checked when they were written."""
 
     def _read(self, name: str) -> DataFrame:
+        if name == EMPLOYEES.name and self.has_unsettled_changes():
+            return self.versioned_employees().select(EMPLOYEES.columns)
         return self.appended(name, label="")
 
+    def _changes_unlike(self, versions: DataFrame) -> DataFrame:
+        return self.scan(MERGED_CHANGES).join(versions, ["employee_id", *VERSION], "left_anti")
+
     def _may_hold_copies(self, name: str) -> bool:
         return False
 
@@ -101,6 +160,22 @@ class Draft(Snapshot):
         """Make ``rows`` the whole table, whatever it held. They may be read from the table."""
         folder = self._write(name, rows, "whole", save)
         self._manifest["tables"][name] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
+        self._renew_layouts(name)
+
+    def replace_employees(self, versioned: DataFrame, settled: bool = False) -> None:
+        """Store employees with their versions. ``settled`` ones hold all merged changes."""
+        versioned = versioned.persist()
+        try:
+            self.replace(EMPLOYEES.name, versioned.select(EMPLOYEES.columns))
+            self.replace(EMPLOYEE_VERSIONS, versioned.select("employee_id", *VERSION))
+        finally:
+            versioned.unpersist()
+        self.set_note(MERGED_CHANGES, self.folders(MERGED_CHANGES) if settled else [])
+
+    def arrange(self, layout: Layout, rows: DataFrame, parts: int | None) -> None:
+        """Make ``rows`` the whole of a layout, which from now on follows its table."""
+        self.set_note(f"parts:{layout.name}", parts)
+        self.replace(layout.name, rows)
 
     def append(
         self, name: str, rows: DataFrame, label: str = "added", fold: Fold = lambda rows: rows
@@ -116,25 +191,26 @@ class Draft(Snapshot):
         entry = self._manifest["tables"].setdefault(name, entry)
         require_columns(name, rows.schema, self.schema(name))
         entry["folders"].append(self._write(name, rows, label, _save_parquet))
+        entry.pop("last_key", None)
 
         read = self.spark.read.schema(rows.schema).parquet
         peers = self.folders(name, f"{label}-")
-        if len(peers) >= FOLDERS_PER_MERGE:
+        written = read(peers[-1])
+        for layout in self._layouts_of(name):
+            self.append(layout, written.select(self.schema(name).names))
+        while len(peers) >= FOLDERS_PER_MERGE:
             entry["folders"] = [f for f in entry["folders"] if not f.startswith(f"{label}-")]
-            self.append(name, read(*peers), f"{label}_merged", fold)
-        return read(peers[-1])
+            label += "_merged"
+            entry["folders"].append(self._write(name, fold(read(*peers)), label, _save_parquet))
+            peers = self.folders(name, f"{label}-")
+        return written
 
-    def rewrite_columns(
-        self, name: str, assign: Mapping[str, Column], drop: Sequence[str] = ()
-    ) -> None:
-        """Add or recompute columns on every row and drop others, as a new version of the table.
+    def rewrite(self, name: str, changed: Fold) -> None:
+        """Write a new version of the table by a change that treats each row on its own.
 
         Appended rows keep their label and the extra columns that were written with them.
         """
 
-        def changed(rows: DataFrame) -> DataFrame:
-            return rows.withColumns(dict(assign)).drop(*drop)
-
         def rewrite(label: str) -> str:
             rows = self.spark.read.parquet(*self.folders(name, f"{label}-"))
             return self._write(name, changed(rows), label, _save_parquet)
@@ -144,6 +220,17 @@ class Draft(Snapshot):
             "schema": changed(self.scan(name)).schema.jsonValue(),
             "folders": [rewrite(label) for label in sorted(labels)],
         }
+        self._renew_layouts(name)
+
+    def rewrite_columns(
+        self, name: str, assign: Mapping[str, Column], drop: Sequence[str] = ()
+    ) -> None:
+        """Add or recompute columns on every row and drop others, as a new version of the table."""
+        self.rewrite(name, lambda rows: rows.withColumns(dict(assign)).drop(*drop))
+
+    def set_last_key(self, name: str, key: int) -> None:
+        """Record the table's greatest key, until the table is next written."""
+        self._manifest["tables"][name]["last_key"] = key
 
     def drop(self, name: str) -> None:
         """Take a table out of the store if it is there. Its files stay."""
@@ -153,11 +240,22 @@ class Draft(Snapshot):
         """Publish a JSON value together with this change."""
         self._manifest["notes"][name] = value
 
+    def _layouts_of(self, name: str) -> list[str]:
+        return [copy for copy, layout in LAYOUTS.items() if layout.of == name and self.has(copy)]
+
+    def _renew_layouts(self, name: str) -> None:
+        for layout in self._layouts_of(name):
+            self.replace(layout, self.scan(name))
+
     def _write(self, name: str, rows: DataFrame, label: str, save: Saver) -> str:
         folder = OwnFolder(self.spark, self._home(name), label)
         self._written.append(folder)
+        _made_in_this_run[str(folder)] = folder
         _log.info("writing %s", folder)
-        save(rows, str(folder))
+        if layout := LAYOUTS.get(name):
+            layout.save(rows, str(folder), self.parts_of(layout))
+        else:
+            save(rows, str(folder))
         return folder.name
 
     def _discard(self) -> None:
@@ -215,6 +313,16 @@ class Store(Snapshot):
         }
         return sorted(present.difference(*(self.folders(name) for name in self.names())))
 
+    def retire(self, chosen: Callable[[str], bool]) -> list[str]:
+        """Of the chosen unused folders, remove those that this run wrote and return the others."""
+        others = []
+        for folder in filter(chosen, self.unused_folders()):
+            if own := _made_in_this_run.pop(folder, None):
+                own.remove()
+            else:
+                others.append(folder)
+        return others
+
     def _manifest_file(self, version: int) -> Location:
         return self._manifests / f"{version:012d}.json"
 

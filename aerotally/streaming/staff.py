@@ -30,7 +30,10 @@ def keep_roster(
 
 
 def keep_employees(changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``current_employees`` at each employee's latest change, in whatever order they come."""
+    """Keep ``current_employees`` at each employee's latest change, in whatever order they come.
+
+    If the store keeps ``employees``, reports see each change as soon as its batch is published.
+    """
     CURRENT_EMPLOYEES.start_with(store, none_of(changes))
     return publish_batches(changes, store, CURRENT_EMPLOYEES.name, apply_changes, every)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -62,6 +63,23 @@ def _agree(got: object, wanted: object) -> bool:
     return got == wanted
 
 
+def rows_made_by(frame: DataFrame, node: str, mentioning: str = "") -> int:
+    """Run the query, and count the rows out of its ``node`` steps that mention something."""
+    frame.collect()
+    total, pending = 0, [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        step = pending.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        pending += [step.children().apply(n) for n in range(step.children().size())]
+        if re.search(node, step.nodeName()) and mentioning in step.simpleString(1000):
+            metric = "shuffleRecordsWritten" if step.nodeName() == "Exchange" else "numOutputRows"
+            total += step.metrics().apply(metric).value()
+    return total
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run the query and give the physical plan that adaptive execution ended with."""
     frame.toArrow()

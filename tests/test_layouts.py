@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 
 from aerotally import Extract, Store
 from aerotally.functions.temporal import moment
+from aerotally.plans.fleet.status import next_flight
+from aerotally.plans.fleet.usage import km_flown
 from aerotally.plans.layouts.copies import (
     layout_flights_by_arrival,
     layout_flights_by_departure,
     layout_tickets_by_flight,
+    maintain_layouts,
 )
-from aerotally.plans.privacy.birth_dates import encrypt_birth_dates
+from aerotally.plans.loading.batches import load_tickets
+from aerotally.plans.loading.tables import replace_table
+from aerotally.plans.privacy.birth_dates import encrypt_birth_dates, rotate_birth_date_key
+from aerotally.plans.sales.passengers import flight_manifest
+from aerotally.sources.dataset import Overlay
 from aerotally.sources.layouts import FLIGHTS_BY_ARRIVAL, FLIGHTS_BY_DEPARTURE, TICKETS_BY_FLIGHT
-from tests.compare import final_plan, rows_of
-from tests.extracts import KEY
+from tests.compare import assert_as_stated, assert_same_table, final_plan, rows_made_by, rows_of
+from tests.extracts import KEY, OTHER_KEY
+from tests.failures import stopped_after_writing
 
 by_time = pytest.mark.parametrize(
     ("job", "layout"),
@@ -34,33 +42,27 @@ def assert_files_sorted(frame, column):
         assert values == sorted(values)
 
 
-def rows_scanned(frame):
-    frame.collect()
-    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
-
-
 @by_time
 def test_files_cover_separate_stretches_of_time(spark, awkward, store_root, job, layout):
     job(spark, awkward, store_root=store_root, files=3)
     placed = job(spark, awkward, store_root=store_root, files=12)
-    spans = rows_of(placed.groupBy("stored_file").agg(F.min(layout.time), F.max(layout.time)))
+    spans = rows_of(placed.groupBy("stored_file").agg(F.min(layout.column), F.max(layout.column)))
     assert len(spans) == 12
     assert all(a[1] <= b[0] for a, b in pairwise(sorted(span[1:] for span in spans)))
     stored = layout.read(Store(spark, store_root)).drop("stored_file")
     assert rows_of(stored) == rows_of(Extract(spark, awkward).table("flights"))
-    assert_files_sorted(stored, layout.time)
+    assert_files_sorted(stored, layout.column)
 
 
 @by_time
 def test_a_range_scan_is_inclusive_and_skips_other_files(spark, medium, store_root, job, layout):
     job(spark, medium, store_root=store_root, files=20)
     flights = Extract(spark, medium).table("flights")
-    times = [time for (time,) in rows_of(flights.select(layout.time))]
+    times = [time for (time,) in rows_of(flights.select(layout.column))]
     start, end = times[1000], times[1100]
     found = layout.between(Store(spark, store_root), start, end)
-    assert rows_scanned(found) < len(times) / 5
-    in_range = F.col(layout.time).between(moment(start), moment(end))
+    assert rows_made_by(found, "Scan") < len(times) / 5
+    in_range = F.col(layout.column).between(moment(start), moment(end))
     assert rows_of(found) == rows_of(flights.where(in_range))
 
 
@@ -97,3 +99,52 @@ def test_lookups_stay_right_after_encryption_rewrites_the_copy(spark, awkward, s
     store = Store(spark, store_root)
     assert rows_of(TICKETS_BY_FLIGHT.lookup(store, 1).drop("encrypted_dob")) == expected
     assert TICKETS_BY_FLIGHT.table(store).where("flight = 1").count() == len(expected)
+
+
+def test_layouts_follow_every_write_to_their_table(spark, awkward, store_root, monkeypatch):
+    def assert_current():
+        store = Store(spark, store_root)
+        tickets, placed = store.table("tickets"), TICKETS_BY_FLIGHT.read(store)
+        assert rows_of(TICKETS_BY_FLIGHT.table(store)) == rows_of(tickets)
+        assert placed.where("bucket != pmod(hash(flight), 5)").isEmpty()
+        manifest = flight_manifest(spark, store, flight=1)
+        assert len({path.rpartition("_")[2] for path in manifest.inputFiles()}) == 1
+        assert manifest.count() == tickets.where("flight = 1").count()
+
+    kept = {"store_root": store_root}
+    layout_tickets_by_flight(spark, awkward, buckets=5, **kept)
+    assert not load_tickets(spark, awkward, **kept).isEmpty()
+    assert_current()
+    rotate_birth_date_key(spark, awkward, key=KEY, new_key=OTHER_KEY, **kept)
+    assert_current()
+    replace_table(spark, awkward, table="tickets", key=OTHER_KEY, **kept)
+    monkeypatch.setattr("aerotally.sources.store.FOLDERS_PER_MERGE", 2)
+    with Store(spark, store_root).change() as draft:
+        one = draft.scan("tickets").where("ticket_number = 1")
+        for number in (-1, -2, -3):
+            draft.append("tickets", one.withColumn("ticket_number", F.lit(number).cast("bigint")))
+    assert_current()
+
+
+@pytest.mark.parametrize(
+    ("job", "options"), [(km_flown, {"start": "2024-05-25"}), (next_flight, {})]
+)
+def test_reports_skip_the_flights_outside_their_period(spark, medium, store_root, job, options):
+    replace_table(spark, medium, table="flights", store_root=store_root)
+    layout_flights_by_arrival(spark, medium, store_root=store_root, files=20)
+    extract = Extract(spark, medium)
+    report = job(spark, Overlay(Store(spark, store_root), extract), **options)
+    assert rows_made_by(report, "Scan", "arrival_dt_tm") < extract.scan("flights").count() / 4
+    assert_same_table(report, job(spark, extract, **options).toArrow())
+
+
+def test_maintenance_survives_a_stop_and_a_repeat(spark, awkward, store_root):
+    with stopped_after_writing("tickets_by_flight", times=3):
+        maintain_layouts(spark, awkward, store_root=store_root, key=KEY)
+    for _ in range(2):
+        report = maintain_layouts(spark, awkward, store_root=store_root, key=KEY)
+        assert_as_stated(report, "maintain_layouts", awkward)
+    store = Store(spark, store_root)
+    for layout in (FLIGHTS_BY_ARRIVAL, FLIGHTS_BY_DEPARTURE, TICKETS_BY_FLIGHT):
+        assert rows_of(store.scan(layout.name)) == rows_of(store.table(layout.of))
+        assert_files_sorted(store.scan(layout.name), layout.column)
