@@ -37,18 +37,27 @@ def lines_for(lines: DataFrame, tables: Iterable[Table]) -> DataFrame:
     return lines.where(F.col("target_table").isin(sorted({table.name for table in tables})))
 
 
-def typed_value(table: Table, column: str, today: date = SNAPSHOT_DATE) -> Column:
-    """One column of a line in its declared type; null if it does not convert.
+def given_text(table: Table, column: str, today: date = SNAPSHOT_DATE) -> Column:
+    """The raw text of one column of a line.
 
     A default fills in only where the line ends early. An explicit null stays null.
     """
     position = [field.name for field in table.supplied].index(column)
-    field = table.supplied[position]
-    text = F.get("field_values", position)
-    if field.default is not None:
-        omitted = F.size("field_values") <= position
-        text = F.when(omitted, _default_text(field, today)).otherwise(text)
-    return field.kind.convert(text).alias(column)
+    text, default = F.get("field_values", position), _default_text(table.supplied[position], today)
+    if default is None:
+        return text
+    return F.when(F.size("field_values") <= position, default).otherwise(text)
+
+
+def typed_value(table: Table, column: str, today: date = SNAPSHOT_DATE) -> Column:
+    """One column of a line in its declared type; null if it does not convert."""
+    kind = table.fields[table.columns.index(column)].kind
+    return kind.convert(given_text(table, column, today)).alias(column)
+
+
+def line_checksum() -> Column:
+    """A hash of a line's id and values, wide enough to be summed over a batch."""
+    return F.xxhash64("line_id", F.to_json("field_values")).cast("decimal(28,0)")
 
 
 def typed_rows(lines: DataFrame, table: Table, today: date = SNAPSHOT_DATE) -> DataFrame:

@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aerotally.functions.cipher import Cipher
 from aerotally.functions.temporal import SNAPSHOT_DATE
 from aerotally.operators.combine import concurrently, stack
+from aerotally.operators.delivery import Delivery
 from aerotally.operators.encryption import bring_under_key, encrypt_tickets, seal_lines
-from aerotally.operators.lines import BATCH, LINE, lines_for, typed_rows
+from aerotally.operators.lines import BATCH, LINE, line_checksum, lines_for
 from aerotally.operators.numbering import number_rows
 from aerotally.operators.roster import ROSTER, enrol
-from aerotally.operators.skew import skewed_join
-from aerotally.operators.validation import all_faults, last_keys
+from aerotally.operators.skew import near_keys, skewed_join
+from aerotally.operators.validation import by_target, last_keys
 from aerotally.sources.dataset import Dataset, Overlay
 from aerotally.sources.schema import EMPLOYEES, LOAD_LINES_SCHEMA, TABLES, Table, parents_first
-from aerotally.sources.scratch import materialize
+from aerotally.sources.scratch import materialize, release
 from aerotally.sources.store import Draft, Snapshot, Store
 
 # Every batch that was ever decided, and the lines of those that were rejected.
 LOAD_BATCHES = "load_batches"
 REJECTED_LINES = "rejected_lines"
 
-_LOADED = "loaded"
+# The labels under which lines are appended by a load of batches, and by a stream.
+LOADED = "loaded"
+STREAMED = "streamed"
+
+_SOURCE_LINE = ["line_id", "batch_id"]
 
 
 def copy_tables(
@@ -37,8 +41,10 @@ def copy_tables(
 
     def copy(name: str) -> None:
         base.verify([name])
-        rows = base.table(name, *TABLES[name].columns)
-        draft.replace(name, encrypt_tickets(rows, cipher))
+        if name == EMPLOYEES.name:
+            draft.replace_employees(base.versioned_employees())
+        else:
+            draft.replace(name, encrypt_tickets(base.table(name, *TABLES[name].columns), cipher))
 
     # The tables that need a shuffle take longest, so they start first.
     concurrently(draft.spark, copy, sorted(names, key=lambda name: not TABLES[name].redelivered))
@@ -60,29 +66,43 @@ def recreate_tables(store: Store, base: Dataset, cipher: Cipher | None = None) -
         copy_tables(draft, base, TABLES, cipher)
 
 
-def with_new_ids(lines: DataFrame, tables: Sequence[Table], data: Dataset) -> DataFrame:
-    """Add ``new_id``: consecutive in ``line_id`` order, after each target's greatest key."""
-    numbered = number_rows(lines_for(lines, tables), ["target_table"], "line_id", "position")
-    return (
-        numbered.join(F.broadcast(last_keys(data, tables)), "target_table")
-        .withColumn("new_id", F.col("last_key") + F.col("position"))
-        .drop("last_key", "position")
-    )
+def with_new_ids(lines: DataFrame, after: Mapping[str, int]) -> DataFrame:
+    """The lines of the listed targets with ``new_id``: the next keys, in ``line_id`` order."""
+    lines = lines_for(lines, (TABLES[name] for name in after))
+    numbered = number_rows(lines, ["target_table"], "line_id", "new_id")
+    return numbered.withColumn("new_id", by_target(after) + F.col("new_id"))
 
 
 def append_lines(
-    draft: Draft,
-    valid: DataFrame,
-    table: Table,
-    today: date = SNAPSHOT_DATE,
-    cipher: Cipher | None = None,
-) -> DataFrame:
-    """Type, number and append lines that have passed all checks. Returns the rows written."""
-    rows = encrypt_tickets(typed_rows(valid, table, today), cipher)
-    if table.identity:
-        rows = with_new_ids(rows, [table], draft).withColumnRenamed("new_id", table.key[0])
-    traced = rows.select(*draft.schema(table.name).names, "line_id", "batch_id")
-    return draft.append(table.name, traced, _LOADED)
+    draft: Draft, valid: DataFrame, tables: Sequence[Table], label: str = LOADED
+) -> dict[str, DataFrame]:
+    """Number and append the rows of a `Delivery` that passed all checks. Returns what was written.
+
+    A load leaves out the lines that a stream has stored already, and the other way round.
+    """
+    other = STREAMED if label == LOADED else LOADED
+    for name in (table.name for table in tables if draft.folders(table.name, other)):
+        stored = near_keys(loaded_rows(draft, name, other), valid, "line_id")
+        valid = valid.join(stored.withColumn("target_table", F.lit(name)), LINE, "left_anti")
+
+    numbered, seen = valid, Observation()
+    if after := last_keys(draft, [table for table in tables if table.identity]):
+        added = [F.count_if(F.col("target_table") == name).alias(name) for name in after]
+        keyed = with_new_ids(valid.select(*LINE, *after), after)
+        numbered = materialize(keyed.observe(seen, *added))
+
+    def append(table: Table) -> tuple[str, DataFrame]:
+        name, key = table.name, [F.col("new_id").alias(table.key[0])] if table.identity else []
+        rows = lines_for(numbered if key else valid, [table]).select(*key, f"{name}.*", *LINE)
+        written = draft.append(name, rows.select(*draft.schema(name).names, *_SOURCE_LINE), label)
+        if key:
+            draft.set_last_key(name, after[name] + seen.get[name])
+        return name, written
+
+    written = dict(concurrently(draft.spark, append, tables))
+    if after:
+        release(numbered)
+    return written
 
 
 def load_batches(
@@ -90,114 +110,104 @@ def load_batches(
     lines: DataFrame,
     base: Dataset,
     targets: Iterable[str] = tuple(TABLES),
-    today: date = SNAPSHOT_DATE,
+    today: date | None = SNAPSHOT_DATE,
     cipher: Cipher | None = None,
 ) -> None:
     """Append the valid batches among ``lines`` to ``targets``, parents first.
 
     One invalid line rejects its batch. Tables that the store lacks are taken from ``base``. Rows,
     rejected lines and the record of decided batches are published together, and recorded batches
-    are skipped, so a rerun loads no batch twice and changes no key.
+    are skipped, so a rerun loads no batch twice and changes no key. A ``today`` of None is the
+    clock's.
     """
-    targets = list(targets)
-    written = {*targets, ROSTER} if EMPLOYEES.name in targets else targets
-    lines = lines_for(lines, (TABLES[name] for name in targets))
+    tables = [TABLES[name] for name in targets]
+    written = {table.name for table in tables} | ({ROSTER} if EMPLOYEES in tables else set())
+    lines = lines_for(lines, tables)
     with store.change() as draft:
         bring_under_key(draft, cipher)
         copy_missing_tables(draft, base, written, cipher)
         if draft.has(LOAD_BATCHES):
             lines = _undecided(lines, draft.scan(LOAD_BATCHES))
-        # Sorted by target, the cached blocks of other targets are skipped when one is read.
-        lines = lines.sortWithinPartitions("target_table").persist()
-        try:
-            line_count = lines.count()
-            if line_count or not draft.has(LOAD_BATCHES):
-                _Load(draft, Overlay(draft, base), lines, line_count, today, cipher).run(targets)
-        finally:
-            lines.unpersist()
+            if lines.isEmpty():
+                return
+        with Delivery(lines, tables, today or date.today(), cipher) as delivery:
+            faults, accepted = _load_tiers(draft, Overlay(draft, base), delivery, tables)
+            rejected = _rejected_lines(lines, stack(faults))
+            rejected = draft.append(
+                REJECTED_LINES, seal_lines(rejected, cipher) if cipher else rejected
+            )
+            draft.append(LOAD_BATCHES, _batch_outcomes(delivery.rows, accepted, rejected))
+            release(*faults)
 
 
-def loaded_rows(tables: Snapshot, name: str) -> DataFrame:
-    """The rows that loads have appended since the table was last replaced, with ``line_id``."""
-    return tables.appended(name, _LOADED, extra=[LOAD_LINES_SCHEMA["line_id"]])
+def loaded_rows(tables: Snapshot, name: str, label: str = LOADED) -> DataFrame:
+    """The rows appended since the table was last replaced, with ``line_id`` and ``batch_id``."""
+    return tables.appended(name, label, extra=[LOAD_LINES_SCHEMA[c] for c in _SOURCE_LINE])
 
 
 def _undecided(lines: DataFrame, decided: DataFrame) -> DataFrame:
-    """The lines of batches not yet decided. A decided batch that has changed size is an error."""
-    sent_again = lines.groupBy(*BATCH).agg(F.count("*").alias("sent")).join(decided, BATCH)
-    if clash := sent_again.where(F.col("sent") != F.col("line_count")).head():
+    """The lines of batches not yet decided. A decided batch that has changed is an error."""
+    sent_again = lines.groupBy(*BATCH).agg(
+        F.sum(line_checksum()).alias("sent")
+    ).join(decided, BATCH)
+    if clash := sent_again.where(F.col("sent") != F.col("checksum")).head():
         raise ValueError(
-            f"batch {clash.batch_id} of {clash.target_table} was decided with {clash.line_count} "
-            f"lines and now has {clash.sent}; send new or corrected lines under a new batch id"
+            f"batch {clash.batch_id} of {clash.target_table} was decided with other lines than it "
+            "has now; send new or corrected lines under a new batch id"
         )
     return lines.join(decided, BATCH, "left_anti")
 
 
-@dataclass(frozen=True)
-class _Load:
-    """One pass of undecided lines through the tiers of tables."""
-
-    draft: Draft
-    known: Dataset
-    lines: DataFrame
-    line_count: int
-    today: date
-    cipher: Cipher | None
-
-    def run(self, targets: list[str]) -> None:
-        invalid, accepted = [], {}
-        for tier in parents_first(targets):
-            invalid.append(self._invalid_lines(tier))
-            accepted |= self._append_tier(tier, invalid[-1])
-            names = {table.name for table in tier}
-            # Workers sent with a level of their own go in before anyone is enrolled by default.
-            if ROSTER in names:
-                enrol(self.draft, self.known.scan(EMPLOYEES.name))
-            elif EMPLOYEES.name in names and ROSTER not in targets:
-                enrol(self.draft, accepted[EMPLOYEES.name])
-        rejected = self.draft.append(REJECTED_LINES, self._rejected_lines(stack(invalid)))
-        self.draft.append(LOAD_BATCHES, _batch_outcomes(accepted, rejected))
-
-    def _invalid_lines(self, tier: list[Table]) -> DataFrame:
-        faults = all_faults(self.lines, tier, self.known, self.line_count, self.today)
-        # A line has at most two faults per column, so the list is short.
-        reasons = F.sort_array(F.collect_list(F.concat_ws(": ", "column_name", "fault")))
-        return materialize(faults.groupBy(*LINE).agg(reasons.alias("reasons")))
-
-    def _append_tier(self, tier: list[Table], invalid: DataFrame) -> dict[str, DataFrame]:
-        valid = skewed_join(self.lines, invalid.select(*BATCH).distinct(), BATCH, "left_anti")
-
-        def append(table: Table) -> tuple[str, DataFrame]:
-            return table.name, append_lines(self.draft, valid, table, self.today, self.cipher)
-
-        return dict(concurrently(self.draft.spark, append, tier))
-
-    def _rejected_lines(self, invalid: DataFrame) -> DataFrame:
-        """All lines of the rejected batches. Those valid in themselves have no reasons."""
-        rejected = (
-            skewed_join(self.lines, invalid.select(*BATCH).distinct(), BATCH, "left_semi")
-            .join(invalid.select("line_id", "reasons"), "line_id", "left")
-            .select(*LINE, F.coalesce("reasons", F.array()).alias("reasons"), "field_values")
-        )
-        return seal_lines(rejected, self.cipher) if self.cipher else rejected
+def _load_tiers(
+    draft: Draft, known: Dataset, delivery: Delivery, tables: Sequence[Table]
+) -> tuple[list[DataFrame], dict[str, DataFrame]]:
+    """Judge and append tier by tier. Returns each tier's faults, and each table's new rows."""
+    for name, key in last_keys(draft, [table for table in tables if table.identity]).items():
+        draft.set_last_key(name, key)
+    faults, accepted = [], {}
+    for tier in parents_first(table.name for table in tables):
+        faults.append(materialize(delivery.faults(tier, known)))
+        rejected = faults[-1].select(*BATCH).distinct()
+        valid = skewed_join(lines_for(delivery.rows, tier), rejected, BATCH, "left_anti")
+        accepted |= append_lines(draft, valid, tier)
+        # Workers sent with a level of their own go in before anyone is enrolled by default.
+        if TABLES[ROSTER] in tier:
+            enrol(draft, known.scan(EMPLOYEES.name))
+        elif EMPLOYEES in tier and TABLES[ROSTER] not in tables:
+            enrol(draft, accepted[EMPLOYEES.name])
+    return faults, accepted
+
+
+def _rejected_lines(lines: DataFrame, faults: DataFrame) -> DataFrame:
+    """All lines of the rejected batches. Those valid in themselves have no reasons."""
+    # A line has at most two faults per column, so the list is short.
+    listed = F.sort_array(F.collect_list(F.concat_ws(": ", "column_name", "fault")))
+    return (
+        skewed_join(lines, faults.select(*BATCH).distinct(), BATCH, "left_semi")
+        .join(faults.groupBy("line_id").agg(listed.alias("reasons")), "line_id", "left")
+        .select(*LINE, F.coalesce("reasons", F.array()).alias("reasons"), "field_values")
+    )
 
 
-def _batch_outcomes(accepted: dict[str, DataFrame], rejected: DataFrame) -> DataFrame:
-    """One row per batch, counted from the rows that were really written."""
-    decided = [rejected.select(*BATCH, (F.size("reasons") > 0).alias("invalid"))]
+def _batch_outcomes(
+    sent: DataFrame, accepted: dict[str, DataFrame], rejected: DataFrame
+) -> DataFrame:
+    """One row per batch. Its keys and invalid lines are taken from the rows really written."""
+    invalid = rejected.select(*BATCH, (F.size("reasons") > 0).alias("invalid"))
+    decided = [sent.select(*BATCH, "checksum"), invalid]
     for name, rows in accepted.items():
-        table = TABLES[name]
-        new_id = F.col(table.key[0]) if table.identity else F.lit(None).cast("bigint")
-        target = F.lit(name).alias("target_table")
-        decided.append(rows.select(target, "batch_id", new_id.alias("new_id")))
+        if TABLES[name].identity:
+            keys = rows.select(F.lit(name), "batch_id", *TABLES[name].key)
+            decided.append(keys.toDF(*BATCH, "new_id"))
     return (
         stack(decided)
         .groupBy(*BATCH)
         .agg(
-            F.count("*").alias("line_count"),
+            F.count("checksum").alias("line_count"),
             F.count_if("invalid").alias("invalid_lines"),
             (F.count_if("invalid") == 0).alias("accepted"),
             F.min("new_id").alias("first_id"),
             F.max("new_id").alias("last_id"),
+            F.sum("checksum").alias("checksum"),
         )
     )

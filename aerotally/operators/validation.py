@@ -1,20 +1,18 @@
-"""The declared constraints, applied to raw lines as set operations."""
+"""The declared constraints, each applied on its own to raw lines, for checks ahead of a load."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.functions.temporal import SNAPSHOT_DATE
 from aerotally.functions.text import is_email, is_longer_than
 from aerotally.operators.combine import stack
 from aerotally.operators.lines import LINE, declared_values, lines_for, supplied_fields, typed_value
-from aerotally.operators.skew import narrow_to, skewed_join
+from aerotally.operators.skew import skewed_join
 from aerotally.sources.dataset import Dataset
-from aerotally.sources.schema import EMAIL, Table, parents_of
+from aerotally.sources.schema import EMAIL, Table
 
 # What can be wrong with a line.
 SURPLUS = "surplus"
@@ -52,8 +50,8 @@ def fails_check() -> Column:
 
 def surplus_values(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The lines with more values than their layout has; ``width`` is the layout's."""
-    widths = F.create_map(*(F.lit(x) for t in tables for x in (t.name, len(t.supplied))))
-    measured = lines_for(lines, tables).withColumn("width", widths[F.col("target_table")])
+    width = by_target({table.name: len(table.supplied) for table in tables})
+    measured = lines_for(lines, tables).withColumn("width", width)
     return measured.where(F.size("field_values") > F.col("width"))
 
 
@@ -83,25 +81,29 @@ def announced_keys(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return keyed.where(F.col("row_key").isNotNull())
 
 
-def last_keys(data: Dataset, tables: Sequence[Table]) -> DataFrame:
-    """One row per identity table: ``target_table`` and its greatest key, ``last_key``, or 0."""
-    return stack(
-        data.keys(table.name).agg(
-            F.lit(table.name).alias("target_table"),
-            F.coalesce(F.max(table.key[0]), F.lit(0)).alias("last_key"),
+def last_keys(data: Dataset, tables: Sequence[Table]) -> dict[str, int]:
+    """The greatest key of each identity table, or 0. Only those not on record are read."""
+    found = {table.name: data.last_key(table.name) for table in tables}
+    unknown = [table for table in tables if found[table.name] is None]
+    if unknown:
+        keys = stack(
+            data.keys(t.name).select(F.lit(t.name), *t.key).toDF("t", "k") for t in unknown
         )
-        for table in tables
-    )
+        found.update(keys.groupBy("t").max("k").collect())
+    return {name: key or 0 for name, key in found.items()}
 
 
-def duplicate_keys(
-    lines: DataFrame, tables: Sequence[Table], data: Dataset, line_count: int | None = None
-) -> DataFrame:
+def by_target(values: Mapping[str, int]) -> Column:
+    """The value that is listed for a line's target table; null if none is."""
+    listed = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
+    return listed[F.col("target_table")]
+
+
+def duplicate_keys(lines: DataFrame, tables: Sequence[Table], data: Dataset) -> DataFrame:
     """The lines whose own key is stored (``in_store``) or is on the lower ``first_line_id``."""
     announced = announced_keys(lines, tables)
-    stored = narrow_to(stored_keys(data, tables), announced, _TABLE_KEY, line_count)
     contested = (
-        stack([announced.select(*_TABLE_KEY, "line_id"), stored])
+        stack([announced.select(*_TABLE_KEY, "line_id"), stored_keys(data, tables)])
         .groupBy(*_TABLE_KEY)
         .agg(
             F.bool_or(F.col("line_id").isNull()).alias("in_store"),
@@ -122,37 +124,9 @@ def references(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return values.select(*LINE, "column_name", *needs)
 
 
-def without_parent(needed: DataFrame, parents: DataFrame, at_most: int | None = None) -> DataFrame:
-    """The ``references``, of which there are ``at_most`` so many, that no parent key answers."""
-    parents = narrow_to(parents.select(*_TABLE_KEY), needed, _TABLE_KEY, at_most)
-    return needed.join(parents, _TABLE_KEY, "left_anti")
-
-
-def all_faults(
-    lines: DataFrame,
-    tables: Sequence[Table],
-    data: Dataset,
-    line_count: int,
-    today: date = SNAPSHOT_DATE,
-) -> DataFrame:
-    """Every ``fault`` of every line, with the ``column_name`` if it lies in one column.
-
-    Keys and parents are looked up in ``data``, so no table in ``tables`` may refer to another.
-    """
-    value_fault = F.coalesce(F.when(lacks_value(), MISSING), misfit(), F.when(fails_check(), CHECK))
-    values = declared_values(lines, supplied_fields(tables), today)
-    found = [
-        values.select(*LINE, "column_name", value_fault.alias("fault")).dropna(subset="fault"),
-        surplus_values(lines, tables).select(*LINE, F.lit(SURPLUS).alias("fault")),
-    ]
-    if self_keyed := [table for table in tables if not table.identity]:
-        duplicates = duplicate_keys(lines, self_keyed, data, line_count)
-        found.append(duplicates.select(*LINE, F.lit(DUPLICATE_KEY).alias("fault")))
-    if parents := parents_of(tables):
-        at_most = line_count * max(len(table.references) for table in tables)
-        orphans = without_parent(references(lines, tables), stored_keys(data, parents), at_most)
-        found.append(orphans.select(*LINE, "column_name", F.lit(NO_PARENT).alias("fault")))
-    return stack(found)
+def without_parent(needed: DataFrame, parents: DataFrame) -> DataFrame:
+    """The ``references`` that no parent key answers."""
+    return needed.join(parents.select(*_TABLE_KEY), _TABLE_KEY, "left_anti")
 
 
 def _key_text(parts: Sequence[Column]) -> Column:

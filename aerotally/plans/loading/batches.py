@@ -2,8 +2,9 @@
 
 All of these jobs behave alike. One invalid line rejects its whole batch, whose lines are kept in
 ``rejected_lines`` with their reasons. A table that the store lacks is first copied from the source.
-A batch that was decided before is skipped, so a job can be run again at any time. ``key`` is needed
-if the store is encrypted, and encrypts it if it is not.
+A batch that was decided before is skipped, so a job can be run again at any time; one that comes
+back with other lines is an error. ``key`` is needed if the store is encrypted, and encrypts it if
+it is not. A ``today`` or ``now`` of None is read from the clock.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.geodesy import geo_point
 from aerotally.functions.temporal import SNAPSHOT_DATE, SNAPSHOT_TIME
-from aerotally.operators.encryption import cipher_for, optional_cipher
+from aerotally.operators.encryption import cipher_for, optional_cipher, retire_plain_folders
+from aerotally.operators.layouts import add_missing_layouts
 from aerotally.operators.loading import LOAD_BATCHES, load_batches, loaded_rows, recreate_tables
 from aerotally.operators.roster import ROSTER
 from aerotally.plans.sql_api.register import register_all
 from aerotally.sources.opening import Source, open_dataset, open_store
 from aerotally.sources.schema import LOAD_LINES, TABLES
-from aerotally.sources.store import Store
+from aerotally.sources.store import LeftoverData, Store
 
 
 def build_and_report(
@@ -31,18 +33,24 @@ def build_and_report(
     *,
     store_root: str | None = None,
     key: bytes | None = None,
-    now: datetime = SNAPSHOT_TIME,
+    now: datetime | None = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Build the whole store from scratch and report flight revenue from what was written.
 
-    The tables are recreated, the raw batches loaded, and the SQL functions and views registered
-    over the result. Birth dates are encrypted on the way in, so none is ever stored plain. If the
-    build stops, run it again, or let ``load_dataset`` finish it once the tables are there.
+    The tables are recreated, the raw batches loaded, the layouts written, and the SQL functions and
+    views registered over the result. If the build stops, run it again.
+
+    Birth dates are encrypted on the way in. Plain ones that this run had stored under the root are
+    removed. If an earlier run left some, the job ends in `LeftoverData`, which names their folders.
     """
     data, store = open_dataset(spark, source), open_store(spark, store_root)
-    cipher = cipher_for(spark, key, store_root)
+    cipher, now = cipher_for(spark, key, store_root), now or datetime.now()
     recreate_tables(store, data, cipher)
     load_batches(store, data.scan(LOAD_LINES), data, today=now.date(), cipher=cipher)
+    with store.change() as draft:
+        add_missing_layouts(draft)
+    if plain := retire_plain_folders(store):
+        raise LeftoverData("plain birth dates", plain)
     register_all(spark, store, now=now)
     report = spark.table("flight_revenue")
     return report.select("flight_number", "route_length", "tickets_sold", "revenue")
@@ -54,13 +62,13 @@ def load_dataset(
     *,
     store_root: str | None = None,
     key: bytes | None = None,
-    today: date = SNAPSHOT_DATE,
+    today: date | None = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Load the batches of all 15 tables, parents first, and return the outcome of every batch.
 
     Maintenance employees who are still missing from the roster are enrolled before tasks load.
     """
-    return _load(spark, source, TABLES, store_root, key, today).scan(LOAD_BATCHES)
+    return _load(spark, source, TABLES, store_root, key, today).scan(LOAD_BATCHES).drop("checksum")
 
 
 def load_airports(
@@ -110,7 +118,7 @@ def load_service_requests(
     *,
     store_root: str | None = None,
     key: bytes | None = None,
-    today: date = SNAPSHOT_DATE,
+    today: date | None = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Load service requests, dated ``today`` if they omit their creation. Returns the new rows."""
     store = _load(spark, source, ["service_requests"], store_root, key, today)
@@ -143,7 +151,8 @@ def load_flight_crew(
     spark: SparkSession, source: Source, *, store_root: str | None = None, key: bytes | None = None
 ) -> DataFrame:
     """Load crew assignments, each pair of employee and flight once. Returns the new rows."""
-    return loaded_rows(_load(spark, source, ["flight_crew"], store_root, key), "flight_crew")
+    store = _load(spark, source, ["flight_crew"], store_root, key)
+    return loaded_rows(store, "flight_crew").drop("batch_id")
 
 
 def _load(
@@ -152,7 +161,7 @@ def _load(
     targets: Iterable[str],
     store_root: str | None,
     key: bytes | None,
-    today: date = SNAPSHOT_DATE,
+    today: date | None = SNAPSHOT_DATE,
 ) -> Store:
     data, store = open_dataset(spark, source), open_store(spark, store_root)
     load_batches(store, data.scan(LOAD_LINES), data, targets, today, optional_cipher(spark, key))

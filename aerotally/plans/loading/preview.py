@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerotally.functions.temporal import SNAPSHOT_DATE
 from aerotally.operators.lines import declared_values, supplied_fields, typed_rows
 from aerotally.operators.loading import with_new_ids
+from aerotally.operators.validation import last_keys
 from aerotally.sources import schema
 from aerotally.sources.opening import Source, open_dataset
 from aerotally.sources.schema import LOAD_LINES, TABLES
@@ -34,7 +35,7 @@ def assign_identity(spark: SparkSession, source: Source) -> DataFrame:
     """
     data = open_dataset(spark, source)
     numbered = [table for table in TABLES.values() if table.identity]
-    keyed = with_new_ids(data.scan(LOAD_LINES), numbered, data)
+    keyed = with_new_ids(data.scan(LOAD_LINES), last_keys(data, numbered))
     return keyed.select("line_id", "target_table", "new_id")
 
 

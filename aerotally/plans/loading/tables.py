@@ -9,6 +9,7 @@ from aerotally.functions.temporal import SNAPSHOT_TIME, Moment
 from aerotally.functions.text import fold_text
 from aerotally.operators.combine import events, stack
 from aerotally.operators.encryption import bring_under_key, optional_cipher
+from aerotally.operators.layouts import add_missing_layouts
 from aerotally.operators.loading import copy_missing_tables, copy_tables, recreate_tables
 from aerotally.sources.dataset import Frames, empty_table
 from aerotally.sources.opening import Source, open_dataset, open_store
@@ -17,12 +18,13 @@ from aerotally.sources.store import Store
 
 
 def create_store(spark: SparkSession, store_root: str, *, key: bytes | None = None) -> Store:
-    """Create, empty, whichever of the 15 tables the store lacks, to be filled by loading alone."""
+    """Create, empty, whichever tables and layouts the store lacks, to be filled by loading."""
     store, cipher = Store(spark, store_root), optional_cipher(spark, key)
     blank = Frames(spark, {name: empty_table(spark, TABLES[name].schema) for name in TABLES})
     with store.change() as draft:
         bring_under_key(draft, cipher)
         copy_missing_tables(draft, blank, TABLES, cipher)
+        add_missing_layouts(draft)
     return store
 
 

@@ -10,6 +10,7 @@ from aerotally.operators.lines import lines_for
 from aerotally.operators.skew import skewed_join
 from aerotally.operators.validation import (
     announced_keys,
+    by_target,
     duplicate_keys,
     last_keys,
     references,
@@ -51,7 +52,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
         lines_for(lines, numbered)
         .groupBy("target_table")
         .count()
-        .join(last_keys(data, numbered), "target_table")
+        .withColumn("last_key", by_target(last_keys(data, numbered)).cast("bigint"))
         .withColumnRenamed("target_table", "key_table")
     )
     key, last = F.col("row_key").try_cast("bigint"), F.col("last_key")

@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerotally.functions.cipher import Cipher
+from aerotally.functions.temporal import SNAPSHOT_DATE
 from aerotally.operators.combine import stack
+from aerotally.operators.delivery import Delivery
 from aerotally.operators.encryption import bring_under_key, cipher_for, encrypt_tickets, seal_lines
 from aerotally.operators.lines import lines_for
-from aerotally.operators.loading import append_lines, loaded_rows
-from aerotally.operators.validation import LENGTH, MISSING, NO_PARENT, SURPLUS, TYPE, all_faults
+from aerotally.operators.loading import (
+    LOADED,
+    STREAMED,
+    append_lines,
+    copy_missing_tables,
+    loaded_rows,
+)
+from aerotally.operators.validation import LENGTH, MISSING, NO_PARENT, SURPLUS, TYPE
 from aerotally.sources.dataset import Dataset, Overlay, empty_table
 from aerotally.sources.opening import Source, open_dataset, open_store
 from aerotally.sources.schema import LOAD_LINES, TICKETS
@@ -29,14 +37,17 @@ def keep_taking_tickets(
 ) -> StreamingQuery:
     """Append each valid ticket line to the store's ``tickets``, and quarantine the others.
 
-    Tickets are numbered after those in the store, where the table starts empty if it is missing.
-    Their birth dates are encrypted, and the values of quarantined lines are sealed. Flights and
-    reservations that the store lacks are looked up in ``data``.
+    A store without tickets starts from those of ``data``, and new ones are numbered after them. A
+    line that a load has stored is not stored again. Birth dates are encrypted, and the values of
+    quarantined lines are sealed. Flights and reservations that the store lacks are taken from
+    ``data``.
     """
     spark = store.spark
     with store.change() as draft:
         bring_under_key(draft, cipher)
-        if not draft.has(TICKETS.name):
+        if data.has(TICKETS.name):
+            copy_missing_tables(draft, data, [TICKETS.name], cipher)
+        elif not draft.has(TICKETS.name):
             draft.replace(TICKETS.name, encrypt_tickets(empty_table(spark, TICKETS.schema), cipher))
         if not draft.has(QUARANTINE):
             nothing = none_of(lines).withColumn("status", F.lit(STORED))
@@ -44,9 +55,11 @@ def keep_taking_tickets(
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
         bring_under_key(draft, cipher)
-        refused = batch.join(_refusals(batch, Overlay(draft, data)), "line_id")
-        quarantined = draft.append(QUARANTINE, seal_lines(refused, cipher))
-        append_lines(draft, batch.join(quarantined, "line_id", "left_anti"), TICKETS, cipher=cipher)
+        with Delivery(batch, [TICKETS], SNAPSHOT_DATE, cipher) as delivery:
+            refusals = _refusals(delivery.faults([TICKETS], Overlay(draft, data)))
+            refused = draft.append(QUARANTINE, seal_lines(batch.join(refusals, "line_id"), cipher))
+            valid = delivery.rows.join(refused, "line_id", "left_anti")
+            append_lines(draft, valid, [TICKETS], STREAMED)
 
     return publish_batches(lines_for(lines, [TICKETS]), store, "ticket_intake", take_in, every)
 
@@ -68,16 +81,19 @@ def stream_ticket_intake(
     cipher = cipher_for(spark, key, store_root)
     lines = table_stream(data, LOAD_LINES, store, "ticket_intake_feed", batches, cipher=cipher)
     keep_taking_tickets(lines, data, store, cipher).awaitTermination()
-    stored = loaded_rows(store, TICKETS.name).select(
+    sent = lines_for(data.scan(LOAD_LINES), [TICKETS])
+    loaded = loaded_rows(store, TICKETS.name, LOADED).join(
+        sent, ["line_id", "batch_id"], "left_semi"
+    )
+    stored = stack([loaded_rows(store, TICKETS.name, STREAMED), loaded]).select(
         "line_id", F.lit(STORED).alias("status"), "flight", "price", "reservation"
     )
     return stack([stored, store.scan(QUARANTINE).select("line_id", "status")])
 
 
-def _refusals(lines: DataFrame, known: Dataset) -> DataFrame:
+def _refusals(faults: DataFrame) -> DataFrame:
     """``line_id`` and ``status`` of the invalid lines."""
     fault = F.col("fault")
     status = F.when(fault == NO_PARENT, F.concat(F.lit("no_"), "column_name")).otherwise(fault)
     first = F.min_by(status, F.array_position(F.lit(list(REFUSALS)), status))
-    faults = all_faults(lines, [TICKETS], known, lines.count())
     return faults.groupBy("line_id").agg(first.alias("status"))

@@ -17,6 +17,7 @@ from aerotally.plans.quality.keys import audit_stored_references
 from aerotally.plans.staff.employees import upsert_employees
 from aerotally.plans.staff.workers import backfill_maintenance_workers, sync_maintenance_workers
 from aerotally.sources.schema import TABLES
+from aerotally.sources.store import EMPLOYEE_VERSIONS
 from tests.compare import assert_as_stated, rows_of
 from tests.extracts import KEY, lines, rows, write_extract
 from tests.failures import stopped_after_writing
@@ -66,15 +67,18 @@ def test_a_later_delivery_loads_only_its_new_batches(spark, tmp_path, store_root
     assert (store.scan(REJECTED_LINES).count(), store.version) == (1, 2)
 
 
-def test_lines_added_to_a_decided_batch_are_refused_rather_than_lost(spark, tmp_path, store_root):
-    def load(*batch):
-        sent = lines(("tickets", *batch))
-        extract = write_extract(tmp_path / str(len(batch)), **STORED, load_lines=sent)
-        load_tickets(spark, extract, store_root=store_root)
-
-    load(TICKET)
+@pytest.mark.parametrize(
+    ("batch", "first_line"), [([["bad"], TICKET], 1), ([TICKET], 1), ([["bad"]], 2)]
+)
+def test_a_decided_batch_that_has_changed_is_refused_rather_than_lost(
+    spark, tmp_path, store_root, batch, first_line
+):
+    decided = write_extract(tmp_path / "first", **STORED, load_lines=lines(("tickets", ["bad"])))
+    load_tickets(spark, decided, store_root=store_root)
+    changed = [line | {"batch_id": 1} for line in lines(("tickets", *batch), first_id=first_line)]
+    resent = write_extract(tmp_path / "second", **STORED, load_lines=changed)
     with pytest.raises(ValueError, match="new batch id"):
-        load(TICKET, TICKET)
+        load_tickets(spark, resent, store_root=store_root)
 
 
 def test_only_an_omitted_creation_date_becomes_today(spark, tmp_path):
@@ -122,7 +126,7 @@ def test_new_employees_and_their_enrolment_survive_a_stop_between_them(spark, tm
 def test_a_build_can_be_restarted_between_its_stages(spark, awkward, store_root):
     with stopped_after_writing("airports", times=2):
         build_and_report(spark, awkward, store_root=store_root, key=KEY)
-    assert Store(spark, store_root).names() == sorted(TABLES)
+    assert Store(spark, store_root).names() == sorted([*TABLES, EMPLOYEE_VERSIONS])
     report = build_and_report(spark, awkward, store_root=store_root, key=KEY)
     assert_as_stated(report, "build_and_report", awkward)
     assert all(store_root in path for path in spark.table("fleet_status").inputFiles())

@@ -19,6 +19,7 @@ from aerotally.plans.privacy.birth_dates import (
     rotate_birth_date_key,
 )
 from aerotally.plans.sales.passengers import duplicate_bookings
+from aerotally.sources.store import LeftoverData
 from aerotally.streaming.intake import stream_ticket_intake
 from tests.compare import assert_as_stated, rows_of
 from tests.extracts import KEY, OTHER_KEY, lines, rows, write_extract
@@ -78,8 +79,13 @@ def test_no_plan_shows_the_key(spark, extract):
     assert not any(spelling in plans for spelling in KEY_SPELLINGS)
 
 
-@pytest.mark.parametrize("job", [build_and_report, stream_ticket_intake])
-def test_no_file_holds_the_key_or_a_plain_birth_date(spark, extract, store_root, job):
+@pytest.mark.parametrize(
+    ("job", "was_plain"),
+    [(build_and_report, False), (build_and_report, True), (stream_ticket_intake, False)],
+)
+def test_no_file_holds_the_key_or_a_plain_birth_date(spark, extract, store_root, job, was_plain):
+    if was_plain:
+        load_tickets(spark, extract, store_root=store_root)
     job(spark, extract, store_root=store_root, key=KEY)
     rotate_birth_date_key(spark, extract, store_root=store_root, key=KEY, new_key=OTHER_KEY)
     assert set(birth_dates(spark, store_root, OTHER_KEY)) == {date(1961, 7, 23)}
@@ -91,6 +97,16 @@ def test_no_file_holds_the_key_or_a_plain_birth_date(spark, extract, store_root,
             assert "1961-07-23" not in str(stored.to_pylist())
 
 
+def test_a_build_names_the_plain_folders_of_an_earlier_run(spark, extract, store_root, monkeypatch):
+    load_tickets(spark, extract, store_root=store_root)
+    plain = Store(spark, store_root)
+    monkeypatch.setattr("aerotally.sources.store._made_in_this_run", {})
+    with pytest.raises(LeftoverData) as refusal:
+        build_and_report(spark, extract, store_root=store_root, key=KEY)
+    assert refusal.value.folders == sorted(plain.folders("tickets") + plain.folders(REJECTED_LINES))
+    assert plain.scan("tickets").count() == 3
+
+
 def test_a_plain_store_is_encrypted_once_and_whole(spark, extract, store_root):
     load_tickets(spark, extract, store_root=store_root)
     with stopped_after_writing("tickets"):
