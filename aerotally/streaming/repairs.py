@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerotally.functions.temporal import month_start
 from aerotally.operators.combine import stack
 from aerotally.operators.fleet import spend_by_request
-from aerotally.operators.skew import narrow_to
+from aerotally.operators.skew import near_keys
 from aerotally.sources.merged import MergedTable
 from aerotally.sources.opening import Source, open_dataset, open_store
 from aerotally.sources.store import Draft, Store
@@ -26,7 +26,11 @@ _REQUEST_COLUMNS = (_REQUEST, "plane", "resolution_dt")
 _ORDER_COLUMNS = ("order_id", "service_request", "total_price")
 
 MONTHLY_REPAIRS = MergedTable.of_totals("monthly_repairs", ["plane", "resolution_month"])
-WAITING_ORDERS = MergedTable.of_totals("waiting_orders", [_REQUEST])
+# Orders leave by an entry with the opposite sign, and a request's entries go once they cancel.
+_WAITING = MergedTable.of_totals("waiting_orders", [_REQUEST])
+WAITING_ORDERS = MergedTable(
+    _WAITING.name, lambda rows: _WAITING.fold(rows).where("order_count != 0 OR spend != 0")
+)
 ARRIVED_REQUESTS = "arrived_requests"
 
 
@@ -42,7 +46,9 @@ def keep_monthly_repairs(
     arrivals = stack([first_copies(orders, *_ORDER_COLUMNS), requests.select(*_REQUEST_COLUMNS)])
     with store.change() as draft:
         if not draft.has(MONTHLY_REPAIRS.name):
-            _match(draft, none_of(arrivals))
+            nothing = none_of(arrivals)
+            WAITING_ORDERS.merge(draft, spend_by_request(nothing))
+            _match(draft, nothing)
     return publish_batches(arrivals, store, MONTHLY_REPAIRS.name, _match, every)
 
 
@@ -68,13 +74,19 @@ def stream_repair_costs(
 
 
 def _match(draft: Draft, batch: DataFrame) -> None:
-    """Book the new and the waiting orders whose request is now there, and hold the others."""
+    """Book the new and the waiting orders whose request is now there, and hold the others.
+
+    Of the stored requests and waiting orders, only those near the batch's own keys are read.
+    """
     is_order = F.col("order_id").isNotNull()
-    draft.append(ARRIVED_REQUESTS, batch.where(~is_order).select(*_REQUEST_COLUMNS))
-    WAITING_ORDERS.merge(draft, spend_by_request(batch.where(is_order)))
+    arrived = draft.append(ARRIVED_REQUESTS, batch.where(~is_order).select(*_REQUEST_COLUMNS))
+    waiting = near_keys(draft.scan(WAITING_ORDERS.name), arrived, _REQUEST)
+    released = WAITING_ORDERS.fold(waiting.join(arrived, _REQUEST, "left_semi"))
+    ordered = spend_by_request(batch.where(is_order))
+    touched = batch.select(F.coalesce("service_request", _REQUEST).alias(_REQUEST))
+    requests = near_keys(draft.scan(ARRIVED_REQUESTS), touched, _REQUEST)
 
-    pieces = draft.scan(WAITING_ORDERS.name)
-    requests = narrow_to(draft.scan(ARRIVED_REQUESTS), pieces, [_REQUEST], pieces.count())
+    pieces = ordered.unionByName(released)
     booked = pieces.join(requests.dropna(subset="resolution_dt"), _REQUEST).select(
         "plane",
         month_start("resolution_dt").alias("resolution_month"),
@@ -82,5 +94,5 @@ def _match(draft: Draft, batch: DataFrame) -> None:
         F.col("spend").alias("repair_costs"),
     )
     MONTHLY_REPAIRS.merge(draft, booked)
-    unmatched = pieces.join(requests, _REQUEST, "left_anti")
-    draft.replace(WAITING_ORDERS.name, WAITING_ORDERS.fold(unmatched))
+    leaving = released.withColumns({name: -F.col(name) for name in ("order_count", "spend")})
+    WAITING_ORDERS.merge(draft, ordered.join(requests, _REQUEST, "left_anti").unionByName(leaving))

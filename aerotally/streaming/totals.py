@@ -11,8 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, hour_start, moment_sql
 from aerotally.operators.combine import events
 from aerotally.operators.flights import is_completed
-from aerotally.operators.sales import address_sales, customer_sales, flight_sales, with_sales
-from aerotally.operators.skew import narrow_to
+from aerotally.operators.sales import (
+    address_sales,
+    buyers,
+    customer_sales,
+    flight_sales,
+    with_sales,
+)
+from aerotally.operators.skew import near_keys
 from aerotally.sources.dataset import Dataset
 from aerotally.sources.merged import MergedTable
 from aerotally.sources.opening import Source, open_dataset, open_store
@@ -52,7 +58,10 @@ def keep_flight_totals(
     FLIGHT_TOTALS.start_with(store, with_sales(completed, none_of(tickets)))
 
     def gains(fresh: DataFrame) -> DataFrame:
-        return flight_sales(fresh).join(completed, "flight_number")
+        sold = fresh.select(F.col("flight").alias("flight_number"))
+        return flight_sales(fresh).join(
+            near_keys(completed, sold, "flight_number"), "flight_number"
+        )
 
     return _add_up(first_copies(tickets, *_FLIGHT_SALE), gains, FLIGHT_TOTALS, store, every)
 
@@ -66,9 +75,10 @@ def keep_address_totals(
     ADDRESS_TOTALS.start_with(store, idle)
 
     def gains(fresh: DataFrame) -> DataFrame:
-        sales = customer_sales(fresh, reservations)
-        buying = narrow_to(accounts, sales, ["customer_id"], at_most=fresh.count())
-        return address_sales(buying, sales, "inner")
+        booked = fresh.select(F.col("reservation").alias("reservation_id"))
+        touched = near_keys(reservations, booked, "reservation_id")
+        buying = near_keys(accounts, buyers(touched), "customer_id")
+        return address_sales(buying, customer_sales(fresh, touched), "inner")
 
     reserved = tickets.where(F.col("reservation").isNotNull())
     return _add_up(first_copies(reserved, *_RESERVED_SALE), gains, ADDRESS_TOTALS, store, every)
