@@ -9,7 +9,7 @@ from aerotally.operators.children import likely_children
 from aerotally.operators.fleet import by_plane
 from aerotally.operators.flights import on_flights, with_km
 from aerotally.operators.sales import buyers
-from aerotally.operators.skew import skewed_join, with_children
+from aerotally.operators.skew import broadcast_if_few, skewed_join, with_children
 from aerotally.sources.dataset import Dataset
 from aerotally.sources.opening import Source, open_dataset
 
@@ -39,21 +39,29 @@ def customer_reservations(
     flight and plane all exist.
     """
     data = open_dataset(spark, source)
-    flights = with_km(data.with_computed("flights"), data.table("airports"))
-    return _itineraries(data, flights, customer).select(
-        "customer_id",
-        "reservation_id",
-        "ticket_number",
-        *_TICKET_COLUMNS,
-        *_FLIGHT_COLUMNS,
-        F.col("km").alias("distance_km"),
+    return _described(data, _bought(data, customer))
+
+
+def itineraries_to_filter(data: Dataset) -> DataFrame:
+    """`customer_reservations` of all customers, planned for a filter on the customer to follow.
+
+    Tickets meet their reservation before copies are looked for. So while the reservations are few
+    enough to broadcast, no other customer's tickets are shuffled.
+    """
+    reservations = buyers(data.table("reservations"))
+    tickets = data.scan("tickets").select(
+        "ticket_number", "reservation", *_TICKET_COLUMNS, "flight"
+    )
+    bought = skewed_join(
+        tickets, broadcast_if_few(reservations, reservations.count()), "reservation"
     )
+    return _described(data, data.without_copies("tickets", bought))
 
 
 def reserved_seats(spark: SparkSession, source: Source) -> DataFrame:
     """Which customer holds a seat on which flight and plane: whom to tell of a change of plane."""
     data = open_dataset(spark, source)
-    return _itineraries(data, data.table("flights")).select(
+    return _with_flights(data, _bought(data), data.table("flights")).select(
         "customer_id", "reservation_id", "ticket_number", "flight_number", "plane", "model"
     )
 
@@ -71,8 +79,20 @@ def customer_tickets(spark: SparkSession, source: Source) -> DataFrame:
     return statement.select("customer_id", "email", "reservation_id", "ticket_number", "price")
 
 
-def _itineraries(data: Dataset, flights: DataFrame, customer: int | None = None) -> DataFrame:
-    """Reservations joined to their tickets, the given flights and those flights' planes."""
+def _described(data: Dataset, bought: DataFrame) -> DataFrame:
+    flights = with_km(data.with_computed("flights"), data.table("airports"))
+    return _with_flights(data, bought, flights).select(
+        "customer_id",
+        "reservation_id",
+        "ticket_number",
+        *_TICKET_COLUMNS,
+        *_FLIGHT_COLUMNS,
+        F.col("km").alias("distance_km"),
+    )
+
+
+def _bought(data: Dataset, customer: int | None = None) -> DataFrame:
+    """The reserved tickets of every customer, or of one, with the ``customer_id``."""
     reservations = data.table("reservations")
     if customer is None:
         tickets = data.table("tickets", "ticket_number", "reservation", *_TICKET_COLUMNS, "flight")
@@ -81,6 +101,10 @@ def _itineraries(data: Dataset, flights: DataFrame, customer: int | None = None)
         tickets = likely_children(
             data, "tickets", "reservation", reservations, *_TICKET_COLUMNS, "flight"
         )
-    bought = skewed_join(tickets, buyers(reservations), "reservation")
+    return skewed_join(tickets, buyers(reservations), "reservation")
+
+
+def _with_flights(data: Dataset, bought: DataFrame, flights: DataFrame) -> DataFrame:
+    """Bought tickets joined to the given flights and those flights' planes."""
     served = flights.join(by_plane(data.table("planes")), "plane")
     return on_flights(bought, served).withColumnRenamed("reservation", "reservation_id")

@@ -1,17 +1,19 @@
 """Making the tables and reports available to Spark SQL.
 
-Everything is temporary, holds no copy of any rows, and is replaced by registering again. With
-``now=None`` the functions and views follow the clock.
+Everything is temporary, and is replaced by registering again. With ``now=None`` the functions and
+views follow the clock.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from aerotally.functions.money import MONEY_TOTAL
-from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, moment_sql
+from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, midnight, moment_sql
 from aerotally.operators.flights import with_km
-from aerotally.plans.customers.bookings import customer_reservations
+from aerotally.operators.running_totals import running_totals, total_between_sql
+from aerotally.plans.customers.bookings import itineraries_to_filter
 from aerotally.plans.customers.value import customer_activity
 from aerotally.plans.fleet.status import fleet_status
 from aerotally.plans.maintenance.costs import request_spend
@@ -61,12 +63,25 @@ def register_scalar_functions(
     """Register ``flight_length(flight)``, ``km_flown`` and ``repair_costs(plane, start, end)``.
 
     They follow the jobs of the same names; start and end may be null or left out. Spark turns a
-    call on a column into joins, so nothing runs once per row.
+    call on a column into joins, so nothing runs once per row, and a call costs two running totals
+    however long its window is.
     """
     data = open_dataset(spark, source)
-    lengths, spend = f"{VIEW_PREFIX}flight_lengths", f"{VIEW_PREFIX}request_spend"
-    with_km(data.table("flights"), data.table("airports")).createOrReplaceTempView(lengths)
-    request_spend(spark, data).createOrReplaceTempView(spend)
+    flights, fleet = data.table("flights"), data.keys("planes").toDF("plane")
+    measured = with_km(flights, data.table("airports"))
+    lengths, km, spend = (
+        VIEW_PREFIX + name for name in ("flight_lengths", "km_totals", "spend_totals")
+    )
+    measured.createOrReplaceTempView(lengths)
+    # As decimals, running totals cancel exactly.
+    flown = measured.select("plane", "arrival_dt_tm", F.col("km").cast("decimal(18,12)"))
+    spent = request_spend(spark, data).select("plane", midnight("resolution_dt"), "spend")
+    for view, amounts, like in (
+        (km, flown, flights),
+        (spend, spent, data.table("service_requests")),
+    ):
+        in_fleet = amounts.join(fleet, "plane", "left_semi")
+        running_totals(in_fleet, like.select("plane")).createOrReplaceTempView(view)
 
     clock = moment_sql(now)
     parameters = (
@@ -74,24 +89,14 @@ def register_scalar_functions(
         "window_start TIMESTAMP_NTZ DEFAULT NULL, window_end TIMESTAMP_NTZ DEFAULT NULL"
     )
     start = f"coalesce(window_start, {clock} - INTERVAL 1 YEAR)"
-    # Spark would set a bare `plane = ...` aside, and then pair every row with every window asked
-    # for. Compared as bytes, the plane stays in that join as its key.
-    same_plane = "binary(plane) = binary(upper(rtrim(plane_code)))"
+    plane = "upper(rtrim(plane_code))"
+    distance = total_between_sql(km, plane, start, f"least(window_end, {clock})")
+    costs = total_between_sql(spend, plane, start, f"coalesce(window_end, {clock})")
     definitions = (
         f"""flight_length(flight_no BIGINT) RETURNS DOUBLE
             RETURN (SELECT max(km) FROM {lengths} WHERE flight_number = flight_no)""",
-        f"""km_flown({parameters}) RETURNS DOUBLE
-            RETURN coalesce((
-                SELECT sum(km) FROM {lengths}
-                WHERE {same_plane}
-                  AND arrival_dt_tm >= {start}
-                  AND arrival_dt_tm <= least(window_end, {clock})), 0)""",
-        f"""repair_costs({parameters}) RETURNS {MONEY_TOTAL}
-            RETURN coalesce((
-                SELECT sum(spend) FROM {spend}
-                WHERE {same_plane}
-                  AND resolution_dt >= {start}
-                  AND resolution_dt <= coalesce(window_end, {clock})), 0)""",
+        f"km_flown({parameters}) RETURNS DOUBLE RETURN coalesce({distance}, 0)",
+        f"repair_costs({parameters}) RETURNS {MONEY_TOTAL} RETURN coalesce({costs}, 0)",
     )
     for definition in definitions:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
@@ -103,15 +108,15 @@ def register_table_functions(spark: SparkSession, source: Source) -> None:
     Each takes one key and yields the other columns of the job of the same name.
     """
     data = open_dataset(spark, source)
-    keyed_jobs = (
-        (customer_reservations, "customer_id"),
-        (flight_manifest, "flight_number"),
-        (crew_assignments, "employee_id"),
+    results = (
+        ("customer_reservations", "customer_id", itineraries_to_filter(data)),
+        ("flight_manifest", "flight_number", flight_manifest(spark, data)),
+        ("crew_assignments", "employee_id", crew_assignments(spark, data)),
     )
-    for job, key in keyed_jobs:
-        view = VIEW_PREFIX + job.__name__
-        job(spark, data).createOrReplaceTempView(view)
+    for name, key, rows in results:
+        view = VIEW_PREFIX + name
+        rows.createOrReplaceTempView(view)
         spark.sql(
-            f"""CREATE OR REPLACE TEMPORARY FUNCTION {job.__name__}(wanted BIGINT) RETURNS TABLE
+            f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(wanted BIGINT) RETURNS TABLE
                 RETURN SELECT * EXCEPT ({key}) FROM {view} WHERE {key} = wanted"""
         )

@@ -1,6 +1,7 @@
 """Properties of the query plans that decide whether the jobs hold up on large data."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -8,7 +9,9 @@ from aerotally import Extract, Store
 from aerotally.jobs import all_jobs
 from aerotally.operators.flights import with_km
 from aerotally.plans.loading.tables import replace_table
-from tests.compare import final_plan, rows_of
+from aerotally.plans.sql_api.register import register_scalar_functions, register_table_functions
+from tests.compare import final_plan, rows_made_by, rows_of
+from tests.extracts import rows, write_extract
 
 JOBS = all_jobs()
 
@@ -66,3 +69,36 @@ def test_routes_are_broadcast_only_while_there_are_few_airports(spark, awkward,
     assert "Broadcast" in final_plan(few)
     assert "Broadcast" not in final_plan(many)
     assert rows_of(few) == rows_of(many)
+
+
+def test_a_call_for_one_customer_shuffles_only_their_tickets(spark, awkward):
+    register_table_functions(spark, awkward)
+    data = Extract(spark, awkward)
+    own = data.scan("reservations").where("customer = 2").toDF("reservation", "customer")
+    call = spark.sql("SELECT * FROM customer_reservations(2)")
+    shuffled = rows_made_by(call, "^Exchange", mentioning="reservation")
+    assert shuffled <= data.scan("tickets").join(own, "reservation").count() < 100
+
+
+def test_a_literal_plane_reaches_the_scan_of_a_sql_function(spark, awkward):
+    register_scalar_functions(spark, awkward)
+    assert "EqualTo(plane,N1)" in final_plan(spark.sql("SELECT km_flown('n1 ')"))
+
+
+def test_a_window_per_flight_costs_the_same_however_many_flights_there_are(spark, tmp_path):
+    def joined_per_flight(count):
+        times = [(n, datetime(2023, 1, 1) + timedelta(hours=n)) for n in range(count)]
+        extract = write_extract(
+            tmp_path / str(count),
+            airports=rows("iata_code lon", ("AAA", 0), ("BBB", 1)),
+            planes=rows("registration_number", ("N1",)),
+            flights=rows("flight_number arrival_dt_tm", *times),
+        )
+        register_scalar_functions(spark, extract)
+        legs = "round(km_flown(plane, '1800-01-01', arrival_dt_tm) / 111.319491)"
+        so_far = Extract(spark, extract).scan("flights").selectExpr("flight_number + 1", legs)
+        joined = rows_made_by(so_far, "Join")
+        assert all(expected == found for expected, found in rows_of(so_far))
+        return joined / count
+
+    assert joined_per_flight(1000) <= 1.05 * joined_per_flight(500) < 10

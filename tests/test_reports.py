@@ -196,3 +196,18 @@ def test_registering_again_replaces_the_clock(spark, carrier):
         register_views(spark, carrier, now=now)
         register_scalar_functions(spark, carrier, now=now)
         assert rows_of(spark.sql(query)) == [expected]
+
+
+def test_a_plane_outside_the_fleet_has_nothing_in_sql_as_in_python(spark, tmp_path):
+    extract = write_extract(
+        tmp_path,
+        airports=rows("iata_code lon", ("AAA", 0), ("BBB", 1)),
+        flights=rows("flight_number", (1,)),
+        service_requests=rows("service_request_number resolution_dt", (1, "2024-05-01")),
+        part_orders=rows("order_id service_request", (1, 1)),
+    )
+    register_scalar_functions(spark, extract)
+    called = spark.sql("SELECT km_flown('N1'), repair_costs('N1'), flight_length(1)")
+    assert rows_of(called) == [(0, 0, approx(EAST_KM))]
+    for job in (km_flown, repair_costs):
+        assert rows_of(job(spark, extract, plane="N1")) == [("N1", 0)]
