@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.money import or_zero
@@ -14,7 +14,9 @@ from aerotally.plans.models.periods import FIRST_FORECAST_MONTH
 from aerotally.sources.opening import Source, open_dataset
 from aerotally.sources.scratch import materialize
 
-_HISTORY_MONTHS = 24
+_HALF_LIFE_MONTHS = 48
+# How much of an airport's share rests on its total, of which every month is a part.
+_WEIGHT_OF_TOTAL = 0.1
 
 
 def airport_demand_forecast(
@@ -28,8 +30,8 @@ def airport_demand_forecast(
 
     One airport's month is too noisy to carry a season of its own. So the forecast is the network's
     level for that time of year, times the airport's usual share of the network. Both are taken
-    from the two years before ``first_month``. It aims at an airport's typical month, so the
-    forecasts add up to less than the network's expected total.
+    from all months before ``first_month``, and recent ones weigh more. It aims at an airport's
+    typical month, so the forecasts add up to less than the network's expected total.
     """
     data = open_dataset(spark, source)
     start = F.lit(first_month.replace(day=1))
@@ -42,7 +44,7 @@ def airport_demand_forecast(
         .agg(F.sum("count").alias("tickets"))
         .join(airports, "iata_code")
     )
-    history = demand.where(F.col("month").between(-_HISTORY_MONTHS, -1))
+    history = demand.where(F.col("month") < 0)
     network = history.groupBy("month").agg(F.sum("tickets").alias("network_tickets"))
     horizon = F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
     return (
@@ -60,15 +62,20 @@ def airport_demand_forecast(
 
 
 def _usual_shares(history: DataFrame, network: DataFrame) -> DataFrame:
-    """Each airport's ``share``: the mean of the middle half of its monthly shares.
+    """Each airport's ``share``: mostly the mean of the middle half of its monthly shares.
 
-    That ignores the odd charter, and gives 0 to an airport that is idle in most months.
+    That ignores the odd charter. The rest is its share of all tickets, so that an airport which is
+    idle in most months still differs from one that was never served.
     """
     count = network.agg(F.count("*").cast("int")).scalar()
+    all_tickets = network.agg(F.sum(_recency() * F.col("network_tickets"))).scalar()
     shares = (
         history.join(network, "month")
         .groupBy("iata_code")
-        .agg(F.collect_list(F.col("tickets") / F.col("network_tickets")).alias("shares"))
+        .agg(
+            F.collect_list(F.col("tickets") / F.col("network_tickets")).alias("shares"),
+            F.sum(_recency() * F.col("tickets")).alias("tickets"),
+        )
         .withColumn("count", count)
     )
     idle = F.array_repeat(F.lit(0.0), F.col("count") - F.size("shares"))
@@ -76,13 +83,18 @@ def _usual_shares(history: DataFrame, network: DataFrame) -> DataFrame:
     kept = F.col("count") - 2 * trimmed
     middle = F.slice(F.concat(idle, F.sort_array("shares")), trimmed + 1, kept)
     total = F.aggregate(middle, F.lit(0.0), lambda subtotal, share: subtotal + share)
-    return shares.select("iata_code", (total / kept).alias("share"))
+    usual, overall = total / kept, F.col("tickets") / all_tickets
+    return shares.select("iata_code", (usual + _WEIGHT_OF_TOTAL * (overall - usual)).alias("share"))
+
+
+def _recency() -> Column:
+    return F.pow(2.0, F.col("month") / _HALF_LIFE_MONTHS)
 
 
 def _seasonal_levels(network: DataFrame) -> DataFrame:
     """The network's ``level`` per target month, from that calendar month and its neighbours."""
     apart = F.pmod(F.col("target") - F.col("month"), F.lit(12))
-    weight = F.greatest(2 - F.least(apart, 12 - apart), F.lit(0))
+    weight = _recency() * F.greatest(2 - F.least(apart, 12 - apart), F.lit(0))
     in_season = F.try_divide(F.sum(weight * F.col("network_tickets")), F.sum(weight))
     level = F.coalesce(in_season, F.avg("network_tickets"))
     return network.groupBy(F.col("target").alias("month")).agg(level.alias("level"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.money import or_zero, zero_filled
-from aerotally.functions.temporal import moment
 from aerotally.operators.fleet import by_plane
+from aerotally.operators.flights import completed_flights
 from aerotally.plans.models.periods import FORECAST_THROUGH, LEARN_BEFORE
 from aerotally.sources.opening import Source, open_dataset
 from aerotally.sources.scratch import materialize
@@ -19,7 +19,6 @@ from aerotally.sources.scratch import materialize
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _WORD_SLOTS = 2**16
 _SMOOTHING = 0.05
-_LOOK_BACK = timedelta(days=730)
 
 
 def request_priority_model(
@@ -58,48 +57,37 @@ def plane_fault_forecast(
 ) -> DataFrame:
     """Each plane's forecast and actual service requests from ``cutoff`` ``through`` a later day.
 
-    The forecast blends the plane's own rate over the two years before the cutoff with the rate
+    The forecast blends the plane's own rate over all time before the cutoff with the rate
     that the fleet shows for its amount of flying (Bühlmann credibility). The more planes differ
     beyond chance, the more their own record counts.
     """
     data = open_dataset(spark, source)
-    since = cutoff - _LOOK_BACK
-    created, arrived = F.col("creation_dt"), F.col("arrival_dt_tm")
-    is_recent = (created >= since) & (created < cutoff)
-    use = (
-        data.table("flights")
-        .where(arrived < moment(cutoff))
-        .groupBy("plane")
-        .agg(F.count("*").alias("past_flights"), F.count_if(arrived >= moment(since)).alias("use"))
+    created, is_past = F.col("creation_dt"), F.col("creation_dt") < cutoff
+    requests = data.table("service_requests")
+    use = completed_flights(data, cutoff).groupBy("plane").agg(F.count("*").alias("past_flights"))
+    reports = requests.groupBy("plane").agg(
+        F.count_if(is_past).alias("past_requests"),
+        F.count_if(created.between(cutoff, through)).alias("actual_requests"),
     )
-    reports = (
-        data.table("service_requests")
-        .groupBy("plane")
-        .agg(
-            F.count_if(created < cutoff).alias("past_requests"),
-            F.count_if(created.between(cutoff, through)).alias("actual_requests"),
-            F.count_if(is_recent).alias("faults"),
-            F.min(F.when(created < cutoff, created)).alias("first_report"),
-        )
-    )
-    shown = ["past_flights", "past_requests", "actual_requests"]
     fleet = materialize(
         by_plane(data.table("planes", "registration_number"))
         .join(use, "plane", "left")
         .join(reports, "plane", "left")
-        .withColumns(zero_filled(*shown, "use", "faults"))
+        .withColumns(zero_filled("past_flights", "past_requests", "actual_requests"))
     )
+    faults, flights = F.col("past_requests"), F.col("past_flights")
     fit = fleet.agg(
-        or_zero(F.avg("faults")).alias("faults"),
-        or_zero(F.avg("use")).alias("use"),
-        or_zero(F.regr_slope("faults", "use")).alias("slope"),
-        or_zero(F.var_pop("faults") * (1 - or_zero(F.regr_r2("faults", "use")))).alias("scatter"),
-        F.greatest(F.min("first_report"), F.lit(since)).alias("observed_from"),
+        or_zero(F.avg(faults)).alias("faults"),
+        or_zero(F.avg(flights)).alias("flights"),
+        or_zero(F.regr_slope(faults, flights)).alias("slope"),
+        or_zero(F.var_pop(faults) * (1 - or_zero(F.regr_r2(faults, flights)))).alias("scatter"),
     ).head()
+    # The records reach back about twice their median age, which a stray old date does not move.
+    (median_age,) = requests.where(is_past).agg(F.median(F.datediff(F.lit(cutoff), created))).head()
 
     # Pure chance would scatter the counts by their mean; the excess is real difference.
     credibility = 1 - fit.faults / fit.scatter if fit.scatter > fit.faults else 0.0
-    typical = F.greatest(fit.faults + fit.slope * (F.col("use") - fit.use), F.lit(0.0))
-    blended = credibility * F.col("faults") + (1 - credibility) * typical
-    stretch = ((through - cutoff).days + 1) / (cutoff - fit.observed_from).days
-    return fleet.select("plane", *shown, (blended * stretch).alias("predicted_requests"))
+    typical = F.greatest(fit.faults + fit.slope * (flights - fit.flights), F.lit(0.0))
+    blended = credibility * faults + (1 - credibility) * typical
+    stretch = ((through - cutoff).days + 1) / (2 * (median_age or 1))
+    return fleet.withColumn("predicted_requests", blended * stretch)

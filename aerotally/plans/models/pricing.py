@@ -13,8 +13,16 @@ from aerotally.functions.money import or_zero
 from aerotally.functions.temporal import MINUTES_PER_DAY, SNAPSHOT_TIME, Moment, completed_years
 from aerotally.operators.children import likely_children
 from aerotally.operators.fleet import by_plane
-from aerotally.operators.flights import ROUTE, is_completed, on_flights, with_km
+from aerotally.operators.flights import (
+    ROUTE,
+    between_known_airports,
+    completed_flights,
+    is_completed,
+    on_flights,
+    with_km,
+)
 from aerotally.operators.skew import skewed_join
+from aerotally.sources.dataset import Dataset
 from aerotally.sources.opening import Source, open_dataset
 from aerotally.sources.scratch import materialize
 
@@ -38,11 +46,7 @@ def flight_duration_model(
     """
     data = open_dataset(spark, source)
     model = ["manufacturer", "model"]
-    flights = (
-        with_km(data.with_computed("flights"), data.table("airports"))
-        .where(F.col("km").isNotNull())
-        .join(by_plane(data.table("planes")), "plane", "left")
-    )
+    flights = _with_distance(data, now).join(by_plane(data.table("planes")), "plane", "left")
     flown = flights.where(is_completed(now) & F.col("duration").between(1, MINUTES_PER_DAY))
     slope = or_zero(F.when(F.stddev_pop("km") >= _MIN_SPREAD_KM, F.regr_slope("duration", "km")))
     line = F.struct(slope.alias("per_km"), (F.avg("duration") - slope * F.avg("km")).alias("fixed"))
@@ -77,13 +81,14 @@ def fare_model(spark: SparkSession, source: Source, *, now: Moment = SNAPSHOT_TI
         "is_reserved": F.col("reservation").isNotNull(),
     }
 
+    measured = _with_distance(data, now)
+
     def fares(which: Column) -> DataFrame:
         flights = data.table("flights").where(which)
-        measured = with_km(flights, data.table("airports")).where(F.col("km").isNotNull())
         tickets = likely_children(
             data, "tickets", "flight", flights, "price", "birth_dt", "reservation"
         )
-        return on_flights(tickets.where(F.col("price") > 0), measured).withColumns(traits)
+        return on_flights(tickets.where("price > 0"), measured.where(which)).withColumns(traits)
 
     # Least squares on the weighted means of like tickets equals least squares on the tickets.
     cells = materialize(
@@ -102,6 +107,14 @@ def fare_model(spark: SparkSession, source: Source, *, now: Moment = SNAPSHOT_TI
     )
 
 
+def _with_distance(data: Dataset, now: Moment) -> DataFrame:
+    """The flights between listed airports; one without a valid position makes ``km`` the usual."""
+    airports = data.table("airports")
+    (usual,) = with_km(completed_flights(data, now), airports).agg(F.round(F.avg("km"), 3)).head()
+    flights = between_known_airports(data.with_computed("flights"), airports)
+    return with_km(flights, airports).fillna({"km": usual or 0.0})
+
+
 def _fare_terms() -> list[Column]:
     reach = F.log1p("km")
     months = [F.col("month") == month for month in range(2, 13)]

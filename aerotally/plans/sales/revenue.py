@@ -5,22 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.functions.money import MONEY, money_sum, or_zero
+from aerotally.functions.money import money_sum, or_zero
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment
 from aerotally.operators.fleet import by_plane
-from aerotally.operators.flights import ROUTE, is_completed, on_flights, with_km
+from aerotally.operators.flights import ROUTE, completed_flights, on_flights, with_km
 from aerotally.operators.quantiles import exact_percentiles
 from aerotally.operators.sales import with_sales
 from aerotally.sources.opening import Source, open_dataset
 from aerotally.sources.scratch import materialize
 
 ALL_VALUES = "*"
-FARE_PERCENTS = {"p50": 50, "p90": 90, "p99": 99}
-
-# A sketched quantile is off by at most one in this many positions.
-_SKETCH_ACCURACY = 1000
-# From here on, an amount with four decimals has more digits than a double is sure to keep.
-_TOO_WIDE_FOR_DOUBLE = 10**11
+FARE_PERCENTS = {"min_price": 0, "max_price": 100, "p50": 50, "p90": 90, "p99": 99}
 
 
 def flight_revenue(
@@ -31,7 +26,7 @@ def flight_revenue(
     Tickets count with or without a reservation. An empty flight shows 0 and 0.
     """
     data = open_dataset(spark, source)
-    completed = with_km(data.table("flights").where(is_completed(now)), data.table("airports"))
+    completed = with_km(completed_flights(data, now), data.table("airports"))
     return with_sales(completed, data.table("tickets", "flight", "price")).select(
         "flight_number",
         "plane",
@@ -60,7 +55,7 @@ def route_revenue_rollup(
     columns that a subtotal spans hold ``*``.
     """
     data = open_dataset(spark, source)
-    completed = with_km(data.table("flights").where(is_completed(now)), data.table("airports"))
+    completed = with_km(completed_flights(data, now), data.table("airports"))
     flights = (
         with_sales(completed, data.table("tickets", "flight", "price"))
         .join(by_plane(data.table("planes")), "plane", "left")
@@ -90,28 +85,14 @@ def route_revenue_rollup(
 
 
 def approx_fare_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Each route's exact fare range, and its median, 90% and 99% fares from a mergeable sketch.
+    """Each route's fare range, and its median, 90% and 99% fares.
 
-    Every quantile is a fare that was really paid on the route. Spark's sketch works in doubles,
-    so a route with a fare too large for one gets exact quantiles instead.
+    All come from the route's histogram of fares, so each is exact and was really paid there.
     """
     data = open_dataset(spark, source)
-    fares = on_flights(data.table("tickets", "flight", "price"), data.table("flights"))
-    shares = [percent / 100 for percent in FARE_PERCENTS.values()]
-    sketch = F.percentile_approx(F.col("price").cast("double"), shares, _SKETCH_ACCURACY)
-    routes = materialize(
-        fares.groupBy(*ROUTE).agg(
-            F.count("*").alias("tickets_sold"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            sketch.alias("at"),
-        )
+    flights = data.table("flights", "flight_number", *ROUTE)
+    fares = materialize(
+        on_flights(data.table("tickets", "flight", "price"), flights).drop("flight_number")
     )
-    is_wide = F.greatest(F.abs("min_price"), F.abs("max_price")) >= _TOO_WIDE_FOR_DOUBLE
-    quantiles = {name: F.col("at")[i].cast(MONEY) for i, name in enumerate(FARE_PERCENTS)}
-    sketched = routes.where(~is_wide).withColumns(quantiles).drop("at")
-    wide = routes.where(is_wide).drop("at")
-    if wide.isEmpty():
-        return sketched
-    exact = exact_percentiles(fares.join(wide, ROUTE, "left_semi"), ROUTE, "price", FARE_PERCENTS)
-    return sketched.unionByName(wide.join(exact.drop("row_count"), ROUTE))
+    quantiles = exact_percentiles(fares, ROUTE, "price", FARE_PERCENTS, sized_like=fares)
+    return quantiles.withColumnRenamed("row_count", "tickets_sold")

@@ -22,7 +22,8 @@ TIMED_FLIGHTS = f"""
     (SELECT *, arrival_dt_tm < '2024-06-01 12:00' AS completed
      FROM ({statement("measured_flights")})
      JOIN ({statement("flight_duration")}) USING (flight_number)
-     WHERE km IS NOT NULL)"""
+     WHERE origin IN (SELECT iata_code FROM airports)
+       AND destination IN (SELECT iata_code FROM airports))"""
 TICKETS = "(SELECT DISTINCT * FROM tickets)"
 
 on_samples_and_awkward_rows = pytest.mark.parametrize("extract", ["medium", "large", "awkward"])
@@ -217,3 +218,23 @@ def test_predictions_are_null_only_without_anything_to_learn_from(spark, tmp_pat
     for job, learned in lessons.items():
         [(*_, predicted)] = rows_of(job(spark, extract))
         assert math.isclose(predicted, learned) if examples else predicted is None
+
+
+def test_history_of_any_age_counts_in_both_forecasts(spark, tmp_path):
+    recent = [(month, "BBB", f"2023-{month:02d}-01") for month in range(1, 13)]
+    extract = write_extract(
+        tmp_path,
+        airports=rows("iata_code", ("AAA",), ("BBB",), ("CCC",)),
+        planes=rows("registration_number", ("N1",), ("N2",)),
+        flights=rows("flight_number origin departure_dt_tm", (0, "AAA", "2019-04-01"), *recent),
+        tickets=rows("ticket_number flight", *((number, number % 13) for number in range(130))),
+        service_requests=rows(
+            "service_request_number plane creation_dt", *(
+                (n, "N2", "2019-04-01") for n in range(120)
+            )
+        ),
+    )
+    demand = {row[0]: row[-1] for row in rows_of(airport_demand_forecast(spark, extract))}
+    assert demand["BBB"] > demand["AAA"] > demand["CCC"] == 0
+    faults = {row[0]: row[-1] for row in rows_of(plane_fault_forecast(spark, extract))}
+    assert faults["N2"] > 1 > faults["N1"]
