@@ -10,6 +10,7 @@ from aerotally.operators.combine import events, stack
 from aerotally.operators.fleet import open_requests_by_plane, unresolved
 from aerotally.operators.lines import submitted_rows
 from aerotally.operators.skew import skewed_join
+from aerotally.operators.roster import ROSTER, missing_workers
 from aerotally.sources.opening import Source, open_dataset
 from aerotally.sources.schema import MAINTENANCE_TASKS
 
@@ -27,7 +28,10 @@ def open_service_requests(spark: SparkSession, source: Source) -> DataFrame:
 def request_waiting_days(
     spark: SparkSession, source: Source, *, now: Moment | None = SNAPSHOT_TIME
 ) -> DataFrame:
-    """How long each request has waited: until it was resolved, or until now if it has not been."""
+    """How long each request has waited: until it was resolved, or until now if it has not been.
+
+    One that is dated as resolved before it was created has waited 0 days.
+    """
     until = clamp_to_now(midnight("resolution_dt"), moment(now))
     return (
         open_dataset(spark, source)
@@ -35,7 +39,7 @@ def request_waiting_days(
         .select(
             "service_request_number",
             until.alias("waited_until"),
-            F.datediff(F.to_date(until), "creation_dt").alias("days_waited"),
+            F.greatest(F.datediff(F.to_date(until), "creation_dt"), F.lit(0)).alias("days_waited"),
         )
     )
 
@@ -87,12 +91,16 @@ def service_backlog_daily(
 
 
 def underqualified_work(spark: SparkSession, source: Source) -> DataFrame:
-    """The workers who reported tasks on a request above their own maintenance level."""
+    """The workers who reported tasks on a request above their own maintenance level.
+
+    Maintenance employees who are not on the roster yet are at level 1.
+    """
     data = open_dataset(spark, source)
     request, worker = "service_request_number", "employee_id"
     tasks = submitted_rows(data, MAINTENANCE_TASKS, "service_request", "maintenance_worker")
     needed = data.table("service_requests", request, "maintenance_level")
-    held = data.table("maintenance_workers", worker, "maintenance_level")
+    roster = data.table(ROSTER)
+    held = roster.unionByName(missing_workers(data.table("employees"), roster))
     return (
         tasks.toDF(request, worker)
         .groupBy(request, worker)
