@@ -1,4 +1,7 @@
-"""Run any job by name, or a SQL query over the registered tables and views."""
+"""Run any job by name, or a SQL query over the registered tables and views.
+
+Any date or time may be given as "clock", as in --now clock or --today clock.
+"""
 
 from __future__ import annotations
 
@@ -22,13 +25,26 @@ from aerotally.sources.opening import Source, open_dataset
 from aerotally.sources.schema import LOAD_LINES, TYPED_INPUTS
 from aerotally.sources.store import Store
 
+# Given for a date or a time, stands for the wall clock's when the command starts.
+CLOCK = "clock"
+
+
+def _read_time(text: str) -> datetime:
+    return datetime.now() if text == CLOCK else datetime.fromisoformat(text)
+
+
+def _read_date(text: str) -> date:
+    return date.today() if text == CLOCK else date.fromisoformat(text)
+
+
 # How an option is read, by the type of the job's parameter. Others cannot be set from here.
 _READERS = {
     "str": str,
+    "str | DataFrame": str,
     "int": int,
-    "date": date.fromisoformat,
-    "datetime": datetime.fromisoformat,
-    "Moment": datetime.fromisoformat,
+    "date": _read_date,
+    "datetime": _read_time,
+    "Moment": _read_time,
 }
 
 

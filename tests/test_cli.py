@@ -1,5 +1,6 @@
 """The command line and the catalogue of jobs."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from aerotally.jobs import all_jobs
 from aerotally.plans.customers.bookings import customer_tickets
 from aerotally.plans.fleet.usage import km_flown
 from tests.compare import assert_as_stated, assert_same_table, rows_of
-from tests.extracts import KEY, lines, write_table
+from tests.extracts import KEY, lines, rows, write_extract, write_table
 
 
 def test_help_lists_every_job(capsys):
@@ -47,6 +48,21 @@ def test_a_new_store_is_filled_by_loading_alone(spark, tmp_path, store_root):
     assert rows_of(customer_tickets(spark, store_root)) == [(1, "ada@mail.test", 1, None, None)]
 
 
+def test_a_load_and_a_report_can_follow_the_clock(spark, tmp_path):
+    extract = write_extract(
+        tmp_path / "in",
+        planes=rows("registration_number", ("N1",)),
+        flights=rows("flight_number arrival_dt_tm", (1, "2024-07-01"), (2, "2999-01-01")),
+        load_lines=lines(("service_requests", ["N1", "1", "1", "Loose latch"])),
+    )
+    started = date.today()
+    main(["load_service_requests", extract, "--today", "clock", "--output", str(tmp_path / "new")])
+    main(["flight_phases", extract, "--now", "clock", "--output", str(tmp_path / "phases")])
+    assert started <= spark.read.parquet(str(tmp_path / "new")).head().creation_dt <= date.today()
+    phases = spark.read.parquet(str(tmp_path / "phases")).select("flight_number", "phase")
+    assert rows_of(phases) == [(1, "completed"), (2, "upcoming")]
+
+
 def test_sql_sees_the_tables(spark, awkward, capsys):
     main(["sql", awkward, "--query", "SELECT count(*) AS tickets FROM carrier_tickets"])
     assert "900" in capsys.readouterr().out
