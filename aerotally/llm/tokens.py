@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,16 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _REMEMBERED_PIECES = 400_000
 _PIECES_PER_CALL = 256
+
+
+def _byte_class(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
 # In UTF-8, every white-space character begins with one of these bytes.
-_WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_MAY_BE_WHITE = _byte_class([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = _byte_class(string.ascii_letters.encode())
+_IS_MARK = _byte_class(string.punctuation.encode())
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
@@ -40,8 +51,8 @@ def encoder_for(definition: str) -> Encoder:
 class Encoder:
     """Encodes batches of texts, asking the tokenizer only about words it has not met lately.
 
-    Byte-level BPE never merges across a blank that precedes a visible character, so texts can be cut
-    there and each distinct piece encoded once. Other kinds of tokenizer are given the whole texts.
+    Byte-level BPE never merges across the edges of words, so texts can be cut there and each distinct
+    piece encoded once. Other kinds of tokenizer are given the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -56,11 +67,9 @@ class Encoder:
         self._by_piece = _is_plain_byte_level(settings)
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._opens_piece = np.ones(256, np.bool_)
-        self._opens_piece[_WHITE_SPACE_LEADS] = False
-        for added in settings["added_tokens"]:
-            self._token_bytes[added["id"]] = len(added["content"].encode())
-            self._opens_piece[added["content"].encode()[0]] = False
+        self._added = [added["content"].encode() for added in settings["added_tokens"]]
+        for added, content in zip(settings["added_tokens"], self._added, strict=True):
+            self._token_bytes[added["id"]] = len(content)
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,21 +78,24 @@ class Encoder:
         ids, bounds = self._in_pieces(texts) if self._by_piece else self._whole(texts.to_pylist())
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _whole(self, texts: list, **options: bool) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
-        found = [encode([text], add_special_tokens=False)[0].ids for text in texts]
+        found = [encode([text], add_special_tokens=False, **options)[0].ids for text in texts]
         lengths = np.array([len(ids) for ids in found], np.int64)
         return np.fromiter(chain.from_iterable(found), np.uint32), bounds_of(lengths)
 
     def _in_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        content = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
+        content = b"".join(texts.cast(pa.large_binary()).to_pylist())
         text_bounds = bounds_of(pc.binary_length(texts).to_numpy())
-        blanks = np.flatnonzero(content[:-1] == ord(" "))
-        is_cut = np.zeros(len(content) + 1, np.bool_)
-        is_cut[blanks] = self._opens_piece[content[blanks + 1]]
+        is_cut = _word_edges(content)
+        for token in self._added:
+            for found in re.finditer(re.escape(token), content):
+                is_cut[max(found.start() - 1, 0) : found.end()] = False
+        # What follows a text's last blank belongs to another text.
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = as_bytes(content, cuts).dictionary_encode()
+        pieces = as_bytes(np.frombuffer(content, np.uint8), cuts).dictionary_encode()
 
         slots = self._slots_of(pieces.dictionary.to_pylist())
         starts, ends = self._bounds[slots], self._bounds[slots + 1]
@@ -96,33 +108,43 @@ class Encoder:
         """Where the ids of distinct pieces are remembered, after encoding the new ones."""
         if len(self._slots) > _REMEMBERED_PIECES:
             self._forget()
-        new = [piece for piece in pieces if piece not in self._slots]
-        opens = self._opens_piece.tolist()
-        joinable, alone = [], []
-        for piece in new:
-            is_word = len(piece) > 1 and piece[0] == ord(" ") and opens[piece[1]]
-            (joinable if is_word else alone).append(piece)
-
-        # Words are encoded many at a time, and their ids told apart by the bytes that they cover.
-        calls = range(0, len(joinable), _PIECES_PER_CALL)
-        ids, _ = self._whole([b"".join(joinable[i : i + _PIECES_PER_CALL]).decode() for i in calls])
-        piece_bounds = bounds_of(np.fromiter(map(len, joinable), np.int64))
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), piece_bounds)
-        self._remember(joinable, ids, bounds)
-        self._remember(alone, *self._whole([piece.decode() for piece in alone]))
-        return np.fromiter(map(self._slots.__getitem__, pieces), np.int64, len(pieces))
-
-    def _remember(self, pieces: list[bytes], ids: np.ndarray, bounds: np.ndarray) -> None:
-        first = len(self._slots)
-        self._slots.update(zip(pieces, range(first, first + len(pieces)), strict=True))
-        self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
+        slots = np.fromiter(map(self._slots.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(slots < 0)
+        new = [pieces[at] for at in unknown.tolist()]
+        slots[unknown] = len(self._slots) + np.arange(len(new))
+        self._slots.update(zip(new, slots[unknown].tolist(), strict=True))
+
+        # Pieces are encoded many at a time, and their ids told apart by the bytes that they cover.
+        words = [piece.decode() for piece in new]
+        calls = [words[at : at + _PIECES_PER_CALL] for at in range(0, len(new), _PIECES_PER_CALL)]
+        ids, _ = self._whole(calls, is_pretokenized=True)
+        piece_ends = np.cumsum(np.fromiter(map(len, new), np.int64))
+        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), piece_ends)
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
+        return slots
 
     def _forget(self) -> None:
         self._slots: dict[bytes, int] = {}
         self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
 
+def _word_edges(content: bytes) -> np.ndarray:
+    """For each offset, whether the byte-level splitter is sure to treat the two sides apart."""
+    text = np.frombuffer(content, np.uint8)
+    is_cut = np.zeros(len(text) + 1, np.bool_)
+    # Before a blank that a visible character follows.
+    at = np.flatnonzero(text[:-1] == ord(" "))
+    is_cut[at] = ~_MAY_BE_WHITE[text[at + 1]]
+    # Between a letter and a punctuation mark.
+    at = np.flatnonzero(np.frombuffer(content.translate(_IS_MARK.tobytes()), np.bool_)[1:])
+    is_cut[at + 1] = _IS_LETTER[text[at]]
+    # Between a lone line break that follows a punctuation mark and a letter.
+    at = np.flatnonzero(text[1:-1] == ord("\n"))
+    is_cut[at + 2] |= _IS_MARK[text[at]] & _IS_LETTER[text[at + 2]]
+    return is_cut
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     reaches_further = [
