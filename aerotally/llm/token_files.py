@@ -33,6 +33,7 @@ from aerotally.sources.scratch import release, scratch_folder
 MAGIC = b"HUFTOK01"
 _HEADER = struct.Struct("<8sII")
 _FRAME = struct.Struct("<IIQI")
+_SHARDS_PER_SUM = 128
 
 
 def write_token_files(
@@ -62,15 +63,15 @@ def write_token_files(
     staged = map_batches(
         ordered,
         _stage,
-        "shard int, path string, n_docs long, n_tokens long, ids array<long>, counts array<long>",
+        "shard int, path string, n_docs long, n_tokens long, counts binary",
         tokenizer=broadcast_tokenizer(spark, tokenizer_path),
         end_id=end_id,
         folder=str(staging),
     )
     staged = settle(staged)
-    lengths = code_lengths(_global_counts(staged), max_code_bits)
+    lengths = code_lengths(_global_counts(staged, shards), max_code_bits)
     written = map_batches(
-        one_task_each(staged.drop("ids", "counts"), "shard"),
+        one_task_each(staged.drop("counts"), "shard"),
         _compress,
         "shard int, file string, n_docs long, n_tokens long, n_bytes long",
         lengths=lengths,
@@ -118,21 +119,27 @@ def _stage(batches: Batches, tokenizer: Broadcast, end_id: int, folder: str) ->
             n_docs += len(docs)
             frames.write(pa.record_batch([docs["doc_id"], as_lists(ids.astype(narrow), bounds)], schema))
     if n_docs:
-        used = np.flatnonzero(counts)
         shard = {"shard": pa.array([TaskContext.get().partitionId()], pa.int32()), "path": [path]}
         totals = {"n_docs": [n_docs], "n_tokens": [counts.sum()]}
-        yield pa.record_batch({**shard, **totals, "ids": [used], "counts": [counts[used]]})
+        yield pa.record_batch({**shard, **totals, "counts": [counts.tobytes()]})
 
 
-def _global_counts(staged: DataFrame) -> np.ndarray:
+def _global_counts(staged: DataFrame, shards: int) -> np.ndarray:
     """How often each id occurs in the corpus: at most one row per vocabulary entry is fetched."""
-    pairs = staged.select(F.inline(F.arrays_zip("ids", "counts")))
-    ids, totals = (c.to_numpy() for c in pairs.groupBy("ids").sum("counts").toArrow().columns)
+    groups = staged.select("counts").coalesce(-(-shards // _SHARDS_PER_SUM))
+    per_task = map_batches(groups, _add_counts, "id long, n long")
+    ids, totals = (column.to_numpy() for column in per_task.groupBy("id").sum("n").toArrow().columns)
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
     counts[ids] = totals
     return counts
 
 
+def _add_counts(batches: Batches) -> Batches:
+    shards = (counts.as_buffer() for batch in batches for counts in batch["counts"])
+    total = np.atleast_1d(sum(np.frombuffer(counts, np.int64) for counts in shards))
+    yield pa.record_batch({"id": np.flatnonzero(total), "n": total[total > 0]})
+
+
 def _compress(batches: Batches, lengths: np.ndarray, block_tokens: int, folder: str) -> Batches:
     code = HuffmanCode(lengths)
     for shards in batches:
