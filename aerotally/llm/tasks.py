@@ -21,11 +21,21 @@ from aerotally.sources.scratch import scratch_folder
 Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
 _PACKAGE_ARCHIVE = "aerotally-tasks.zip"
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
+def prepare_executors(spark: SparkSession) -> None:
+    """Ship this package, and keep Arrow batches small unless the session has chosen their size."""
+    # A batch is held several times over outside the heap, in the JVM and in Python.
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this package even where it is not installed."""
     if any(path.endswith(_PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
         return
@@ -40,7 +50,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **options) -> DataFrame:
     """Run ``task(batches, **options)`` over each partition's Arrow batches."""
-    ship_package(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     return rows.mapInArrow(partial(task, **options), schema)
 
 
@@ -51,7 +61,7 @@ def per_text(docs: DataFrame, measure: Callable[[pa.Array], pa.Array], kind: str
         slices = text_slices([pa.record_batch({"text": texts})])
         return pa.concat_arrays([measure(part["text"]) for part in slices] or [measure(texts)])
 
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     # The mark keeps the optimizer from computing the column a second time for a filter on it.
     return F.arrow_udf(sliced, kind).asNondeterministic()(F.col("text").cast("string"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aerotally.llm.arrays import from_lists, owners, ranges
 from aerotally.llm.tables import one_per_id, settle
-from aerotally.llm.tasks import ship_package
+from aerotally.llm.tasks import prepare_executors
 from aerotally.operators.skew import shuffle_partitions
 from aerotally.sources.scratch import release
 
@@ -52,15 +52,17 @@ def top_k(
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both sides have a unique ``vec_id`` and an integer ``vector``, as `quantize` gives them. A query
-    never finds the candidate with its own id, ties go to the smaller id, and a query with fewer than
-    ``k`` candidates gets them all. A vector that is shorter than another ends in zeros. Vectors so
-    long that a score could pass 2**61 are refused.
+    never finds the candidate with its own id, ties go to the smaller id, and a query with fewer
+    than ``k`` candidates gets them all. A vector that is shorter than another ends in zeros.
+    Vectors so long that a score could pass 2**61 are refused.
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be positive, and a histogram needs two bins")
-    ship_package(queries.sparkSession)
+    prepare_executors(queries.sparkSession)
     asked, query_blocks, query_norm = _pack(queries, query_block, "query_block")
-    offered, candidate_blocks, candidate_norm = _pack(candidates, candidate_block, "candidate_block")
+    offered, candidate_blocks, candidate_norm = _pack(
+        candidates, candidate_block, "candidate_block"
+    )
     if query_norm * candidate_norm >= _LARGEST_SCORE:
         raise ValueError("the inner products do not fit 64 bits; quantize with a smaller scale")
     # By the Cauchy-Schwarz inequality no score lies further from 0.
@@ -95,7 +97,9 @@ def top_k(
 
 def _pack(vectors: DataFrame, block_rows: int, name: str) -> tuple[DataFrame, int, float]:
     """Blocks of about ``block_rows`` ``members``, their number, and the greatest vector length."""
-    vectors = settle(vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")))
+    vectors = settle(
+        vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    )
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     count, norm = vectors.agg(F.count("*"), F.sqrt(F.max(squares))).first()
     blocks = max(-(-count // block_rows), 1)
@@ -163,7 +167,7 @@ def _keep_best(asked: pa.Table, offered: pa.Table, k: int, numbers: type) -> pa.
 def _scores(
     asked: pa.Table, offered: pa.Table, numbers: type
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For a few queries at a time: which they are, the candidates' ascending ids, and the scores."""
+    """For a few queries at a time: their rows, the candidates' ascending ids, and the scores."""
     (query_ids, queries), (candidate_ids, candidates) = _members(asked), _members(offered)
     if not len(candidate_ids):
         return
