@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache, partial
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -50,8 +52,13 @@ def _ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **options) -> DataFrame:
     """Run ``task(batches, **options)`` over each partition's Arrow batches."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches, **options)
+        _return_memory()
+
     prepare_executors(rows.sparkSession)
-    return rows.mapInArrow(partial(task, **options), schema)
+    return rows.mapInArrow(run, schema)
 
 
 def per_text(docs: DataFrame, measure: Callable[[pa.Array], pa.Array], kind: str) -> Column:
@@ -61,9 +68,13 @@ def per_text(docs: DataFrame, measure: Callable[[pa.Array], pa.Array], kind: str
         slices = text_slices([pa.record_batch({"text": texts})])
         return pa.concat_arrays([measure(part["text"]) for part in slices] or [measure(texts)])
 
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(sliced, batches)
+        _return_memory()
+
     prepare_executors(docs.sparkSession)
     # The mark keeps the optimizer from computing the column a second time for a filter on it.
-    return F.arrow_udf(sliced, kind).asNondeterministic()(F.col("text").cast("string"))
+    return F.arrow_udf(run, kind).asNondeterministic()(F.col("text").cast("string"))
 
 
 def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -90,6 +101,13 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def _return_memory() -> None:
+    """Workers outlive their tasks, and would keep the most memory that any of them took."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _resolve(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's view of a path as Spark spells it."""
     if uri.startswith("file:"):
