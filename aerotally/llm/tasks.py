@@ -22,9 +22,9 @@ from aerotally.sources.scratch import scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8_000_000
+_BATCH_BYTES = 1_900_000
 _PACKAGE_ARCHIVE = "aerotally-tasks.zip"
 
 
