@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.llm.neighbourhoods import distinct_sets, neighbourhoods, shingle_census
+from aerotally.llm.neighbourhoods import distinct_sets, neighbourhoods, regroup, shingle_census
 from aerotally.llm.tables import columns_of, distinct_documents, one_per_id, settle
 from aerotally.llm.voronoi import PIVOT_CANDIDATES, Sets, Space
 from aerotally.operators.combine import stack
@@ -27,6 +27,8 @@ _SET_TYPES = "doc_id long, size long, copies long, passages array<long>, weights
 _PASSAGES_PER_SET = 256
 # A region that keeps more than this share of its parent is not worth splitting again.
 _PROGRESS = 0.8
+# Room that is left for visitors when a scattered region is regrouped.
+_GUESTS_PER_SET = 8
 
 
 def jaccard_join(
@@ -55,9 +57,7 @@ def jaccard_join(
     edges = links.select(F.col("doc_id").alias("a"), F.col("joined_to").alias("b")).where("a != b")
     nodes = connected_components(edges)
     least = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
-    named = skewed_join(nodes, least, "component").select(
-        F.col("node").alias("leader"), "component_id"
-    )
+    named = skewed_join(nodes, least, "component").selectExpr("node AS leader", "component_id")
     counted = links.select(F.col("doc_id").alias("leader"), "n_links")
     copies = members.select("leader", F.lit(1).alias("n_links"))
     per_set = (
@@ -86,8 +86,30 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
 
 def _links(sets: DataFrame, space: Space, task_sets: int) -> DataFrame:
     """Rows whose ``n_links`` add up to each set's, and whose ``joined_to`` span its component."""
-    members = sets.withColumns(
-        {"is_home": F.lit(True), "in_core": F.lit(False), "parent_load": F.lit(float("inf"))}
+    members = _partition(sets.withColumn("is_home", F.lit(True)), space, task_sets)
+    scratch, is_scattered = [members], F.col("is_outside") & (F.col("load") > task_sets)
+    if not members.where(is_scattered).isEmpty():
+        parts = F.ceil(F.col("home_load") * _GUESTS_PER_SET / task_sets)
+        scratch.append(
+            _partition(regroup(members.where(is_scattered), sets, parts), space, task_sets)
+        )
+        members = members.where(~is_scattered).unionByName(scratch[-1])
+
+    # A core is linked throughout, so its links are counted and not looked for.
+    in_cores = members.where("is_home AND in_core").select(
+        "doc_id",
+        (F.col("core_copies") - F.col("copies")).alias("n_links"),
+        F.col("core_first").alias("joined_to"),
+    )
+    links = settle(in_cores.unionByName(_join_tiles(members, space, task_sets)))
+    release(*scratch)
+    return links
+
+
+def _partition(members: DataFrame, space: Space, task_sets: int) -> DataFrame:
+    """Split regions until they fit a task or stop shrinking, and add their sizes to their sets."""
+    members = members.select("region", "is_home", *_SET).withColumns(
+        {"in_core": F.lit(False), "is_outside": F.lit(False), "parent_load": F.lit(float("inf"))}
     )
     load = F.col("load")
     to_split = (load > task_sets) & (load <= _PROGRESS * F.col("parent_load"))
@@ -101,17 +123,9 @@ def _links(sets: DataFrame, space: Space, task_sets: int) -> DataFrame:
         if regions.where(to_split).isEmpty():
             break
         members = _split(measured.where(to_split), space, task_sets)
-
-    members = stack(finished)
-    # A core is linked throughout, so its links are counted and not looked for.
-    in_cores = members.where("is_home AND in_core").select(
-        "doc_id",
-        (F.col("core_copies") - F.col("copies")).alias("n_links"),
-        F.col("core_first").alias("joined_to"),
-    )
-    links = settle(in_cores.unionByName(_join_tiles(members, space, task_sets)))
+    members = settle(stack(finished))
     release(*scratch)
-    return links
+    return members
 
 
 def _measure(members: DataFrame) -> DataFrame:
@@ -151,6 +165,7 @@ def _split(members: DataFrame, space: Space, task_sets: int) -> DataFrame:
                 "cell": cell,
                 "is_home": placed["is_home"].to_numpy() & is_nearest,
                 "in_core": cells.in_core[rows] & is_nearest & (cell < len(pivots)),
+                "is_outside": cell == len(pivots),
                 "parent_load": placed["load"],
             }
         )
@@ -166,7 +181,7 @@ def _split(members: DataFrame, space: Space, task_sets: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), parts - 1)).alias("number"),
         "drawn.*",
     )
-    added = "cell long, is_home boolean, in_core boolean, parent_load long"
+    added = "cell long, is_home boolean, in_core boolean, is_outside boolean, parent_load long"
     cells = (
         members.withColumn("part", F.pmod(draw, parts))
         .groupBy("region", "part")

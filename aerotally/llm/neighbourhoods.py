@@ -10,12 +10,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.llm.arrays import as_lists, from_lists, scramble
 from aerotally.llm.tables import settle, text_bytes
-from aerotally.llm.tasks import Batches, map_batches, text_slices
+from aerotally.llm.tasks import SLICE_BYTES, Batches, map_batches, text_slices
 from aerotally.llm.words import shingle_sets
 from aerotally.operators.graphs import connected_components
 from aerotally.operators.skew import shuffle_partitions, skewed_join
@@ -87,7 +87,8 @@ def neighbourhoods(passages: DataFrame, percent: int) -> DataFrame:
 
     Order the passages from common to rare. Up to the rarest one that two linked sets share, each
     has at least ``percent`` of its size. So sets that are not connected by such rare passages
-    cannot be linked (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006).
+    cannot be linked (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006). A set's ``rare``
+    passages are listed too, and the commonest of them is its ``anchor``.
     """
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "passage")
     is_rare = 100 * F.sum("weight").over(common_first) >= percent * F.col("size")
@@ -112,11 +113,29 @@ def neighbourhoods(passages: DataFrame, percent: int) -> DataFrame:
         "copies",
         F.col("held.passage").alias("passages"),
         F.col("held.weight").alias("weights"),
+        "rare",
+        F.col("node").alias("anchor"),
     )
 
 
+def regroup(members: DataFrame, sets: DataFrame, parts: Column) -> DataFrame:
+    """Split regions whose ``members`` lie too far apart for pivots into so many ``parts`` each.
+
+    Such a region is long and thin, like the versions of a page that changes a little every day. Its
+    home sets are dealt by their anchor, and every set visits the parts with one of its rare
+    passages.
+    """
+    members = members.join(sets.select("doc_id", "rare", "anchor"), "doc_id")
+    own = F.when(F.col("is_home"), F.pmod(F.xxhash64("anchor"), parts))
+    held = members.select("region", "doc_id", own.alias("part"), F.explode("rare").alias("passage"))
+    hosts = held.select("region", "passage", "part").dropna().distinct()
+    visits = skewed_join(held.drop("part"), hosts, ["region", "passage"]).drop("passage").distinct()
+    placed = {"is_home": own.eqNullSafe(F.col("part")), "region": F.xxhash64("region", "part")}
+    return members.join(visits, ["region", "doc_id"]).withColumns(placed)
+
+
 def _deal_shingles(batches: Batches, width: int, buckets: int) -> Batches:
-    for docs in text_slices(batches, 4 << 20):
+    for docs in text_slices(batches, 2 * SLICE_BYTES):
         ids = docs["doc_id"].to_numpy()
         prints, bounds = shingle_sets(docs["text"], width)
         order = np.argsort(prints)

@@ -3,10 +3,11 @@
 A folder holds shard files and a Parquet ``manifest`` that lists them. Each attempt of a task writes
 under a name of its own, and only what the manifest lists counts, so lost executors do no harm.
 
-A shard is a header (the magic ``HUFTOK01``, the number of ids, the tokens per block, one code length
-per id) followed by frames of whole documents. A frame is its number of documents, number of blocks,
-size of its bits and CRC-32 of the rest; then each document's id, each one's number of tokens, each
-block's bit offset, and the bits. Numbers are little-endian, and codes start at the highest bit.
+A shard is a header (the magic ``HUFTOK01``, the number of ids, the tokens per block, one code
+length per id) followed by frames of whole documents. A frame is its number of documents, number of
+blocks, size of its bits and CRC-32 of the rest; then each document's id, each one's number of
+tokens, each block's bit offset, and the bits. Numbers are little-endian, and codes start at the
+highest bit.
 """
 
 from __future__ import annotations
@@ -117,7 +118,9 @@ def _stage(batches: Batches, tokenizer: Broadcast, end_id: int, folder: str) ->
             ids, bounds = encoder.encode(docs["text"], end_id)
             counts += np.bincount(ids, minlength=len(counts))
             n_docs += len(docs)
-            frames.write(pa.record_batch([docs["doc_id"], as_lists(ids.astype(narrow), bounds)], schema))
+            frames.write(
+                pa.record_batch([docs["doc_id"], as_lists(ids.astype(narrow), bounds)], schema)
+            )
     if n_docs:
         shard = {"shard": pa.array([TaskContext.get().partitionId()], pa.int32()), "path": [path]}
         totals = {"n_docs": [n_docs], "n_tokens": [counts.sum()]}
@@ -128,7 +131,9 @@ def _global_counts(staged: DataFrame, shards: int) -> np.ndarray:
     """How often each id occurs in the corpus: at most one row per vocabulary entry is fetched."""
     groups = staged.select("counts").coalesce(-(-shards // _SHARDS_PER_SUM))
     per_task = map_batches(groups, _add_counts, "id long, n long")
-    ids, totals = (column.to_numpy() for column in per_task.groupBy("id").sum("n").toArrow().columns)
+    ids, totals = (
+        column.to_numpy() for column in per_task.groupBy("id").sum("n").toArrow().columns
+    )
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
     counts[ids] = totals
     return counts

@@ -21,7 +21,9 @@ NOT_BLANK = _byte_class(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC = _byte_class(rb"[0-9a-z\x80-\xFF]")
 
 # The blocks of Latin-1, general and CJK punctuation, and the full-width forms of common marks.
-_TYPOGRAPHY = "[\u00a0-\u00a9\u00ab-\u00b1\u00bb\u00bf\u2000-\u206f\u3000-\u3003\u3008-\u3011！（），：；？]"
+_TYPOGRAPHY = (
+    "[\u00a0-\u00a9\u00ab-\u00b1\u00bb\u00bf\u2000-\u206f\u3000-\u3003\u3008-\u3011！（），：；？]"
+)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from aerotally.llm import jaccard_join as joining
 from aerotally.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from aerotally.llm.jobs import near_duplicate_groups
 from aerotally.llm.voronoi import Sets, Space
@@ -61,6 +62,20 @@ def test_links_and_components_are_exact_however_small_the_tasks(spark, options,
     assert rows_of(found) == compare_all(texts, **options)
 
 
+def test_a_long_chain_is_joined_in_small_regions(spark, monkeypatch):
+    words, largest, join_tiles = prose(0, 15_000), [], joining._join_tiles
+
+    def measuring(members, *others):
+        largest.append(members.groupBy().max("load").head()[0])
+        return join_tiles(members, *others)
+
+    monkeypatch.setattr(joining, "_join_tiles", measuring)
+    versions = ((n, " ".join(words[7 * n : 7 * n + 60])) for n in range(2000))
+    found = jaccard_join(documents(spark, versions), task_sets=100)
+    assert rows_of(found) == [(n, 56, 0, 1 if n in (0, 1999) else 2) for n in range(2000)]
+    assert largest[0] <= 200
+
+
 @pytest.fixture(scope="module")
 def stretches():
     """700 overlapping stretches of one long line of shingles, as plain sets and as `Sets`."""
