@@ -30,10 +30,9 @@ _BLOCKS = 4
 _FEATURE_WORDS = 2
 _WINDOWS_AT_ONCE = 4096
 _CANDIDATES_AT_ONCE = 1 << 20
-_LEAK = pa.schema(
-    dict.fromkeys(["doc_id", "item_id", "first_word", "n_words", "hamming"], pa.int64())
-    | {"similarity": pa.float64()}
-)
+_WINDOWS_PER_ITEM = 3
+_PASSAGE = ["first_word", "n_words", "hamming", "similarity"]
+_LEAK = "doc_id long, wording long, first_word long, n_words long, hamming long, similarity double"
 
 
 def find_leaks(
@@ -49,14 +48,15 @@ def find_leaks(
     """A row for each ``doc_id`` and ``item_id`` of the ``benchmark`` that the document reproduces.
 
     It gives the best passage's ``first_word`` and ``n_words``, its ``hamming`` distance, and its
-    ``similarity``: the cosine of its shingles of ``width`` words with the item's, in which a
-    shingle that ``n`` different items hold weighs ``1 / sqrt(n)``. So a prompt that many items
+    ``similarity``: the cosine of its shingles of ``width`` words with the item's, in which one of
+    the item's that ``n`` different items hold weighs ``1 / sqrt(n)``. So a prompt that many items
     begin with proves little. Case and punctuation are ignored.
 
     Items whose lengths are within ``size_step`` of each other share a window size, and each is
-    indexed by all its windows of that size; 1 gives every length its own. A verbatim copy is always
-    found, and an edited one if a window of it is within ``radius`` bits. Executors hold about
-    ``wave_bytes`` of items at a time, and a larger benchmark takes several passes over the corpus.
+    indexed by its first, middle and last window of that size; 1 gives every length its own. A
+    verbatim copy is always found, and an edited one if a window of it is within ``radius`` bits.
+    Executors hold about ``wave_bytes`` of items at a time, and a larger benchmark takes several
+    passes over the corpus.
 
     Rows without an id or without words, on either side, match nothing. An item with fewer than
     ``width`` words is one shingle. Rows that share an id are all searched, and count as one.
@@ -65,21 +65,19 @@ def find_leaks(
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
     waves = max(-(-text_bytes(items) // wave_bytes), 1)
-    weighted = settle(_weigh_shingles(items, width))
-    found = []
+    listed = "item_id long, words array<long>, shingles array<long>"
+    items = map_batches(items, _list_items, listed, width=width)
+    items = settle(items.withColumn("wording", F.xxhash64("words")))
+    wordings, found = settle(_weigh_shingles(items)), []
     for wave in range(waves):
-        in_wave = weighted.where(F.pmod(F.xxhash64("words"), F.lit(waves)) == wave).toArrow()
+        in_wave = wordings.where(F.pmod("wording", F.lit(waves)) == wave).toArrow()
         index = spark.sparkContext.broadcast(ItemIndex(in_wave, width, radius, size_step))
-        columns = "doc_id long, item_id long, first_word long, n_words long, hamming long"
-        leaks = map_batches(
-            docs, _search, f"{columns}, similarity double", index=index, threshold=threshold
-        )
-        found.append(settle(leaks))
+        found.append(settle(map_batches(docs, _search, _LEAK, index=index, threshold=threshold)))
         index.unpersist()
-    release(weighted)
-    passage = F.struct("first_word", "n_words", "hamming", "similarity")
-    best = F.min_by(passage, F.struct(-F.col("similarity"), passage)).alias("best")
-    return stack(found).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    release(wordings)
+    leaks = skewed_join(stack(found), items.select("wording", "item_id").distinct(), "wording")
+    best = F.min_by(F.struct(*_PASSAGE), F.struct(-F.col("similarity"), *_PASSAGE)).alias("best")
+    return leaks.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -159,26 +157,21 @@ class HammingIndex:
 
 
 class ItemIndex:
-    """Benchmark items, each with its ``item_ids``, its ``words`` and its ``common`` shingles."""
+    """Distinct benchmark items, each with its ``wording``, ``words`` and ``common`` shingles."""
 
     def __init__(self, items: pa.Table, width: int, radius: int, size_step: float) -> None:
         self._width, self._radius, self._size_step = width, radius, size_step
-        self.item_ids = items["item_ids"].to_pylist()
+        self.wordings = items["wording"].to_pylist()
         self._words = [words.values.to_numpy().view(np.uint64) for words in items["words"]]
         self._lengths = np.array([len(words) for words in self._words], np.int64)
-        self._holders = {
-            entry["shingle"]: entry["holders"]
-            for common in items["common"].to_pylist()
-            for entry in common or []
-        }
+        self._holders = [dict(common or []) for common in items["common"].to_pylist()]
 
     def candidates(self, words: Words, prints: np.ndarray) -> Iterator[np.ndarray]:
         """Arrays whose rows are a text, an item, the words where it would lie, and a distance."""
         for feature_words, by_size in self._tables.items():
             simhashes = window_simhashes(shingles(prints, feature_words), list(by_size))
-            for (size, (index, items, offsets)), queries in zip(
-                by_size.items(), simhashes, strict=True
-            ):
+            for size, queries in zip(by_size, simhashes, strict=True):
+                index, items, offsets = by_size[size]
                 for at, entry, distances in index.search(queries):
                     text = np.searchsorted(words.bounds, at + size // 2, side="right") - 1
                     start, item = at - offsets[entry], items[entry]
@@ -188,14 +181,14 @@ class ItemIndex:
 
     def similarity(self, item: int, passage: np.ndarray) -> float:
         """The cosine of the weighted shingle counts of an item and a passage."""
-        width = min(self._width, self._lengths[item])
+        width, holders = min(self._width, self._lengths[item]), self._holders[item]
         own, other = (
             Counter(shingles(words, width).view(np.int64).tolist())
             for words in (self._words[item], passage)
         )
 
         def product(left: Counter, right: Counter) -> float:
-            return math.fsum(n * right.get(s, 0) / self._holders.get(s, 1) for s, n in left.items())
+            return math.fsum(n * right.get(s, 0) / holders.get(s, 1) for s, n in left.items())
 
         shared = product(own, other)
         return shared and shared / math.sqrt(product(own, own) * product(other, other))
@@ -208,13 +201,13 @@ class ItemIndex:
             feature_words = min(_FEATURE_WORDS, len(words))
             features = shingles(words, feature_words)
             size = _window_size(len(features), self._size_step)
-            grouped[feature_words, size].append((item, window_simhashes(features, [size])[0]))
+            offsets = np.unique(np.linspace(0, len(features) - size, _WINDOWS_PER_ITEM, dtype=int))
+            prints = window_simhashes(features, [size])[0][offsets]
+            grouped[feature_words, size].append((prints, np.full(len(offsets), item), offsets))
         tables = defaultdict(dict)
         for (feature_words, size), entries in grouped.items():
-            items, prints = zip(*entries, strict=True)
-            counts = np.array([len(windows) for windows in prints])
-            index = HammingIndex(np.concatenate(prints), self._radius)
-            tables[feature_words][size] = (index, np.repeat(items, counts), ranges(0, counts))
+            prints, items, offsets = map(np.concatenate, zip(*entries, strict=True))
+            tables[feature_words][size] = (HammingIndex(prints, self._radius), items, offsets)
         return tables
 
 
@@ -230,20 +223,14 @@ def _window_size(length: int, step: float) -> int:
     return size
 
 
-def _weigh_shingles(items: DataFrame, width: int) -> DataFrame:
-    """Per distinct wording its ``item_ids``, ``words``, and the shingles ``common`` to others."""
-    listed = "item_id long, words array<long>, shingles array<long>"
-    wordings = (
-        map_batches(items, _list_items, listed, width=width)
-        .groupBy("words")
-        .agg(F.collect_set("item_id").alias("item_ids"), F.first("shingles").alias("shingles"))
-        .withColumn("wording", F.xxhash64("words"))
-    )
+def _weigh_shingles(items: DataFrame) -> DataFrame:
+    """Each ``wording`` with its ``words``, and how many wordings hold its ``common`` shingles."""
+    wordings = items.dropDuplicates(["wording"])
     held = wordings.select("wording", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    common = F.collect_list(F.struct("shingle", "holders")).alias("common")
+    common = F.map_from_entries(F.collect_list(F.struct("shingle", "holders"))).alias("common")
     per_wording = skewed_join(held, holders, "shingle").groupBy("wording").agg(common)
-    return wordings.join(per_wording, "wording", "left").select("item_ids", "words", "common")
+    return wordings.join(per_wording, "wording", "left").select("wording", "words", "common")
 
 
 def _list_items(batches: Batches, width: int) -> Batches:
@@ -266,17 +253,19 @@ def _list_items(batches: Batches, width: int) -> Batches:
 
 def _search(batches: Batches, index: Broadcast, threshold: float) -> Batches:
     items: ItemIndex = index.value
-    for docs in text_slices(batches, 1 << 20):
+    for docs in text_slices(batches):
         words = Words(folded(docs["text"]), ALPHANUMERIC)
         prints, distances = words.fingerprints(), {}
         for found in items.candidates(words, prints):
             for *passage, distance in found.tolist():
                 distances[tuple(passage)] = min(distance, distances.get(tuple(passage), distance))
 
-        ids, leaks = docs["doc_id"].to_pylist(), []
-        for (text, item, first, end), distance in distances.items():
-            if (similarity := items.similarity(item, prints[first:end])) >= threshold:
+        ids, best = docs["doc_id"].to_pylist(), {}
+        for (text, item, first, end), distance in sorted(distances.items(), reverse=True):
+            similarity = items.similarity(item, prints[first:end])
+            if similarity >= best.get((text, item), [threshold])[-1]:
                 passage = (first - words.bounds[text], end - first, distance, similarity)
-                leaks += [(ids[text], item_id, *passage) for item_id in items.item_ids[item]]
-        if leaks:
-            yield pa.record_batch([list(column) for column in zip(*leaks, strict=True)], _LEAK)
+                best[text, item] = (ids[text], items.wordings[item], *passage)
+        if best:
+            columns = map(list, zip(*best.values(), strict=True))
+            yield pa.record_batch(list(columns), ["doc_id", "wording", *_PASSAGE])
