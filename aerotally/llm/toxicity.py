@@ -25,7 +25,7 @@ from aerotally.llm.training import fit_logistic, sample_labels, sigmoid, with_te
 from aerotally.llm.words import ALPHANUMERIC, Words, folded
 from aerotally.sources.scratch import release
 
-_STEM_LETTERS = (4, 5, 6)
+_STEM_LETTERS = (4, 5, 6, 7)
 _FOLDS = 5
 # A term is taken for an insult by how much likelier its documents' labels are if nearly all
 # documents with an insult are toxic, against the prior odds that any term is one.
@@ -52,7 +52,7 @@ Clause = tuple[int, int, float]
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned ``insults`` with weights up to 1, where ``stem*`` is any word that begins so.
+    """Learned ``insults`` with weights up to 1, where ``stem*`` is any longer word with it.
 
     ``calibration`` is the logistic weights of a constant and of the logarithms of one plus the
     total clause score, the highest one, and the total per hundred words.
@@ -191,7 +191,7 @@ def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
         stems = pc.binary_join_element_wise(
             pc.utf8_slice_codeunits(vocabulary, 0, letters), "*", ""
         )
-        yield pc.if_else(pc.greater_equal(lengths, letters), stems, None)
+        yield pc.if_else(pc.greater(lengths, letters), stems, None)
 
 
 def _positions(values: pa.Array, among: pa.Array) -> np.ndarray:
