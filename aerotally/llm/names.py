@@ -24,6 +24,13 @@ NAMES = {
     ("surname", "greek"): "Αθανασίου Αντωνίου Βασιλείου Γεωργίου Νικολάου Οικονόμου",
 }
 
+# Syllables by script, from which further names are made up.
+SYLLABLES = {
+    "latin": "al bel cor dan el fer gal har jor kel lan mar nor ol per ros sil tar ul ver wil zan",
+    "cyrillic": "ал бел вер гор дан зор кор лад мир нов ор пол рад свет тих ум фед яр",
+    "greek": "αλ βαρ γαλ δωρ ευρ ζην θεμ καλ λαμ μελ νικ ολ παν ροδ σταυρ τιμ φιλ χρυσ",
+}
+
 # Titles that stand before a name, by the kind of given name that they announce.
 TITLES = {
     "female_name": "Mrs Ms Miss Frau Madame Mme Señora Sra госпожа κυρία",

@@ -6,7 +6,6 @@ thing. No two entities share one, and none is itself an entity of the corpus.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,20 +138,16 @@ def _secret(found: DataFrame, key: bytes | None) -> Column:
         digest = F.sha2(F.concat_ws(":", *_ENTITY), 256)
         parts = (F.conv(F.substring(digest, 1 + 15 * n, 15), 16, 10).cast("long") for n in range(4))
         key = repr(tuple(found.agg(*map(F.bit_xor, parts)).first())).encode()
-    return found.sparkSession.createDataFrame(pa.table({"secret": [bytes(key)]})).scalar()
+    return found.sparkSession.sql("VALUES (:secret)", args={"secret": bytes(key)}).scalar()
 
 
 def _rewrite(rows: DataFrame) -> DataFrame:
     """Put each ``row`` together again from its ``gaps`` and ``swaps``."""
-    gaps, swaps = F.col("gaps"), F.col("swaps")
-    pieces = F.zip_with(
-        gaps, swaps, lambda gap, swap: F.concat_ws("", gap, swap["lead"], swap["surrogate"])
-    )
-    replacements = F.transform(
-        swaps,
-        lambda swap: F.struct(swap["kind"].alias("kind"), swap["surrogate"].alias("surrogate")),
-    )
-    row = F.col("row").withField("text", F.array_join(pieces, ""))
-    return rows.select(
-        row.alias("row"), replacements.alias("replacements")
-    ).select("row.*", "replacements")
+
+    def filled(gap: Column, swap: Column) -> Column:
+        return F.concat_ws("", gap, swap["lead"], swap["surrogate"])
+
+    row = F.col("row").withField("text", F.array_join(F.zip_with("gaps", "swaps", filled), ""))
+    replacements = F.transform("swaps", lambda swap: swap.dropFields("index", "lead"))
+    rewritten = rows.select(row.alias("row"), replacements.alias("replacements"))
+    return rewritten.select("row.*", "replacements")

@@ -1,18 +1,19 @@
 """Made-up values that look like the personal data they replace, as Spark expressions.
 
 A surrogate depends on nothing but its ``kind``, the ``value`` it replaces, a secret ``seed`` and
-how many characters or words of ``growth`` it may have beyond the value's own format.
+how many characters or syllables of ``growth`` it may have beyond the value's own format.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aerotally.llm.entities import SPACED_KINDS, is_feminine_surname, script_of
-from aerotally.llm.names import NAMES
+from aerotally.llm.names import NAMES, SYLLABLES
 
 # A character is replaced from the alphabet of the first class that it belongs to.
 _ALPHABETS = {
@@ -96,19 +97,21 @@ def _scramble(text: Column, seed: Column, is_hex: Column) -> Column:
 
 
 def _name(kind: Column, value: Column, seed: Column, growth: Column) -> Column:
-    """A listed name of the same kind and script; several, hyphenated, when those are used up."""
-    either = F.when(_draw(seed, F.lit(-1), 2) == 0, "female_name").otherwise("male_name")
-    listed_as = F.concat(F.when(kind == "given_name", either).otherwise(kind), script_of(value))
-    lists = [
-        part for key, names in NAMES.items() for part in (F.lit("".join(key)), F.lit(names.split()))
-    ]
-    names = F.create_map(*lists)[listed_as]
-    ending = F.when((kind == "surname") & is_feminine_surname(value), "а").otherwise("")
-
-    def part(position: Column) -> Column:
-        return F.concat(F.get(names, _draw(seed, position, F.size(names))), ending)
-
-    return F.array_join(F.transform(F.sequence(F.lit(0), growth), part), "-")
+    """A listed name of the same kind and script. Once those run out, syllables precede it."""
+
+    def looked_up(lists: Mapping[str, list[str]], key: Column) -> Column:
+        return F.create_map(*(F.lit(part) for entry in lists.items() for part in entry))[key]
+
+    def one_of(choices: Column, position: Column) -> Column:
+        return F.get(choices, _draw(seed, position, F.size(choices)))
+
+    script, either = script_of(value), one_of(F.lit(["female_name", "male_name"]), F.lit(-1))
+    listed_as = F.concat(F.when(kind == "given_name", either).otherwise(kind), script)
+    names = looked_up({"".join(key): names.split() for key, names in NAMES.items()}, listed_as)
+    syllables = looked_up({own: listed.split() for own, listed in SYLLABLES.items()}, script)
+    added = F.transform(F.array_repeat(F.lit(0), growth), lambda _, n: one_of(syllables, n))
+    ending = F.when((kind == "surname") & is_feminine_surname(value), "а")
+    return F.initcap(F.concat_ws("", added, one_of(names, F.lit(-2)), ending))
 
 
 def _email(value: Column, seed: Column, growth: Column) -> Column:
