@@ -194,7 +194,7 @@ def _batch_outcomes(
 ) -> DataFrame:
     """One row per batch. Its keys and invalid lines are taken from the rows really written."""
     invalid = rejected.select(*BATCH, (F.size("reasons") > 0).alias("invalid"))
-    decided = [sent.select(*BATCH, "checksum"), invalid]
+    decided = [sent.selectExpr(*BATCH, "checksum", "CAST(NULL AS BIGINT) AS new_id"), invalid]
     for name, rows in accepted.items():
         if TABLES[name].identity:
             keys = rows.select(F.lit(name), "batch_id", *TABLES[name].key)
