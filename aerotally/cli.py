@@ -65,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         about = {"help": summary(function).replace("%", "%%"), "description": function.__doc__}
         command = commands.add_parser(function.__name__, **about)
         command.set_defaults(run=run)
-        _add_options(command, function)
+        add_options(command, function)
         return command
 
     add_command(create_store, create_store).add_argument("store_root")
@@ -98,7 +98,7 @@ def _run_job(
         result.show(truncate=False)
 
 
-def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+def add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     """One option for each keyword parameter of the function."""
     add = command.add_argument
     for parameter in list(inspect.signature(function).parameters.values())[2:]:
