@@ -141,5 +141,19 @@ def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place)
 
 
+JOBS = (
+    near_duplicate_groups,
+    toxicity_scores,
+    archived_pages,
+    quality_scores,
+    pseudonymised_documents,
+    coded_documents,
+    license_findings,
+    nearest_vectors,
+    benchmark_leaks,
+    packed_pieces,
+)
+
+
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")
