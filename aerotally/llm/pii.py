@@ -13,11 +13,12 @@ from aerotally.llm import entities
 from aerotally.llm.surrogates import in_layout, surrogate
 from aerotally.llm.tables import settle
 from aerotally.operators.combine import stack
-from aerotally.operators.skew import skewed_join
+from aerotally.operators.skew import shuffle_partitions, skewed_join
 from aerotally.sources.scratch import release
 
+# Nearly every first draw is free, so only the later rounds draw more than that.
 _DRAWS_PER_ROUND = 8
-_ROUNDS_IN_FORMAT = 4
+_ROUNDS_IN_FORMAT = 5
 _MAX_ROUNDS = 64
 _ENTITY = ["kind", "value"]
 
@@ -100,24 +101,11 @@ def _surrogate_table(found: DataFrame, key: bytes | None) -> DataFrame:
     In a round, every entity that has none draws a few and asks for the first that is neither real
     nor given away. Of those who ask for the same one, the lowest seed gets it.
     """
-    secret = _secret(found, key)
+    secret, left = _secret(found, key), found.count()
     taken = [found.select("kind", F.col("value").alias("surrogate"))]
     pending, granted = found, []
     for number in range(_MAX_ROUNDS):
-        draws = F.sequence(
-            F.lit(number * _DRAWS_PER_ROUND), F.lit((number + 1) * _DRAWS_PER_ROUND - 1)
-        )
-        message = F.concat_ws(":", "kind", "draw", "value").cast("binary")
-        seed = F.sha2(F.concat(secret, F.unhex(F.sha2(F.concat(secret, message), 256))), 256)
-        growth = F.lit(max(number + 1 - _ROUNDS_IN_FORMAT, 0))
-        drawn = (
-            pending.select(*_ENTITY, "role", F.explode(draws).alias("draw"))
-            .withColumn("seed", seed)
-            .withColumn(
-                "surrogate", surrogate(F.col("role"), F.col("value"), F.col("seed"), growth)
-            )
-        )
-        drawn = settle(drawn)
+        drawn = settle(_draw(pending, secret, number))
         free = drawn.join(stack(taken), ["kind", "surrogate"], "left_anti")
         first = F.min_by(F.struct("surrogate", "seed"), "draw").alias("first")
         asked = free.groupBy(*_ENTITY).agg(first).select(*_ENTITY, "first.*")
@@ -126,12 +114,28 @@ def _surrogate_table(found: DataFrame, key: bytes | None) -> DataFrame:
         release(drawn)
         taken.append(granted[-1].select("kind", "surrogate"))
         pending = found.join(stack(granted), _ENTITY, "left_anti")
-        if stack(granted).count() == found.count():
+        if not (left := left - granted[-1].count()):
             release(found)
             return stack(granted)
     raise ValueError("the corpus holds so many values of one kind that no surrogates are left")
 
 
+def _draw(pending: DataFrame, secret: Column, number: int) -> DataFrame:
+    """The ``draw``, ``seed`` and ``surrogate`` of each try that entities have in one round."""
+    last = number * _DRAWS_PER_ROUND
+    draws = F.sequence(F.lit(max(last - _DRAWS_PER_ROUND + 1, 0)), F.lit(last))
+    message = F.concat_ws(":", "kind", "draw", "value").cast("binary")
+    seed = F.sha2(F.concat(secret, F.unhex(F.sha2(F.concat(secret, message), 256))), 256)
+    growth = F.lit(max(number + 1 - _ROUNDS_IN_FORMAT, 0))
+    # Entities are few bytes for their work, so by their size alone they would get too few tasks.
+    return (
+        pending.repartition(shuffle_partitions(pending.sparkSession), *_ENTITY)
+        .select(*_ENTITY, "role", F.explode(draws).alias("draw"))
+        .withColumn("seed", seed)
+        .withColumn("surrogate", surrogate(F.col("role"), F.col("value"), F.col("seed"), growth))
+    )
+
+
 def _secret(found: DataFrame, key: bytes | None) -> Column:
     """The key as a subquery, because a literal would show in plans and logs."""
     if key is None:
