@@ -92,15 +92,14 @@ def neighbourhoods(passages: DataFrame, percent: int) -> DataFrame:
     """
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "passage")
     is_rare = 100 * F.sum("weight").over(common_first) >= percent * F.col("size")
+    commonness = F.struct("holders", "passage")
     profiles = (
         passages.withColumn("is_rare", is_rare)
         .groupBy("doc_id", "size", "copies")
         .agg(
             F.collect_list(F.struct("passage", "weight")).alias("held"),
             F.collect_list(F.when(F.col("is_rare"), F.col("passage"))).alias("rare"),
-            F.max(
-                F.when(F.col("is_rare"), F.struct("holders", "passage"))
-            )["passage"].alias("node"),
+            F.max_by("passage", F.when(F.col("is_rare"), commonness)).alias("node"),
         )
         .where(F.col("node").isNotNull())
     )

@@ -39,9 +39,8 @@ class Ranker:
     @classmethod
     def fit(cls, signals: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> Ranker:
         """Learn from pairs of rows of ``signals``, of which the first was preferred."""
-        knots = np.quantile(
-            signals if len(signals) else np.zeros((1, len(SIGNALS))), _KNOT_QUANTILES, axis=0
-        ).T
+        seen = signals if len(signals) else np.zeros((1, len(SIGNALS)))
+        knots = np.quantile(seen, _KNOT_QUANTILES, axis=0).T
         features = _features(signals, knots)
 
         def differences() -> Iterator[np.ndarray]:
@@ -160,7 +159,6 @@ def _fetch_signals(sample: DataFrame) -> tuple[pa.Table, np.ndarray]:
 
     measured = sample.withColumn("signals", per_text(sample, listed, "array<double>"))
     others = [name for name in sample.columns if name != "text"]
-    rows = measured.groupBy(*others).agg(
-        F.max("signals").alias("signals")
-    ).toArrow().sort_by("doc_id")
+    one_each = measured.groupBy(*others).agg(F.max("signals").alias("signals"))
+    rows = one_each.toArrow().sort_by("doc_id")
     return rows, from_lists(rows["signals"])[0].reshape(len(rows), len(SIGNALS))

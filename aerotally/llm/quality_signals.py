@@ -36,10 +36,8 @@ def signals_of(texts: pa.Array) -> np.ndarray:
     encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     byte_shares, in_share = np.zeros((len(encoded), len(_BYTE_SHARES))), _IN_SHARE.astype(float)
     for row, text in zip(byte_shares, encoded, strict=True):
-        if text:
-            row[:] = np.bincount(
-                np.frombuffer(text, np.uint8), minlength=256
-            ) @ in_share / len(text)
+        counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+        row[:] = counts @ in_share / max(len(text), 1)
 
     words = Words(texts, NOT_BLANK)
     prints, lengths, text_of = words.fingerprints(), words.ends - words.starts, owners(words.bounds)

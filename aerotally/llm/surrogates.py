@@ -73,9 +73,8 @@ def in_layout(kind: Column, replacement: Column, spelled: Column) -> Column:
     surplus = F.substring(replacement, slots + 1, F.length(replacement))
     grouped = F.concat(F.aggregate(F.split(spelled, ""), F.lit(""), place), surplus)
     shouted = (kind == "email") & (spelled == F.upper(spelled))
-    return F.when(
-        kind.isin(SPACED_KINDS), grouped
-    ).when(shouted, F.upper(replacement)).otherwise(replacement)
+    cased = F.when(shouted, F.upper(replacement)).otherwise(replacement)
+    return F.when(kind.isin(SPACED_KINDS), grouped).otherwise(cased)
 
 
 def _draw(seed: Column, position: Column, choices: Column | int) -> Column:

@@ -127,10 +127,10 @@ def fit_toxicity(
         .groupBy("term")
         .agg(F.sum("n").alias("n"))
         .where("n >= 3")
+        .orderBy(F.desc("n"), "term")
+        .limit(max_terms)
     )
-    terms = frequent.orderBy(
-        F.desc("n"), "term"
-    ).limit(max_terms).toArrow()["term"].combine_chunks()
+    terms = frequent.toArrow()["term"].combine_chunks()
 
     def tally(rows: DataFrame, terms: pa.Array, vouching: int | None = None) -> np.ndarray:
         columns = "fold long, term long, n double"

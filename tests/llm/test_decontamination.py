@@ -16,9 +16,8 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, text_of
 
 
 def benchmark(spark, rows):
-    return spark.createDataFrame(
-        list(rows), "item_id long, text string"
-    ).selectExpr("*", "1 AS words")
+    items = spark.createDataFrame(list(rows), "item_id long, text string")
+    return items.selectExpr("*", "1 AS words", "2 AS wording")
 
 
 def random_prints(seed, count):
@@ -28,9 +27,8 @@ def random_prints(seed, count):
 @pytest.mark.parametrize("sizes", [[1, 2, 13, 255], [40, 300, 9000]])
 def test_a_simhash_bit_is_the_majority_of_its_window(sizes):
     features = random_prints(0, 5000)
-    votes = np.vstack(
-        [np.zeros(64), np.unpackbits(features.view(np.uint8)).reshape(-1, 64)]
-    ).cumsum(0)
+    bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64)
+    votes = np.vstack([np.zeros(64), bits]).cumsum(0)
     for size, found in zip(sizes, window_simhashes(features, sizes), strict=True):
         majority = 2 * (votes[size:] - votes[: max(len(votes) - size, 0)]) > size
         assert found.tobytes() == np.packbits(majority).tobytes()
@@ -104,7 +102,6 @@ def test_empty_tables(spark):
 def test_the_sample_corpus_leaks_where_it_quotes_an_item(spark, medium):
     quoting = "SELECT DISTINCT doc_id FROM documents d, benchmark b WHERE contains(d.text, b.text)"
     expected = sorted(duckdb_over(medium).sql(quoting).fetchall())
-    assert rows_of(
-        benchmark_leaks(spark, medium).where("contaminated").select("doc_id")
-    ) == expected
+    flagged = benchmark_leaks(spark, medium).where("contaminated")
+    assert rows_of(flagged.select("doc_id")) == expected
     assert expected

@@ -43,9 +43,8 @@ def test_each_stage_removes_its_own_case_and_keeps_the_columns(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, corpus))
         assert docs.dtypes == before.dtypes
-        assert {
-            row[0] for row in before.select("doc_id").subtract(docs.select("doc_id")).collect()
-        } == gone[name]
+        removed = before.select("doc_id").subtract(docs.select("doc_id"))
+        assert {doc_id for (doc_id,) in removed.collect()} == gone[name]
     assert docs.where("n_chars != length(text) OR contains(text, 'acme.test')").isEmpty()
 
     ids = dict.fromkeys(KEPT, b"")
