@@ -24,7 +24,7 @@ from aerotally.operators.validation import (
     TYPE,
 )
 from aerotally.sources.dataset import Dataset
-from aerotally.sources.schema import BIG, CODE, EMAIL, TABLES, TEXT, Field, Table
+from aerotally.sources.schema import BIG, CODE, EMAIL, TABLES, TEXT, TICKETS, Field, Table
 from aerotally.sources.scratch import materialize, release
 
 # Any table's key in the same typed columns: it is a code, a number, or two numbers.
@@ -42,14 +42,11 @@ class Delivery:
         self, lines: DataFrame, tables: Sequence[Table], today: date, cipher: Cipher | None
     ) -> None:
         numbers = [f"{t.name}.{f.name}" for t in tables for f in t.supplied if f.kind is BIG]
-        ends = [
-            F.expr(f"{end}({n})").alias(f"{end} {n}") for n in numbers for end in ("min", "max")
-        ]
-        seen = Observation()
-        typed = _typed(lines, tables, today, cipher).observe(seen, F.count("*").alias("n"), *ends)
-        self.rows = materialize(typed)
+        asked = [f"{end}({n})" for n in ("line_id", *numbers) for end in ("min", "max")]
+        seen, figures = Observation(), [F.expr(e).alias(e) for e in ("count(*)", *asked)]
+        self.rows = materialize(_typed(lines, tables, today, cipher).observe(seen, *figures))
         self._figures = seen.get
-        self.line_count = self._figures["n"]
+        self.id_span = (self._figures["max(line_id)"] or 0) - (self._figures["min(line_id)"] or 0)
 
     def __enter__(self) -> Delivery:
         return self
@@ -82,7 +79,7 @@ class Delivery:
             self._stored_keys(known, table, [at[0] for keyed, at, _ in needs if keyed is table])
             for table in {keyed.name: keyed for keyed, _, _ in needs}.values()
         )
-        at_most = self.line_count * max(len(table.references) + 1 for table in tables)
+        at_most = self._figures["count(*)"] * max(len(table.references) + 1 for table in tables)
         is_own = F.col("column_name").isNull() & F.col("line_id").isNotNull()
         in_store, first = F.col("in_store"), F.col("first_line_id")
         troubled = (
@@ -105,7 +102,7 @@ class Delivery:
         """A table's keys. Numbers are read only within the range that the lines mention."""
         keys = known.keys(table.name)
         if table.fields[0].kind is BIG:
-            ends = [self._figures[f"{end} {n}"] for n in wanted_by for end in ("min", "max")]
+            ends = [self._figures[f"{end}({n})"] for n in wanted_by for end in ("min", "max")]
             ends = [end for end in ends if end is not None] or [0]
             keys = keys.where(F.col(table.key[0]).between(min(ends), max(ends)))
         return keys.select(*_typed_key(table, table.key))
@@ -134,12 +131,9 @@ def _typed(
     # Sorted by target, a task's file lets the readers of one target skip the others.
     rows = lines_for(lines, tables).sortWithinPartitions("target_table").withColumns(values)
     kept = {name: F.col(name) for name in values}
-    for table in tables:
-        if cipher and PLAIN_DOB in table.columns:
-            encrypted = cipher.encrypt(kept[table.name][PLAIN_DOB])
-            kept[table.name] = kept[table.name].withField(
-                ENCRYPTED_DOB, encrypted
-            ).dropFields(PLAIN_DOB)
+    if cipher and TICKETS in tables:
+        born = cipher.encrypt(kept[TICKETS.name][PLAIN_DOB])
+        kept[TICKETS.name] = kept[TICKETS.name].withField(ENCRYPTED_DOB, born).dropFields(PLAIN_DOB)
     return rows.select(
         *LINE,
         line_checksum().alias("checksum"),

@@ -16,11 +16,11 @@ from aerotally.operators.encryption import bring_under_key, encrypt_tickets, sea
 from aerotally.operators.lines import BATCH, LINE, line_checksum, lines_for
 from aerotally.operators.numbering import number_rows
 from aerotally.operators.roster import ROSTER, enrol
-from aerotally.operators.skew import near_keys, skewed_join
+from aerotally.operators.skew import are_few, near_keys, skewed_join
 from aerotally.operators.validation import by_target, last_keys
 from aerotally.sources.dataset import Dataset, Overlay
 from aerotally.sources.schema import EMPLOYEES, LOAD_LINES_SCHEMA, TABLES, Table, parents_first
-from aerotally.sources.scratch import materialize, release
+from aerotally.sources.scratch import materialize, materialize_counting, release
 from aerotally.sources.store import Draft, Snapshot, Store
 
 # Every batch that was ever decided, and the lines of those that were rejected.
@@ -66,20 +66,25 @@ def recreate_tables(store: Store, base: Dataset, cipher: Cipher | None = None) -
         copy_tables(draft, base, TABLES, cipher)
 
 
-def with_new_ids(lines: DataFrame, after: Mapping[str, int]) -> DataFrame:
+def with_new_ids(lines: DataFrame, after: Mapping[str, int], span: int = 1 << 64) -> DataFrame:
     """The lines of the listed targets with ``new_id``: the next keys, in ``line_id`` order."""
     lines = lines_for(lines, (TABLES[name] for name in after))
-    numbered = number_rows(lines, ["target_table"], "line_id", "new_id")
+    numbered = number_rows(lines, ["target_table"], "line_id", "new_id", span)
     return numbered.withColumn("new_id", by_target(after) + F.col("new_id"))
 
 
 def append_lines(
-    draft: Draft, valid: DataFrame, tables: Sequence[Table], label: str = LOADED
+    draft: Draft,
+    delivery: Delivery,
+    tables: Sequence[Table],
+    refused: DataFrame,
+    label: str = LOADED,
 ) -> dict[str, DataFrame]:
-    """Number and append the rows of a `Delivery` that passed all checks. Returns what was written.
+    """Number and append the lines for ``tables`` that match no row of ``refused``, and return them.
 
     A load leaves out the lines that a stream has stored already, and the other way round.
     """
+    valid = skewed_join(lines_for(delivery.rows, tables), refused, refused.columns, "left_anti")
     other = STREAMED if label == LOADED else LOADED
     for name in (table.name for table in tables if draft.folders(table.name, other)):
         stored = near_keys(loaded_rows(draft, name, other), valid, "line_id")
@@ -88,7 +93,7 @@ def append_lines(
     numbered, seen = valid, Observation()
     if after := last_keys(draft, [table for table in tables if table.identity]):
         added = [F.count_if(F.col("target_table") == name).alias(name) for name in after]
-        keyed = with_new_ids(valid.select(*LINE, *after), after)
+        keyed = with_new_ids(valid.select(*LINE, *after), after, delivery.id_span)
         numbered = materialize(keyed.observe(seen, *added))
 
     def append(table: Table) -> tuple[str, DataFrame]:
@@ -147,10 +152,8 @@ def loaded_rows(tables: Snapshot, name: str, label: str = LOADED) -> DataFrame:
 
 def _undecided(lines: DataFrame, decided: DataFrame) -> DataFrame:
     """The lines of batches not yet decided. A decided batch that has changed is an error."""
-    sent_again = lines.groupBy(*BATCH).agg(
-        F.sum(line_checksum()).alias("sent")
-    ).join(decided, BATCH)
-    if clash := sent_again.where(F.col("sent") != F.col("checksum")).head():
+    sent = lines.groupBy(*BATCH).agg(F.sum(line_checksum()).alias("sent"))
+    if clash := sent.join(decided, BATCH).where(F.col("sent") != F.col("checksum")).head():
         raise ValueError(
             f"batch {clash.batch_id} of {clash.target_table} was decided with other lines than it "
             "has now; send new or corrected lines under a new batch id"
@@ -166,10 +169,11 @@ def _load_tiers(
         draft.set_last_key(name, key)
     faults, accepted = [], {}
     for tier in parents_first(table.name for table in tables):
-        faults.append(materialize(delivery.faults(tier, known)))
-        rejected = faults[-1].select(*BATCH).distinct()
-        valid = skewed_join(lines_for(delivery.rows, tier), rejected, BATCH, "left_anti")
-        accepted |= append_lines(draft, valid, tier)
+        found, count = materialize_counting(delivery.faults(tier, known), F.lit(True))
+        faults.append(found)
+        rejected = found.select(*BATCH)
+        rejected = F.broadcast(rejected) if are_few(count) else rejected.distinct()
+        accepted |= append_lines(draft, delivery, tier, rejected)
         # Workers sent with a level of their own go in before anyone is enrolled by default.
         if TABLES[ROSTER] in tier:
             enrol(draft, known.scan(EMPLOYEES.name))

@@ -7,17 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ids are cut into blocks of 2**16 and those into runs of 2**24 blocks, of which 64 bits leave at
-# most 2**24. So no window is larger than 2**24 short rows, however the ids are spread.
-_BLOCK_BITS = (16, 24)
+# Ids are cut into blocks of 2**18 and those into runs of 2**23 blocks, of which 64 bits leave at
+# most 2**23. So no window is larger than 2**23 short rows, however the ids are spread.
+_BLOCK_BITS = (18, 23)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], unique_id: str, name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], unique_id: str, name: str, span: int = 1 << 64
+) -> DataFrame:
     """Add each row's position, from 1, within its group in the order of an integer id.
 
-    The result depends on the ids alone, so a retried task or a rerun gives the same numbers.
+    The result depends on the ids alone, so a retried task or a rerun gives the same numbers. If the
+    ids are known to lie within ``span`` of each other, the cuts that they cannot need are spared.
     """
-    counted = _weight_before(rows, list(keys), unique_id, F.lit(1), _BLOCK_BITS)
+    bits = [cut for level, cut in enumerate(_BLOCK_BITS, 1) if span >> sum(_BLOCK_BITS[:level])]
+    counted = _weight_before(rows, list(keys), unique_id, F.lit(1), bits)
     return counted.select(*rows.columns, (F.col("_before") + 1).alias(name))
 
 

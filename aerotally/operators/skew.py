@@ -72,9 +72,14 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     return skewed_join(children, parents, key).unionByName(childless, allowMissingColumns=True)
 
 
+def are_few(at_most: int) -> bool:
+    """Whether so many short keys may be broadcast."""
+    return at_most <= _MAX_BROADCAST_KEYS
+
+
 def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
     """Mark a table of short keys for broadcast if its known bound on rows is small."""
-    return F.broadcast(keys) if at_most <= _MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if are_few(at_most) else keys
 
 
 def narrow_to(
@@ -85,7 +90,7 @@ def narrow_to(
     This spares a small delivery the shuffle of a large stored table. It broadcasts eight bytes per
     wanted row, so it does nothing unless ``at_most`` shows that they are few.
     """
-    if at_most is None or at_most > _MAX_BROADCAST_KEYS:
+    if at_most is None or not are_few(at_most):
         return rows
     _require_same_types(rows, wanted, keys)
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))

@@ -98,10 +98,8 @@ def _expired_keys(data: Dataset, limit: Column) -> dict[str, DataFrame]:
     all_expire = F.bool_and("expired").alias("expired")
     tickets = data.scan(TICKETS.name).select("flight", "reservation").dropna(subset="reservation")
     reservations = _marked(tickets, flights).groupBy("reservation").agg(all_expire)
-    buyers = with_buyer(
-        reservations, data.table("reservations")
-    ).groupBy("customer_id").agg(all_expire)
-    accounts = materialize(buyers.where("expired").select("customer_id"))
+    buyers = with_buyer(reservations, data.table("reservations")).groupBy("customer_id")
+    accounts = materialize(buyers.agg(all_expire).where("expired").select("customer_id"))
     return {TICKETS.name: flights, CUSTOMER_ACCOUNTS.name: accounts}
 
 

@@ -78,7 +78,7 @@ def _split(
 
     clean, set_aside = written(judged.where(F.size(reasons) == 0).select(given.columns)), 0
     if table is EMPLOYEES:
-        draft.replace_employees(clean, settled=True)
+        draft.replace_employees(clean, settled=in_place)
     else:
         draft.replace(table.name, clean)
     if broken:

@@ -58,8 +58,7 @@ def keep_taking_tickets(
         with Delivery(batch, [TICKETS], SNAPSHOT_DATE, cipher) as delivery:
             refusals = _refusals(delivery.faults([TICKETS], Overlay(draft, data)))
             refused = draft.append(QUARANTINE, seal_lines(batch.join(refusals, "line_id"), cipher))
-            valid = delivery.rows.join(refused, "line_id", "left_anti")
-            append_lines(draft, valid, [TICKETS], STREAMED)
+            append_lines(draft, delivery, [TICKETS], refused.select("line_id"), STREAMED)
 
     return publish_batches(lines_for(lines, [TICKETS]), store, "ticket_intake", take_in, every)
 

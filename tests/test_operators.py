@@ -116,7 +116,8 @@ def test_numbering_is_dense_however_the_ids_are_spread(frame, partitions):
         for key in (0, 1)
         for place, id_ in enumerate((id_ for id_ in ids if id_ % 2 == key), start=1)
     ]
-    assert rows_of(number_rows(rows, ["key"], "id", "place")) == expected
+    for span in (1 << 64, 1 << 30, 0):
+        assert rows_of(number_rows(rows, ["key"], "id", "place", span)) == expected
 
 
 def test_a_long_span_finds_partners_across_many_blocks(frame):

@@ -63,9 +63,8 @@ def test_an_older_change_never_overwrites_a_stored_employee(spark, tmp_path, sto
     merged = job(
         spark, write_extract(tmp_path / "late", employee_changes=late), store_root=store_root
     )
-    assert rows_of(
-        merged.select("employee_id", "change_id", "job_code")
-    ) == [(7, 1, "F"), (8, 4, "M")]
+    versions = merged.select("employee_id", "change_id", "job_code")
+    assert rows_of(versions) == [(7, 1, "F"), (8, 4, "M")]
     employees = Store(spark, store_root).table("employees", "employee_id", "job_code")
     assert rows_of(employees) == [(7, "f "), (8, "M")]
 

@@ -91,9 +91,8 @@ def test_erasure_leaves_no_trace_in_any_file(spark, travellers, store_root, key)
     for _ in range(2):
         erased = erase_expired_personal_data(spark, travellers, **kept)
         assert erased.count() == 6
-        assert rows_of(
-            erased.where("expired").select("row_key", "l_name", "birth_dt", "email")
-        ) == [
+        expired = erased.where("expired").select("row_key", "l_name", "birth_dt", "email")
+        assert rows_of(expired) == [
             (1, "ERASED", None, "1@erased.invalid"),
             (1, "ERASED", date(1900, 1, 1), None),
         ]
