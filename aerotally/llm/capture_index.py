@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from aerotally.llm.arrays import as_lists, bounds_of
 from aerotally.llm.tables import settle
-from aerotally.llm.tasks import Batches, map_batches
+from aerotally.llm.tasks import Batches, map_batches, map_groups
+from aerotally.operators.ordered import OrderedGroups
 from aerotally.operators.skew import shuffle_partitions, skewed_join
 from aerotally.sources.scratch import release
 
@@ -47,7 +48,7 @@ def url_key(url: Column) -> Column:
     return F.when(host != "", key).otherwise(url)
 
 
-def capture_histories(captures: DataFrame, *, range_rows: int = 250_000) -> DataFrame:
+def capture_histories(captures: DataFrame, *, range_rows: int = 100_000) -> DataFrame:
     """Add each capture's ``url_key``, its ``position`` in the index, and its place in its history.
 
     Captures have a ``url``, a ``timestamp``, and a ``page_id``, ``file`` and ``offset`` that order
@@ -62,22 +63,12 @@ def capture_histories(captures: DataFrame, *, range_rows: int = 250_000) -> Data
     key = F.concat_ws("\0", *(F.coalesce(part, F.lit("")) for part in parts)).cast("binary")
     keyed = settle(captures.select(key.alias("key"), F.struct("*").alias("capture")))
 
-    total = keyed.count()
-    ranges = max(-(-total // range_rows), shuffle_partitions(spark))
-    one_in = max(total // (ranges * _SAMPLES_PER_RANGE), 1)
-    sample = keyed.where(F.pmod(F.xxhash64("key"), F.lit(one_in)) == 0).select("key").distinct()
-    sampled = sorted(sample.toArrow()["key"].to_pylist())
-    splitters = sorted({sampled[len(sampled) * n // ranges] for n in range(1, ranges) if sampled})
-
+    splitters = _splitters(keyed.select("key"), range_rows)
     entry = keyed.select(F.array(F.struct("key", "capture")).alias("entries")).schema.toDDL()
     shared = spark.sparkContext.broadcast(splitters)
     runs = map_batches(keyed, _sort_runs, f"range int, {entry}", splitters=shared)
-    merged = map_batches(
-        runs.repartitionById(len(splitters) + 1, "range"),
-        _merge_runs,
-        f"range int, rank long, {keyed.select('capture').schema.toDDL()}",
-    )
-    merged = settle(merged)
+    ranked = f"range long, rank long, {keyed.select('capture').schema.toDDL()}"
+    merged = settle(map_groups(runs, "range", len(splitters) + 1, _merge_runs, ranked))
     release(keyed)
 
     sizes = dict(merged.groupBy("range").count().collect())
@@ -122,6 +113,17 @@ def merge_order(runs: Sequence[Iterator[bytes]]) -> Iterator[int]:
         exhausted, _, run = winner
 
 
+def _splitters(keys: DataFrame, range_rows: int) -> list[bytes]:
+    """Ascending keys that cut all keys into ranges of at most about ``range_rows``."""
+    total = keys.count()
+    ranges = max(-(-total // range_rows), shuffle_partitions(keys.sparkSession))
+    one_in = max(total // (ranges * _SAMPLES_PER_RANGE), 1)
+    sample = keys.where(F.pmod(F.xxhash64("key"), F.lit(one_in)) == 0).distinct()
+    numbered = OrderedGroups.of(sample, [], ["key"]).running_sum(place=F.lit(1)).rows()
+    chosen = numbered.where(F.col("place") % _SAMPLES_PER_RANGE == 0)
+    return sorted(chosen.toArrow()["key"].to_pylist())
+
+
 def _sortable(name: str) -> Column:
     """Text that sorts like the 64-bit integer in a column."""
     return F.lpad(F.hex(F.col(name).cast("long").bitwiseXOR(-(1 << 63))), 16, "0")
@@ -137,9 +139,7 @@ def _sort_runs(batches: Batches, splitters: Broadcast) -> Batches:
         yield pa.record_batch({"range": reached, "entries": entries})
 
 
-def _merge_runs(batches: Batches) -> Batches:
-    if not (batches := list(batches)):
-        return
+def _merge_runs(number: int, batches: Batches) -> Batches:
     runs = pa.concat_arrays([batch["entries"] for batch in batches])
     keys, captures = runs.flatten().flatten()
     bounds = bounds_of(runs.value_lengths().to_numpy()).tolist()
@@ -148,7 +148,5 @@ def _merge_runs(batches: Batches) -> Batches:
     for run in merge_order(readers):
         order.append(bounds[run])
         bounds[run] += 1
-    this_range = pa.repeat(batches[0]["range"][0], len(order))
-    yield pa.record_batch(
-        {"range": this_range, "rank": np.arange(len(order)), "capture": captures.take(order)}
-    )
+    place = {"range": np.full(len(order), number), "rank": np.arange(len(order))}
+    yield pa.record_batch({**place, "capture": captures.take(order)})

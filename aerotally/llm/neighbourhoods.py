@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aerotally.llm.arrays import as_lists, from_lists, scramble
 from aerotally.llm.tables import settle, text_bytes
-from aerotally.llm.tasks import SLICE_BYTES, Batches, map_batches, text_slices
+from aerotally.llm.tasks import SLICE_BYTES, Batches, map_batches, map_groups, text_slices
 from aerotally.llm.words import shingle_sets
 from aerotally.operators.graphs import connected_components
 from aerotally.operators.skew import shuffle_partitions, skewed_join
@@ -36,11 +36,9 @@ def shingle_census(docs: DataFrame, width: int) -> DataFrame:
     held = f"bucket int, prints array<int>, holders array<long>, {_SIZES}"
     by_shingle = map_batches(docs, _deal_shingles, held, width=width, buckets=buckets)
     owned = f"bucket int, owners array<long>, owned array<long>, {_SIZES}"
-    by_document = map_batches(
-        by_shingle.repartitionById(buckets, "bucket"), _count_unshared, owned, buckets=buckets
-    )
+    counted = map_groups(by_shingle, "bucket", buckets, _count_unshared, owned, buckets=buckets)
     totals = "doc_id long, n_shingles long, n_shared long"
-    return map_batches(by_document.repartitionById(buckets, "bucket"), _total_by_document, totals)
+    return map_groups(counted, "bucket", buckets, _total_by_document, totals)
 
 
 def distinct_sets(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
@@ -148,28 +146,28 @@ def _deal_shingles(batches: Batches, width: int, buckets: int) -> Batches:
         )
 
 
-def _count_unshared(batches: Batches, buckets: int) -> Batches:
-    if received := _gather(batches):
-        order = np.argsort(received["prints"])
-        in_order = received["prints"][order]
-        differs = np.ones(len(order) + 1, np.bool_)
-        differs[1:-1] = in_order[1:] != in_order[:-1]
-        alone = order[differs[1:] & differs[:-1]]
-        owners, owned = np.unique(received["holders"][alone], return_counts=True)
-        sized = received["sized"]
-        yield _by_bucket(
-            (_bucket_of(owners, buckets), {"owners": owners, "owned": owned}),
-            (_bucket_of(sized, buckets), {"sized": sized, "sizes": received["sizes"]}),
-        )
+def _count_unshared(bucket: int, batches: Batches, buckets: int) -> Batches:
+    received = _gather(batches)
+    order = np.argsort(received["prints"])
+    in_order = received["prints"][order]
+    differs = np.ones(len(order) + 1, np.bool_)
+    differs[1:-1] = in_order[1:] != in_order[:-1]
+    alone = order[differs[1:] & differs[:-1]]
+    owners, owned = np.unique(received["holders"][alone], return_counts=True)
+    sized = received["sized"]
+    yield _by_bucket(
+        (_bucket_of(owners, buckets), {"owners": owners, "owned": owned}),
+        (_bucket_of(sized, buckets), {"sized": sized, "sizes": received["sizes"]}),
+    )
 
 
-def _total_by_document(batches: Batches) -> Batches:
-    if received := _gather(batches):
-        order = np.argsort(received["sized"])
-        ids, sizes = received["sized"][order], received["sizes"][order]
-        shared = sizes.copy()
-        np.subtract.at(shared, np.searchsorted(ids, received["owners"]), received["owned"])
-        yield pa.record_batch({"doc_id": ids, "n_shingles": sizes, "n_shared": shared})
+def _total_by_document(bucket: int, batches: Batches) -> Batches:
+    received = _gather(batches)
+    order = np.argsort(received["sized"])
+    ids, sizes = received["sized"][order], received["sizes"][order]
+    shared = sizes.copy()
+    np.subtract.at(shared, np.searchsorted(ids, received["owners"]), received["owned"])
+    yield pa.record_batch({"doc_id": ids, "n_shingles": sizes, "n_shared": shared})
 
 
 def _list_shingles(batches: Batches, width: int) -> Batches:
@@ -201,8 +199,6 @@ def _by_bucket(*parts: tuple[np.ndarray, dict[str, np.ndarray]]) -> pa.RecordBat
 
 
 def _gather(batches: Batches) -> dict[str, np.ndarray]:
-    """All entries that were sent to one bucket, by array; nothing if there are none."""
-    if not (batches := list(batches)):
-        return {}
-    table = pa.Table.from_batches(batches).drop_columns("bucket")
+    """All entries that were sent to one bucket, by array."""
+    table = pa.Table.from_batches(list(batches))
     return {name: from_lists(table[name])[0] for name in table.column_names}

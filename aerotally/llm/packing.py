@@ -10,13 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.arrays import bounds_of
 from aerotally.llm.tables import distinct_documents, text_bytes
-from aerotally.llm.tasks import Batches, map_batches, text_slices
+from aerotally.llm.tasks import Batches, map_groups, text_slices
 from aerotally.llm.tokens import broadcast_tokenizer, encoder_for
 
 _NUMBERS = (
@@ -79,8 +79,10 @@ def pack_documents(
         raise ValueError("tiers and ranks must be positive, and a rank must hold the longest tier")
     docs = distinct_documents(docs)
     pools = max(-(-text_bytes(docs) // pool_bytes), 1)
-    return map_batches(
-        docs.repartitionById(pools, F.pmod(F.xxhash64("doc_id"), F.lit(pools)).cast("int")),
+    return map_groups(
+        docs.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools))),
+        "pool",
+        pools,
         _pack_pool,
         ", ".join(f"{name} long" for name in _NUMBERS) + ", ids binary",
         tokenizer=broadcast_tokenizer(docs.sparkSession, tokenizer_path),
@@ -203,6 +205,7 @@ def _deal(by_cost: list[Window], count: int, capacity: int) -> list[list[Window]
 
 
 def _pack_pool(
+    number: int,
     batches: Batches,
     tokenizer: Broadcast,
     end_id: int,
@@ -217,10 +220,10 @@ def _pack_pool(
         ids_of.update(zip(docs["doc_id"].to_pylist(), each, strict=True))
     pool = sorted(ids_of.items())
 
-    sequence_id = step_id = TaskContext.get().partitionId() * _IDS_PER_POOL
+    sequence_id = step_id = number * _IDS_PER_POOL
     for size, windows in plan_windows([len(ids) for _, ids in pool], tiers).items():
-        numbers, contents = [], []
         for step in plan_steps(windows, ranks, rank_tokens // size):
+            numbers, contents = [], []
             for rank, window in ((r, window) for r, hand in enumerate(step) for window in hand):
                 offsets = bounds_of(list(map(_length, window)))
                 for (length, doc, start), offset in zip(window, offsets[:-1], strict=True):
@@ -230,6 +233,5 @@ def _pack_pool(
                     contents.append(ids[start : start + length].tobytes())
                 sequence_id += 1
             step_id += 1
-        if numbers:
             columns = dict(zip(_NUMBERS, np.array(numbers, np.int64).T, strict=True))
             yield pa.record_batch({**columns, "ids": pa.array(contents, pa.binary())})

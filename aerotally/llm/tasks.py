@@ -8,6 +8,7 @@ import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import aerotally
+from aerotally.operators.skew import shuffle_partitions
 from aerotally.sources.scratch import scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
@@ -61,6 +63,27 @@ def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **op
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    rows: DataFrame, key: str, groups: int, task: Callable[..., Batches], schema: str, **options
+) -> DataFrame:
+    """Run ``task(number, batches, **options)`` for each of the ``groups`` that ``key`` numbers.
+
+    The groups are dealt out evenly and a task takes its own one at a time. So their size can be set
+    by what fits in memory, however few shuffle partitions there are.
+    """
+
+    def in_turn(batches: Batches) -> Batches:
+        pieces = (piece for batch in batches for piece in _runs(batch, batch[key].to_numpy()))
+        for number, own in groupby(pieces, lambda piece: piece[key][0].as_py()):
+            yield from task(number, (piece.drop_columns(key) for piece in own), **options)
+
+    tasks = min(groups, shuffle_partitions(rows.sparkSession))
+    dealt = rows.repartitionById(tasks, (F.col(key) % tasks).cast("int"))
+    return map_batches(
+        dealt.sortWithinPartitions(key) if groups > tasks else dealt, in_turn, schema
+    )
+
+
 def per_text(docs: DataFrame, measure: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column of type ``kind`` that ``measure`` computes from slices of the ``text`` column."""
 
@@ -81,11 +104,7 @@ def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.Record
     """Cut batches between rows into slices with about ``size`` bytes of ``text``."""
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
-        _, firsts, counts = np.unique(
-            (np.cumsum(lengths) - lengths) // size, return_index=True, return_counts=True
-        )
-        for first, count in zip(firsts, counts, strict=True):
-            yield batch.slice(first, count)
+        yield from _runs(batch, (np.cumsum(lengths) - lengths) // size)
 
 
 def create_file(uri: str) -> pa.NativeFile:
@@ -101,6 +120,12 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def _runs(batch: pa.RecordBatch, ascending: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The slices of a batch within which an ascending value for each row stays the same."""
+    _, firsts, counts = np.unique(ascending, return_index=True, return_counts=True)
+    return map(batch.slice, firsts, counts)
+
+
 def _return_memory() -> None:
     """Workers outlive their tasks, and would keep the most memory that any of them took."""
     pa.default_memory_pool().release_unused()

@@ -45,19 +45,19 @@ def write_token_files(
     tokenizer_path: str | None = None,
     max_code_bits: int = 18,
     block_tokens: int = 256,
-    shard_bytes: int = 32 << 20,
+    shard_bytes: int = 1 << 30,
 ) -> None:
     """Tokenize ``docs`` and write them into a new ``folder`` under one code for the whole corpus.
 
     Every document ends with ``end_id``, which is all that a null or empty text has. Rows without an
-    id are left out, and of rows with one id the greatest text is written. A shard covers about
-    ``shard_bytes`` of text. An empty table gives an empty manifest.
+    id are left out, and of rows with one id the greatest text is written. A shard covers at most
+    about ``shard_bytes`` of text. An empty table gives an empty manifest.
     """
     spark, docs = docs.sparkSession, distinct_documents(docs)
     target, staging = Location(spark, folder), scratch_folder(spark, "tokens")
     if (target / "manifest").exists():
         raise FileExistsError(f"{target} already holds token files")
-    shards = max(-(-text_bytes(docs) // shard_bytes), spark.sparkContext.defaultParallelism)
+    shards = max(-(-text_bytes(docs) // shard_bytes), 2 * spark.sparkContext.defaultParallelism)
     ordered = docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
 
     # The code depends on all counts, so the ids wait in plain files rather than be computed twice.
