@@ -16,10 +16,10 @@ from aerotally.operators.combine import stack
 from aerotally.operators.skew import shuffle_partitions, skewed_join
 from aerotally.sources.scratch import release
 
-# Nearly every first draw is free, so only the later rounds draw more than that.
-_DRAWS_PER_ROUND = 8
-_ROUNDS_IN_FORMAT = 5
-_MAX_ROUNDS = 64
+# Nearly every first draw is free, so only the later passes draw more than that.
+_DRAWS_PER_PASS = 8
+_PASSES_IN_FORMAT = 5
+_MAX_PASSES = 64
 _ENTITY = ["kind", "value"]
 
 
@@ -33,7 +33,7 @@ def replace_personal_data(docs: DataFrame, *, key: bytes | None = None) -> DataF
 
     Surrogates are drawn under the secret ``key``. Without one, a digest of all the entities serves,
     which is repeatable and can only be worked out by someone who has them all. A surrogate outgrows
-    its format only if several rounds of drawing find none that is free.
+    its format only if several passes of drawing find none that is free.
 
     Ids play no part: null ids and repeated rows are all kept. Null, empty and clean texts stay as
     they are and are never shuffled. A column that is already named ``replacements`` is replaced.
@@ -98,13 +98,13 @@ def _distinct_entities(affected: DataFrame, mentions: DataFrame) -> DataFrame:
 def _surrogate_table(found: DataFrame, key: bytes | None) -> DataFrame:
     """The ``surrogate`` of each ``kind`` and ``value``.
 
-    In a round, every entity that has none draws a few and asks for the first that is neither real
+    In a pass, every entity that has none draws a few and asks for the first that is neither real
     nor given away. Of those who ask for the same one, the lowest seed gets it.
     """
     secret, left = _secret(found, key), found.count()
     taken = [found.select("kind", F.col("value").alias("surrogate"))]
     pending, granted = found, []
-    for number in range(_MAX_ROUNDS):
+    for number in range(_MAX_PASSES):
         drawn = settle(_draw(pending, secret, number))
         free = drawn.join(stack(taken), ["kind", "surrogate"], "left_anti")
         first = F.min_by(F.struct("surrogate", "seed"), "draw").alias("first")
@@ -121,12 +121,12 @@ def _surrogate_table(found: DataFrame, key: bytes | None) -> DataFrame:
 
 
 def _draw(pending: DataFrame, secret: Column, number: int) -> DataFrame:
-    """The ``draw``, ``seed`` and ``surrogate`` of each try that entities have in one round."""
-    last = number * _DRAWS_PER_ROUND
-    draws = F.sequence(F.lit(max(last - _DRAWS_PER_ROUND + 1, 0)), F.lit(last))
+    """The ``draw``, ``seed`` and ``surrogate`` of each try that entities have in one pass."""
+    last = number * _DRAWS_PER_PASS
+    draws = F.sequence(F.lit(max(last - _DRAWS_PER_PASS + 1, 0)), F.lit(last))
     message = F.concat_ws(":", "kind", "draw", "value").cast("binary")
     seed = F.sha2(F.concat(secret, F.unhex(F.sha2(F.concat(secret, message), 256))), 256)
-    growth = F.lit(max(number + 1 - _ROUNDS_IN_FORMAT, 0))
+    growth = F.lit(max(number + 1 - _PASSES_IN_FORMAT, 0))
     # Entities are few bytes for their work, so by their size alone they would get too few tasks.
     return (
         pending.repartition(shuffle_partitions(pending.sparkSession), *_ENTITY)
