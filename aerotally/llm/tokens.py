@@ -51,8 +51,8 @@ def encoder_for(definition: str) -> Encoder:
 class Encoder:
     """Encodes batches of texts, asking the tokenizer only about words it has not met lately.
 
-    Byte-level BPE never merges across the edges of words, so texts can be cut there and each distinct
-    piece encoded once. Other kinds of tokenizer are given the whole texts.
+    Byte-level BPE never merges across the edges of words, so texts can be cut there and each
+    distinct piece encoded once. Other kinds of tokenizer are given the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -97,35 +97,37 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         pieces = as_bytes(np.frombuffer(content, np.uint8), cuts).dictionary_encode()
 
-        slots = self._slots_of(pieces.dictionary.to_pylist())
+        slots = self._slots_of(pieces.dictionary)
         starts, ends = self._bounds[slots], self._bounds[slots + 1]
         order = pieces.indices.to_numpy().astype(np.intp)
         lengths = (ends - starts)[order]
         ids = self._ids[ranges(starts[order], lengths)]
         return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
-    def _slots_of(self, pieces: list[bytes]) -> np.ndarray:
+    def _slots_of(self, pieces: pa.Array) -> np.ndarray:
         """Where the ids of distinct pieces are remembered, after encoding the new ones."""
-        if len(self._slots) > _REMEMBERED_PIECES:
+        if len(self._known) > _REMEMBERED_PIECES:
             self._forget()
-        slots = np.fromiter(map(self._slots.get, pieces, repeat(-1)), np.int64, len(pieces))
-        unknown = np.flatnonzero(slots < 0)
-        new = [pieces[at] for at in unknown.tolist()]
-        slots[unknown] = len(self._slots) + np.arange(len(new))
-        self._slots.update(zip(new, slots[unknown].tolist(), strict=True))
+        # The many known pieces are looked up among these few, which takes only a small hash table.
+        asked_as = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        slots, met = np.full(len(pieces), -1), np.flatnonzero(asked_as >= 0)
+        slots[asked_as[met]] = met
+        new = pieces.filter(slots < 0)
+        slots[slots < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
 
         # Pieces are encoded many at a time, and their ids told apart by the bytes that they cover.
-        words = [piece.decode() for piece in new]
+        words = new.cast(pa.large_string()).to_pylist()
         calls = [words[at : at + _PIECES_PER_CALL] for at in range(0, len(new), _PIECES_PER_CALL)]
         ids, _ = self._whole(calls, is_pretokenized=True)
-        piece_ends = np.cumsum(np.fromiter(map(len, new), np.int64))
+        piece_ends = np.cumsum(pc.binary_length(new).to_numpy())
         ends = np.searchsorted(bounds_of(self._token_bytes[ids]), piece_ends)
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
         return slots
 
     def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
+        self._known = pa.array([], pa.large_binary())
         self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
 
