@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.arrays import bounds_of, ranges
-from aerotally.llm.tables import columns_of, settle, text_bytes
+from aerotally.llm.tables import columns_of, settle, text_bytes, valid_text
 from aerotally.llm.tasks import Batches, map_batches, text_slices
 from aerotally.llm.words import ALPHANUMERIC, Words, folded, shingles
 from aerotally.operators.combine import stack
@@ -62,8 +62,8 @@ def find_leaks(
     ``width`` words is one shingle. Rows that share an id are all searched, and count as one.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
+    docs = docs.select(F.col("doc_id").cast("long"), valid_text()).dropna()
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text()).dropna()
     waves = max(-(-text_bytes(items) // wave_bytes), 1)
     listed = "item_id long, words array<long>, shingles array<long>"
     items = map_batches(items, _list_items, listed, width=width)

@@ -27,6 +27,11 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def valid_text() -> Column:
+    """The ``text`` column as a string, with U+FFFD in place of any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def one_per_id(rows: DataFrame, key: str, rank: Column | str) -> DataFrame:
     """One row for each non-null ``key``: of those that share it, the greatest by ``rank``.
 
@@ -44,7 +49,7 @@ def one_per_id(rows: DataFrame, key: str, rank: Column | str) -> DataFrame:
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, without null ids. Of rows with one id, the greatest text counts."""
-    named = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    named = docs.select(F.col("doc_id").cast("long"), valid_text())
     return one_per_id(named, "doc_id", "text")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import aerotally
+from aerotally.llm.tables import valid_text
 from aerotally.operators.skew import shuffle_partitions
 from aerotally.sources.scratch import scratch_folder
 
@@ -97,7 +98,7 @@ def per_text(docs: DataFrame, measure: Callable[[pa.Array], pa.Array], kind: str
 
     prepare_executors(docs.sparkSession)
     # The mark keeps the optimizer from computing the column a second time for a filter on it.
-    return F.arrow_udf(run, kind).asNondeterministic()(F.col("text").cast("string"))
+    return F.arrow_udf(run, kind).asNondeterministic()(valid_text())
 
 
 def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

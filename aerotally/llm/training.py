@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerotally.llm.tables import valid_text
 from aerotally.operators.skew import broadcast_if_few
 
 _MAX_NEWTON_STEPS = 100
@@ -35,7 +36,7 @@ def sample_labels(labels: DataFrame, column: str, max_rows: int) -> DataFrame:
 
 def with_texts(sample: DataFrame, docs: DataFrame, max_rows: int) -> DataFrame:
     """Add ``text`` to a sample of at most ``max_rows`` ids. Those of no document drop out."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     return texts.join(broadcast_if_few(sample, max_rows), "doc_id")
 
 

@@ -9,7 +9,7 @@ from aerotally.llm.jobs import quality_scores, toxicity_scores
 from aerotally.llm.training import is_held_out
 from aerotally.sources.scratch import materialize
 from tests.compare import rows_of
-from tests.llm.corpora import ODD_ROWS, documents, text_of, tokenizer
+from tests.llm.corpora import ODD_ROWS, documents, text_of, token_ids, tokenizer
 
 ITEM = text_of(50, 25)
 PLANTED = [
@@ -56,6 +56,15 @@ def test_each_stage_removes_its_own_case_and_keeps_the_columns(spark, tmp_path):
     assert not ids
 
 
+def test_bytes_that_are_not_text_become_replacement_characters(spark, tmp_path):
+    corpus = write_corpus(spark, tmp_path, [])
+    # Deliberately corrupted for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'6F6B20FFC3' AS STRING) AS text")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, corpus))
+    assert np.frombuffer(docs.head().ids, "<u4").tolist() == token_ids("ok \ufffd\ufffd", 0)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
 
