@@ -82,6 +82,68 @@ EXPECTED = {
     ],
     "load_part_orders": [(1, 110, 1, 1, 1, 0, Decimal("-2.5"), "EA", "Acme")],
     "load_flight_crew": [(7, 2, False, 200)],
+    "load_employees": [(8, 130, "AAA", *PERSON, date(2020, 1, 1), "M", True)],
+    "load_dataset": sorted(
+        [
+            ("airports", 1, 1, 0, True, None, None),
+            ("customer_accounts", 4, 1, 0, True, 6, 6),
+            ("customer_accounts", 5, 2, 1, False, None, None),
+            ("spares", 7, 1, 0, True, None, None),
+            ("part_vendors", 10, 1, 0, True, 1, 1),
+            ("part_orders", 11, 1, 0, True, 1, 1),
+            ("employees", 13, 1, 0, True, 8, 8),
+            ("flights", 15, 1, 0, True, 5, 5),
+            ("flights", 16, 1, 0, True, 6, 6),
+            ("flight_crew", 20, 1, 0, True, None, None),
+            *(
+                (table, line // 10, 1, 1, False, None, None)
+                for table, sent in LINES.items()
+                for line in sent.keys() & {
+                    20,
+                    30,
+                    60,
+                    80,
+                    90,
+                    120,
+                    140,
+                    170,
+                    180,
+                    190,
+                    210,
+                    220,
+                    230,
+                }
+            ),
+        ]
+    ),
+    "defaulted_values": [
+        (170, "service_requests", "creation_dt", "2024-06-01"),
+        *((line, "flight_crew", "pilot", "false") for line in (200, 220, 230)),
+    ],
+    "account_activity": [(5, 2, 50)],
+    "customer_tickets": [(5, "ada@mail.test", 1, 1, 10), (5, "ada@mail.test", 1, 3, 40)],
+    "reserved_seats": [
+        (*seat, "N1", "One") for seat in ((5, 1, 1, 2), (5, 1, 3, 1), (8, 2, 2, 3), (9, 3, 4, 1))
+    ],
+    "duplicate_bookings": [(4, 1, 80, 3), (5, 1, 160, 3)],
+    "passenger_age_bands": [(date(2024, 1, 1), 40, 5, 310)],
+    "stream_flight_revenue": [(1, 3, 280), (2, 1, 10), (3, 1, 20), (4, 0, 0)],
+    "stream_customer_activity": [("ada@mail.test", 2, 50)],
+    "request_waiting_days": [(1, datetime(2024, 1, 31), 395), (2, datetime(2024, 6, 1, 12), 123)],
+    "route_distance": [
+        ("AAA", "BBB", approx(DEGREE_KM)),
+        ("BBB", "CCC", approx(2 * DEGREE_KM)),
+        ("CCC", "XXX", None),
+    ],
+    "km_flown_rolling": [
+        (1, "N1", 3, approx(4 * DEGREE_KM)),
+        (2, "N1", 1, approx(2 * DEGREE_KM)),
+        (3, "N1", 2, approx(3 * DEGREE_KM)),
+        (4, "N2", 1, 0),
+    ],
+    "plane_economics": [("N1", 3, approx(4 * DEGREE_KM), 310, 0, 310, 0)],
+    "crew_job_at_departure": [(7, 1, 3, "AAA", None, False)],
+    "crew_rolling_minutes": [(7, date(2024, 1, 30), 1, 27 * 60, 27 * 60)],
     "airborne_peak": [
         (date(2024, 1, 30), 1, datetime(2024, 1, 30, 22)),
         (date(2024, 1, 31), 2, datetime(2024, 1, 31, 8)),
