@@ -26,8 +26,16 @@ from pyspark.sql import functions as F
 from aerotally.llm.arrays import as_bytes, as_lists, bounds_of, from_lists
 from aerotally.llm.huffman import HuffmanCode, code_lengths
 from aerotally.llm.tables import distinct_documents, one_task_each, settle, text_bytes
-from aerotally.llm.tasks import Batches, create_file, map_batches, open_file, text_slices
+from aerotally.llm.tasks import (
+    SLICE_BYTES,
+    Batches,
+    create_file,
+    map_batches,
+    open_file,
+    text_slices,
+)
 from aerotally.llm.tokens import broadcast_tokenizer, encoder_for
+from aerotally.operators.skew import shuffle_partitions
 from aerotally.sources.files import Location
 from aerotally.sources.scratch import release, scratch_folder
 
@@ -57,7 +65,8 @@ def write_token_files(
     target, staging = Location(spark, folder), scratch_folder(spark, "tokens")
     if (target / "manifest").exists():
         raise FileExistsError(f"{target} already holds token files")
-    shards = max(-(-text_bytes(docs) // shard_bytes), 2 * spark.sparkContext.defaultParallelism)
+    size = text_bytes(docs)
+    shards = 1 + max(size // shard_bytes, min(size // SLICE_BYTES, shuffle_partitions(spark) - 1))
     ordered = docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
 
     # The code depends on all counts, so the ids wait in plain files rather than be computed twice.

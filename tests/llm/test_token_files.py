@@ -71,7 +71,8 @@ def test_every_block_decodes_on_its_own(ids, block_tokens, max_bits):
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("token files")
-    write_token_files(documents(spark, ODD_ROWS), str(folder), end_id=2, block_tokens=16)
+    docs = documents(spark, ODD_ROWS)
+    write_token_files(docs, str(folder), end_id=2, block_tokens=16, shard_bytes=300_000)
     return folder
 
 
