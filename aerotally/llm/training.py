@@ -15,8 +15,8 @@ _MAX_NEWTON_STEPS = 100
 
 
 def is_held_out() -> Column:
-    """Whether ``doc_id`` is in the fifth of all ids whose labels only serve to measure accuracy."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    """Whether ``doc_id`` is among the fifth whose labels only measure accuracy; null is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
 def sample_labels(labels: DataFrame, column: str, max_rows: int) -> DataFrame:
