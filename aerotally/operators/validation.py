@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.text import is_email, is_longer_than
 from aerotally.operators.combine import stack
-from aerotally.operators.lines import LINE, declared_values, lines_for, supplied_fields, typed_value
+from aerotally.operators.lines import LINE, declared_values, lines_for, typed_value
 from aerotally.operators.skew import skewed_join
 from aerotally.sources.dataset import Dataset
 from aerotally.sources.schema import EMAIL, Table
