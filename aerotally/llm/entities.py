@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from aerotally.llm.names import FEMININE_ENDINGS, NAMES, TITLES
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_HEX = "[0-9A-Fa-f]"
+# Scripts without case may run on without blanks, so a mailbox does not reach back into them.
+_MAILBOX = (
+    r"(?:[\p{LC}0-9][\p{LC}0-9._%+-]{0,63}+\p{Lo}{0,63}+"
+    r"|(?<![\p{Lo}\p{M}])\p{Lo}[\p{Lo}\p{Lm}\p{M}._-]{0,63}+)"
+)
 _NUMBER_ENDS = r"(?![0-9A-Za-z]|[.,-][0-9])"
 # What announces a secret. It stays in the text, and only the value after it is replaced.
 LABEL = (
@@ -20,7 +26,7 @@ LABEL = (
 # Java patterns, in the order in which they are tried. None repeats a group without a bound, so the
 # longest text cannot overflow the stack.
 PATTERNS = {
-    "email": r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}+@(?:[\p{L}0-9-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "email": _MAILBOX + r"@(?:[\p{L}0-9-]{1,63}+\.){1,8}(?:\p{LC}{2,24}|\p{Lo}{2,24})",
     "secret": LABEL + r"""[^\s"']{5,}[^\s"'.,;)]""",
     "access_key": r"(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,}+)(?!\w)",
     "iban": (
@@ -34,6 +40,16 @@ PATTERNS = {
     ),
     "ssn": r"(?<![0-9]-)[0-9]{3}-[0-9]{2}-[0-9]{4}" + _NUMBER_ENDS,
     "ip_address": rf"(?<![0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9A-Za-z]|\.[0-9])",
+    # Only the global and the local ranges, so that "add::face" in source code is left alone.
+    "ipv6_address": (
+        rf"(?:[23]{_HEX}{{3}}|[Ff][CDcd]{_HEX}{{2}}|[Ff][Ee]80)"
+        rf"(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})(?!:?\w)"
+    ),
+    # With hyphens and without a letter, it is more likely a date and a time.
+    "mac_address": (
+        rf"{_HEX}{{2}}(?=[:-])(?<!{_HEX}{{2}}[:-]..)(?!(?<=[0-9]{{2}})(?:-[0-9]{{2}}){{5}})"
+        rf"(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})(?![:-]?\w)"
+    ),
     "phone": (
         r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])"
         r"|\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
@@ -43,9 +59,12 @@ PATTERNS = {
 
 # The kinds that are the same entity however their characters are grouped.
 SPACED_KINDS = ["phone", "card", "ssn", "iban"]
+# Those that are the same in upper and in lower case.
+CASELESS_KINDS = ["email", "ipv6_address", "mac_address"]
 
-_WORD_STARTS = r"(?<![\p{L}0-9])"
-_NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}(?![\p{L}0-9])"
+_WORD_STARTS = r"(?<![\p{LC}0-9])"
+_WORD_ENDS = r"(?![\p{LC}0-9])"
+_NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}" + _WORD_ENDS
 
 
 def _any_of(*lists: str) -> str:
@@ -97,7 +116,7 @@ def name_words(text: Column) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """The pattern of every mention in a text with these `name_words`, even one on its own."""
-    words = F.concat(F.lit("|(?:"), F.array_join(names["value"], "|"), F.lit(r")(?![\p{L}0-9])"))
+    words = F.concat(F.lit("|(?:"), F.array_join(names["value"], "|"), F.lit(")" + _WORD_ENDS))
     own = F.when(F.size(names) > 0, words).otherwise("")
     return F.concat(F.lit(f"{_WORD_STARTS}(?:{_STRUCTURED}"), own, F.lit(")"))
 
@@ -120,7 +139,8 @@ def lead_of(kind: Column, mention: Column) -> Column:
 def normal_form(kind: Column, spelled: Column) -> Column:
     """The value that all ways of writing the same entity share."""
     return (
-        F.when(kind == "email", F.lower(spelled))
+        F.when(kind == "mac_address", F.translate(F.lower(spelled), "-", ":"))
+        .when(kind.isin(CASELESS_KINDS), F.lower(spelled))
         .when(kind.isin(SPACED_KINDS), F.regexp_replace(spelled, "[^0-9A-Z]", ""))
         .otherwise(spelled)
     )

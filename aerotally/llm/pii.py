@@ -26,10 +26,11 @@ _ENTITY = ["kind", "value"]
 def replace_personal_data(docs: DataFrame, *, key: bytes | None = None) -> DataFrame:
     """All rows and columns, with surrogates in ``text`` and the added column ``replacements``.
 
-    E-mail addresses, phone, card, account and social security numbers, IPv4 addresses, secrets and
-    people's names are replaced. A name that stands in full somewhere in a text is also replaced
-    where its words stand alone. The replacements are listed in order, each with its ``kind`` and
-    its ``surrogate``; the original values are not returned.
+    E-mail addresses, phone, card, account and social security numbers, IP and MAC addresses,
+    secrets and people's names are replaced, also amid scripts that set no blanks around them. A
+    name that stands in full somewhere in a text is also replaced where its words stand alone. The
+    replacements are listed in order, each with its ``kind`` and its ``surrogate``; the original
+    values are not returned. An IPv6 address with its zeros left out counts as another entity.
 
     Surrogates are drawn under the secret ``key``. Without one, a digest of all the entities serves,
     which is repeatable and can only be worked out by someone who has them all. A surrogate outgrows

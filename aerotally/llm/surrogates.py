@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aerotally.llm.entities import SPACED_KINDS, is_feminine_surname, script_of
+from aerotally.llm.entities import CASELESS_KINDS, SPACED_KINDS, is_feminine_surname, script_of
 from aerotally.llm.names import NAMES, SYLLABLES
 
 # A character is replaced from the alphabet of the first class that it belongs to.
@@ -23,14 +23,22 @@ _ALPHABETS = {
     r"[\p{IsGreek}&&\p{Ll}]": "αβγδεζηθικλμνξοπρτυφχψω",
     r"[\p{IsGreek}&&\p{Lu}]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΤΥΦΧΨΩ",
     r"\p{IsHan}": "山水天地日月星云风雨花草木林金石",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそたちつてと",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソタチツテト",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하",
+    r"\p{IsArabic}": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+    r"\p{IsHebrew}": "אבגדהוזחטיכלמנסעפצקרשת",
+    r"[\p{IsDevanagari}&&\p{L}]": "कखगघचछजझटठडढतथदधनपफबभमयरलवशसह",
     r"\p{Lu}": string.ascii_uppercase,
     r"\p{L}": string.ascii_lowercase,
 }
-# The start of a value that only names a country, an issuer or a service.
+# The start of a value that only names a country, an issuer, a range or a service.
 _KEPT_STARTS = {
     "phone": "^(?:.(?=.{9}$)|..)",
     "card": "^(?:3.|.)",
     "iban": "^..",
+    "ipv6_address": "^....",
+    "mac_address": "^..",
     "access_key": "^(?:A.IA|gh._|sk-)",
 }
 # Reserved for examples by RFC 2606, so no made-up address can reach anyone.
@@ -45,7 +53,7 @@ def surrogate(kind: Column, value: Column, seed: Column, growth: Column) -> Colu
     grown = F.concat(
         F.substring(value, F.length(kept) + 1, F.length(value)), F.repeat(F.lit("0"), growth)
     )
-    scrambled = F.concat(kept, _scramble(grown, seed, value.rlike("^[0-9a-f]+$")))
+    scrambled = F.concat(kept, _scramble(grown, seed, value.rlike("^[0-9a-f:]+$")))
 
     def checked(number: Column) -> Column:
         card = F.when(kind == "card", _with_luhn_digit(number))
@@ -72,9 +80,13 @@ def in_layout(kind: Column, replacement: Column, spelled: Column) -> Column:
     slots = F.length(F.regexp_replace(spelled, "[^0-9A-Z]", ""))
     surplus = F.substring(replacement, slots + 1, F.length(replacement))
     grouped = F.concat(F.aggregate(F.split(spelled, ""), F.lit(""), place), surplus)
-    shouted = (kind == "email") & (spelled == F.upper(spelled))
+    shouted = kind.isin(CASELESS_KINDS) & (spelled == F.upper(spelled))
     cased = F.when(shouted, F.upper(replacement)).otherwise(replacement)
-    return F.when(kind.isin(SPACED_KINDS), grouped).otherwise(cased)
+    return (
+        F.when(kind.isin(SPACED_KINDS), grouped)
+        .when(kind == "mac_address", F.replace(cased, F.lit(":"), F.substring(spelled, 3, 1)))
+        .otherwise(cased)
+    )
 
 
 def _draw(seed: Column, position: Column, choices: Column | int) -> Column:
