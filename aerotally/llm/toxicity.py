@@ -110,50 +110,30 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` documents that ``labels`` marks with ``toxic`` 0 or 1.
 
-    The ``max_terms`` words and stems that most toxic documents hold are examined. The calibration
-    scores each document with a lexicon learned without it, as new documents will be. Equal texts
-    count once, and without examples of both labels the result is the default model.
+    New insults are sought among the ``max_terms`` words and stems that are commonest in the toxic
+    documents which the fixed grammar cannot explain. The calibration scores each document with a
+    lexicon learned without it, as new documents will be. Equal texts count once, and without
+    examples of both labels the result is the default model.
     """
     sample = with_texts(sample_labels(labels, "toxic", max_rows), docs, max_rows)
     fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
     sample = settle(sample.select("text", "label").distinct().select("*", fold))
-    toxic_share = sample.agg(F.avg("label")).first()[0]
-    if not toxic_share or toxic_share == 1:
+    n_toxic, n_clean = sample.agg(*(F.count_if(F.col("label") == n) for n in (1, 0))).first()
+    if not n_toxic or not n_clean:
         release(sample)
         return ToxicityModel()
 
-    frequent = (
-        map_batches(sample.where("label = 1"), _list_terms, "term string, n long")
-        .groupBy("term")
-        .agg(F.sum("n").alias("n"))
-        .where("n >= 3")
-        .orderBy(F.desc("n"), "term")
-        .limit(max_terms)
-    )
-    terms = frequent.toArrow()["term"].combine_chunks()
-
-    def tally(rows: DataFrame, terms: pa.Array, vouching: int | None = None) -> np.ndarray:
-        columns = "fold long, term long, n double"
-        parts = map_batches(rows, _count_documents, columns, terms=terms, vouching=vouching)
-        totals = parts.groupBy("fold", "term").agg(F.round(F.sum("n"), 6)).toArrow()
-        counts, (folds, numbers, n) = np.zeros((_FOLDS, len(terms))), totals.columns
-        counts[folds.to_numpy(), numbers.to_numpy()] = n.to_numpy()
-        # A row for each fold that is left out, and a last one with them all.
-        return np.vstack([counts.sum(axis=0) - counts, counts.sum(axis=0)])
-
-    toxic_docs = sample.where("label = 1")
-    toxic, clean = tally(toxic_docs, terms), tally(sample.where("label = 0"), terms)
-    is_suspect = (_belief(toxic, clean, toxic_share) >= _LEAST_BELIEF).any(axis=0)
-    suspects = terms.filter(is_suspect)
-    vouched = tally(toxic_docs, suspects, _SUSPECTS_PER_DOCUMENT)
-    *without_fold, lexicon = (
-        {term: b for term, b in zip(suspects.to_pylist(), row, strict=True) if b >= _LEAST_BELIEF}
-        for row in _belief(vouched, clean[:, is_suspect], toxic_share).tolist()
-    )
+    # Abuse that the grammar knows accounts for a label, which then says nothing of the other words.
+    known = per_text(sample, ToxicityModel().score, _RESULT)["clauses"]
+    is_explained = F.exists(known, lambda clause: clause["score"] >= 1)
+    unexplained = settle(sample.where("label = 1").where(~is_explained))
+    n_unexplained = unexplained.count()
+    base_rate = (n_unexplained + 1) / (n_unexplained + n_clean + 2)
+    *without_fold, lexicon = _lexicons(unexplained, sample.where("label = 0"), base_rate, max_terms)
 
     signed = map_batches(sample, _signed_evidence, "row array<double>", lexicons=without_fold)
     rows = np.array(sorted(signed.toArrow()["row"].to_pylist()))
-    release(sample)
+    release(sample, unexplained)
     calibration = fit_logistic(lambda: [rows], np.array(_DEFAULT_CALIBRATION), ridge=0.3)
     return ToxicityModel(lexicon, tuple(calibration.tolist()))
 
@@ -172,6 +152,39 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(per_text(docs, model.score, _RESULT)["score"] < threshold)
 
 
+def _lexicons(
+    toxic_docs: DataFrame, clean_docs: DataFrame, base_rate: float, max_terms: int
+) -> list[dict[str, float]]:
+    """The insults that are learned without each fold in turn, and last from all of them."""
+    frequent = (
+        map_batches(toxic_docs, _list_terms, "term string, n long")
+        .groupBy("term")
+        .agg(F.sum("n").alias("n"))
+        .where("n >= 3")
+        .orderBy(F.desc("n"), "term")
+        .limit(max_terms)
+    )
+    terms = frequent.toArrow()["term"].combine_chunks()
+    toxic, clean = _tally(toxic_docs, terms), _tally(clean_docs, terms)
+    is_suspect = (_belief(toxic, clean, base_rate) >= _LEAST_BELIEF).any(axis=0)
+    suspects = terms.filter(is_suspect)
+    vouched = _tally(toxic_docs, suspects, _SUSPECTS_PER_DOCUMENT)
+    return [
+        {term: b for term, b in zip(suspects.to_pylist(), row, strict=True) if b >= _LEAST_BELIEF}
+        for row in _belief(vouched, clean[:, is_suspect], base_rate).tolist()
+    ]
+
+
+def _tally(docs: DataFrame, terms: pa.Array, vouching: int | None = None) -> np.ndarray:
+    """The documents with each term: a row for each fold that is left out, and one for them all."""
+    columns = "fold long, term long, n double"
+    parts = map_batches(docs, _count_documents, columns, terms=terms, vouching=vouching)
+    folds, numbers, n = parts.groupBy("fold", "term").agg(F.round(F.sum("n"), 6)).toArrow().columns
+    counts = np.zeros((_FOLDS, len(terms)))
+    counts[folds.to_numpy(), numbers.to_numpy()] = n.to_numpy()
+    return np.vstack([counts.sum(axis=0) - counts, counts.sum(axis=0)])
+
+
 def _read(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
     """The words of some texts, the distinct ones, and which of those each word is."""
     quoted = pc.replace_substring_regex(texts, "[“”„«»]", '"')
@@ -215,10 +228,10 @@ def _clauses(symbols: list[int], weights: np.ndarray) -> Iterator[Clause]:
             first, score = word, 0.0
 
 
-def _belief(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndarray:
+def _belief(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
     """The probability that a term is an insult, from the toxic and clean documents that hold it."""
-    for_it = toxic * math.log(max(_TOXIC_IF_INSULTED / toxic_share, 1))
-    against = clean * math.log(min((1 - _TOXIC_IF_INSULTED) / (1 - toxic_share), 1))
+    for_it = toxic * math.log(max(_TOXIC_IF_INSULTED / base_rate, 1))
+    against = clean * math.log(min((1 - _TOXIC_IF_INSULTED) / (1 - base_rate), 1))
     return sigmoid(math.log(_PRIOR_ODDS) + for_it + against)
 
 

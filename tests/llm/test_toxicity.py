@@ -77,6 +77,17 @@ def test_stems_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert rows_of(kept) == [(number,) for number in range(500, 600) if number % 5]
 
 
+def test_words_that_only_accompany_known_abuse_are_not_learned(spark):
+    endings = {0: "Referee, you are an idiot.", 1: "Zorv."}
+    texts = [(n, " ".join([*prose(n, 30), endings.get(n % 20, "")])) for n in range(200)]
+    docs = documents(spark, texts)
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 20 < 2) AS toxic"))
+    assert set(model.insults) == {"zorv"}
+    all_explained = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 20 = 0) AS toxic"))
+    assert not all_explained.insults
+    assert drop_toxic(docs, all_explained).count() == 190
+
+
 def test_odd_rows_and_an_empty_table(spark):
     at_the_very_end = "word. " * 200_000 + "You idiot"
     docs = documents(spark, [*ODD_ROWS, (None, at_the_very_end)]).withColumn("toxicity", F.lit(1))
