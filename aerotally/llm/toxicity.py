@@ -7,6 +7,8 @@ calibrate how a document's clause scores become a probability.
 from __future__ import annotations
 
 import math
+import re
+import string
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from aerotally.llm.abuse_grammar import CLAUSE_ENDS, MARKS, WORDS, Role, abuse_transducer
 from aerotally.llm.arrays import owners, sums_between
-from aerotally.llm.tables import settle
+from aerotally.llm.tables import one_per_id, settle
 from aerotally.llm.tasks import Batches, map_batches, per_text, text_slices
 from aerotally.llm.training import fit_logistic, sample_labels, sigmoid, with_texts
 from aerotally.llm.words import ALPHANUMERIC, Words, folded
@@ -41,6 +43,9 @@ _DEFAULT_CALIBRATION = (-5.0, 2.0, 3.0, 0.25)
 _CLAUSE_TYPE = pa.struct({"first_word": pa.int64(), "n_words": pa.int64(), "score": pa.float64()})
 _RESULT = "struct<score double, clauses array<struct<first_word long, n_words long, score double>>>"
 _ROLE_OF = {word: role for role, words in WORDS.items() for word in words.split()}
+# Digits that stand in for letters, and the signs of a spelling that is meant to evade a word list.
+_LOOKALIKES = str.maketrans("013457", "oieast")
+_EVASIVE = "|".join(["[a-z][0-9]", "[0-9][a-z]", *(3 * c for c in string.ascii_lowercase)])
 _NO_ROLE = 255
 _MARK_ROLES = bytes(
     next((role for role, marks in MARKS.items() if chr(byte) in marks), _NO_ROLE)
@@ -94,7 +99,7 @@ class ToxicityModel:
         """The role and the weight of each distinct word. The grammar's own words keep theirs."""
         terms, beliefs = self._lexicon
         belief = np.max([beliefs[_positions(form, terms)] for form in _forms(vocabulary)], axis=0)
-        listed = _positions(vocabulary, pa.array(list(_ROLE_OF)))
+        listed = _positions(_plainly_spelled(vocabulary), pa.array(list(_ROLE_OF)))
         is_learned = (listed < 0) & (belief > 0)
         roles = np.array([*_ROLE_OF.values(), Role.WORD], np.uint8)[listed]
         roles[is_learned] = Role.INSULT
@@ -112,10 +117,11 @@ def fit_toxicity(
 
     New insults are sought among the ``max_terms`` words and stems that are commonest in the toxic
     documents which the fixed grammar cannot explain. The calibration scores each document with a
-    lexicon learned without it, as new documents will be. Equal texts count once, and without
-    examples of both labels the result is the default model.
+    lexicon learned without it, as new documents will be. Equal texts count once, and of rows with
+    one id the greatest text. Without examples of both labels the result is the default model.
     """
     sample = with_texts(sample_labels(labels, "toxic", max_rows), docs, max_rows)
+    sample = one_per_id(sample, "doc_id", "text")
     fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
     sample = settle(sample.select("text", "label").distinct().select("*", fold))
     n_toxic, n_clean = sample.agg(*(F.count_if(F.col("label") == n) for n in (1, 0))).first()
@@ -196,6 +202,18 @@ def _read(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
     return words, spelled.dictionary.cast(pa.string()), spelled.indices.to_numpy().astype(np.intp)
 
 
+def _plainly_spelled(vocabulary: pa.Array) -> pa.Array:
+    """The words, with the grammar's own for abuse that is written like "id1ot" or "stuuupid"."""
+
+    def outline(word: str) -> str:
+        return re.sub(r"(.)\1+", r"\1", word.translate(_LOOKALIKES))
+
+    abusive = {outline(word): word for word in f"{WORDS[Role.INSULT]} {WORDS[Role.HARM]}".split()}
+    is_evasive = pc.match_substring_regex(vocabulary, _EVASIVE)
+    plain = [abusive.get(outline(word), word) for word in vocabulary.filter(is_evasive).to_pylist()]
+    return pc.replace_with_mask(vocabulary, is_evasive, pa.array(plain, pa.string()))
+
+
 def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
     """The terms that words fall under: themselves, then their stems (null if too short)."""
     yield vocabulary

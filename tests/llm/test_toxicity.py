@@ -31,6 +31,8 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
         ("I'll hurt you. We beat them.", [3, 1]),
         ("I will not hurt you.", [0.3]),
         ("This will kill the process.", []),
+        ("You 1d1ot. Stuuupid! I will k1ll you", [2, 1, 3]),
+        ("A looser mp3, sooo good", []),
         ("Sam said you are an idiot. Loser!", [0.5, 1]),
         ("Sam wrote: “Go away. I will hurt you.” Loser!", [0.75, 1]),
     ],
@@ -88,6 +90,12 @@ def test_words_that_only_accompany_known_abuse_are_not_learned(spark):
     assert drop_toxic(docs, all_explained).count() == 190
 
 
+def test_one_id_with_many_texts_is_one_example(spark):
+    crowd = [(0, " ".join([*prose(n, 20), "zorv"])) for n in range(50)]
+    docs = documents(spark, crowd + [(n, " ".join(prose(100 + n, 20))) for n in range(1, 100)])
+    assert not fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id = 0) AS toxic")).insults
+
+
 def test_odd_rows_and_an_empty_table(spark):
     at_the_very_end = "word. " * 200_000 + "You idiot"
     docs = documents(spark, [*ODD_ROWS, (None, at_the_very_end)]).withColumn("toxicity", F.lit(1))
