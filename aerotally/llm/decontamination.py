@@ -3,6 +3,9 @@
 Windows the size of the items slide over every document word by word, and each gets a 64-bit SimHash
 (Charikar, STOC 2002). Multi-index hashing (Norouzi, Punjani and Fleet, CVPR 2012) finds every item
 fingerprint within a Hamming radius, and an exact similarity of weighted shingles decides.
+
+That finds close copies, but no radius holds every passage that is similar enough. The others come
+from prefix filtering (Bayardo, Ma and Srikant, WWW 2007) on the shingles, which loses none.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,8 @@ _FEATURE_WORDS = 2
 _WINDOWS_AT_ONCE = 4096
 _CANDIDATES_AT_ONCE = 1 << 20
 _WINDOWS_PER_ITEM = 3
+_FILTER_MASK = (1 << 20) - 1
+_ROUNDING = 1e-6
 _PASSAGE = ["first_word", "n_words", "hamming", "similarity"]
 _LEAK = "doc_id long, wording long, first_word long, n_words long, hamming long, similarity double"
 
@@ -50,11 +56,14 @@ def find_leaks(
     It gives the best passage's ``first_word`` and ``n_words``, its ``hamming`` distance, and its
     ``similarity``: the cosine of its shingles of ``width`` words with the item's, in which one of
     the item's that ``n`` different items hold weighs ``1 / sqrt(n)``. So a prompt that many items
-    begin with proves little. Case and punctuation are ignored.
+    begin with proves little. Case and punctuation are ignored. A passage is any window of the
+    item's length, cut short where it overhangs the document. Every document with a passage that
+    reaches the positive ``threshold`` is found.
 
     Items whose lengths are within ``size_step`` of each other share a window size, and each is
-    indexed by its first, middle and last window of that size; 1 gives every length its own. A
-    verbatim copy is always found, and an edited one if a window of it is within ``radius`` bits.
+    indexed by its first, middle and last window of that size; 1 gives every length its own.
+    Passages with a window within ``radius`` bits are verified first, and then all others whose
+    shared shingles could make them as good, so neither setting changes which passage is found.
     Executors hold about ``wave_bytes`` of items at a time, and a larger benchmark takes several
     passes over the corpus.
 
@@ -71,8 +80,9 @@ def find_leaks(
     wordings, found = settle(_weigh_shingles(items)), []
     for wave in range(waves):
         in_wave = wordings.where(F.pmod("wording", F.lit(waves)) == wave).toArrow()
-        index = spark.sparkContext.broadcast(ItemIndex(in_wave, width, radius, size_step))
-        found.append(settle(map_batches(docs, _search, _LEAK, index=index, threshold=threshold)))
+        indexed = ItemIndex(in_wave, width, threshold, radius, size_step)
+        index = spark.sparkContext.broadcast(indexed)
+        found.append(settle(map_batches(docs, _search, _LEAK, index=index)))
         index.unpersist()
     release(wordings)
     leaks = skewed_join(stack(found), items.select("wording", "item_id").distinct(), "wording")
@@ -159,9 +169,11 @@ class HammingIndex:
 class ItemIndex:
     """Distinct benchmark items, each with its ``wording``, ``words`` and ``common`` shingles."""
 
-    def __init__(self, items: pa.Table, width: int, radius: int, size_step: float) -> None:
+    def __init__(
+        self, items: pa.Table, width: int, threshold: float, radius: int, size_step: float
+    ) -> None:
         self._width, self._radius, self._size_step = width, radius, size_step
-        self.wordings = items["wording"].to_pylist()
+        self.threshold, self.wordings = threshold, items["wording"].to_pylist()
         self._words = [words.values.to_numpy().view(np.uint64) for words in items["words"]]
         self._lengths = np.array([len(words) for words in self._words], np.int64)
         self._holders = [dict(common or []) for common in items["common"].to_pylist()]
@@ -179,6 +191,55 @@ class ItemIndex:
                     end = np.minimum(start + self._lengths[item], words.bounds[text + 1])
                     yield np.column_stack([text, item, first, end, distances])
 
+    def overlaps(self, words: Words, prints: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """A text, an item, and consecutive starts of windows around its telling shingles there."""
+        for width, (may_tell, keys, items, at_once) in self._telling.items():
+            found = shingles(prints, width).view(np.int64)
+            places = np.flatnonzero(may_tell[found & _FILTER_MASK])
+            for part in np.split(places, range(at_once, len(places), at_once)):
+                low = np.searchsorted(keys, found[part])
+                counts = np.searchsorted(keys, found[part], side="right") - low
+                item, at = items[ranges(low, counts)], np.repeat(part, counts)
+                text = np.searchsorted(words.bounds, at, side="right") - 1
+                order = np.argsort(item, kind="stable")
+                text, item, at = text[order], item[order], (at - words.bounds[text])[order]
+                earliest = at + width - self._lengths[item]
+                apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (earliest[1:] > at[:-1])
+                for hit, end in pairwise(np.unique([0, *np.flatnonzero(apart) + 1, len(at)])):
+                    yield int(text[hit]), int(item[hit]), np.arange(earliest[hit], at[end - 1] + 1)
+
+    def contenders(self, item: int, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
+        """A window's start, its passage's bounds, and a ceiling on its similarity, highest first.
+
+        The ceiling is the cosine with the passage's norm taken as if none of its shingles repeated.
+        Windows whose ceiling is below the threshold are left out.
+        """
+        width, keys, counts, weights = self._vectors[item]
+        firsts, ends = np.maximum(starts, 0), np.minimum(starts + self._lengths[item], len(text))
+        found = shingles(text[firsts[0] : ends[-1]], width).view(np.int64)
+        entry = np.searchsorted(keys, found) % len(keys)
+        held = keys[entry] == found
+        terms = [held * counts[entry] * weights[entry], np.where(held, weights[entry], 1)]
+        running = np.zeros((2, len(found) + 1))
+        np.cumsum(terms, axis=1, out=running[:, 1:])
+        low = np.minimum(firsts - firsts[0], len(found))
+        high = np.maximum(ends - firsts[0] - width + 1, low)
+        shared, square = running[:, high] - running[:, low]
+        ceilings = shared / np.sqrt(np.where(shared, square, 1) * (counts**2 * weights).sum())
+        ceilings *= 1 + _ROUNDING
+        kept = np.flatnonzero(ceilings >= self.threshold)
+        kept = kept[np.argsort(-ceilings[kept], kind="stable")]
+        return zip(*(each[kept].tolist() for each in (starts, firsts, ends, ceilings)), strict=True)
+
+    def distance(self, item: int, text: np.ndarray, start: int) -> int:
+        """The fewest bits between an indexed window of an item laid at ``start`` and the text's."""
+        feature_words, size, offsets, prints = self._windows(item)
+        for entry, at in enumerate(start + offsets):
+            first, end = max(at, 0), max(at + size + feature_words - 1, 0)
+            if len(features := shingles(text[first:end], feature_words)):
+                prints[entry] ^= window_simhashes(features, [len(features)])[0][0]
+        return int(np.bitwise_count(prints).min())
+
     def similarity(self, item: int, passage: np.ndarray) -> float:
         """The cosine of the weighted shingle counts of an item and a passage."""
         width, holders = min(self._width, self._lengths[item]), self._holders[item]
@@ -193,16 +254,53 @@ class ItemIndex:
         shared = product(own, other)
         return shared and shared / math.sqrt(product(own, own) * product(other, other))
 
+    def _windows(self, item: int) -> tuple[int, int, np.ndarray, np.ndarray]:
+        """The words per feature, size, offsets and SimHashes of an item's indexed windows."""
+        words = self._words[item]
+        feature_words = min(_FEATURE_WORDS, len(words))
+        features = shingles(words, feature_words)
+        size = _window_size(len(features), self._size_step)
+        offsets = np.unique(np.linspace(0, len(features) - size, _WINDOWS_PER_ITEM, dtype=int))
+        return feature_words, size, offsets, window_simhashes(features, [size])[0][offsets]
+
+    @cached_property
+    def _vectors(self) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each item's shingle width, its sorted shingles, and their counts and squared weights."""
+        vectors = []
+        for words, holders in zip(self._words, self._holders, strict=True):
+            width = min(self._width, len(words))
+            keys, counts = np.unique(shingles(words, width).view(np.int64), return_counts=True)
+            weights = np.array([1 / holders.get(key, 1) for key in keys.tolist()])
+            vectors.append((width, keys, counts, weights))
+        return vectors
+
+    @cached_property
+    def _telling(self) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+        """By width: a filter, the sorted telling shingles, their items, and lookups at a time.
+
+        An item's telling shingles are its rarest, so many that the rest make up less than the
+        threshold of its norm. A passage without any of them cannot reach the threshold.
+        """
+        grouped = defaultdict(list)
+        for item, (width, keys, counts, weights) in enumerate(self._vectors):
+            order = np.argsort(weights, kind="stable")
+            norms = np.sqrt(np.cumsum((counts**2 * weights)[order]))
+            telling = keys[order[norms * (1 + _ROUNDING) >= self.threshold * norms[-1]]]
+            grouped[width].append((telling, np.full(len(telling), item)))
+        tables = {}
+        for width, entries in grouped.items():
+            keys, items = map(np.concatenate, zip(*entries, strict=True))
+            counts = np.bincount(keys & _FILTER_MASK, minlength=_FILTER_MASK + 1)
+            order, at_once = np.argsort(keys), max(_CANDIDATES_AT_ONCE // (1 + counts.max()), 1)
+            tables[width] = (counts > 0, keys[order], items[order], at_once)
+        return tables
+
     @cached_property
     def _tables(self) -> dict[int, dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]]:
         """By words per feature and window size: an index, and its entries' items and offsets."""
         grouped = defaultdict(list)
-        for item, words in enumerate(self._words):
-            feature_words = min(_FEATURE_WORDS, len(words))
-            features = shingles(words, feature_words)
-            size = _window_size(len(features), self._size_step)
-            offsets = np.unique(np.linspace(0, len(features) - size, _WINDOWS_PER_ITEM, dtype=int))
-            prints = window_simhashes(features, [size])[0][offsets]
+        for item in range(len(self._words)):
+            feature_words, size, offsets, prints = self._windows(item)
             grouped[feature_words, size].append((prints, np.full(len(offsets), item), offsets))
         tables = defaultdict(dict)
         for (feature_words, size), entries in grouped.items():
@@ -251,7 +349,7 @@ def _list_items(batches: Batches, width: int) -> Batches:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _search(batches: Batches, index: Broadcast, threshold: float) -> Batches:
+def _search(batches: Batches, index: Broadcast) -> Batches:
     items: ItemIndex = index.value
     for docs in text_slices(batches):
         words = Words(folded(docs["text"]), ALPHANUMERIC)
@@ -263,9 +361,25 @@ def _search(batches: Batches, index: Broadcast, threshold: float) -> Batches:
         ids, best = docs["doc_id"].to_pylist(), {}
         for (text, item, first, end), distance in sorted(distances.items(), reverse=True):
             similarity = items.similarity(item, prints[first:end])
-            if similarity >= best.get((text, item), [threshold])[-1]:
-                passage = (first - words.bounds[text], end - first, distance, similarity)
-                best[text, item] = (ids[text], items.wordings[item], *passage)
+            if similarity >= best.get((text, item), [items.threshold])[-1]:
+                best[text, item] = (first - words.bounds[text], end - first, distance, similarity)
+        _search_beyond_radius(items, words, prints, best)
         if best:
-            columns = map(list, zip(*best.values(), strict=True))
+            rows = ((ids[text], items.wordings[item], *best[text, item]) for text, item in best)
+            columns = map(list, zip(*rows, strict=True))
             yield pa.record_batch(list(columns), ["doc_id", "wording", *_PASSAGE])
+
+
+def _search_beyond_radius(items: ItemIndex, words: Words, prints: np.ndarray, best: dict) -> None:
+    """Make ``best`` hold the most similar passage of each text and item; of equals, the first."""
+    unmatched = (math.inf, math.inf, None, items.threshold)
+    for text, item, starts in items.overlaps(words, prints):
+        own = prints[words.bounds[text] : words.bounds[text + 1]]
+        for start, first, end, ceiling in items.contenders(item, own, starts):
+            *place, _, least = best.get((text, item), unmatched)
+            if ceiling < least:
+                break
+            similarity = items.similarity(item, own[first:end])
+            if (-similarity, first, end - first) < (-least, *place):
+                distance = items.distance(item, own, start)
+                best[text, item] = (first, end - first, distance, similarity)

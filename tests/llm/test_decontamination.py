@@ -1,5 +1,8 @@
 """Fingerprints, the Hamming index and the whole search against their plain definitions."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -24,6 +27,35 @@ def random_prints(seed, count):
     return np.random.default_rng(seed).integers(0, 2**64, count, np.uint64)
 
 
+def leaks_by_brute_force(docs, items, threshold):
+    """The best of all windows for each document and item, given as lists of words."""
+
+    def counted(words):
+        return Counter(tuple(words[at : at + 5]) for at in range(len(words) - 4))
+
+    def cosine(own, other):
+        def product(left, right):
+            return math.fsum(left[s] * right[s] / (holders[s] if s in own else 1) for s in left)
+
+        shared = product(own, other)
+        return shared and shared / math.sqrt(product(own, own) * product(other, other))
+
+    holders = Counter(shingle for item in items for shingle in counted(item))
+    for doc_id, doc in enumerate(docs):
+        for item_id, item in enumerate(items):
+            if (own := counted(item)).keys() & counted(doc).keys():
+                ends = range(1, len(doc) + len(item))
+                spans = [(max(end - len(item), 0), min(end, len(doc))) for end in ends]
+                score, first, end = min((-cosine(own, counted(doc[a:b])), a, b) for a, b in spans)
+                if -score >= threshold:
+                    yield doc_id, item_id, first, end - first, -score
+
+
+def leaks_among(spark, docs, items, **options):
+    docs, items = (enumerate(map(" ".join, texts)) for texts in (docs, items))
+    return find_leaks(documents(spark, docs), benchmark(spark, items), **options)
+
+
 @pytest.mark.parametrize("sizes", [[1, 2, 13, 255], [40, 300, 9000]])
 def test_a_simhash_bit_is_the_majority_of_its_window(sizes):
     features = random_prints(0, 5000)
@@ -74,6 +106,33 @@ def test_edited_items_are_found_and_fragments_are_not(spark):
     assert leaks[0][-1] == pytest.approx(21 / 26)
 
 
+def test_every_passage_just_above_the_threshold_is_found(spark):
+    # The items and their shortened or altered copies are made up for the test.
+    items, docs = [prose(n, 31 + n) for n in range(30)], []
+    for words in items:
+        copies = [words[: math.ceil(len(words) * share)] for share in (0.7, 0.8, 0.83)]
+        copies.append(words[:15] + prose(502, 5) + words[20:])
+        docs += [prose(500, 30) + copy + prose(501, 30) for copy in copies]
+    expected = list(leaks_by_brute_force(docs, items, 0.75))
+    assert len(expected) > 60 and all(0.75 <= row[-1] <= 0.85 for row in expected)
+    leaks = leaks_among(spark, docs, items)
+    assert rows_of(leaks.drop("hamming")) == expected
+    assert rows_of(leaks) == rows_of(leaks_among(spark, docs, items, radius=20))
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.75])
+def test_cut_off_repetitive_and_prompted_copies_agree_with_brute_force(spark, threshold):
+    # All of these texts are made up for the test.
+    draw = np.random.default_rng(0)
+    items = [prose(0, 30) + prose(n, 8 + n) for n in range(1, 7)] + [prose(7, 50), prose(8, 6) * 5]
+    docs = [words[len(words) * cut // 10 :] for words in items for cut in (3, 6, 9)]
+    docs += [prose(500, 9) + words[: len(words) * 2 // 3] for words in items]
+    items += [draw.choice(["yes", "no"], 10 + 5 * n).tolist() for n in range(5)]
+    docs += [draw.choice(["yes", "no"], 7 * n).tolist() for n in range(12)]
+    leaks = leaks_among(spark, docs, items, threshold=threshold)
+    assert rows_of(leaks.drop("hamming")) == list(leaks_by_brute_force(docs, items, threshold))
+
+
 def test_a_prompt_that_many_items_share_is_no_leak(spark):
     prompt = text_of(0, 50)
     items = benchmark(spark, ((n, f"{prompt} {text_of(n, 8)}") for n in range(1, 30)))
