@@ -94,7 +94,7 @@ TAGS = tuple(
     for label, identifier in _IDENTIFIERS.items()
 )
 
-# The grants and conditions of the short licenses, up to the start of their disclaimers.
+# The short licenses in full: their grants, conditions and disclaimers.
 _BSD_CONDITIONS = f"""
     Redistribution and use in source and binary forms, with or without modification, are permitted
     provided that the following conditions are met:
@@ -107,7 +107,17 @@ _BSD_ENDORSEMENT = f"""
     {_BULLET} Neither the {_either("name", "names")} of {_HOLDER} nor the names of
     {_either("its", "their", "the")} contributors may be used to endorse or promote products derived
     from this software without specific prior written permission."""
-_BSD_DISCLAIMER = f' THIS SOFTWARE IS PROVIDED {_optional(f"BY {_HOLDER}")} "AS IS"'
+_BSD_DISCLAIMER = f"""
+    THIS SOFTWARE IS PROVIDED {_optional(f"BY {_HOLDER}")} "AS IS" AND ANY
+    {_either("EXPRESS", "EXPRESSED")} OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+    IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO
+    EVENT SHALL {_HOLDER} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+    THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+    OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+# A widely copied form of this text breaks "connection" over two lines.
 _MIT = f"""
     Permission is hereby granted, free of charge, to any person obtaining a copy of this software
     and associated documentation files (the "Software"), to deal in the Software without
@@ -117,13 +127,22 @@ _MIT = f"""
     The above copyright notice and this permission notice
     {_optional("(including the next paragraph)")}
     shall be included in all copies or substantial portions of the Software.
-    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND"""
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+    BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    {_either("NONINFRINGEMENT", "NON-INFRINGEMENT")}. IN NO EVENT SHALL {_HOLDER} BE LIABLE FOR ANY
+    CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+    FROM, OUT OF OR IN {_either("CONNECTION", "CONNEC-TION")} WITH THE SOFTWARE OR THE USE OR OTHER
+    DEALINGS IN THE SOFTWARE."""
 _ISC = f"""
     Permission to use, copy, modify, {_either("and", "and/or")} distribute this software for any
     purpose with or without fee is hereby granted, provided that the above copyright notice and this
     permission notice appear in all copies.
     THE SOFTWARE IS PROVIDED "AS IS" AND {_HOLDER}
-    {_either("DISCLAIMS", "DISCLAIM")} ALL WARRANTIES"""
+    {_either("DISCLAIMS", "DISCLAIM")} ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+    IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL {_HOLDER} BE LIABLE FOR ANY
+    SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
+    LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS
+    ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 TEXTS = (
     Template("mit", "text", _MIT),
     Template("isc", "text", _ISC),

@@ -42,14 +42,14 @@ class Template:
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template], *, free_words: int = 30
+    docs: DataFrame, templates: Sequence[Template], *, free_words: int | None = None
 ) -> DataFrame:
     """Add the column ``licenses``: the text's ``n_words`` and all its ``matches``, in order.
 
     A match has its template's ``label`` and name, the ``first_word`` (from 0) and ``n_words`` of
     the shortest passage that fits from there, and ``n_fixed``, the template's mandatory words.
     Words are runs of ASCII letters, digits and characters beyond ASCII. ``.+`` and ``.*`` stand for
-    at most ``free_words`` words.
+    any number of words, unless ``free_words`` sets a limit.
 
     Every row is scanned on its own and kept, whatever its id, and a null text has no words. A
     column that is already named ``licenses`` is replaced.
@@ -62,7 +62,7 @@ def scan_licenses(
 class Automaton:
     """A nondeterministic automaton over words that accepts the passages which fit one template."""
 
-    def __init__(self, markup: str, free_words: int) -> None:
+    def __init__(self, markup: str, free_words: int | None) -> None:
         self._on_word: dict[int, dict[bytes | None, list[int]]] = defaultdict(dict)
         self._skips: dict[int, list[int]] = defaultdict(list)
         self.n_fixed = 0
@@ -92,6 +92,11 @@ class Automaton:
             elif not self.n_fixed and (open_regions or kind == "any" or not all(value)):
                 # A match may start anywhere, so it starts at the first mandatory word.
                 continue
+            elif kind == "any" and value[1] is None:
+                # The loop has a state of its own, so that skipping a region never leads into it.
+                loop = merge(add_path(state, [None] * value[0])[-1:])
+                self._on_word[loop][None] = [loop]
+                state = merge([loop])
             elif kind == "any":
                 state = merge(add_path(state, [None] * value[1])[value[0] :])
             else:
@@ -113,33 +118,46 @@ class Automaton:
                 growing += [((*phrase, word), self._after(states, word)) for word in words]
         return found
 
-    def shortest_match(self, words: Iterable[bytes]) -> int:
-        """The fewest leading words that fit the template, or 0 if none do."""
-        states = self._initial
-        for taken, word in enumerate(words, 1):
-            if not (states := self._after(states, word)):
-                break
-            if self._final in states:
-                return taken
-        return 0
-
-    def _after(self, states: set[int], word: bytes) -> set[int]:
+    def shortest_matches(
+        self, words: Words, starts: Iterable[int], end: int
+    ) -> Iterator[tuple[int, int]]:
+        """Each start from which words before ``end`` fit the template, and the fewest that do.
+
+        Starts that have reached the same states go on together, so every word is read only once.
+        """
+        pending, runs, at = sorted(set(starts), reverse=True), {}, 0
+        while (pending or runs) and at < end:
+            if pending and (not runs or pending[-1] == at):
+                at = pending.pop()
+                runs[self._initial] = [at]
+            word, earlier, runs = words[at], runs, {}
+            at += 1
+            for before, firsts in earlier.items():
+                states = self._after(before, word)
+                if self._final in states:
+                    yield from ((first, at - first) for first in firsts)
+                elif states in runs:
+                    runs[states] += firsts
+                elif states:
+                    runs[states] = firsts
+
+    def _after(self, states: frozenset[int], word: bytes) -> frozenset[int]:
         arcs = [self._on_word[state] for state in states if state in self._on_word]
         return self._closure(to for arc in arcs for key in (word, None) for to in arc.get(key, ()))
 
-    def _closure(self, states: Iterable[int]) -> set[int]:
+    def _closure(self, states: Iterable[int]) -> frozenset[int]:
         reached, pending = set(), list(states)
         while pending:
             if (state := pending.pop()) not in reached:
                 reached.add(state)
                 pending += self._skips.get(state, ())
-        return reached
+        return frozenset(reached)
 
 
 class Scanner:
     """Runs each template's automaton from every place where one of its openings stands."""
 
-    def __init__(self, templates: Sequence[Template], free_words: int) -> None:
+    def __init__(self, templates: Sequence[Template], free_words: int | None = None) -> None:
         self._by_opening: dict[int, dict[int, list]] = defaultdict(dict)
         for template in templates:
             automaton = Automaton(template.markup, free_words)
@@ -151,11 +169,12 @@ class Scanner:
     def scan(self, texts: pa.Array) -> pa.StructArray:
         """Each text's number of words and its matches."""
         words = Words(texts, ALPHANUMERIC)
-        matches = [set() for _ in range(len(texts))]
+        matches, starts = [set() for _ in range(len(texts))], defaultdict(list)
         for at, template, automaton in self._starts(words.fingerprints()):
             text = np.searchsorted(words.bounds, at, side="right") - 1
-            rest = map(words.__getitem__, range(at, words.bounds[text + 1]))
-            if length := automaton.shortest_match(rest):
+            starts[text, template, automaton].append(at)
+        for (text, template, automaton), places in starts.items():
+            for at, length in automaton.shortest_matches(words, places, words.bounds[text + 1]):
                 first = at - int(words.bounds[text])
                 matches[text].add((template.label, template.name, first, length, automaton.n_fixed))
         in_order = [sorted(found, key=lambda match: (match[2], match)) for found in matches]
@@ -173,7 +192,7 @@ class Scanner:
                     yield at, template, automaton
 
 
-def _regions(markup: str, free_words: int) -> Iterator[tuple[str, object]]:
+def _regions(markup: str, free_words: int | None) -> Iterator[tuple[str, object]]:
     """The markup as optional marks, ``any`` with a range of word counts, and ``phrases``."""
     for position, part in enumerate(_TAG.split(markup)):
         tag = part.partition(";")[0].strip()

@@ -13,6 +13,7 @@ from aerotally.llm.licenses import Scanner, Template, scan_licenses
 from tests.compare import assert_as_stated, rows_of
 from tests.llm.corpora import ODD_ROWS, documents
 
+# The holders in these license texts, and all changes to their wording, are made up for the tests.
 BSD = """Copyright (c) 2020 Example Works
 Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:
@@ -21,10 +22,44 @@ modification, are permitted provided that the following conditions are met:
 * Redistributions in binary form must reproduce the above copyright notice,
   this list of conditions and the following disclaimer in the documentation
   and/or other materials provided with the distribution. {}
-THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY"""
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 ENDORSEMENT = """3. Neither the name of Example Works Ltd nor the names of its contributors may
 be used to endorse or promote products derived from this software without specific prior written
 permission."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted, provided that the above copyright notice and this permission notice
+appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE."""
+FULL_TEXTS = {
+    "mit": MIT,
+    "isc": ISC,
+    "bsd-2-clause": BSD.format(""),
+    "bsd-3-clause": BSD.format(ENDORSEMENT),
+}
 
 # Pieces of markup, each with the regular expression that means the same for one-letter words.
 REGIONS = {
@@ -38,15 +73,21 @@ REGIONS = {
 }
 
 
+def matches_in(text, templates=TEMPLATES):
+    return Scanner(templates).scan(pa.array([text])).to_pylist()[0]["matches"]
+
+
+@pytest.mark.parametrize(("free_words", "free"), [(3, ".{1,3}"), (None, ".+")])
 @settings(max_examples=500, deadline=None, database=None)
 @given(
     st.sampled_from(["a", "b c", '<<var;name="x";match="a b|c">>']),
     st.lists(st.sampled_from(list(REGIONS)), max_size=4),
     st.lists(st.text("abc", max_size=14), max_size=3),
 )
-def test_automata_agree_with_regular_expressions(first, rest, texts):
-    pattern = re.compile("".join(REGIONS[region] for region in [first, *rest]))
-    scanner = Scanner([Template("label", "name", " ".join([first, *rest]))], free_words=3)
+def test_automata_agree_with_regular_expressions(free_words, free, first, rest, texts):
+    expression = "".join(REGIONS[region] for region in [first, *rest])
+    pattern = re.compile(expression.replace(".{1,3}", free))
+    scanner = Scanner([Template("label", "name", " ".join([first, *rest]))], free_words)
     scanned = scanner.scan(pa.array([", ".join(text) for text in texts], pa.string())).to_pylist()
     for text, found in zip(texts, scanned, strict=True):
         spans = [(at, n) for at in range(len(text)) for n in range(len(text) - at, 0, -1)]
@@ -61,6 +102,7 @@ def test_automata_agree_with_regular_expressions(first, rest, texts):
         (BSD.format(ENDORSEMENT), {"bsd-3-clause"}),
         (BSD.format("").replace("are permitted", "are not permitted"), set()),
         (BSD.format("You must also send a postcard."), set()),
+        (MIT.replace("CONNECTION", "CONNEC-\nTION"), {"mit"}),
         ("Distributed under the terms of the GNU General Public License (GPL) v2.", {"gpl-2"}),
         ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 license", {"cc-by-sa"}),
         (
@@ -75,6 +117,29 @@ def test_known_wordings(text, labels):
     assert {match["label"] for match in found["matches"]} == labels
 
 
+@pytest.mark.parametrize("label", FULL_TEXTS)
+def test_a_license_text_needs_its_whole_disclaimer(label):
+    text = FULL_TEXTS[label]
+    assert [match["label"] for match in matches_in(text)] == [label]
+    assert not matches_in(text.replace("IN NO EVENT", "IN EVERY EVENT"))
+    assert not matches_in(text.partition("IMPLIED")[0])
+    assert not matches_in(text.rsplit(maxsplit=1)[0])
+
+
+def test_a_list_of_holders_may_have_any_length(spark):
+    holders = " and ".join(f"Example Works {n}" for n in range(500))
+    texts = [re.sub(r"THE (AUTHOR|COPYRIGHT HOLDER)S?", holders, t) for t in FULL_TEXTS.values()]
+    scanned = scan_licenses(documents(spark, enumerate(texts)), TEMPLATES)
+    found = scanned.selectExpr("doc_id", "explode(licenses.matches.label)")
+    assert rows_of(found) == list(enumerate(FULL_TEXTS))
+
+
+def test_many_starts_share_one_long_free_region():
+    template = Template("label", "name", 'a <<var;name="x";match=".*">> b')
+    found = matches_in("a " * 20_000 + "b", [template])
+    assert [match["n_words"] for match in found] == list(range(20_001, 1, -1))
+
+
 @pytest.mark.parametrize(
     "markup", ["", "<<beginOptional>>a", "a<<endOptional>>", "a <<other>>", 'a <<var;match="b+">>']
 )
