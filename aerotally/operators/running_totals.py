@@ -43,8 +43,10 @@ def running_totals(amounts: DataFrame, sized_like: DataFrame) -> DataFrame:
 
 def total_between_sql(view: str, key: str, first: str, last: str) -> str:
     """A subquery for a key's total from one time to another, both included; null or 0 for none."""
+    # Spark sizes the lookups like the table that the calls come from, though every call makes 14
+    # of them, and would gather them all for a broadcast.
     return f"""(
-        SELECT sum(if(asked.is_end, totals.total, -totals.total))
+        SELECT /*+ MERGE(asked) */ sum(if(asked.is_end, totals.total, -totals.total))
         FROM (
             SELECT key, is_end, at, grid, shiftright(at, grid) AS cell
             FROM (SELECT {key} AS key, {_micros(first)} - 1 AS before, {_micros(last)} AS last)

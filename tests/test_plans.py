@@ -10,7 +10,7 @@ from aerotally.jobs import all_jobs
 from aerotally.operators.flights import with_km
 from aerotally.plans.loading.tables import replace_table
 from aerotally.plans.sql_api.register import register_scalar_functions, register_table_functions
-from tests.compare import final_plan, rows_made_by, rows_of
+from tests.compare import assert_as_stated, final_plan, rows_made_by, rows_of
 from tests.extracts import rows, write_extract
 
 JOBS = all_jobs()
@@ -102,3 +102,20 @@ def test_a_window_per_flight_costs_the_same_however_many_flights_there_are(spark
         return joined / count
 
     assert joined_per_flight(1000) <= 1.05 * joined_per_flight(500) < 10
+
+
+def test_the_lookups_of_calls_for_a_whole_fleet_are_not_broadcast(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    fleet = [(n, f"N{n}") for n in range(200)]
+    repairs = [(n, plane, "2024-05-01") for n, plane in fleet]
+    extract = write_extract(
+        tmp_path,
+        airports=rows("iata_code lon", ("AAA", 0), ("BBB", 1)),
+        planes=rows("capacity registration_number", *fleet),
+        flights=rows("flight_number plane", *fleet),
+        service_requests=rows("service_request_number plane resolution_dt", *repairs),
+        part_orders=rows("order_id service_request", *((n, n) for n, _ in fleet)),
+    )
+    report = JOBS["sql_scalar_functions"](spark, extract)
+    assert not re.search(r"BroadcastHashJoin .*\bcell#", final_plan(report))
+    assert assert_as_stated(report, "sql_scalar_functions", extract) == 5 * len(fleet)
