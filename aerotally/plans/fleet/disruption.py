@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerotally.functions.money import or_zero
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, moment
 from aerotally.operators.children import likely_children
+from aerotally.operators.combine import stack
 from aerotally.operators.fleet import by_plane, unresolved
 from aerotally.operators.flights import ROUTE, departing_flights, on_flights, upcoming_flights
 from aerotally.operators.ordered import OrderedGroups
@@ -82,8 +83,8 @@ def rebook_passengers(
     reachable = offers.groupBy(*_DEPARTURE).agg(F.min(first_seat).alias("first_seat"))
     free_seats = offers.where("free > 0").select(
         *ROUTE,
-        F.explode(F.sequence(first_seat, "last_seat")).alias("seat"),
-        F.col("flight_number").alias("new_flight"),
+        first_seat.alias("seat"),
+        F.struct("flight_number", "last_seat").alias("offer"),
     )
 
     # Everyone takes the first seat in reach or the one after the last that was taken. So a
@@ -92,14 +93,14 @@ def rebook_passengers(
     displaced = placed.where(~has_seat)
     waiting = skewed_join(displaced, reachable, _DEPARTURE)
     lead = F.col("turn") - F.col("first_seat")
-    moved = (
+    claims = (
         OrderedGroups.of(waiting, ROUTE, ["departure_dt_tm", "ticket_number"], displaced)
         .running_sum(turn=F.lit(1))
         .least_previous(earlier_lead=lead)
         .rows()
         .withColumn("seat", F.col("turn") - F.least(lead, "earlier_lead"))
-        .join(free_seats, [*ROUTE, "seat"], "left")
     )
+    moved = _with_new_flight(claims, free_seats, stack([flights, displaced]))
     kept = placed.where(has_seat).withColumn("new_flight", F.col("flight_number"))
     status = F.when(has_seat, "kept").when(F.col("new_flight").isNull(), "unseated")
     return kept.unionByName(moved.select(kept.columns)).select(
@@ -110,6 +111,23 @@ def rebook_passengers(
     )
 
 
+def _with_new_flight(claims: DataFrame, free_seats: DataFrame, sized_like: DataFrame) -> DataFrame:
+    """Add the ``new_flight`` that has each claimed ``seat``; null beyond the route's last one.
+
+    A flight's free seats are one row, sorted in among the claims at the first of them. So the work
+    does not grow with the number of seats that stay empty.
+    """
+    merged = stack([claims, free_seats]).withColumn("is_claim", F.col("offer").isNull())
+    is_on_board = F.col("seat") <= F.col("nearest.last_seat")
+    return (
+        OrderedGroups.of(merged, ROUTE, ["seat", "is_claim"], sized_like)
+        .last_known(nearest=F.col("offer"))
+        .rows()
+        .where("is_claim")
+        .withColumn("new_flight", F.when(is_on_board, F.col("nearest.flight_number")))
+    )
+
+
 def _flights_with_seats(data: Dataset, now: Moment) -> DataFrame:
     """The flights of known planes that leave after now, with the ``seats`` that they can offer."""
     urgent = unresolved(data.table("service_requests")).where(

@@ -8,7 +8,8 @@ import pytest
 from aerotally.functions.temporal import SNAPSHOT_TIME
 from aerotally.operators.skew import HEAVY_GROUP_SETTING
 from aerotally.plans.fleet.disruption import knock_on_delays, rebook_passengers
-from tests.compare import duckdb_over, rows_of
+from tests.compare import duckdb_over, rows_made_by, rows_of
+from tests.extracts import rows, write_extract
 
 
 @pytest.fixture(params=["medium", "awkward", "awkward with heavy groups"])
@@ -64,3 +65,22 @@ def test_rebooking(spark, folder):
         expected.append((ticket, flight, taken, "unseated" if taken is None else "rebooked"))
     assert displaced
     assert rows_of(rebook_passengers(spark, folder)) == sorted(expected)
+
+
+def test_empty_seats_add_no_work_to_rebooking(spark, tmp_path):
+    flights = [(1, "N1", "2024-07-01"), (2, "N1", "2024-07-02"), (3, "N2", "2024-07-03")]
+    extract = write_extract(
+        tmp_path,
+        planes=rows("registration_number capacity", ("N1", 1), ("N2", 30_000)),
+        flights=rows("flight_number plane departure_dt_tm", *flights, (4, "N1", "2024-07-04")),
+        tickets=rows("ticket_number flight", (1, 1), (2, 1), (3, 1), (4, 4), (5, 4)),
+    )
+    seated = rebook_passengers(spark, extract)
+    assert rows_made_by(seated, "^(Generate|Exchange|BroadcastExchange)") < 100
+    assert rows_of(seated) == [
+        (1, 1, 1, "kept"),
+        (2, 1, 2, "rebooked"),
+        (3, 1, 3, "rebooked"),
+        (4, 4, 4, "kept"),
+        (5, 4, None, "unseated"),
+    ]
