@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
 from aerotally.functions.cipher import Cipher
 from aerotally.operators.combine import concurrently
-from aerotally.operators.encryption import encrypt_tickets
+from aerotally.operators.encryption import PLAIN_DOB, encrypt_tickets
 from aerotally.operators.skew import shuffle_partitions
 from aerotally.sources.dataset import Dataset, Overlay
 from aerotally.sources.layouts import LAYOUTS, BucketLayout, Layout
@@ -13,6 +15,11 @@ from aerotally.sources.store import Draft
 _MIN_BUCKETS = 8
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """The number of buckets of a layout for which none was chosen."""
+    return max(_MIN_BUCKETS, shuffle_partitions(spark))
+
+
 def lay_out(
     draft: Draft,
     layout: Layout,
@@ -25,8 +32,10 @@ def lay_out(
     By default there are as many buckets as shuffle partitions, and as many files as the data needs.
     """
     if isinstance(layout, BucketLayout):
-        parts = parts or max(_MIN_BUCKETS, shuffle_partitions(draft.spark))
-    draft.arrange(layout, encrypt_tickets(Overlay(draft, base).table(layout.of), cipher), parts)
+        parts = parts or default_buckets(draft.spark)
+    rows = Overlay(draft, base).table(layout.of)
+    is_as_stored = draft.has(layout.of) and not (cipher and PLAIN_DOB in rows.columns)
+    draft.arrange(layout, None if is_as_stored else encrypt_tickets(rows, cipher), parts)
 
 
 def add_missing_layouts(draft: Draft) -> None:

@@ -13,12 +13,14 @@ from aerotally.functions.temporal import SNAPSHOT_DATE
 from aerotally.operators.combine import concurrently, stack
 from aerotally.operators.delivery import Delivery
 from aerotally.operators.encryption import bring_under_key, encrypt_tickets, seal_lines
+from aerotally.operators.layouts import default_buckets
 from aerotally.operators.lines import BATCH, LINE, line_checksum, lines_for
 from aerotally.operators.numbering import number_rows
 from aerotally.operators.roster import ROSTER, enrol
 from aerotally.operators.skew import are_few, near_keys, skewed_join
 from aerotally.operators.validation import by_target, last_keys
 from aerotally.sources.dataset import Dataset, Overlay
+from aerotally.sources.layouts import TICKETS_BY_FLIGHT
 from aerotally.sources.schema import EMPLOYEES, LOAD_LINES_SCHEMA, TABLES, Table, parents_first
 from aerotally.sources.scratch import materialize, materialize_counting, release
 from aerotally.sources.store import Draft, Snapshot, Store
@@ -43,6 +45,11 @@ def copy_tables(
         base.verify([name])
         if name == EMPLOYEES.name:
             draft.replace_employees(base.versioned_employees())
+        elif name == TICKETS_BY_FLIGHT.of and base.may_hold_copies(name):
+            # The shuffle that removes copies serves the layout too, before ciphertexts widen rows.
+            buckets = draft.parts_of(TICKETS_BY_FLIGHT) or default_buckets(draft.spark)
+            rows = base.gathered(TICKETS_BY_FLIGHT, buckets, *TABLES[name].columns)
+            draft.replace(name, encrypt_tickets(rows, cipher), buckets=buckets)
         else:
             draft.replace(name, encrypt_tickets(base.table(name, *TABLES[name].columns), cipher))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerotally.functions.temporal import SNAPSHOT_TIME, Moment, moment
+from aerotally.operators.skew import heavy_groups, shuffle_partitions
 from aerotally.sources.files import Location
 from aerotally.sources.layouts import BucketLayout, TimeLayout
 from aerotally.sources.schema import (
@@ -25,6 +26,9 @@ OPTIONAL_TABLES = frozenset({"spares", "part_vendors", "licenses", "maintenance_
 # Of two changes to an employee, the one that is greater in these columns is the newer.
 VERSION = ["changed_at", "change_id"]
 
+# One task looks for copies in so much of a table's files. In memory that is some 30 times as much.
+_STORED_BYTES_PER_TASK = 8 << 20
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows under ``schema``."""
@@ -59,7 +63,8 @@ class Dataset(ABC):
     def _found_schema(self, name: str) -> StructType:
         return self._read(name).schema
 
-    def _may_hold_copies(self, name: str) -> bool:
+    def may_hold_copies(self, name: str) -> bool:
+        """Whether a row of the table may come more than once."""
         return TYPED_INPUTS[name].redelivered
 
     def _holder(self, name: str) -> str:
@@ -112,7 +117,14 @@ class Dataset(ABC):
 
     def without_copies(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows``, which come from a scan of the table and include its key, each once."""
-        return rows.distinct() if self._may_hold_copies(name) else rows
+        return rows.distinct() if self.may_hold_copies(name) else rows
+
+    def gathered(self, layout: BucketLayout, buckets: int, *columns: str) -> DataFrame:
+        """Columns of the layout's table, each row once, with few of the buckets to a task."""
+        name, tasks = layout.of, self._tasks_for(layout.of)
+        rows = self.scan(name).select(*columns)
+        rows = self._without_crowds(name, rows) if tasks else rows
+        return layout.gather(rows, buckets, tasks, distinct=True)
 
     def with_computed(self, name: str, now: Moment | None = SNAPSHOT_TIME) -> DataFrame:
         """Each row once, with all stored columns followed by the computed ones."""
@@ -130,6 +142,24 @@ class Dataset(ABC):
             if self.has(name):
                 require_columns(name, self._found_schema(name), schema_of(name))
 
+    def _stored_bytes(self, name: str) -> int:
+        """The size of the table's files, or 0 if that is unknown."""
+        return 0
+
+    def _tasks_for(self, name: str) -> int | None:
+        """How many tasks must share the table's rows, or None if any shuffle has enough."""
+        tasks = self._stored_bytes(name) // _STORED_BYTES_PER_TASK + 1
+        assured = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+        return tasks if tasks > assured else None
+
+    def _without_crowds(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` without those copies that are so many that they would overload one task."""
+        key = TYPED_INPUTS[name].key
+        if not (heavy := heavy_groups(self.scan(name), key)):
+            return rows
+        is_heavy = F.xxhash64(*key).isin(heavy)
+        return rows.where(~is_heavy).union(rows.where(is_heavy).distinct())
+
 
 class Extract(Dataset):
     """A folder with one ``<table>.parquet`` file or folder per table."""
@@ -155,6 +185,9 @@ class Extract(Dataset):
         # Under a declared schema Spark reads a missing column as nulls, so ask the files.
         return self.spark.read.parquet(self.path(name)).schema
 
+    def _stored_bytes(self, name: str) -> int:
+        return Location(self.spark, self.path(name)).size()
+
 
 class Frames(Dataset):
     """Tables that the caller already has as DataFrames, for instance from a catalog.
@@ -208,8 +241,11 @@ class Overlay(Dataset):
     def _read(self, name: str) -> DataFrame:
         return self._layer(name)._read(name)
 
-    def _may_hold_copies(self, name: str) -> bool:
-        return self._layer(name)._may_hold_copies(name)
+    def may_hold_copies(self, name: str) -> bool:
+        return self._layer(name).may_hold_copies(name)
+
+    def _stored_bytes(self, name: str) -> int:
+        return self._layer(name)._stored_bytes(name)
 
     def _layer(self, name: str) -> Dataset:
         return self._top if self._top.has(name) else self._base

@@ -30,6 +30,10 @@ class Location:
         """Whether a folder is at this path."""
         return self._fs.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if there is no folder."""
         entries = self._fs.listStatus(self._path) if self.is_folder() else []

@@ -20,6 +20,7 @@ if TYPE_CHECKING:
     from aerotally.sources.store import Snapshot
 
 _MINUTE = StructField("layout_minute", LongType())
+_BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
@@ -74,9 +75,22 @@ class BucketLayout(Layout):
 
     def save(self, rows: DataFrame, folder: str, buckets: int) -> None:
         """Write rows in this arrangement."""
+        self.save_gathered(self.gather(rows, buckets), folder, buckets)
+
+    def gather(
+        self, rows: DataFrame, buckets: int, tasks: int | None = None, distinct: bool = False
+    ) -> DataFrame:
+        """Shuffle rows so that each task holds few buckets. The same shuffle can remove copies."""
         # Ranges, unlike one task per bucket, let several tasks write a crowded bucket in order.
-        order = [_bucket(F.col(self.column), buckets), self.column, self.key]
-        writer = rows.repartitionByRange(*order).write.format("parquet").option("path", folder)
+        order = [_BUCKET, self.column, self.key]
+        ranges = [tasks, *order] if tasks else order
+        placed = rows.withColumn(_BUCKET, _bucket(F.col(self.column), buckets))
+        gathered = placed.repartitionByRange(*ranges)
+        return (gathered.distinct() if distinct else gathered).drop(_BUCKET)
+
+    def save_gathered(self, rows: DataFrame, folder: str, buckets: int) -> None:
+        """`save` without a shuffle: each task writes a sorted file for every bucket it holds."""
+        writer = rows.write.format("parquet").option("path", folder)
         name = self._catalog_name(folder)
         writer.bucketBy(buckets, self.column).sortBy(self.column, self.key).saveAsTable(name)
         # Spark writes buckets only for a catalog entry. It is external, so the files stay.

@@ -12,6 +12,7 @@ import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,10 +49,6 @@ class LeftoverData(RuntimeError):
         )
 
 
-def _save_parquet(rows: DataFrame, folder: str) -> None:
-    rows.write.parquet(folder)
-
-
 class Snapshot(Dataset):
     """The tables of a store as one manifest lists them."""
 
@@ -89,11 +86,7 @@ class Snapshot(Dataset):
 
     def appended(self, name: str, label: str, extra: Sequence[StructField] = ()) -> DataFrame:
         """The rows appended under ``label``, with ``extra`` columns that were written with them."""
-        schema = StructType([*self.schema(name), *extra])
-        folders = self.folders(name, label)
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._rows_in(self.folders(name, label), StructType([*self.schema(name), *extra]))
 
     def parts_of(self, layout: Layout) -> int | None:
         """The number of buckets or files that was chosen for a layout."""
@@ -136,10 +129,15 @@ class Snapshot(Dataset):
             return self.versioned_employees().select(EMPLOYEES.columns)
         return self.appended(name, label="")
 
+    def _rows_in(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def _changes_unlike(self, versions: DataFrame) -> DataFrame:
         return self.scan(MERGED_CHANGES).join(versions, ["employee_id", *VERSION], "left_anti")
 
-    def _may_hold_copies(self, name: str) -> bool:
+    def may_hold_copies(self, name: str) -> bool:
         return False
 
     def _home(self, name: str) -> str:
@@ -156,10 +154,19 @@ class Draft(Snapshot):
         super().__init__(base.spark, base.root, deepcopy(base._manifest))
         self._written: list[OwnFolder] = []
 
-    def replace(self, name: str, rows: DataFrame, save: Saver = _save_parquet) -> None:
-        """Make ``rows`` the whole table, whatever it held. They may be read from the table."""
-        folder = self._write(name, rows, "whole", save)
-        self._manifest["tables"][name] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
+    def replace(
+        self, name: str, rows: DataFrame, save: Saver | None = None, buckets: int | None = None
+    ) -> None:
+        """Make ``rows`` the whole table, whatever it held. They may be read from the table.
+
+        If they are gathered into so many ``buckets`` of the table's layout, writing that layout
+        takes no further shuffle of them.
+        """
+        self._manifest["tables"][name] = {
+            "schema": rows.schema.jsonValue(),
+            "folders": [self._write(name, rows, "whole", save)],
+            "buckets": buckets,
+        }
         self._renew_layouts(name)
 
     def replace_employees(self, versioned: DataFrame, settled: bool = False) -> None:
@@ -172,10 +179,13 @@ class Draft(Snapshot):
             versioned.unpersist()
         self.set_note(MERGED_CHANGES, self.folders(MERGED_CHANGES) if settled else [])
 
-    def arrange(self, layout: Layout, rows: DataFrame, parts: int | None) -> None:
-        """Make ``rows`` the whole of a layout, which from now on follows its table."""
+    def arrange(self, layout: Layout, rows: DataFrame | None, parts: int | None) -> None:
+        """Make ``rows``, or else its table's, the whole of a layout. It then follows its table."""
         self.set_note(f"parts:{layout.name}", parts)
-        self.replace(layout.name, rows)
+        if rows is None:
+            self._renew(layout)
+        else:
+            self.replace(layout.name, rows)
 
     def append(
         self, name: str, rows: DataFrame, label: str = "added", fold: Fold = lambda rows: rows
@@ -190,7 +200,7 @@ class Draft(Snapshot):
         entry = {"schema": rows.schema.jsonValue(), "folders": []}
         entry = self._manifest["tables"].setdefault(name, entry)
         require_columns(name, rows.schema, self.schema(name))
-        entry["folders"].append(self._write(name, rows, label, _save_parquet))
+        entry["folders"].append(self._write(name, rows, label))
         entry.pop("last_key", None)
 
         read = self.spark.read.schema(rows.schema).parquet
@@ -201,7 +211,7 @@ class Draft(Snapshot):
         while len(peers) >= FOLDERS_PER_MERGE:
             entry["folders"] = [f for f in entry["folders"] if not f.startswith(f"{label}-")]
             label += "_merged"
-            entry["folders"].append(self._write(name, fold(read(*peers)), label, _save_parquet))
+            entry["folders"].append(self._write(name, fold(read(*peers)), label))
             peers = self.folders(name, f"{label}-")
         return written
 
@@ -213,12 +223,13 @@ class Draft(Snapshot):
 
         def rewrite(label: str) -> str:
             rows = self.spark.read.parquet(*self.folders(name, f"{label}-"))
-            return self._write(name, changed(rows), label, _save_parquet)
+            return self._write(name, changed(rows), label)
 
         labels = {folder.rpartition("-")[0] for folder in self._manifest["tables"][name]["folders"]}
         self._manifest["tables"][name] = {
             "schema": changed(self.scan(name)).schema.jsonValue(),
             "folders": [rewrite(label) for label in sorted(labels)],
+            "buckets": self._buckets_of(name),
         }
         self._renew_layouts(name)
 
@@ -245,17 +256,33 @@ class Draft(Snapshot):
 
     def _renew_layouts(self, name: str) -> None:
         for layout in self._layouts_of(name):
-            self.replace(layout, self.scan(name))
+            self._renew(LAYOUTS[layout])
+
+    def _renew(self, layout: Layout) -> None:
+        """Write a layout from its table, shuffling only the rows that are not gathered yet."""
+        name, parts = layout.of, self.parts_of(layout)
+        if isinstance(layout, BucketLayout) and self._buckets_of(name) == parts:
+            whole, schema = self.folders(name, "whole-"), self.schema(name)
+            added = self._rows_in([f for f in self.folders(name) if f not in whole], schema)
+            rows = self._rows_in(whole, schema).union(layout.gather(added, parts))
+            self.replace(layout.name, rows, partial(layout.save_gathered, buckets=parts))
+        else:
+            self.replace(layout.name, self.scan(name))
+
+    def _buckets_of(self, name: str) -> int | None:
+        return self._manifest["tables"][name].get("buckets")
 
-    def _write(self, name: str, rows: DataFrame, label: str, save: Saver) -> str:
+    def _write(self, name: str, rows: DataFrame, label: str, save: Saver | None = None) -> str:
         folder = OwnFolder(self.spark, self._home(name), label)
         self._written.append(folder)
         _made_in_this_run[str(folder)] = folder
         _log.info("writing %s", folder)
-        if layout := LAYOUTS.get(name):
+        if save:
+            save(rows, str(folder))
+        elif layout := LAYOUTS.get(name):
             layout.save(rows, str(folder), self.parts_of(layout))
         else:
-            save(rows, str(folder))
+            rows.write.parquet(str(folder))
         return folder.name
 
     def _discard(self) -> None:

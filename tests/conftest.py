@@ -6,9 +6,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aerotally.session import build_session
 from tests.awkward import awkward_tables
+from tests.compare import rows_made_by
 from tests.extracts import write_extract
 
 
@@ -81,3 +83,16 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture
 def store_root(tmp_path) -> str:
     return str(tmp_path / "store")
+
+
+@pytest.fixture
+def shuffled_into_buckets(monkeypatch) -> list[int]:
+    """How many rows each write of a bucketed layout has shuffled during the test."""
+    save, counts = DataFrameWriter.saveAsTable, []
+
+    def count_and_save(writer: DataFrameWriter, name: str) -> None:
+        counts.append(rows_made_by(writer._df, "^Exchange"))
+        save(writer, name)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", count_and_save)
+    return counts

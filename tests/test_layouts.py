@@ -24,7 +24,7 @@ from aerotally.plans.sales.passengers import flight_manifest
 from aerotally.sources.dataset import Overlay
 from aerotally.sources.layouts import FLIGHTS_BY_ARRIVAL, FLIGHTS_BY_DEPARTURE, TICKETS_BY_FLIGHT
 from tests.compare import assert_as_stated, assert_same_table, final_plan, rows_made_by, rows_of
-from tests.extracts import KEY, OTHER_KEY
+from tests.extracts import KEY, OTHER_KEY, lines, rows, write_extract
 from tests.failures import stopped_after_writing
 
 by_time = pytest.mark.parametrize(
@@ -148,3 +148,27 @@ def test_maintenance_survives_a_stop_and_a_repeat(spark, awkward, store_root):
     for layout in (FLIGHTS_BY_ARRIVAL, FLIGHTS_BY_DEPARTURE, TICKETS_BY_FLIGHT):
         assert rows_of(store.scan(layout.name)) == rows_of(store.table(layout.of))
         assert_files_sorted(store.scan(layout.name), layout.column)
+
+
+@pytest.fixture
+def one_new_ticket(tmp_path):
+    """An extract of 500 stored tickets and a line whose passenger is made up for the test."""
+    return write_extract(
+        tmp_path / "extract",
+        airports=rows("iata_code lon", ("AAA", 0), ("BBB", 1)),
+        planes=rows("registration_number", ("N1",)),
+        flights=rows("flight_number", *((n,) for n in range(20))),
+        tickets=rows("ticket_number flight", *((n, n % 20) for n in (*range(500), 7))),
+        load_lines=lines(("tickets", ["3", "10", "Ada", "Vane", "19800101", None])),
+    )
+
+
+def test_upkeep_shuffles_only_new_tickets(spark, one_new_ticket, store_root, shuffled_into_buckets):
+    report = maintain_layouts(spark, one_new_ticket, store_root=store_root, key=KEY)
+    assert shuffled_into_buckets == [0, 1, 1]
+    assert_as_stated(report, "maintain_layouts", one_new_ticket)
+    store = Store(spark, store_root)
+    placed = TICKETS_BY_FLIGHT.read(store)
+    assert placed.where("bucket = pmod(hash(flight), 8)").count() == 501
+    assert rows_of(placed.drop("bucket")) == rows_of(store.table("tickets"))
+    assert_files_sorted(placed, "flight")
