@@ -32,19 +32,21 @@ SELECT plane, window_name,
 FROM {calls}
 """
 
+# Every call gives one row. The joins are outer ones because Spark then never broadcasts the keys,
+# which it takes for few since they compress so well.
 _CALLS_PER_KEY = """
 SELECT 'customer_reservations' AS routine, customer_id AS argument, result.*
-FROM {customers}, LATERAL (
+FROM {customers} LEFT JOIN LATERAL (
     SELECT count(*) AS row_count, min(ticket_number) AS min_id, max(ticket_number) AS max_id
     FROM customer_reservations(customer_id)) AS result
 UNION ALL
 SELECT 'flight_manifest', flight_number, result.*
-FROM {flights}, LATERAL (
+FROM {flights} LEFT JOIN LATERAL (
     SELECT count(*), min(ticket_number), max(ticket_number)
     FROM flight_manifest(flight_number)) AS result
 UNION ALL
 SELECT 'crew_assignments', employee_id, result.*
-FROM {employees}, LATERAL (
+FROM {employees} LEFT JOIN LATERAL (
     SELECT count(*), min(flight_number), max(flight_number)
     FROM crew_assignments(employee_id)) AS result
 """

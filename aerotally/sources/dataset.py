@@ -117,7 +117,12 @@ class Dataset(ABC):
 
     def without_copies(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows``, which come from a scan of the table and include its key, each once."""
-        return rows.distinct() if self.may_hold_copies(name) else rows
+        if not self.may_hold_copies(name):
+            return rows
+        if tasks := self._tasks_for(name):
+            # Left alone, Spark would first hold in memory all rows that a task reads or joins.
+            rows = self._without_crowds(name, rows).repartition(tasks, *rows.columns)
+        return rows.distinct()
 
     def gathered(self, layout: BucketLayout, buckets: int, *columns: str) -> DataFrame:
         """Columns of the layout's table, each row once, with few of the buckets to a task."""

@@ -8,6 +8,7 @@ import pytest
 from aerotally import Extract, Store
 from aerotally.jobs import all_jobs
 from aerotally.operators.flights import with_km
+from aerotally.operators.skew import HEAVY_GROUP_SETTING
 from aerotally.plans.loading.tables import replace_table
 from aerotally.plans.sql_api.register import register_scalar_functions, register_table_functions
 from tests.compare import assert_as_stated, final_plan, rows_made_by, rows_of
@@ -119,3 +120,31 @@ def test_the_lookups_of_calls_for_a_whole_fleet_are_not_broadcast(spark, tmp_pat
     report = JOBS["sql_scalar_functions"](spark, extract)
     assert not re.search(r"BroadcastHashJoin .*\bcell#", final_plan(report))
     assert assert_as_stated(report, "sql_scalar_functions", extract) == 5 * len(fleet)
+
+
+def test_the_keys_of_calls_to_table_functions_are_not_broadcast(spark, awkward, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    report = JOBS["sql_table_functions"](spark, awkward)
+    # Only the joins of calls to their results match null keys too.
+    assert not re.search(r"BroadcastHashJoin .*isnull\(.*BuildLeft", final_plan(report))
+
+
+def test_copies_are_sought_by_more_tasks_as_a_table_grows(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr("aerotally.sources.dataset._STORED_BYTES_PER_TASK", 2000, raising=False)
+    configure(HEAVY_GROUP_SETTING, 100)
+    for count in (3000, 9000):
+        sold = [(n, 1) for n in (*range(count), *range(10), *[7] * 1000)]
+        extract = write_extract(
+            tmp_path / str(count),
+            planes=rows("registration_number", ("N1",)),
+            flights=rows("flight_number", (1,)),
+            customer_accounts=rows("customer_id", (1,), (2,)),
+            reservations=rows("reservation_id customer", (1, 1)),
+            tickets=rows("ticket_number reservation", *sold),
+        )
+        tickets = Extract(spark, extract).table("tickets")
+        shares = rows_of(tickets.selectExpr("spark_partition_id() AS task").groupBy("task").count())
+        assert max(share for _, share in shares) < 600
+        assert rows_made_by(tickets, "^Exchange") < count + 100
+        report = JOBS["sql_table_functions"](spark, extract)
+        assert_as_stated(report, "sql_table_functions", extract)
