@@ -17,7 +17,7 @@ from aerotally.plans.layouts.copies import (
     layout_tickets_by_flight,
     maintain_layouts,
 )
-from aerotally.plans.loading.batches import load_tickets
+from aerotally.plans.loading.batches import build_and_report, load_tickets
 from aerotally.plans.loading.tables import replace_table
 from aerotally.plans.privacy.birth_dates import encrypt_birth_dates, rotate_birth_date_key
 from aerotally.plans.sales.passengers import flight_manifest
@@ -172,3 +172,14 @@ def test_upkeep_shuffles_only_new_tickets(spark, one_new_ticket, store_root, shu
     assert placed.where("bucket = pmod(hash(flight), 8)").count() == 501
     assert rows_of(placed.drop("bucket")) == rows_of(store.table("tickets"))
     assert_files_sorted(placed, "flight")
+
+
+def test_a_build_shuffles_no_stored_ticket_once_it_is_encrypted(
+    spark, one_new_ticket, store_root, shuffled_into_buckets
+):
+    report = build_and_report(spark, one_new_ticket, store_root=store_root, key=KEY)
+    assert shuffled_into_buckets == [1]
+    assert_as_stated(report, "build_and_report", one_new_ticket)
+    store = Store(spark, store_root)
+    assert rows_of(TICKETS_BY_FLIGHT.table(store)) == rows_of(store.table("tickets"))
+    assert flight_manifest(spark, store, flight=3).count() == 26
