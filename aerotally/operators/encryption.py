@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.cipher import Cipher
 from aerotally.sources.dataset import Dataset, Frames, Overlay
+from aerotally.sources.files import Location
 from aerotally.sources.schema import TICKETS
 from aerotally.sources.store import Draft, Snapshot, Store
 
@@ -127,8 +128,8 @@ def retire_plain_folders(store: Store) -> list[str]:
         try:
             columns = store.spark.read.parquet(folder).columns
         except AnalysisException:
-            # A write that was stopped half way, whose content cannot be told.
-            return True
+            # Either buckets without rows, or a stopped write whose content cannot be told.
+            return any(name != "_SUCCESS" for name in Location(store.spark, folder).children())
         return PLAIN_DOB in columns or ("field_values" in columns and SEALED_VALUES not in columns)
 
     return store.retire(may_be_plain)

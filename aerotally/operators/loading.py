@@ -37,19 +37,30 @@ _SOURCE_LINE = ["line_id", "batch_id"]
 
 
 def copy_tables(
-    draft: Draft, base: Dataset, names: Iterable[str], cipher: Cipher | None = None
+    draft: Draft,
+    base: Dataset,
+    names: Iterable[str],
+    cipher: Cipher | None = None,
+    for_layouts: bool = False,
 ) -> None:
-    """Replace the named tables by those of ``base``, each row once and no value checked."""
+    """Replace the named tables by those of ``base``, each row once and no value checked.
+
+    If the store has the tickets' layout, or is being filled ``for_layouts``, the tickets are
+    written in files that this layout can share.
+    """
+    layout = TICKETS_BY_FLIGHT
 
     def copy(name: str) -> None:
         base.verify([name])
         if name == EMPLOYEES.name:
             draft.replace_employees(base.versioned_employees())
-        elif name == TICKETS_BY_FLIGHT.of and base.may_hold_copies(name):
+        elif name == layout.of and base.may_hold_copies(name):
             # The shuffle that removes copies serves the layout too, before ciphertexts widen rows.
-            buckets = draft.parts_of(TICKETS_BY_FLIGHT) or default_buckets(draft.spark)
-            rows = base.gathered(TICKETS_BY_FLIGHT, buckets, *TABLES[name].columns)
-            draft.replace(name, encrypt_tickets(rows, cipher), buckets=buckets)
+            buckets = draft.parts_of(layout) or default_buckets(draft.spark)
+            rows = encrypt_tickets(base.gathered(layout, buckets, *TABLES[name].columns), cipher)
+            # Empty buckets get no file, and an empty table needs one to keep its schema.
+            shares = (for_layouts or draft.has(layout.name)) and not base.scan(name).isEmpty()
+            draft.replace(name, rows, buckets=buckets, arranged_as=layout.name if shares else None)
         else:
             draft.replace(name, encrypt_tickets(base.table(name, *TABLES[name].columns), cipher))
 
@@ -58,19 +69,25 @@ def copy_tables(
 
 
 def copy_missing_tables(
-    draft: Draft, base: Dataset, names: Iterable[str], cipher: Cipher | None = None
+    draft: Draft,
+    base: Dataset,
+    names: Iterable[str],
+    cipher: Cipher | None = None,
+    for_layouts: bool = False,
 ) -> None:
     """Start those of the named tables that the store lacks from their rows in ``base``."""
-    copy_tables(draft, base, [name for name in names if not draft.has(name)], cipher)
+    copy_tables(draft, base, [name for name in names if not draft.has(name)], cipher, for_layouts)
 
 
-def recreate_tables(store: Store, base: Dataset, cipher: Cipher | None = None) -> None:
+def recreate_tables(
+    store: Store, base: Dataset, cipher: Cipher | None = None, for_layouts: bool = False
+) -> None:
     """Start all 15 tables afresh from ``base``, and forget which batches were loaded into them."""
     with store.change() as draft:
         for name in (*TABLES, LOAD_BATCHES, REJECTED_LINES):
             draft.drop(name)
         bring_under_key(draft, cipher)
-        copy_tables(draft, base, TABLES, cipher)
+        copy_tables(draft, base, TABLES, cipher, for_layouts)
 
 
 def with_new_ids(lines: DataFrame, after: Mapping[str, int], span: int = 1 << 64) -> DataFrame:

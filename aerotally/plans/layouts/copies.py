@@ -90,7 +90,7 @@ def maintain_layouts(
     so_far, tables = cipher if is_encrypted(store) else None, ["flights", "tickets"]
     with store.change() as draft:
         bring_under_key(draft, so_far)
-        copy_missing_tables(draft, data, tables, so_far)
+        copy_missing_tables(draft, data, tables, so_far, for_layouts=True)
         add_missing_layouts(draft)
     load_batches(store, data.scan(LOAD_LINES), data, tables, now.date(), so_far)
     with store.change() as draft:

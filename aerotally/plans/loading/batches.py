@@ -45,7 +45,7 @@ def build_and_report(
     """
     data, store = open_dataset(spark, source), open_store(spark, store_root)
     cipher, now = cipher_for(spark, key, store_root), now or datetime.now()
-    recreate_tables(store, data, cipher)
+    recreate_tables(store, data, cipher, for_layouts=True)
     load_batches(store, data.scan(LOAD_LINES), data, today=now.date(), cipher=cipher)
     with store.change() as draft:
         add_missing_layouts(draft)

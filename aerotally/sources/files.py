@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# How a store's Parquet files are compressed. They are kept, so their size counts most.
+STORE_CODEC = "zstd"
+
 
 class Location:
     """A path on HDFS, an object store or a mounted disk, resolved as Spark resolves it."""

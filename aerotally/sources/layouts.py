@@ -2,6 +2,7 @@
 
 Once a store has a layout, every write to its table also goes to the copy, in the same change. So a
 copy is never stale, and reports take their rows from it whenever that lets them skip data.
+A layout shares those files of its table that are already in its arrangement, and copies the rest.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import TYPE_CHECKING
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField
+from pyspark.sql.types import LongType, StructField, StructType
 
 from aerotally.functions.temporal import Moment, minute_number, moment
+from aerotally.sources.files import STORE_CODEC
 
 if TYPE_CHECKING:
     from aerotally.sources.store import Snapshot
@@ -46,7 +48,8 @@ class TimeLayout(Layout):
         order = [self.column, self.key]
         ranges = [files, *order] if files else order
         ordered = rows.repartitionByRange(*ranges).sortWithinPartitions(*order)
-        ordered.withColumn(_MINUTE.name, minute_number(self.column)).write.parquet(folder)
+        stored = ordered.withColumn(_MINUTE.name, minute_number(self.column))
+        stored.write.parquet(folder, compression=STORE_CODEC)
 
     def read(self, tables: Snapshot) -> DataFrame:
         """All rows, each with the ``stored_file`` that holds it."""
@@ -90,12 +93,20 @@ class BucketLayout(Layout):
 
     def save_gathered(self, rows: DataFrame, folder: str, buckets: int) -> None:
         """`save` without a shuffle: each task writes a sorted file for every bucket it holds."""
-        writer = rows.write.format("parquet").option("path", folder)
+        writer = rows.write.format("parquet").options(path=folder, compression=STORE_CODEC)
         name = self._catalog_name(folder)
         writer.bucketBy(buckets, self.column).sortBy(self.column, self.key).saveAsTable(name)
         # Spark writes buckets only for a catalog entry. It is external, so the files stay.
         rows.sparkSession.sql(f"DROP TABLE {name}")
 
+    def save_shared(self, rows: DataFrame, folder: str, buckets: int) -> None:
+        """Write gathered rows of the table itself, under the declaration by which `table` reads."""
+        name = self._declare(rows.sparkSession, rows.schema, folder, buckets)
+        try:
+            rows.write.insertInto(name)
+        finally:
+            rows.sparkSession.sql(f"DROP TABLE {name}")
+
     def read(self, tables: Snapshot) -> DataFrame:
         """All rows, each with the ``bucket`` that its file belongs to."""
         bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.c\d+", 1).cast("int")
@@ -112,20 +123,25 @@ class BucketLayout(Layout):
 
     def table(self, tables: Snapshot) -> DataFrame:
         """All rows, through external tables: Spark knows of buckets only from its catalog."""
-
-        def declared(folder: str) -> DataFrame:
-            name = self._catalog_name(folder)
-            tables.spark.sql(
-                f"""
-                CREATE TABLE IF NOT EXISTS {name} ({tables.schema(self.name).toDDL()}) USING parquet
-                CLUSTERED BY ({self.column}) SORTED BY ({self.column}, {self.key})
-                INTO {tables.parts_of(self)} BUCKETS LOCATION :folder
-                """,
-                args={"folder": folder},
-            )
-            return tables.spark.table(name)
-
-        return reduce(DataFrame.union, map(declared, tables.folders(self.name)))
+        spark, schema, buckets = tables.spark, tables.schema(self.name), tables.parts_of(self)
+        names = (self._declare(spark, schema, at, buckets) for at in tables.folders(self.name))
+        # Spark plans a union as if equal buckets meet in one task, but leaves those of bare scans
+        # apart, which would split totals. After a filter, even one that all rows pass, they meet.
+        in_a_bucket = _bucket(F.col(self.column), buckets) < buckets
+        return reduce(DataFrame.union, (spark.table(name).where(in_a_bucket) for name in names))
+
+    def _declare(self, spark: SparkSession, schema: StructType, folder: str, buckets: int) -> str:
+        name = self._catalog_name(folder)
+        spark.sql(
+            f"""
+            CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()})
+            USING parquet OPTIONS (compression '{STORE_CODEC}')
+            CLUSTERED BY ({self.column}) SORTED BY ({self.column}, {self.key})
+            INTO {buckets} BUCKETS LOCATION :folder
+            """,
+            args={"folder": folder},
+        )
+        return name
 
     def _catalog_name(self, folder: str) -> str:
         return f"{self.name}_{folder.rpartition('-')[2]}"

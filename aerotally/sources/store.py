@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from aerotally.sources.dataset import VERSION, Dataset, empty_table, latest_changes
-from aerotally.sources.files import Location, OwnFolder
+from aerotally.sources.files import STORE_CODEC, Location, OwnFolder
 from aerotally.sources.layouts import LAYOUTS, BucketLayout, Layout, TimeLayout
 from aerotally.sources.schema import EMPLOYEE_CHANGES, EMPLOYEES, require_columns
 
@@ -77,8 +77,14 @@ class Snapshot(Dataset):
 
     def folders(self, name: str, label: str = "") -> list[str]:
         """The Parquet folders that make up the table, or those of them written under ``label``."""
-        names = self._manifest["tables"][name]["folders"] if self.has(name) else []
-        return [f"{self._home(name)}/{folder}" for folder in names if folder.startswith(label)]
+        entry = self._manifest["tables"].get(name, {})
+        by_owner = {**entry.get("shared", {}), name: entry.get("folders", [])}
+        return [
+            f"{self._home(owner)}/{folder}"
+            for owner, folders in by_owner.items()
+            for folder in folders
+            if folder.startswith(label)
+        ]
 
     def note(self, name: str, default: Any = None) -> Any:
         """A value published along with the tables, such as how far a stream has come."""
@@ -155,17 +161,25 @@ class Draft(Snapshot):
         self._written: list[OwnFolder] = []
 
     def replace(
-        self, name: str, rows: DataFrame, save: Saver | None = None, buckets: int | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        save: Saver | None = None,
+        buckets: int | None = None,
+        arranged_as: str | None = None,
     ) -> None:
         """Make ``rows`` the whole table, whatever it held. They may be read from the table.
 
         If they are gathered into so many ``buckets`` of the table's layout, writing that layout
-        takes no further shuffle of them.
+        takes no further shuffle of them. If they are also to be ``arranged_as`` that layout, it
+        shares their files, so they are written only once.
         """
+        save = save or _shared_saver(arranged_as, buckets)
         self._manifest["tables"][name] = {
             "schema": rows.schema.jsonValue(),
             "folders": [self._write(name, rows, "whole", save)],
             "buckets": buckets,
+            "arranged_as": arranged_as,
         }
         self._renew_layouts(name)
 
@@ -220,8 +234,11 @@ class Draft(Snapshot):
 
         Appended rows keep their label and the extra columns that were written with them.
         """
+        buckets, arranged_as = self._buckets_of(name), self._arranged_as(name)
 
         def rewrite(label: str) -> str:
+            if label == "whole" and (save := _shared_saver(arranged_as, buckets)):
+                return self._write(name, changed(self.appended(name, "whole-")), label, save)
             rows = self.spark.read.parquet(*self.folders(name, f"{label}-"))
             return self._write(name, changed(rows), label)
 
@@ -229,7 +246,8 @@ class Draft(Snapshot):
         self._manifest["tables"][name] = {
             "schema": changed(self.scan(name)).schema.jsonValue(),
             "folders": [rewrite(label) for label in sorted(labels)],
-            "buckets": self._buckets_of(name),
+            "buckets": buckets,
+            "arranged_as": arranged_as,
         }
         self._renew_layouts(name)
 
@@ -259,19 +277,27 @@ class Draft(Snapshot):
             self._renew(LAYOUTS[layout])
 
     def _renew(self, layout: Layout) -> None:
-        """Write a layout from its table, shuffling only the rows that are not gathered yet."""
+        """Write a layout from its table. Gathered rows need no shuffle, arranged ones no copy."""
         name, parts = layout.of, self.parts_of(layout)
         if isinstance(layout, BucketLayout) and self._buckets_of(name) == parts:
             whole, schema = self.folders(name, "whole-"), self.schema(name)
             added = self._rows_in([f for f in self.folders(name) if f not in whole], schema)
-            rows = self._rows_in(whole, schema).union(layout.gather(added, parts))
-            self.replace(layout.name, rows, partial(layout.save_gathered, buckets=parts))
+            rows, save = layout.gather(added, parts), partial(layout.save_gathered, buckets=parts)
+            if self._arranged_as(name) == layout.name:
+                self.replace(layout.name, rows, save)
+                shared = [folder.rpartition("/")[2] for folder in whole]
+                self._manifest["tables"][layout.name]["shared"] = {name: shared}
+            else:
+                self.replace(layout.name, self._rows_in(whole, schema).union(rows), save)
         else:
             self.replace(layout.name, self.scan(name))
 
     def _buckets_of(self, name: str) -> int | None:
         return self._manifest["tables"][name].get("buckets")
 
+    def _arranged_as(self, name: str) -> str | None:
+        return self._manifest["tables"][name].get("arranged_as")
+
     def _write(self, name: str, rows: DataFrame, label: str, save: Saver | None = None) -> str:
         folder = OwnFolder(self.spark, self._home(name), label)
         self._written.append(folder)
@@ -282,7 +308,7 @@ class Draft(Snapshot):
         elif layout := LAYOUTS.get(name):
             layout.save(rows, str(folder), self.parts_of(layout))
         else:
-            rows.write.parquet(str(folder))
+            rows.write.parquet(str(folder), compression=STORE_CODEC)
         return folder.name
 
     def _discard(self) -> None:
@@ -357,3 +383,7 @@ class Store(Snapshot):
         if version != self.version:
             self._manifest = json.loads(self._manifest_file(version).read_text())
             self.version = version
+
+
+def _shared_saver(layout: str | None, buckets: int | None) -> Saver | None:
+    return partial(LAYOUTS[layout].save_shared, buckets=buckets) if layout else None

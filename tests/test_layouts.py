@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,6 +24,7 @@ from aerotally.plans.privacy.birth_dates import encrypt_birth_dates, rotate_birt
 from aerotally.plans.sales.passengers import flight_manifest
 from aerotally.sources.dataset import Overlay
 from aerotally.sources.layouts import FLIGHTS_BY_ARRIVAL, FLIGHTS_BY_DEPARTURE, TICKETS_BY_FLIGHT
+from aerotally.sources.store import LeftoverData
 from tests.compare import assert_as_stated, assert_same_table, final_plan, rows_made_by, rows_of
 from tests.extracts import KEY, OTHER_KEY, lines, rows, write_extract
 from tests.failures import stopped_after_writing
@@ -183,3 +185,38 @@ def test_a_build_shuffles_no_stored_ticket_once_it_is_encrypted(
     store = Store(spark, store_root)
     assert rows_of(TICKETS_BY_FLIGHT.table(store)) == rows_of(store.table("tickets"))
     assert flight_manifest(spark, store, flight=3).count() == 26
+
+
+@pytest.mark.parametrize("job", [build_and_report, maintain_layouts])
+def test_the_ciphertext_of_a_stored_ticket_is_written_once(spark, one_new_ticket, store_root, job):
+    job(spark, one_new_ticket, store_root=store_root, key=KEY)
+    files = map(pq.read_metadata, Path(store_root).rglob("*.parquet"))
+    # Only the loaded ticket lies in both the table's files and the layout's.
+    assert sum(file.num_rows for file in files if "encrypted_dob" in file.schema.names) == 500 + 2
+    store = Store(spark, store_root)
+    placed, bucketed = TICKETS_BY_FLIGHT.read(store), TICKETS_BY_FLIGHT.table(store)
+    assert placed.where("bucket = pmod(hash(flight), 8)").count() == 501
+    assert_files_sorted(placed, "flight")
+    assert rows_of(bucketed) == rows_of(store.table("tickets"))
+    sold = bucketed.groupBy("flight").count()
+    assert "Exchange" not in final_plan(sold)
+    assert rows_of(sold) == [(flight, 25 + (flight == 3)) for flight in range(20)]
+
+    fewer = layout_tickets_by_flight(spark, store, store_root=store_root, key=KEY, buckets=3)
+    assert fewer.where("bucket = pmod(hash(flight), 3)").count() == fewer.count() == 501
+
+
+def test_a_build_tells_empty_buckets_from_a_stopped_write(
+    spark, one_new_ticket, store_root, monkeypatch
+):
+    kept = {"store_root": store_root, "key": KEY}
+    layout_tickets_by_flight(spark, one_new_ticket, **kept)
+    replace_table(spark, one_new_ticket, table="tickets", **kept)
+    sold = TICKETS_BY_FLIGHT.table(Store(spark, store_root)).groupBy("flight").count()
+    assert rows_of(sold) == [(flight, 25) for flight in range(20)]
+    # The remains of a stopped write, made up for the test.
+    Path(store_root, "tables/tickets/whole-stopped/_temporary").mkdir(parents=True)
+    monkeypatch.setattr("aerotally.sources.store._made_in_this_run", {})
+    with pytest.raises(LeftoverData) as refusal:
+        build_and_report(spark, one_new_ticket, **kept)
+    assert [Path(folder).name for folder in refusal.value.folders] == ["whole-stopped"]
